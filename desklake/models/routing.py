@@ -25,12 +25,15 @@ def with_terms(tickets: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Fit naive Bayes, in one pass, to rows of ``terms`` and a non-null ``actual_group_id``."""
+    """Fit naive Bayes to rows of ``terms`` and a non-null ``actual_group_id``.
+
+    The complement variant keeps the largest groups from swallowing the small ones.
+    """
     labelled = examples.withColumn("group", F.col("actual_group_id").cast("string"))
     groups = StringIndexer(inputCol="group", outputCol="label").fit(labelled)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=2**15),
-        NaiveBayes(smoothing=0.5),
+        NaiveBayes(modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=groups.labels),
     ]
     return Pipeline(stages=stages).fit(groups.transform(labelled))

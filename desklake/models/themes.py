@@ -1,16 +1,138 @@
-"""Recurring themes in what requesters write, found without labels or tags."""
+"""Recurring themes in what requesters write, found without labels or tags.
+
+Tickets become TF-IDF vectors over their telling words, and k-means groups those. A theme is named after the
+heaviest words of its centre. Only the vocabulary and the centres, both of bounded size, leave the executors.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.functions.text import words
 from desklake.functions.time import period_start
+from desklake.kpis.measures import share
+from desklake.models.registry import save_model
 from desklake.operators.fact import distinct_tags
 from desklake.operators.versions import first_per_key
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.warehouse import Warehouse
+
+NAME = "ticket_themes"
+VOLUME = "theme_volume"
+VOCABULARY_SIZE = 4096
+MIN_TICKETS = 3
+WORDS_PER_NAME = 3
+
+# A word in more than this share of the tickets, month after month, is a greeting or part of a template.
+BOILERPLATE_SHARE = 0.1
+
+
+def with_terms(tickets: DataFrame) -> DataFrame:
+    """Add ``terms``: the distinct words of the whole subject and description."""
+    return tickets.withColumn("terms", F.array_union(words("subject"), words("description")))
+
+
+def telling_words(texts: DataFrame) -> dict[str, int]:
+    """The most widely used words that are neither stop words nor boilerplate, with their ticket counts.
+
+    A word that floods only some months, as in an outage, is no boilerplate however frequent it is overall.
+    """
+    months = texts.groupBy("month_start").agg(F.count("*").alias("all_tickets")).alias("months")
+    uses = texts.select("month_start", F.explode("terms").alias("word")).groupBy("month_start", "word").count()
+    usage = (
+        uses.alias("uses")
+        .join(months, F.expr("uses.month_start <=> months.month_start"))
+        .groupBy("word")
+        .agg(
+            F.sum("count").alias("tickets"),
+            F.count_if(F.col("count") > F.col("all_tickets") * BOILERPLATE_SHARE).alias("flooded_months"),
+        )
+    )
+    most_months = months.select(F.greatest(F.count("*") / 2, F.lit(1))).scalar()
+    telling = usage.where(
+        (F.col("tickets") >= MIN_TICKETS)
+        & (F.col("flooded_months") <= most_months)
+        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    )
+    return dict(telling.orderBy(F.desc("tickets"), "word").select("word", "tickets").take(VOCABULARY_SIZE))
+
+
+def train(texts: DataFrame, max_themes: int) -> PipelineModel | None:
+    """Find themes in rows of ``terms`` and ``month_start``; ``None`` if hardly any words recur."""
+    counts = telling_words(texts)
+    tickets = texts.count()
+    themes = min(max_themes, len(counts), math.isqrt(tickets))
+    if themes < 2:
+        return None
+    rarity = Vectors.dense([math.log(1 + tickets / count) for count in counts.values()])
+    stages = [
+        CountVectorizerModel.from_vocabulary(list(counts), inputCol="terms", outputCol="counts"),
+        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(k=themes, maxIter=10, seed=1, predictionCol="theme_id"),
+    ]
+    return Pipeline(stages=stages).fit(texts)
+
+
+def theme_words(model: PipelineModel) -> list[list[str]]:
+    """For each theme, the heaviest word of its centre and the next ones that are at least half as heavy."""
+    vocabulary = model.stages[0].vocabulary
+    return [
+        [vocabulary[i] for i in np.argsort(-centre, kind="stable")[:WORDS_PER_NAME] if centre[i] >= centre.max() / 2]
+        for centre in model.stages[-1].clusterCenters()
+    ]
+
+
+def assign(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """Add ``theme_id`` and ``theme`` to rows with ``terms``.
+
+    Both are null for a ticket with none of the words in its nearest theme's name, as it only ended up there
+    for want of a better one.
+    """
+    names = F.get(F.lit([" ".join(name) for name in theme_words(model)]), "theme_id")
+    nearest = model.transform(texts).withColumn("theme", names)
+    fits = F.arrays_overlap("terms", F.split("theme", " "))
+    return nearest.select(*texts.columns, *[F.when(fits, F.col(name)).alias(name) for name in ("theme_id", "theme")])
+
+
+def theme_volume(themed: DataFrame) -> DataFrame:
+    """Per theme and month: tickets, their share of the month, and those that the theme's ``top_tag`` misses."""
+    tagged = themed.where("theme_id IS NOT NULL").select("theme_id", F.explode(distinct_tags()).alias("top_tag"))
+    top_tags = first_per_key(tagged.groupBy("theme_id", "top_tag").count(), ["theme_id"], [F.desc("count"), "top_tag"])
+    # One row per theme, and the number of themes is a parameter.
+    months = (
+        themed.join(F.broadcast(top_tags), "theme_id", "left")
+        .groupBy("theme_id", "theme", "month_start", "top_tag")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.expr("count_if(array_contains(tags, top_tag) IS NOT TRUE)").alias("without_top_tag"),
+        )
+    )
+    return months.select("theme_id", "theme", "month_start", "tickets", share(["month_start"]), "top_tag", "without_top_tag")
+
+
+def discover_themes(warehouse: Warehouse, fact: DataFrame, max_themes: int = 60) -> DataFrame:
+    """Publish each ticket's theme and the themes' monthly volume, save the model, and return the volume.
+
+    Tickets without a theme are counted under a null one, so every month adds up to all its tickets.
+    """
+    texts = with_terms(fact).select("ticket_id", period_start("created_at", "month").alias("month_start"), "tags", "terms")
+    with work_scope(), warehouse.release() as release:
+        texts = materialize(texts)
+        model = train(texts, max_themes)
+        themed = assign(model, texts) if model else texts.selectExpr("*", "int(NULL) AS theme_id", "string(NULL) AS theme")
+        release.replace(NAME, themed.drop("terms"))
+        themed = release.read(NAME)
+        release.replace(VOLUME, theme_volume(themed))
+        if model:
+            coverage = themed.selectExpr("'coverage' AS metric", "count(theme_id) / count(*) AS value", "count(*) AS tickets")
+            save_model(release, NAME, model, coverage)
+    return release.read(VOLUME)

@@ -1,14 +1,16 @@
-"""Comparing results with their SQL definitions."""
+"""Comparing results with expected rows and with their SQL definitions."""
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "ticket_feed",
@@ -26,6 +28,22 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a data folder."""
     with duckdb.connect() as database:
