@@ -21,7 +21,9 @@ ORDERED_BY_KEY = (
 
 def check(spark, name, data_dir):
     query = DEFINED[name]
-    assert_matches_sql(query(spark, data_dir).toArrow(), statement_for(query), data_dir)
+    result = query(spark, data_dir).toArrow()
+    assert result.num_rows > 0
+    assert_matches_sql(result, statement_for(query), data_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
