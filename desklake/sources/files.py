@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from desklake.operators.pages import HTTP_OK, page_records
 from desklake.operators.records import array_records
 
-# Page files are called <anything><export id>/page-<page number>.json.
-_PAGE_PATH = r"(?:(\d+))?/page-(\d+)\.json$"
+# The export id and page number in 7/page-0.json, export-7/page-0.json or export_id=7/page_no=0/<any file>.
+_PAGE_PATH = r"((?<==)-\d+|\d*)/page(?:-|_no=)(-?\d+)(?:\.json|/[^/]+)$"
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +34,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files called ``<export id>/page-<number>.json`` as a table of landed responses.
+    """Files called ``<export id>/page-<number>.json``, or partitioned likewise, as landed responses.
 
     Pages outside a numbered folder belong to export 0. A page has only one file, so its ``response_id``
     follows from its export and number.
