@@ -84,6 +84,12 @@ def _sql(args: argparse.Namespace) -> int:
     return 0
 
 
+def _unused(args: argparse.Namespace) -> int:
+    for folder in Warehouse(get_session(args.master), args.warehouse).unused_folders(args.keep):
+        print(folder)
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="desklake", description="Help desk loads and reports on Spark.")
     common = argparse.ArgumentParser(add_help=False)
@@ -132,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run a Spark SQL statement over a warehouse's tables")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, help="warehouse folder")
+
+    unused = command("unused", _unused, "list the folders of a warehouse that are safe to remove")
+    unused.add_argument("--warehouse", required=True, help="warehouse folder")
+    unused.add_argument("--keep", type=int, default=32, help="releases to keep readable (default: %(default)s)")
     return parser
 
 

@@ -19,7 +19,8 @@ _MARK = "\ufdd0\ufdd1"
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]+|{_PLAIN_INTEGER})*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+_UP_TO_OTHER_NUMBER = rf'(?:[^"0-9-]*(?:{_STRING}|{_PLAIN_INTEGER}))*+[^"0-9-]*+'
+_NEXT_OTHER_NUMBER = rf"\G({_UP_TO_OTHER_NUMBER})({_NUMBER})(?=[ \t\r\n]*+[,\]}}])"
 _OPENS_CONTAINER = r"^[ \t\r\n]*[\[{]"
 
 # Below this size, no text reaches the size limits of Spark's parser.
@@ -31,19 +32,20 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_document(text: str) -> Column:
+def parse_document(text: str, exact_numbers: bool = True) -> Column:
     """The text as a variant if all of it is one RFC 8259 array or object, else null.
 
     The text is parsed as the first element of an array whose second element is a checksum, which
     trailing text displaces. A well-formed text too large for a variant (128 MiB) fails the job, since
-    calling it invalid would silently lose its records.
+    calling it invalid would silently lose its records. Checks that read no numbers can turn
+    ``exact_numbers`` off and save a pass over the text.
     """
-    seal = f"concat(xxhash64({text}), '.0')"
-    sealed = f"concat('[', {text}, ',', {seal}, ']')"
+    sealed = f"concat('[', {text}, ',', xxhash64({text}), '.5]')"
     quote_number = literal(f'$1"{_MARK}$2"')
-    parsed = f"try_parse_json(regexp_replace({sealed}, {literal(_NEXT_OTHER_NUMBER)}, {quote_number}))"
+    protected = f"regexp_replace({sealed}, {literal(_NEXT_OTHER_NUMBER)}, {quote_number})"
+    parsed = f"try_parse_json({protected if exact_numbers else sealed})"
     unseal = f"""
-        CASE WHEN try_variant_get(_pair, '$[1]', 'string') = concat('{_MARK}', {seal})
+        CASE WHEN endswith(try_variant_get(_pair, '$[1]', 'string'), concat(xxhash64({text}), '.5'))
              THEN variant_get(_pair, '$[0]')
              WHEN _pair IS NULL AND octet_length({text}) > {_LARGE_DOCUMENT_BYTES}
                   AND json_array_length({sealed}) = 2
@@ -52,14 +54,14 @@ def parse_document(text: str) -> Column:
     return F.expr(f"IF({text} RLIKE {literal(_OPENS_CONTAINER)}, {_let('_pair', parsed, unseal)}, NULL)")
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, exact_numbers: bool = True) -> DataFrame:
     """Replace the ``text`` column by its parsed ``document``.
 
     JSON allows an object to repeat a key, and the last value counts. Spark accepts that only under a
     session setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("document", parse_document(text)).drop(text)
+    return rows.withColumn("document", parse_document(text, exact_numbers)).drop(text)
 
 
 def _at(value: str, path: str, as_type: str = "variant") -> str:
@@ -90,9 +92,14 @@ def json_kind(value: str, path: str = "$") -> Column:
     )
 
 
-def json_text(value: str, path: str = "$") -> Column:
-    """Whatever is at a path, cast to text: the input of :func:`json_path_value`."""
-    return F.expr(_at(value, path, "string"))
+def _text_struct(tree: dict) -> str:
+    members = [f"{key}: {_text_struct(node) if isinstance(node, dict) else 'string'}" for key, node in tree.items()]
+    return f"struct<{', '.join(members)}>"
+
+
+def json_texts(value: str, tree: dict) -> Column:
+    """Many members of an object at once: a struct of their text, nested like the plain keys of ``tree``."""
+    return F.expr(_at(value, "$", _text_struct(tree)))
 
 
 def _scalar(value: str, path: str, text: str | None = None) -> str:
@@ -108,7 +115,7 @@ def _scalar(value: str, path: str, text: str | None = None) -> str:
 def json_path_value(value: str, path: str = "$", text: str | None = None) -> Column:
     """The scalar at a path as unquoted text, numbers as written; null for anything else.
 
-    ``text`` may name a column that already holds :func:`json_text` of the path, to look it up only once.
+    ``text`` may name the field of :func:`json_texts` for this path, which saves looking it up again.
     """
     return F.expr(_scalar(value, path, text))
 

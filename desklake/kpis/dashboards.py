@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from desklake.functions.time import age_minutes, last_period, period_start
 from desklake.kpis import measures, sla
 from desklake.kpis.volume import age_buckets, closing_backlog, every_period, ticket_flow
-from desklake.operators.fact import distinct_tags, minutes
+from desklake.operators.fact import FREE_TEXT, distinct_tags, minutes
 from desklake.operators.percentiles import distribution
+from desklake.operators.tables import row_counts
+from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.warehouse import Warehouse
 
 
 def executive(fact: DataFrame, policy: DataFrame, as_of: datetime) -> DataFrame:
@@ -100,3 +103,14 @@ def all_dashboards(fact: DataFrame, policy: DataFrame, groups: DataFrame, as_of:
         "view_efficiency": efficiency(fact, groups),
         "view_analytics": analytics(fact),
     }
+
+
+def publish_all(
+    warehouse: Warehouse, fact: DataFrame, policy: DataFrame, groups: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Compute the fact once, publish the five tables in one release so that they agree, and count them."""
+    with work_scope(), warehouse.release() as release:
+        tables = all_dashboards(materialize(fact.drop(*FREE_TEXT)), policy, groups, as_of)
+        for name, table in tables.items():
+            release.replace(name, table)
+    return row_counts({name: release.read(name) for name in tables})

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from desklake.defaults import REPORT_TIME
 from desklake.functions.time import period_start
-from desklake.kpis import agents, approximate, dashboards, durations, sla, slicing, volume
+from desklake.kpis import agents, approximate, dashboards, durations, satisfaction, sla, slicing, volume
 from desklake.operators.fact import ticket_fact
+from desklake.operators.records import snapshot_records
 from desklake.operators.versions import latest_users
 from desklake.sources import inputs
 from desklake.sources.warehouse import Warehouse
@@ -57,6 +58,11 @@ def kpi_sla_breaches(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return sla.worst_breaches(_fact(spark, data_dir), inputs.sla_targets(spark, data_dir), as_of, limit=500)
 
 
+def sla_countdown(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The targets that are still running, as a work queue for preventing the next breaches."""
+    return sla.countdown(_fact(spark, data_dir), inputs.sla_targets(spark, data_dir), as_of)
+
+
 def rolling_reply_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's share of timely first replies over a moving four weeks."""
     policy = inputs.sla_targets(spark, data_dir)
@@ -79,6 +85,17 @@ def kpi_reopen_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.reopen_rate(_fact(spark, data_dir), by=["group_id", "priority"])
 
 
+def kpi_first_contact_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each group settles a request with its first answer, by channel."""
+    return durations.first_contact_resolution(_fact(spark, data_dir), by=["group_id", "channel"])
+
+
+def kpi_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tickets of a snapshot were rated, by group and month."""
+    records = snapshot_records(inputs.snapshot_files(spark, data_dir), "tickets")
+    return satisfaction.satisfaction(records, arrival=["pair_id", "pos"])
+
+
 def resolution_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """How much of each month's intake was resolved after 1, 3, 7 and 30 days."""
     return durations.resolution_cohorts(_fact(spark, data_dir), as_of)
@@ -152,6 +169,14 @@ def view_analytics(spark: SparkSession, data_dir: str, output: str | None = None
     return Warehouse(spark, output).publish("view_analytics", dashboards.analytics(_fact(spark, data_dir)))
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Publish all five dashboards together from one pass over the feed, and return their row counts."""
+    policy, groups = inputs.sla_targets(spark, data_dir), inputs.support_groups(spark, data_dir)
+    return dashboards.publish_all(Warehouse(spark, output), _fact(spark, data_dir), policy, groups, as_of)
+
+
 def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched median and tail of reply and resolution times on each channel."""
     return approximate.duration_percentiles(_fact(spark, data_dir))

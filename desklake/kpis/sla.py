@@ -88,18 +88,36 @@ def sla_compliance(
     return judged.agg(*counts).withColumn("compliance", compliance("met", "breached"))
 
 
-def breaches(states: DataFrame, policy: DataFrame, age: Column, clock: str = "calendar") -> DataFrame:
-    """One row per ticket state and breached ``metric``, with ``target_minutes`` and ``actual_minutes``."""
+def _per_metric(states: DataFrame, policy: DataFrame, age: Column, clock: str = "calendar") -> DataFrame:
+    """Each ticket state once per ``metric``, with ``target_minutes``, ``actual_minutes`` and ``outcome``."""
     cases = [
         F.struct(
             F.lit(metric).alias("metric"),
             target(metric).alias("target_minutes"),
             elapsed(metric, age, clock).alias("actual_minutes"),
+            outcome(metric, age, clock).alias("outcome"),
         )
         for metric in METRICS
     ]
-    judged = with_targets(states, policy).select("*", F.inline(F.array(*cases)))
-    return judged.where("actual_minutes > target_minutes")
+    return with_targets(states, policy).select("*", F.inline(F.array(*cases)))
+
+
+def breaches(states: DataFrame, policy: DataFrame, age: Column, clock: str = "calendar") -> DataFrame:
+    """One row per ticket state and breached ``metric``, with ``target_minutes`` and ``actual_minutes``."""
+    return _per_metric(states, policy, age, clock).where("outcome = 'breached'")
+
+
+def countdown(fact: DataFrame, policy: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per open ticket and ``metric`` whose target can still be met, with the ``minutes_left``."""
+    cases = _per_metric(fact, policy, age_minutes("created_at", as_of))
+    return cases.where("outcome = 'pending' AND actual_minutes IS NOT NULL").selectExpr(
+        "ticket_id",
+        "metric",
+        "group_id",
+        "assignee_id",
+        "target_minutes",
+        "target_minutes - actual_minutes AS minutes_left",
+    )
 
 
 def worst_breaches(

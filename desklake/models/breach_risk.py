@@ -46,8 +46,8 @@ def intake(feed: DataFrame) -> DataFrame:
     """The ``traits`` of each ticket's first version, which cannot give away what happened to it later."""
     first = first_per_key(ticket_states(feed, carry=["seq"]), ["ticket_id"], ["updated_at", "seq"])
     weekday, hour = F.weekday("created_at"), F.hour("created_at")
-    timed = first.withColumns({"weekday": weekday, "hour": hour, "weekend": weekday >= 5, "day_part": F.floor(hour / 3)})
-    return timed.select("ticket_id", _traits().alias("traits"))
+    timing = {"weekday": weekday, "hour": hour, "weekend": weekday >= 5, "day_part": F.floor(hour / 3)}
+    return first.withColumns(timing).select("ticket_id", _traits().alias("traits"))
 
 
 def train(examples: DataFrame) -> PipelineModel:

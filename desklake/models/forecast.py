@@ -1,4 +1,7 @@
-"""How many tickets each channel will bring on each of the coming days."""
+"""How many tickets each channel will bring on each of the coming days.
+
+Days are counted in ``ago``: 1 is the last day of the history, and 0 the first day of the forecast.
+"""
 
 from __future__ import annotations
 
@@ -15,37 +18,39 @@ RHYTHM_HALF_LIFE = 364
 _EVEN_WEEK_PRIOR = 1.0
 
 
+def _daily_counts(fact: DataFrame, start: date, days: int) -> DataFrame:
+    """Tickets per day of each channel that has a ``history``, its length in days, and every coming day."""
+    ago = F.datediff(F.lit(start), F.to_date("created_at"))
+    daily = fact.where(ago > -days).groupBy("channel", ago.alias("ago")).agg(F.count("*").alias("tickets"))
+    known = daily.withColumn("history", F.max("ago").over(Window.partitionBy("channel"))).where("history > 0")
+    # A channel's oldest day also stands in for the coming days, so that the quiet ones among them get a row.
+    stands_for = F.expr(f"IF(ago = history, array_append(sequence({1 - days}, 0), ago), array(ago))")
+    return (
+        known.withColumn("day", F.explode(stands_for))
+        .groupBy("channel", "history", "day")
+        .agg(F.expr("sum(IF(day = ago, tickets, 0))").alias("tickets"))
+        .withColumnRenamed("day", "ago")
+    )
+
+
+def _faded(half_life: int) -> Column:
+    """A past day's tickets, weighted by how recent the day is. Coming days weigh nothing."""
+    return F.when(F.col("ago") > 0, F.col("tickets") * F.pow(0.5, (F.col("ago") - 1) / half_life)).otherwise(0)
+
+
 def demand_forecast(fact: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Per channel known before ``start`` and each of the ``days`` from then: the forecast and the ``actual``.
 
     The forecast is the channel's level times its weekday's factor. Both are exponentially weighted means of
     the tickets created before ``start``, in which days without tickets count as zeros.
     """
-    first_day = F.lit(start)
-    ago = F.datediff(first_day, F.to_date("created_at"))
-    daily = fact.where(ago > -days).groupBy("channel", ago.alias("ago")).agg(F.count("*").alias("tickets"))
-
-    # A channel's oldest day also brings in a zero for each coming day, so that quiet ones get their row.
-    channel = Window.partitionBy("channel")
-    known = daily.withColumn("history", F.max("ago").over(channel)).where("history > 0")
-    zeros = F.transform(F.sequence(F.lit(1 - days), F.lit(0)), lambda n: F.struct(n.alias("ago"), F.lit(0).alias("tickets")))
-    own = F.array(F.struct("ago", "tickets"))
-    rows = known.select(
-        "channel", "history", F.inline(F.when(F.col("ago") == F.col("history"), F.concat(own, zeros)).otherwise(own))
-    )
-    rows = rows.withColumn("report_date", F.date_sub(first_day, "ago"))
-
-    def faded(half_life: int) -> Column:
-        return F.when(F.col("ago") > 0, F.col("tickets") * F.pow(0.5, (F.col("ago") - 1) / half_life)).otherwise(0)
-
+    channel, weekday = Window.partitionBy("channel"), Window.partitionBy("channel", F.pmod("ago", 7))
     decay = 0.5 ** (1 / LEVEL_HALF_LIFE)
-    level = F.sum(faded(LEVEL_HALF_LIFE)).over(channel) * (1 - decay) / (1 - F.pow(decay, "history"))
-    weekday = Window.partitionBy("channel", F.weekday("report_date"))
-    on_weekday, on_all = (F.sum(faded(RHYTHM_HALF_LIFE)).over(window) for window in (weekday, channel))
+    weight_of_history = (1 - F.pow(decay, "history")) / (1 - decay)
+    level = F.sum(_faded(LEVEL_HALF_LIFE)).over(channel) / weight_of_history
+    on_weekday, on_all = (F.sum(_faded(RHYTHM_HALF_LIFE)).over(window) for window in (weekday, channel))
     rhythm = (on_weekday + _EVEN_WEEK_PRIOR) / (on_all / 7 + _EVEN_WEEK_PRIOR)
-    return (
-        rows.withColumn("forecast", level * rhythm)
-        .where("ago <= 0")
-        .groupBy("channel", "report_date")
-        .agg(F.sum("tickets").alias("actual"), F.max("forecast").alias("forecast"))
-    )
+
+    coming = _daily_counts(fact, start, days).withColumn("forecast", level * rhythm).where("ago <= 0")
+    report_date = F.date_sub(F.lit(start), "ago").alias("report_date")
+    return coming.select("channel", report_date, F.col("tickets").alias("actual"), "forecast")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from desklake.functions.text import words
 from desklake.functions.time import instant
 from desklake.models.registry import save_model
+from desklake.operators.fact import FREE_TEXT
 from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ NAME = "group_routing"
 
 def with_terms(tickets: DataFrame) -> DataFrame:
     """Add ``terms``: each word once for the subject and once for the description, however long they are."""
-    return tickets.withColumn("terms", F.concat(*[F.array_distinct(words(name)) for name in ("subject", "description")]))
+    return tickets.withColumn("terms", F.concat(*[F.array_distinct(words(name)) for name in FREE_TEXT]))
 
 
 def train(examples: DataFrame) -> PipelineModel:

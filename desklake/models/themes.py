@@ -116,7 +116,12 @@ def theme_volume(themed: DataFrame) -> DataFrame:
             F.expr("count_if(array_contains(tags, top_tag) IS NOT TRUE)").alias("without_top_tag"),
         )
     )
-    return months.select("theme_id", "theme", "month_start", "tickets", share(["month_start"]), "top_tag", "without_top_tag")
+    return months.select("*", share(["month_start"]))
+
+
+def coverage(themed: DataFrame) -> DataFrame:
+    """The share of tickets that have a theme."""
+    return themed.selectExpr("'coverage' AS metric", "avg(int(theme_id IS NOT NULL)) AS value", "count(*) AS tickets")
 
 
 def discover_themes(warehouse: Warehouse, fact: DataFrame, max_themes: int = 60) -> DataFrame:
@@ -124,15 +129,13 @@ def discover_themes(warehouse: Warehouse, fact: DataFrame, max_themes: int = 60)
 
     Tickets without a theme are counted under a null one, so every month adds up to all its tickets.
     """
-    texts = with_terms(fact).select("ticket_id", period_start("created_at", "month").alias("month_start"), "tags", "terms")
+    month = period_start("created_at", "month").alias("month_start")
     with work_scope(), warehouse.release() as release:
-        texts = materialize(texts)
+        texts = materialize(with_terms(fact).select("ticket_id", month, "tags", "terms"))
         model = train(texts, max_themes)
-        themed = assign(model, texts) if model else texts.selectExpr("*", "int(NULL) AS theme_id", "string(NULL) AS theme")
-        release.replace(NAME, themed.drop("terms"))
-        themed = release.read(NAME)
-        release.replace(VOLUME, theme_volume(themed))
+        unthemed = texts.selectExpr("*", "int(NULL) AS theme_id", "string(NULL) AS theme")
+        release.replace(NAME, (assign(model, texts) if model else unthemed).drop("terms"))
+        release.replace(VOLUME, theme_volume(release.read(NAME)))
         if model:
-            coverage = themed.selectExpr("'coverage' AS metric", "count(theme_id) / count(*) AS value", "count(*) AS tickets")
-            save_model(release, NAME, model, coverage)
+            save_model(release, NAME, model, coverage(release.read(NAME)))
     return release.read(VOLUME)

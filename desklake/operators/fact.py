@@ -20,6 +20,9 @@ RESOLVED_STATUSES = ("solved", "closed")
 DELETED_STATUS = "deleted"
 CLOCKS = ("calendar", "business")
 
+# The fact's widest columns, which only the text models read. Jobs that store a fact leave them out.
+FREE_TEXT = ("subject", "description")
+
 # The fact's name for each duration in a metric set.
 DURATIONS = {
     "reply": "reply_time_in_minutes",
@@ -76,8 +79,7 @@ def ticket_states(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "metric_set.assignee_stations",
         "metric_set.group_stations",
         "tags",
-        "subject",
-        "description",
+        *FREE_TEXT,
         *carry,
     )
 

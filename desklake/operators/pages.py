@@ -17,11 +17,11 @@ HTTP_OK = 200
 HTTP_THROTTLED = 429
 
 
-def parse_pages(pages: DataFrame, entity: str) -> DataFrame:
+def parse_pages(pages: DataFrame, entity: str, exact_numbers: bool = True) -> DataFrame:
     """Replace ``body`` by its ``records``, and add ``usable`` and ``is_last``."""
     path, value = LAST_PAGE_FLAGS[entity]
     answered = pages.withColumn("body", F.when(F.col("http_status") == HTTP_OK, F.col("body")))
-    parsed = with_document(answered, "body").withColumns(
+    parsed = with_document(answered, "body", exact_numbers).withColumns(
         {
             "records": json_elements("document", f"$.{entity}"),
             "is_last": is_json_boolean("document", path, value),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # In a shape such as OBJECT<a: BIGINT, `b c`: ARRAY<VOID>>: a type with its optional key, or a closing mark.
-_SHAPE_PART = re.compile(r"(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+)(<?)|>")
+_SHAPE_PART = re.compile(r"(?:, )?(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+)(<?)|>", re.ASCII)
 
 
 def record_shape() -> Column:

@@ -7,7 +7,8 @@ column, and the job decides what to do about them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,9 @@ from desklake.schemas import TAG_WIDTH, TICKET_RECORD, USER_RECORD, Field, field
 
 RECORD_FIELDS = {"tickets": TICKET_RECORD, "users": USER_RECORD}
 
+_PLAIN_PATH = re.compile(r"\$(\.[a-z][a-z0-9_]*)+")
+_MALFORMED_TYPE = "array<struct<path: string, expected_type: string, raw_value: string>>"
+
 
 def snapshot_documents(pairs: DataFrame, entity: str) -> DataFrame:
     """The ``tickets`` or ``users`` files of snapshot pairs, as ``(pair_id, text)``."""
@@ -43,27 +47,30 @@ def is_well_formed() -> Column:
     return F.size("malformed") == 0
 
 
+def _with_texts(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add a column with each field's scalar text. One walk through the record serves all plain paths."""
+    parents = {f.path[:end] for f in fields.values() for end, sign in enumerate(f.path) if sign == "."}
+    plain = [f for f in fields.values() if _PLAIN_PATH.fullmatch(f.path) and f.path not in parents]
+    walked = {f: identifier("_texts", *f.dotted.split(".")) for f in plain}
+    scalars = {name: json.json_path_value("record", f.path, walked.get(f)) for name, f in fields.items()}
+    return records.withColumn("_texts", json.json_texts("record", field_tree(plain))).withColumns(scalars)
+
+
 def _with_fields(records: DataFrame, fields: Sequence[Field], truncate: bool) -> DataFrame:
     """Add a typed column per field, and ``malformed``. Each step is a projection so that it runs once."""
-    clashes = {f.name for f in fields} & {*records.columns, "malformed"}
-    if clashes or len({f.name for f in fields}) < len(fields):
+    names = [*records.columns, "malformed", *[f.name for f in fields]]
+    if len(set(names)) < len(names):
         raise ValueError(f"field names must be unique and differ from {[*records.columns, 'malformed']}")
     texts = {f"_text{i}": field for i, field in enumerate(fields)}
-    typed = (
-        records.withColumns({t: json.json_text("record", f.path) for t, f in texts.items()})
-        .withColumns({t: json.json_path_value("record", f.path, text=t) for t, f in texts.items()})
-        .withColumns({f.name: cast_scalar(t, f.type, f.width if truncate else None) for t, f in texts.items()})
-    )
+    values = {f.name: cast_scalar(text, f.type, f.width if truncate else None) for text, f in texts.items()}
     failures = [
         f"""IF({text} IS NOT NULL AND {identifier(f.name)} IS NULL,
                struct({literal(f.dotted)} AS path, '{f.type}' AS expected_type, {text} AS raw_value), NULL)"""
         for text, f in texts.items()
         if f.type != "string"
     ]
-    malformed = F.expr(f"array_compact(array({', '.join(failures)}))").cast(
-        "array<struct<path: string, expected_type: string, raw_value: string>>"
-    )
-    return typed.withColumn("malformed", malformed).drop(*texts)
+    malformed = F.expr(f"array_compact(array({', '.join(failures)}))").cast(_MALFORMED_TYPE)
+    return _with_texts(records, texts).withColumns(values).withColumn("malformed", malformed).drop("_texts", *texts)
 
 
 def shred_entity(records: DataFrame, fields: Sequence[Field], truncate: bool = True) -> DataFrame:

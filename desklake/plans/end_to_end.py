@@ -13,7 +13,8 @@ from desklake.operators.tables import TICKET_KEYS, ticket_records
 from desklake.operators.versions import latest_version
 from desklake.plans.load import replace_tickets
 from desklake.plans.logs import log_run
-from desklake.plans.staging import stage_pages
+from desklake.plans.staging import stage_pages, staged_pages
+from desklake.sources.inputs import spread
 from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Warehouse
 
@@ -21,14 +22,15 @@ DASHBOARD = "channel_dashboard"
 
 
 def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Stage the pages, rebuild the ticket tables from their complete exports, and return the dashboard.
+    """Stage the pages, rebuild the ticket tables from all complete exports in staging, and return the dashboard.
 
     Incomplete exports go to ``skipped_exports`` and unloadable records to ``quarantine``; both point back
     into staging. Staging is published first and everything else together, so a stopped run can be repeated.
     """
     stage_pages(warehouse, {"tickets": pages})
+    staged = spread(staged_pages(warehouse, "tickets"), "response_id")
     with work_scope(), warehouse.release() as release:
-        rows = materialize(type_records(page_rows(parse_pages(pages, "tickets")), "tickets").drop("record"))
+        rows = materialize(type_records(page_rows(parse_pages(staged, "tickets")), "tickets").drop("record"))
         responses = responses_of(rows)
         chains = materialize(page_chains(responses))
         release.replace("skipped_exports", chains.where("NOT complete"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.functions.time import instant
-from desklake.operators.fact import is_live, ticket_states
+from desklake.operators.fact import FREE_TEXT, is_live, ticket_states
 from desklake.operators.tables import TICKET_KEYS, ticket_tables, user_table
 from desklake.operators.versions import latest_users, latest_version
 from desklake.plans.logs import log_run
@@ -28,7 +28,7 @@ WAREHOUSE_TABLES = (*TICKET_KEYS, "users")
 
 
 class Merge(NamedTuple):
-    """The ticket states that a merge wrote, and the stored ones that they took the place of."""
+    """The ticket states that a merge wrote, and the recalled columns of those that they replaced."""
 
     written: DataFrame
     replaced: DataFrame
@@ -50,7 +50,7 @@ def split_by_arrival(feed: DataFrame, cuts: Sequence[datetime]) -> list[DataFram
 def _states(records: DataFrame, batch: int | None) -> DataFrame:
     if "seq" not in records.columns:
         records = records.withColumn("seq", F.lit(None).cast("bigint"))
-    states = ticket_states(records, carry=["seq"]).drop("subject", "description")
+    states = ticket_states(records, carry=["seq"]).drop(*FREE_TEXT)
     return states.withColumn("last_batch", F.lit(batch).cast("int"))
 
 
@@ -63,23 +63,24 @@ def replace_tickets(release: Release, records: DataFrame, truncate: bool = True)
     return records
 
 
-def merge_tickets(release: Release, changes: DataFrame, batch: int, earliest_copy_wins: bool = False) -> Merge:
+def merge_tickets(
+    release: Release, changes: DataFrame, batch: int, earliest_copy_wins: bool = False, recall: Sequence[str] = ()
+) -> Merge:
     """Insert unknown tickets, and replace stored ones by newer versions with all their metrics and tags.
 
     A copy of the stored version loses. With ``earliest_copy_wins`` it wins if its ``seq`` is lower, which
-    makes the tables independent of the order of the batches. Only the winners are written.
+    makes the tables independent of the order of the batches. A few columns of the stored states are scanned
+    once, those in ``recall`` among them, and only the winners are written.
     """
-    winners = latest_version(changes)
     if STATE in release:
         stored = release.read(STATE, matching=changes.selectExpr("id AS ticket_id").distinct())
-        held = stored.selectExpr("ticket_id", "updated_at AS held_at", "seq AS held_seq")
-        holds_tie = "held_seq IS NULL OR held_seq <= seq" if earliest_copy_wins else "true"
-        beaten = F.expr(f"ticket_id = id AND (held_at > updated_at OR held_at = updated_at AND ({holds_tie}))")
-        winners = materialize(winners.join(held, beaten, "left_anti"))
-        replaced = release.read(STATE, matching=winners.selectExpr("id AS ticket_id"))
     else:
-        winners = materialize(winners)
-        replaced = _states(winners, batch).limit(0)
+        stored = _states(changes, batch).limit(0)
+    held = stored.select(F.col("ticket_id").alias("id"), F.struct("updated_at", "seq", *recall).alias("held"))
+    wins = F.expr("held IS NULL OR updated_at > held.updated_at")
+    if earliest_copy_wins:
+        wins |= F.expr("updated_at = held.updated_at AND seq < held.seq")
+    winners = materialize(latest_version(changes).join(held, "id", "left").where(wins))
 
     for name, rows in ticket_tables(winners).items():
         # A ticket may have lost all its tags, so the old ones go by the winners' ids, not by the new tags'.
@@ -87,7 +88,7 @@ def merge_tickets(release: Release, changes: DataFrame, batch: int, earliest_cop
         release.upsert(name, rows, [TICKET_KEYS[name]], replacing=owners)
     written = _states(winners, batch)
     release.upsert(STATE, written, ["ticket_id"])
-    return Merge(written, replaced)
+    return Merge(written, replaced=winners.where("held IS NOT NULL").select("held.*"))
 
 
 def upsert_tickets(warehouse: Warehouse, changes: DataFrame, batch: int) -> None:

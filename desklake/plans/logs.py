@@ -19,7 +19,9 @@ def log_run(release: Release, job: str, outcome: str, counted: Mapping[str, Data
     release.append("run_log", row_counts(counted).select(*labels, "*", F.lit(outcome).alias("outcome")))
 
 
-def record_audit(warehouse: Warehouse, ticket_feed: DataFrame, user_feed: DataFrame, from_run: int | None = None) -> DataFrame:
+def record_audit(
+    warehouse: Warehouse, ticket_feed: DataFrame, user_feed: DataFrame, from_run: int | None = None
+) -> DataFrame:
     """Store what each refresh run did, or each from ``from_run`` on, and return the whole ``audit_log``.
 
     A run is judged against all runs before it, so pass the feeds whole. Its stored rows are replaced.

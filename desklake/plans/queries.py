@@ -154,6 +154,12 @@ def version_history(spark: SparkSession, data_dir: str, output: str | None = Non
     return Warehouse(spark, output).publish("ticket_history", history)
 
 
+def user_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each user's past addresses, names and roles, which the users table overwrites."""
+    history = versions.user_history(inputs.user_feed(spark, data_dir), ["email", "name", "role", "active"])
+    return Warehouse(spark, output).publish("user_history", history)
+
+
 def pages_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the landed ticket pages all the way to the channel dashboard."""
     return end_to_end.pages_to_dashboard(Warehouse(spark, output), inputs.pages(spark, data_dir, "tickets"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.functions.time import period_start, periods_between
-from desklake.operators.fact import distinct_tags
+from desklake.operators.fact import FREE_TEXT, distinct_tags
 from desklake.operators.records import union_batches
 from desklake.operators.tables import group_table, project
 from desklake.quality.checks import primary_key_check
@@ -68,7 +68,7 @@ def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups:
     """
     with work_scope(), warehouse.release() as release:
         release.replace("dim_user", users)
-        fact = materialize(fact.drop("subject", "description"))
+        fact = materialize(fact.drop(*FREE_TEXT))
         release.replace("dim_group", group_table(groups, fact).drop("tickets"))
         release.replace("dim_date", date_dimension(fact))
         release.replace(BRIDGE, fact.select("ticket_id", F.explode(distinct_tags()).alias("tag")))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.functions.json import with_document
+from desklake.operators.fact import CLOCKS, DURATIONS
+from desklake.operators.pages import page_chains, parse_pages
 from desklake.operators.records import shred_entity, union_batches
 from desklake.schemas import Field
 from desklake.sources.scratch import materialize
@@ -27,17 +29,35 @@ LINKS = {
     "source_ticket_id": "tickets",
 }
 
+# Gaps and contradictions that load without error, and then distort the indicators.
+IMPLAUSIBLE = {
+    "no_creation_time": "created_at IS NULL",
+    "no_status": "status IS NULL",
+    "no_metrics": "NOT has_metrics",
+    "updated_before_created": "updated_at < created_at",
+    "resolved_before_created": "resolved_at < created_at",
+    "resolved_without_duration": "is_resolved AND has_metrics AND resolution_calendar IS NULL",
+    "first_resolution_after_full": "first_resolution_calendar > resolution_calendar",
+    "negative_duration": " OR ".join(f"{name}_{clock} < 0" for name in DURATIONS for clock in CLOCKS),
+    "business_above_calendar": " OR ".join(f"{name}_business > {name}_calendar" for name in DURATIONS),
+}
+
 
 def json_validity_gate(pairs: DataFrame) -> DataFrame:
     """Per snapshot pair: whether each file is one strict JSON array or object, and so whether both are."""
     for entity in ("tickets", "users"):
-        parsed = with_document(pairs, f"{entity}_json")
+        parsed = with_document(pairs, f"{entity}_json", exact_numbers=False)
         pairs = parsed.withColumn(f"{entity}_valid", F.col("document").isNotNull())
     return pairs.selectExpr(
         "pair_id", "tickets_valid", "users_valid", "tickets_valid AND users_valid AS load_allowed"
     )
 
 
+def page_chain_check(pages: DataFrame, entity: str) -> DataFrame:
+    """Per export of ``tickets`` or ``users``: whether all its pages landed, and where the chain breaks."""
+    return page_chains(parse_pages(pages, entity, exact_numbers=False))
+
+
 def primary_key_check(
     rows: DataFrame, key: str, within: Sequence[str] = (), details: Sequence[Column] = ()
 ) -> DataFrame:
@@ -51,9 +71,8 @@ def primary_key_check(
 def conversion_check(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per value of the raw records that does not fit: ``path``, ``expected_type``, ``raw_value``."""
     typed = shred_entity(records, [field for field in fields if field.type != "string"])
-    return typed.select(*[name for name in records.columns if name != "record"], F.inline_outer("malformed")).where(
-        "path IS NOT NULL"
-    )
+    # For a plain inline, Spark would add a filter on the array and so convert every value twice.
+    return typed.select(*records.drop("record").columns, F.inline_outer("malformed")).where("path IS NOT NULL")
 
 
 def _cut_text(records: DataFrame, widths: Mapping[str, int]) -> DataFrame:
@@ -101,3 +120,17 @@ def orphan_references(states: DataFrame, targets: Mapping[str, DataFrame]) -> Da
     links = states.selectExpr("ticket_id", f"stack({len(LINKS)}, {cases}) AS (field, target, id)")
     orphans = links.where("id IS NOT NULL").join(known, ["target", "id"], "left_anti")
     return orphans.selectExpr("ticket_id", "field", "id AS missing_id")
+
+
+def plausibility_check(fact: DataFrame, rules: Mapping[str, str] = IMPLAUSIBLE) -> DataFrame:
+    """Per named SQL condition on the fact: the tickets that meet it, their share, and one to look at."""
+    findings = [
+        F.struct(
+            F.lit(name).alias("finding"),
+            F.count_if(F.expr(rule)).alias("tickets"),
+            F.try_divide(F.count_if(F.expr(rule)), F.count("*")).alias("share"),
+            F.min(F.when(F.expr(rule), F.col("ticket_id"))).alias("first_ticket_id"),
+        )
+        for name, rule in rules.items()
+    ]
+    return fact.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from desklake.functions.time import whole_minutes
 from desklake.operators.percentiles import distribution
 from desklake.operators.records import union_batches
-from desklake.operators.sequences import along, hot_rows, min_after
+from desklake.operators.sequences import along, hot_rows, max_before, min_after
 from desklake.operators.tables import row_counts
 from desklake.operators.versions import first_seen
 from desklake.sources.scratch import materialize
@@ -102,11 +102,13 @@ def cursor_history(feed: DataFrame, start: int) -> DataFrame:
 
     The cursor is the greatest ``generated_timestamp`` seen so far, and never below ``start``.
     """
-    # One row per run, and runs follow the clock: about 12,000 a year, whatever the volume.
-    newest = feed.groupBy("run_id").agg(F.max("generated_timestamp").alias("newest"))
-    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = newest.withColumn("start_cursor", F.greatest(F.max("newest").over(earlier), F.lit(start)))
-    cursors = materialize(cursors.withColumn("end_cursor", F.greatest("start_cursor", "newest")))
+    runs = materialize(feed.groupBy(F.lit(0).alias("feed"), "run_id").agg(F.max("generated_timestamp").alias("newest")))
+    ordered = along(runs, ["feed"], ["run_id"], hot_rows(runs, "feed"), reached=max_before(F.col("newest")))
+    cursors = ordered.select(
+        "run_id",
+        F.greatest(F.lit(start), "reached").alias("start_cursor"),
+        F.greatest(F.lit(start), "reached", "newest").alias("end_cursor"),
+    )
     delivered = feed.select("seq", "run_id", "generated_timestamp").distinct()
     return (
         delivered.join(cursors, "run_id")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.operators import profile
-from desklake.operators.fact import current_states
-from desklake.operators.pages import page_chains, page_records, parse_pages
+from desklake.operators.fact import current_states, ticket_fact
+from desklake.operators.pages import page_records
 from desklake.operators.records import RECORD_FIELDS, shred_entity, snapshot_records, union_batches
 from desklake.operators.versions import latest_users, latest_version
 from desklake.quality import checks, loads
@@ -44,7 +44,7 @@ def conversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exports landed all their pages, and at which page the others broke off."""
-    return _per_entity(lambda name: page_chains(parse_pages(inputs.pages(spark, data_dir, name), name)))
+    return _per_entity(lambda name: checks.page_chain_check(inputs.pages(spark, data_dir, name), name))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_references(current_states(targets["tickets"]), targets)
 
 
+def plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the tickets behind the reports have missing or contradictory times and durations."""
+    return checks.plausibility_check(ticket_fact(inputs.ticket_feed(spark, data_dir)))
+
+
 def refresh_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether ticket changes reached the warehouse within one refresh cycle."""
     return loads.refresh_lag(inputs.ticket_feed(spark, data_dir))

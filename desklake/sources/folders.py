@@ -15,8 +15,16 @@ class Location:
         self._path = context._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def matches(self) -> list[str]:
+        """Read the path as a glob pattern and give all matches, sorted."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
-        """Read the path as a glob pattern and give the match that sorts last, if there is one."""
+        """The last of :meth:`matches`, if there is one, without fetching the others."""
         matches = self._system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
@@ -40,7 +48,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
 

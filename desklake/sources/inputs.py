@@ -13,7 +13,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _spread(documents: DataFrame, key: str) -> DataFrame:
+def spread(documents: DataFrame, key: str) -> DataFrame:
     """Give every core a share of the parsing when JSON compresses into fewer splits than there are cores."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, key)
@@ -31,12 +31,12 @@ def user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Every HTTP response that an export of ``tickets`` or ``users`` landed, failures included."""
-    return _spread(_read(spark, data_dir, PAGE_TABLES[entity], schemas.PAGE_SCHEMA), "response_id")
+    return spread(_read(spark, data_dir, PAGE_TABLES[entity], schemas.PAGE_SCHEMA), "response_id")
 
 
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full snapshot as pairs of a ticket file and a user file, a row per pair."""
-    return _spread(_read(spark, data_dir, "snapshot_files", schemas.SNAPSHOT_SCHEMA), "pair_id")
+    return spread(_read(spark, data_dir, "snapshot_files", schemas.SNAPSHOT_SCHEMA), "pair_id")
 
 
 def support_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,11 @@ def array_documents(records: DataFrame, shard: Sequence[str], order: Sequence[st
 
     A shard is built in one task, so its columns must bound its size, as a range of page numbers does.
     """
+    # Each file costs a fixed time to open, so the tasks are not coalesced by the size of their data.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = F.sort_array(F.collect_list(F.struct(*order, "json")))
     document = F.concat(F.lit("["), F.array_join(ordered["json"], ","), F.lit("]"))
-    return records.groupBy(*shard).agg(document.alias("value"))
+    return records.repartition(tasks, *shard).groupBy(*shard).agg(document.alias("value"))
 
 
 def to_json_lines(records: DataFrame) -> DataFrame:

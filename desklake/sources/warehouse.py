@@ -49,6 +49,10 @@ class _Table:
     layers: Sequence[str]
 
 
+def _release_of(layer: str) -> int:
+    return int(layer.partition("-")[0])
+
+
 class Tables:
     """The tables of a warehouse as of one release."""
 
@@ -66,15 +70,22 @@ class Tables:
         """The names of all tables."""
         return sorted(self._tables)
 
+    def layers(self, name: str) -> Sequence[str]:
+        """The layers that make up a table, oldest first."""
+        return self._table(name).layers
+
+    def manifest(self) -> dict:
+        """The content of this release's file."""
+        tables = {name: asdict(self._table(name)) for name in self.names()}
+        return {"number": self.number, "batches": self._batches, "tables": tables}
+
     def has_applied(self, source: str, batch: int) -> bool:
         """Whether a source's numbered batch is already part of the tables."""
         return source in self._batches and batch <= self._batches[source]
 
     def written_together(self, *names: str) -> bool:
         """Whether all these tables exist and were last changed by the same release."""
-        if not all(name in self for name in names):
-            return False
-        return len({self._table(name).layers[-1].split("-")[0] for name in names}) == 1
+        return all(name in self for name in names) and len({_release_of(self.layers(x)[-1]) for x in names}) == 1
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, or only those that equal a row of ``matching`` in all of its columns.
@@ -114,18 +125,20 @@ class Tables:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if table.key and len(layers) > 1:
-            newer = self._replaced_keys(name, table, layers[1:]).alias("newer")
+            newer = self._replaced_keys(name, table, layers[1:])
+            if matching is not None and set(matching.columns) <= set(table.key):
+                newer = newer.join(matching, matching.columns, "left_semi")
             same_key = [F.col(f"older.{k}") == F.col(f"newer.{k}") for k in table.key]
             superseded = F.col(f"older.{LAYER}") < F.col(f"newer.{LAYER}")
-            rows = rows.alias("older").join(newer, [*same_key, superseded], "left_anti")
+            rows = rows.alias("older").join(newer.alias("newer"), [*same_key, superseded], "left_anti")
         return rows.select(*schema.names)
 
 
 class Release(Tables):
     """Changes on their way into a warehouse. Writes run side by side; reading a table waits for its write."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict, pool: ThreadPoolExecutor):
-        super().__init__(spark, root, {**manifest, "number": manifest["number"] + 1})
+    def __init__(self, previous: Tables, pool: ThreadPoolExecutor):
+        super().__init__(previous.spark, previous.root, previous.manifest() | {"number": previous.number + 1})
         self._pool = pool
         self._writes: dict[str, Future[_Table]] = {}
         self._layer = f"{self.number:010d}-{uuid.uuid4().hex[:12]}"
@@ -217,10 +230,6 @@ class Release(Tables):
             keys = self._replaced_keys(name, table, folded).drop(LAYER).distinct()
         return self._add_layer(name, replace(table, layers=kept), f"{self._layer}-folded", rows, keys, layout)
 
-    def _manifest(self) -> dict:
-        tables = {name: asdict(self._table(name)) for name in self.names()}
-        return {"number": self.number, "batches": self._batches, "tables": tables}
-
 
 class Warehouse:
     """The tables under ``root``, or under a new folder in the cluster's shared folder."""
@@ -231,7 +240,7 @@ class Warehouse:
 
     def current(self) -> Tables:
         """The newest release. Tables read from it belong together, whatever is published meanwhile."""
-        return Tables(self.spark, self.root, self._newest_manifest())
+        return self._tables_at(self._manifests().last_match())
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest release."""
@@ -247,13 +256,31 @@ class Warehouse:
     def release(self) -> Iterator[Release]:
         """Collect changes, and publish them together if the block and all its writes succeed."""
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-            release = Release(self.spark, self.root, self._newest_manifest(), pool)
+            release = Release(self.current(), pool)
             yield release
         path = f"{self.root}/_releases/{release.number:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(release._manifest()))
+        Location(self.spark, path).create_text(json.dumps(release.manifest()))
 
-    def _newest_manifest(self) -> dict:
-        path = Location(self.spark, f"{self.root}/_releases/*.json").last_match()
-        if path is None:
-            return {"number": 0, "batches": {}, "tables": {}}
-        return json.loads(Location(self.spark, path).read_text())
+    def unused_folders(self, keep: int = 32) -> list[str]:
+        """The layers that none of the last ``keep`` releases reads, for a retention job to remove.
+
+        The layers of a release that may still be under way are never listed.
+        """
+        if keep < 1:
+            raise ValueError("the newest release must be kept")
+        kept = [self._tables_at(path) for path in self._manifests().matches()[-keep:]]
+        used = {(name, layer) for tables in kept for name in tables.names() for layer in tables.layers(name)}
+        unused = []
+        for path in Location(self.spark, f"{self.root}/*/*/{LAYER}=*").matches() if kept else []:
+            name, _, layer = path.replace(f"/{LAYER}=", "/").split("/")[-3:]
+            if (name, layer) not in used and _release_of(layer) <= kept[-1].number:
+                unused.append(path)
+        return unused
+
+    def _manifests(self) -> Location:
+        return Location(self.spark, f"{self.root}/_releases/*.json")
+
+    def _tables_at(self, manifest: str | None) -> Tables:
+        if manifest is None:
+            return Tables(self.spark, self.root, {"number": 0, "batches": {}, "tables": {}})
+        return Tables(self.spark, self.root, json.loads(Location(self.spark, manifest).read_text()))

@@ -26,8 +26,8 @@ Step = Callable[[Release, DataFrame, int], None]
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, at most about ``max_bytes`` of them per batch."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files that land in or below a folder, at most about ``max_bytes`` per batch."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(str(inbox))
 
 
@@ -52,8 +52,6 @@ def start_cycles(
     """Start a query that publishes one release per batch, and resumes from the checkpoint after a stop."""
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        # Spark turns adaptive execution off for streams; these are batch jobs, and need it for hot keys.
-        rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         # The query id lives and dies with the checkpoint, as the batch numbers do.
         source = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_once(warehouse, source, step, rows, batch)

@@ -14,10 +14,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from desklake.defaults import HISTORY_END
 from desklake.plans.load import split_by_arrival
+from desklake.schemas import PAGE_SCHEMA, TICKET_FEED_SCHEMA
 from desklake.sources import inputs
+from desklake.sources.folders import Location
+from desklake.sources.scratch import new_output_folder
 from desklake.sources.warehouse import Warehouse
 from desklake.streaming import ingest, monitors, refresh
 from desklake.streaming.cycles import read_arrivals
@@ -26,21 +30,35 @@ DELIVERY_CUTS = (HISTORY_END, datetime(2020, 3, 1))
 
 
 def backfill(
-    archive: DataFrame, folder: str, start: Callable[..., StreamingQuery], cuts: Sequence[datetime] = DELIVERY_CUTS
+    archive: DataFrame,
+    schema: StructType | str,
+    folder: str,
+    start: Callable[..., StreamingQuery],
+    cuts: Sequence[datetime] = DELIVERY_CUTS,
 ) -> None:
-    """Feed an archive through ``start(stream, checkpoint=..., cycle=None)``, restarting it at every cut."""
-    inbox = f"{folder}/inbox"
-    for delivery in split_by_arrival(archive, cuts):
-        delivery.write.mode("append").parquet(inbox)
-        stream = read_arrivals(archive.sparkSession, inbox, archive.schema)
+    """Feed an archive through ``start(stream, checkpoint=..., cycle=None)``, restarting it at every cut.
+
+    The stream has the given schema. The archive needs only those of its columns that the job uses. A
+    delivery lands only once, so a backfill that was stopped can be run again.
+    """
+    spark = archive.sparkSession
+    for number, delivery in enumerate(split_by_arrival(archive, cuts)):
+        landing = f"{folder}/inbox/backfill-{number}"
+        if not Location(spark, f"{landing}/_SUCCESS").exists():
+            delivery.write.mode("append").parquet(landing)
+        stream = read_arrivals(spark, f"{folder}/inbox", schema)
         start(stream, checkpoint=f"{folder}/checkpoint", cycle=None).awaitTermination()
 
 
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return inputs.ticket_feed(spark, data_dir).select("fetched_at", "id", *columns)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the ticket pages as they landed, and list the stored records."""
-    folder = Warehouse(spark, output).root
+    folder = output or new_output_folder(spark)
     table = f"{folder}/ticket_records"
-    backfill(inputs.pages(spark, data_dir, "tickets"), folder, partial(ingest.start_ingest, table=table))
+    backfill(inputs.pages(spark, data_dir, "tickets"), PAGE_SCHEMA, folder, partial(ingest.start_ingest, table=table))
     return ingest.ingested_records(spark, table).selectExpr(
         "response_id",
         "pos",
@@ -56,15 +74,16 @@ def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
 def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the ticket feed into a table that has each version's status and priority once."""
     warehouse = Warehouse(spark, output)
-    feed = inputs.ticket_feed(spark, data_dir).select("fetched_at", "id", "updated_at", "seq", "status", "priority")
-    backfill(feed, warehouse.root, partial(ingest.start_dedup, warehouse=warehouse))
+    feed = _feed(spark, data_dir, "updated_at", "seq", "status", "priority")
+    backfill(feed, feed.schema, warehouse.root, partial(ingest.start_dedup, warehouse=warehouse))
     return warehouse.read(ingest.VERSIONS).drop("fetched_at", "month")
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the refresh cycle over the ticket feed, and return the dashboard that it leaves."""
     warehouse = Warehouse(spark, output)
-    backfill(inputs.ticket_feed(spark, data_dir), warehouse.root, partial(refresh.start_refresh, warehouse=warehouse))
+    feed = inputs.ticket_feed(spark, data_dir)
+    backfill(feed, TICKET_FEED_SCHEMA, warehouse.root, partial(refresh.start_refresh, warehouse=warehouse))
     return warehouse.read(refresh.BOARD).select(
         "group_id", "channel", "tickets", "open_tickets", "resolved", "reopened", "mean_reply", "mean_resolution"
     )
@@ -73,22 +92,23 @@ def stream_refresh(spark: SparkSession, data_dir: str, output: str | None = None
 def stream_cycle_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the ticket feed into counts of activity per 45 minutes and channel."""
     warehouse = Warehouse(spark, output)
-    feed = inputs.ticket_feed(spark, data_dir).select("fetched_at", "id", "updated_at", "via")
-    backfill(feed, warehouse.root, partial(monitors.start_window_volume, warehouse=warehouse))
+    feed = _feed(spark, data_dir, "updated_at", "via")
+    backfill(feed, TICKET_FEED_SCHEMA, warehouse.root, partial(monitors.start_window_volume, warehouse=warehouse))
     return warehouse.read(monitors.VOLUME)
 
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the ticket feed past the service policy, and return the alerts that it raised."""
     warehouse = Warehouse(spark, output)
+    feed = _feed(spark, data_dir, "seq", "created_at", "updated_at", "status", "priority", "metric_set")
     start = partial(monitors.start_sla_alerts, policy=inputs.sla_targets(spark, data_dir), warehouse=warehouse)
-    backfill(inputs.ticket_feed(spark, data_dir), warehouse.root, start)
+    backfill(feed, TICKET_FEED_SCHEMA, warehouse.root, start)
     return warehouse.read(monitors.ALERTS).drop("seq")
 
 
 def stream_requester_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the ticket feed into a table of the times when one requester flooded the desk."""
     warehouse = Warehouse(spark, output)
-    feed = inputs.ticket_feed(spark, data_dir).select("fetched_at", "id", "requester_id", "created_at")
-    backfill(feed, warehouse.root, partial(monitors.start_requester_bursts, warehouse=warehouse))
+    feed = _feed(spark, data_dir, "requester_id", "created_at")
+    backfill(feed, TICKET_FEED_SCHEMA, warehouse.root, partial(monitors.start_requester_bursts, warehouse=warehouse))
     return warehouse.read(monitors.BURSTS)

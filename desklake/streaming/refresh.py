@@ -15,6 +15,7 @@ from desklake.sources.warehouse import Release, Warehouse
 from desklake.streaming.cycles import DEFAULT_CYCLE, start_cycles
 
 BOARD = "group_channel_dashboard"
+_TALLIED = ("group_id", "channel", "status", "is_resolved", "reopens", "reply_calendar", "resolution_calendar")
 
 
 def _tallies(states: DataFrame, sign: int) -> DataFrame:
@@ -63,7 +64,7 @@ def start_refresh(
 
     def step(release: Release, rows: DataFrame, batch: int) -> None:
         in_step = release.written_together(BOARD, STATE)
-        merge = merge_tickets(release, rows, batch, earliest_copy_wins=True)
+        merge = merge_tickets(release, rows, batch, earliest_copy_wins=True, recall=_TALLIED)
         counted = {"arrived": rows, "written": merge.written, "replaced": merge.replaced}
         log_run(release, "refresh", "loaded", counted)
         release.replace(BOARD, _board(release, merge, in_step))

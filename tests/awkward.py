@@ -22,7 +22,7 @@ ANCHORS = ("2019-04-01", "2019-09-30", "2019-10-01", "2020-01-01", "2020-02-01",
 OFFSETS = (0, 0, 1e-6, 0.5, 59.999, 60, 1800, 1800.000001, 2700, 3600, 86400, 3 * 86400, 7 * 86400, 30 * 86400)
 STATUSES = ("new", "open", "Open", "pending", "solved", "SOLVED", "closed", " closed", "Deleted", "")
 CHANNELS = ("email", "Email", "web", "chat", "api", "x" * 50 + "A", "x" * 50 + "B")
-TAGS = ("vpn", "vpn", "VPN", "login", "vip", " vip", "", "é", "é", "￮", "😀", "t" * 300, None)
+TAGS = ("vpn", "vpn", "VPN", "login", "vip", " vip", "", "é", "e\u0301", "\uffee", "😀", "t" * 300, None)
 TEXTS = ("", " ", "Printer jam", "😀" * 256, "я" * 255, 'say "hi"\n', '{"looks": "like JSON"}', "[ALERT]")
 MINUTES = (-5, 0, 1, 60, 61, 120, 480, 481, 1440, 8640, 8641, 2**31 - 1)
 TICKET_IDS = (*range(-2, 150), 2**40, 2**63 - 1)
@@ -50,8 +50,11 @@ class _Maker:
             "rel": pick(("follow_up", "follow_up", "follow_up", "Follow_Up", "merge")),
             "from": {"ticket_id": pick((*TICKET_IDS, 999), 0.3), "name": pick(TEXTS), "subject": pick(TEXTS)},
         }
-        metrics = {key: pick([{"business": pick(MINUTES), "calendar": pick(MINUTES, 0.3)}]) for key in DURATIONS.values()}
-        metrics |= {name: pick((0, 0, 1, 2, -1)) for name in ("reopens", "replies", "assignee_stations", "group_stations")}
+        metrics = {
+            key: pick([{"business": pick(MINUTES), "calendar": pick(MINUTES, 0.3)}]) for key in DURATIONS.values()
+        }
+        counters = ("reopens", "replies", "assignee_stations", "group_stations")
+        metrics |= {name: pick((0, 0, 1, 2, -1)) for name in counters}
         return {
             "id": pick((7, pick(TICKET_IDS, 0), pick(TICKET_IDS, 0)), 0),
             "created_at": self.time(null=0.1),
@@ -112,7 +115,8 @@ class _Maker:
     def records(self, entity: str) -> list:
         faults = self.pick((0, 0, 0.003, 0.03), 0)
         extras = {"Id": "other", "a.b": 1, "a": {"b": None, "c": {}}, "locale": "de", "organization_id": 3}
-        rating = {"id": 5, "score": self.pick(("good", "bad", "offered")), "comment": self.pick(TEXTS), "rated_at": self.time()}
+        score = self.pick(("good", "bad", "offered"))
+        rating = {"id": 5, "score": score, "comment": self.pick(TEXTS), "rated_at": self.time()}
         made = [
             self.ticket() | {"satisfaction_rating": rating} if entity == "tickets" else self.user(range(40)) | extras
             for _ in range(self.random.randrange(6))
@@ -120,7 +124,8 @@ class _Maker:
         return [self.spelled(record, faults) for record in made]
 
     def damaged(self, text: str) -> str | None:
-        broken = (None, "", "7", "null", text[:-1], text + " x", text + text, text[:-1] + "," + text[-1], "[NaN]", "{}", "[]")
+        spoiled = (text[:-1], text + " x", text + text, text[:-1] + "," + text[-1])
+        broken = (None, "", "7", "null", *spoiled, "[NaN]", "{}", "[]")
         return self.pick(broken, 0) if self.random.random() < 0.12 else self.pick((text, f" \n{text}\t"), 0)
 
     def pages(self, entity: str, exports: range) -> list[dict]:

@@ -17,7 +17,8 @@ def data_dir(request, awkward_data):
 
 def test_percentiles_are_within_their_rank_error(spark, data_dir):
     sql = """SELECT channel, metric, list(taken ORDER BY taken)
-             FROM (SELECT channel, reply, resolution FROM {{live_tickets}}) UNPIVOT (taken FOR metric IN (reply, resolution))
+             FROM (SELECT channel, reply, resolution FROM {{live_tickets}})
+             UNPIVOT (taken FOR metric IN (reply, resolution))
              GROUP BY ALL"""
     exact = {(channel, metric): values for channel, metric, values in rows(run_sql(expand(sql), data_dir))}
     estimated = rows(queries.approx_duration_percentiles(spark, data_dir))

@@ -43,7 +43,8 @@ def test_page_files_become_snapshots_and_then_tables(spark, tmp_path, warehouse,
 def test_an_entity_is_added_by_a_file_of_columns(spark, tmp_path, warehouse):
     columns = [{"name": "brand", "path": "$.id", "type": "bigint"}, {"name": "code", "path": "$.name", "width": 2}]
     options = ["--columns", write(tmp_path / "columns.json", json.dumps(columns)), "--output", warehouse.root]
-    assert main(["entity", "brands", "--files", write(tmp_path / "brands.json", '[{"id": 3, "name": "East"}]'), *options]) == 0
+    brands = write(tmp_path / "brands.json", '[{"id": 3, "name": "East"}]')
+    assert main(["entity", "brands", "--files", brands, *options]) == 0
     assert rows(warehouse.read("brands"), "brand", "code") == [(3, "Ea")]
 
 

@@ -111,6 +111,7 @@ def test_the_whole_flow_sets_faults_aside_and_survives_a_stop(spark, warehouse,
     assert rows(end_to_end.pages_to_dashboard(warehouse, landed)) == [("web", 1, 1, None, None)]
     assert warehouse.read("raw_pages").count() == 2
     assert rows(warehouse.read("skipped_exports"), "export_id", "first_absent_page") == [(2, 1)]
-    assert rows(warehouse.read("quarantine"), "pos", "reason") == [(2, "null_id"), (3, "null_updated_at"), (4, "malformed_value")]
+    quarantined = rows(warehouse.read("quarantine"), "pos", "reason")
+    assert quarantined == [(2, "null_id"), (3, "null_updated_at"), (4, "malformed_value")]
     counts = {"tickets": 1, "ticket_metrics": 1, "via": 1, "tags": 2, "skipped_exports": 1, "quarantine": 3}
     assert_rows(warehouse.read("run_log").select("table_name", "row_count"), list(counts.items()))

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from functools import reduce
 
 import pytest
 
@@ -70,22 +71,30 @@ def test_a_snapshot_becomes_five_tables_that_reports_can_read(spark, warehouse):
     )
 
 
-def test_every_path_lands_in_its_own_column(spark, warehouse):
-    def sample(number, field):
-        return {
+def distinct_values(fields):
+    """A record with a different value at every path, and what each path should load as."""
+    record, loaded = {}, {}
+    for number, field in enumerate(fields, 1):
+        written, loaded[field.path] = {
             "string": (f"{number:03d}" * 100,) * 2,
             "boolean": (number % 2, bool(number % 2)),
             "timestamp": (f"2024-01-01T00:00:00.{number:03d}Z", at("2024-01-01") + timedelta(milliseconds=number)),
         }.get(field.type, (number, number))
+        *parents, key = field.dotted.split(".")
+        reduce(lambda node, name: node.setdefault(name, {}), parents, record)[key] = written
+    return record, loaded
 
-    def record(tree, samples):
-        return {key: record(node, samples) if isinstance(node, dict) else samples[node.path][0] for key, node in tree.items()}
-
-    ticket, user = ({f.path: sample(n, f) for n, f in enumerate(fields, 1)} for fields in (schemas.TICKET_RECORD, schemas.USER_RECORD))
-    ticket_json = record(schemas.field_tree(schemas.TICKET_RECORD), ticket) | {"tags": ["t" * 300]}
-    refresh_from_pairs(warehouse, snapshot_pairs(spark, ([ticket_json], [record(schemas.field_tree(schemas.USER_RECORD), user)])))
 
-    layout = {"tickets": schemas.TICKETS, "ticket_metrics": schemas.TICKET_METRICS, "via": schemas.VIA, "users": schemas.USERS}
+def test_every_path_lands_in_its_own_column(spark, warehouse):
+    (ticket_json, ticket), (user_json, user) = map(distinct_values, (schemas.TICKET_RECORD, schemas.USER_RECORD))
+    refresh_from_pairs(warehouse, snapshot_pairs(spark, ([ticket_json | {"tags": ["t" * 300]}], [user_json])))
+
+    layout = {
+        "tickets": schemas.TICKETS,
+        "ticket_metrics": schemas.TICKET_METRICS,
+        "via": schemas.VIA,
+        "users": schemas.USERS,
+    }
     for name, fields in layout.items():
         values = [(user if name == "users" else ticket)[f.path][1] for f in fields]
         expected = tuple(value[: f.width] if f.width else value for f, value in zip(fields, values))
@@ -138,5 +147,6 @@ def test_files_that_are_empty_missing_or_not_utf8_reject_their_pair(warehouse, t
     assert rows(refresh_from_files(warehouse, *paths), "outcome") == [("invalid_json",)]
     assert "tickets" not in warehouse.current()
     report = refresh_from_files(warehouse, *paths, pair_pattern=r"part-(\d+)\.json$")
-    assert rows(report, "pair_id", "outcome", "ticket_rows") == [(1, "loaded", 3), *[(n, "invalid_json", 0) for n in (2, 3, 4)]]
+    rejected = [(n, "invalid_json", 0) for n in (2, 3, 4)]
+    assert rows(report, "pair_id", "outcome", "ticket_rows") == [(1, "loaded", 3), *rejected]
     assert rows(warehouse.read("users"), "name") == [("Agent Ø",), (None,)]

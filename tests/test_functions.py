@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from desklake.functions import time
 from desklake.functions.casts import cast_scalar
@@ -19,7 +18,11 @@ def evaluate(spark, inputs, column, kind="string"):
 @pytest.mark.parametrize(
     "to, accepted, refused",
     [
-        ("int", {"0": 0, "-7": -7, "007": 7, "2147483647": 2**31 - 1}, ["2147483648", "+1", " 1", "1\n", "1.0", "", "٣"]),
+        (
+            "int",
+            {"0": 0, "-7": -7, "007": 7, "2147483647": 2**31 - 1},
+            ["2147483648", "+1", " 1", "1\n", "1.0", "", "\u0663"],
+        ),
         ("bigint", {"3000000000": 3 * 10**9, str(-(2**63)): -(2**63)}, [str(2**63), "1e3", "-", "many"]),
         ("boolean", {"true": True, "1": True, "false": False, "0": False}, ["TRUE", "yes", "t", "2", " true", ""]),
         (
@@ -31,7 +34,8 @@ def evaluate(spark, inputs, column, kind="string"):
             },
             [
                 *("2019-02-29T00:00:00", "2020-01-01T24:00:00", "2020-01-01T00:00:60", "2020-01-01", "soon", ""),
-                *("2020-01-01 00:00:00", "2020-01-01T00:00:00.1234567", "2020-01-01T00:00:00+0100", "0000-01-01T00:00:00"),
+                *("2020-01-01 00:00:00", "2020-01-01T00:00:00.1234567", "2020-01-01T00:00:00+0100"),
+                "0000-01-01T00:00:00",
             ],
         ),
     ],
@@ -58,7 +62,7 @@ def test_windows_start_at_midnight(spark):
 
 
 def test_weeks_run_from_monday_up_to_the_report_time(spark):
-    weeks = time.periods_between(time.period_start(F.col("x"), "week"), time.last_period(at("2020-03-16"), "week"), "week")
+    weeks = time.periods_between(time.period_start("x", "week"), time.last_period(at("2020-03-16"), "week"), "week")
     assert evaluate(spark, [at("2020-03-08T23:00"), at("2020-03-16")], weeks, "timestamp_ntz") == [
         [date(2020, 3, 2), date(2020, 3, 9)],
         None,

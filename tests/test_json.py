@@ -18,7 +18,7 @@ from tests.builders import frame
 from tests.support import assert_rows, data_folder, rows
 
 NUMBERS = ("0", "-0", "-0.0", "1.50", "12.0", "1e3", "1E+400", "-1.0e-7", "9223372036854775808", "1" * 45, "-17")
-LETTERS = 'ab.`"\\/:, <>{[\n\x00\x1f\x7f0é ퟿￿😀'
+LETTERS = 'ab.`"\\/:, <>{[\n\x00\x1f\x7f0é\u2028\ud7ff\ue000\uffff😀'
 texts = st.text(LETTERS, max_size=4)
 values = st.recursive(
     st.none() | st.booleans() | texts | st.sampled_from(NUMBERS) | st.sampled_from(NUMBERS).map(plain_json.Number),
@@ -45,7 +45,7 @@ def test_only_one_whole_array_or_object_is_valid(spark):
     invalid = [
         *(None, "", " ", "7", '"text"', "null", "[1", '["a', "[1] x", "[1]]", "[1],[2]", "[1][2]", "[1],0.0] x"),
         *("[1,]", '{"a":1,}', "['a']", "[1] // note", "/* note */ [1]", "[NaN]", "[Infinity]", "[01]", "[01.5]"),
-        *("[1.]", "[.5]", "[+1.5]", "[1.5.5]", "[1.5 2.5]", "{1.5:2}", "{a:1}", '["a\nb"]', '["\\x"]', "﻿[]"),
+        *("[1.]", "[.5]", "[+1.5]", "[1.5.5]", "[1.5 2.5]", "{1.5:2}", "{a:1}", '["a\nb"]', '["\\x"]', "\ufeff[]"),
         *("\x0b[]", "[]\x0c", "[True]"),
     ]
     verdicts = evaluate(spark, valid + invalid, F.col("document").isNotNull())
@@ -74,7 +74,7 @@ def test_canonical_text_loses_nothing(spark, records):
 def test_canonical_text_ignores_spacing_key_order_and_escapes(spark):
     spellings = ['{"😀": 1, "\\uffff": [ {"b":1.50, "a":null} ], "\\u0061":"\\/\\u001f"}', '{"a":1,"a":{}}']
     assert evaluate(spark, spellings, canonical_json("document")) == [
-        '{"a":"/\\u001F","￿":[{"a":null,"b":1.50}],"😀":1}',
+        '{"a":"/\\u001F","\uffff":[{"a":null,"b":1.50}],"😀":1}',
         '{"a":{}}',
     ]
 
@@ -144,4 +144,5 @@ def test_path_lookup_finds_what_a_plain_walk_finds(spark, data_dir):
 def test_writing_the_canonical_snapshot_again_replaces_it(spark, awkward_data, warehouse):
     first = rows(jobs.canonical_json(spark, awkward_data, warehouse.root))
     assert rows(jobs.canonical_json(spark, awkward_data, warehouse.root)) == first
-    assert all(json.loads(line).keys() == {"response_id", "pos", "record"} for (line,) in rows(warehouse.read("ticket_records")))
+    lines = rows(warehouse.read("ticket_records"))
+    assert all(json.loads(line).keys() == {"response_id", "pos", "record"} for (line,) in lines)

@@ -1,6 +1,7 @@
 """Merging changes into stored tables, the star model, and the logs that loads keep."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.operators.fact import ticket_fact
@@ -55,10 +56,11 @@ def test_versions_merged_in_any_order_equal_one_full_load(spark, warehouse, awkw
 def test_the_incoming_user_wins_and_a_second_merge_changes_nobody(spark, warehouse):
     load.upsert_users(warehouse, user_feed(spark, *[{"seq": n, "id": n, "name": "Pat"} for n in (1, 2, 3)]))
     changes = user_feed(spark, {"seq": 4, "id": 1}, {"seq": 5, "id": 2, "name": "Pat"}, {"seq": 6, "id": 4})
-    assert rows(load.upsert_users(warehouse, changes), "id", "action") == [(1, "updated"), (2, "unchanged"), (4, "inserted")]
+    actions = rows(load.upsert_users(warehouse, changes), "id", "action")
+    assert actions == [(1, "updated"), (2, "unchanged"), (4, "inserted")]
     assert rows(load.upsert_users(warehouse, changes), "action") == [("unchanged",)] * 3
     with pytest.raises(Exception, match="lost connection"):
-        load.upsert_users(warehouse, changes.drop("name").selectExpr("*", "string(raise_error('lost connection')) AS name"))
+        load.upsert_users(warehouse, changes.withColumn("name", F.raise_error("lost connection").cast("string")))
     assert rows(warehouse.read("users"), "id", "name") == [(1, None), (2, "Pat"), (3, "Pat"), (4, None)]
 
 
@@ -82,16 +84,23 @@ def test_auditing_again_replaces_runs_and_keeps_earlier_ones(spark, warehouse):
 
 
 def test_the_next_run_starts_from_the_stored_cursor(spark, warehouse):
-    runs = [ticket(n, n, "2020-01-01", run_id=n, generated_timestamp=stamp) for n, stamp in enumerate([50, 300, 200, None])]
+    stamps = [50, 300, 200, None]
+    runs = [ticket(n, n, "2020-01-01", run_id=n, generated_timestamp=stamp) for n, stamp in enumerate(stamps)]
     assert logs.stored_cursor(warehouse, start=100) == (None, 100)
     logs.advance_cursor(warehouse, ticket_feed(spark, *runs[:2]), start=100)
     assert logs.stored_cursor(warehouse) == (1, 300)
     history = logs.advance_cursor(warehouse, ticket_feed(spark, *runs), start=100)
-    assert rows(history) == [(0, 100, 100, 1, 1, 0), (1, 100, 300, 1, 0, 0), (2, 300, 300, 1, 1, 0), (3, 300, 300, 1, 0, 1)]
+    assert rows(history) == [
+        (0, 100, 100, 1, 1, 0),
+        (1, 100, 300, 1, 0, 0),
+        (2, 300, 300, 1, 1, 0),
+        (3, 300, 300, 1, 0, 1),
+    ]
 
 
 def test_the_star_model_answers_sql_and_refuses_repeated_keys(spark, warehouse):
-    solved = ticket(1, 1, "2020-01-06", created_at="2020-01-04", status="solved", group_id=8, requester_id=5, tags=["a", "a", None])
+    links = {"group_id": 8, "requester_id": 5, "tags": ["a", "a", None]}
+    solved = ticket(1, 1, "2020-01-06", created_at="2020-01-04", status="solved", **links)
     fact = ticket_fact(ticket_feed(spark, solved))
     users = user_table(user_feed(spark, {"seq": 1, "id": 5, "name": "Pat"}))
     groups = frame(spark, [{"id": 7, "name": "Desk"}], schemas.GROUP_SCHEMA)

@@ -23,6 +23,14 @@ def exactly(sql, data_dir):
     return rows(run_sql(expand(sql), data_dir))
 
 
+def past_ticket(number, **fields):
+    return ticket(number, number, "2019-05-02", created_at="2019-05-01", status="solved", **fields)
+
+
+def new_ticket(number, **fields):
+    return ticket(number, number, "2020-02-01", created_at="2020-02-01", **fields)
+
+
 def test_breach_risk_ranks_later_tickets_and_scores_again_after_loading(spark, warehouse):
     data_dir = data_folder("sf0.1")
     scored = queries.sla_breach_risk(spark, data_dir, warehouse.root)
@@ -31,13 +39,15 @@ def test_breach_risk_ranks_later_tickets_and_scores_again_after_loading(spark, w
     assert area >= 0.75
     assert warehouse.read(MODELS).first().value == pytest.approx(area, abs=0.01)
 
-    again = breach_risk.score(load_model(warehouse, breach_risk.NAME), breach_risk.intake(inputs.ticket_feed(spark, data_dir)))
-    assert_rows(again.join(scored, "ticket_id", "left_semi").select("ticket_id", "risk"), rows(scored, "ticket_id", "risk"))
+    tickets = breach_risk.intake(inputs.ticket_feed(spark, data_dir)).join(scored, "ticket_id", "left_semi")
+    again = breach_risk.score(load_model(warehouse, breach_risk.NAME), tickets)
+    assert_rows(again.select("ticket_id", "risk"), rows(scored, "ticket_id", "risk"))
 
 
 def test_breach_risk_gives_every_odd_ticket_a_probability(spark, awkward_data):
     scored = queries.sla_breach_risk(spark, awkward_data)
-    assert rows(scored, "ticket_id", "breached") == exactly(f"SELECT id, reply > reply_target {NEW_TICKETS}", awkward_data)
+    expected = exactly(f"SELECT id, reply > reply_target {NEW_TICKETS}", awkward_data)
+    assert rows(scored, "ticket_id", "breached") == expected
     assert all(0 <= risk <= 1 for (risk,) in rows(scored, "risk"))
 
 
@@ -51,8 +61,8 @@ def test_breach_risk_sees_only_a_tickets_first_version(spark):
 
 @pytest.mark.parametrize("past_tickets, risk, group", [(0, 0.5, None), (3, 1.0, 4)])
 def test_models_cope_with_no_past_and_with_a_uniform_one(spark, warehouse, past_tickets, risk, group):
-    past = [ticket(n, n, "2019-05-02", created_at="2019-05-01", status="solved", group_id=4, reply=999) for n in range(past_tickets)]
-    feed = ticket_feed(spark, *past, ticket(9, 9, "2020-02-01", created_at="2020-02-01"))
+    past = [past_ticket(n, group_id=4, reply=999) for n in range(past_tickets)]
+    feed = ticket_feed(spark, *past, new_ticket(9))
     assert rows(breach_risk.train_and_score(warehouse, feed, policy(spark), HISTORY_END)) == [(9, None, risk)]
     assert rows(routing.train_and_route(warehouse, ticket_fact(feed), HISTORY_END)) == [(9, None, group)]
 
@@ -71,15 +81,17 @@ def test_routing_finds_the_group_of_later_tickets_and_routes_again_after_loading
 
 def test_routing_gives_every_odd_ticket_a_known_group(spark, awkward_data):
     routed = queries.group_routing_model(spark, awkward_data)
-    assert rows(routed, "ticket_id", "actual_group_id") == exactly(f"SELECT id, if(is_resolved, group_id, NULL) {NEW_TICKETS}", awkward_data)
-    labels = exactly("SELECT group_id FROM {{live_tickets}} WHERE is_resolved AND created_at < '2020-01-01'", awkward_data)
+    expected = exactly(f"SELECT id, if(is_resolved, group_id, NULL) {NEW_TICKETS}", awkward_data)
+    assert rows(routed, "ticket_id", "actual_group_id") == expected
+    taught = "SELECT group_id FROM {{live_tickets}} WHERE is_resolved AND created_at < '2020-01-01'"
+    labels = exactly(taught, awkward_data)
     assert set(rows(routed, "predicted_group_id")) <= set(labels) - {(None,)}
 
 
 def test_routing_reads_a_text_to_its_end(spark, warehouse):
     texts = {1: "printer", 2: "пароль", 3: "接続"}
-    past = [ticket(n, n, "2019-05-02", created_at="2019-05-01", status="closed", group_id=n, description=text) for n, text in texts.items()]
-    new = [ticket(10 + n, 10 + n, "2020-02-01", created_at="2020-02-01", description="filler " * 20_000 + text) for n, text in texts.items()]
+    past = [past_ticket(n, group_id=n, description=text) for n, text in texts.items()]
+    new = [new_ticket(10 + n, description="filler " * 20_000 + text) for n, text in texts.items()]
     routed = routing.train_and_route(warehouse, ticket_fact(ticket_feed(spark, *past, *new)), HISTORY_END)
     assert rows(routed) == [(11, None, 1), (12, None, 2), (13, None, 3)]
 
@@ -87,7 +99,8 @@ def test_routing_reads_a_text_to_its_end(spark, warehouse):
 def test_the_forecast_beats_the_recent_mean(spark):
     data_dir = data_folder("sf0.1")
     recent = "created_at >= DATE '2020-02-01' - 84 AND created_at < '2020-02-01'"
-    means = dict(exactly("SELECT channel, count(*) / 84 FROM {{live_tickets}} WHERE " + recent + " GROUP BY 1", data_dir))
+    sql = "SELECT channel, count(*) / 84 FROM {{live_tickets}} WHERE " + recent + " GROUP BY channel"
+    means = dict(exactly(sql, data_dir))
     days = rows(queries.demand_forecast(spark, data_dir))
     error = sum(abs(actual - predicted) for _, _, actual, predicted in days)
     assert error <= 0.9 * sum(abs(actual - means.get(channel, 0)) for channel, _, actual, _ in days)
@@ -111,14 +124,16 @@ def test_themes_bring_out_an_untagged_outage(spark, warehouse):
 
     def written(n, month, subject, tags):
         created = at("2019-01-15") + timedelta(days=30 * month)
-        return ticket(n, n, "2020-01-01", created_at=created, subject=subject, description="Hello team, please help", tags=tags)
+        text = {"subject": subject, "description": "Hello team, please help"}
+        return ticket(n, n, "2020-01-01", created_at=created, tags=tags, **text)
 
     usual = [written(n, n % 6, draw.choice(subjects), ["general"]) for n in range(600)]
     outage = [written(1000 + n, 3, "Badge reader offline", ["doors"] if n < 10 else None) for n in range(300)]
     feed = ticket_feed(spark, *usual, *outage, ticket(5000, 5000, "2020-01-01"))
     volume = themes.discover_themes(warehouse, ticket_fact(feed))
 
-    assert rows(volume.where("theme LIKE '%badge%'").drop("theme_id")) == [("badge offline reader", date(2019, 4, 1), 300, 0.75, "doors", 290)]
+    found = rows(volume.where("theme LIKE '%badge%'").drop("theme_id"))
+    assert found == [("badge offline reader", date(2019, 4, 1), "doors", 300, 290, 0.75)]
     assert rows(volume.where("month_start IS NULL"), "theme", "tickets") == [(None, 1)]
     assert volume.where("theme LIKE '%hello%'").isEmpty()
     assert volume.agg(F.sum("tickets")).first()[0] == 901
@@ -129,7 +144,8 @@ def test_themes_bring_out_an_untagged_outage(spark, warehouse):
 def test_themes_line_up_with_the_groups_they_never_saw(spark, warehouse):
     data_dir = data_folder("sf0.1")
     queries.root_cause_themes(spark, data_dir, warehouse.root)
-    themed = warehouse.read(themes.NAME).dropna(subset="theme_id").join(ticket_fact(inputs.ticket_feed(spark, data_dir)), "ticket_id")
+    fact = ticket_fact(inputs.ticket_feed(spark, data_dir))
+    themed = warehouse.read(themes.NAME).dropna(subset="theme_id").join(fact, "ticket_id")
     largest = themed.groupBy("theme_id", "group_id").count().groupBy("theme_id").max("count")
     assert sum(count for _, count in rows(largest)) / themed.count() >= 0.7
     assert warehouse.read(MODELS).first().value >= 0.8

@@ -107,7 +107,11 @@ def test_components_equal_a_flood_fill(spark):
 
 def test_a_new_entity_needs_only_its_fields(spark):
     records = [{"id": "7", "custom": [{"value": "abcdef"}], "it's": 1}, {"id": "x"}, "no object"]
-    fields = [Field("id", "$.id", "bigint"), Field("first", "$.custom[0].value", width=3), Field("odd", '$["it\'s"]', "boolean")]
+    fields = [
+        Field("id", "$.id", "bigint"),
+        Field("first", "$.custom[0].value", width=3),
+        Field("odd", '$["it\'s"]', "boolean"),
+    ]
     raw = snapshot_records(snapshot_pairs(spark, (records, [])), "tickets").drop("pair_id")
     assert rows(shred_entity(raw, fields)) == [
         (0, 7, "abc", True, []),
@@ -139,8 +143,9 @@ def test_flattening_keeps_every_row_and_leaf(spark, awkward_data):
         return row
 
     paths = ["seq", *[field.dotted for field in schemas.TICKET_RECORD]]
-    expected = [tuple(leaf(row, path) for path in paths) for row in inputs.ticket_feed(spark, awkward_data).toArrow().to_pylist()]
-    assert_rows(queries.flatten_records(spark, awkward_data).select([path.replace(".", "_") for path in paths]), expected)
+    feed = inputs.ticket_feed(spark, awkward_data).toArrow().to_pylist()
+    flat = queries.flatten_records(spark, awkward_data).select([path.replace(".", "_") for path in paths])
+    assert_rows(flat, [tuple(leaf(row, path) for path in paths) for row in feed])
 
 
 def test_flattening_leaves_arrays_whole(spark):

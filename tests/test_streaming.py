@@ -8,7 +8,7 @@ import pytest
 from desklake import schemas
 from desklake.kpis.dashboards import all_dashboards
 from desklake.plans.load import upsert_tickets
-from desklake.streaming import ingest, monitors, refresh
+from desklake.streaming import ingest, monitors, queries, refresh
 from desklake.streaming.cycles import read_arrivals, scheduled
 from tests.builders import at, frame, pages, policy, ticket, ticket_feed, ticket_page
 from tests.support import rows
@@ -55,10 +55,16 @@ def test_ingest_reads_each_page_once_and_sets_unusable_ones_aside(spark, tmp_pat
     query = job.land(pages(spark, (1, 1, 200, ticket_page([{"id": 1}], last=True)), first_id=2))
     assert sum(progress["numInputRows"] for progress in query.recentProgress) == 1
     job.replay_last_batch()
-    assert rows(ingest.ingested_records(spark, table), "response_id", "pos", "id") == [(0, 0, 1), (0, 1, None), (2, 0, 1)]
+    records = rows(ingest.ingested_records(spark, table), "response_id", "pos", "id")
+    assert records == [(0, 0, 1), (0, 1, None), (2, 0, 1)]
     assert rows(ingest.unusable_responses(spark, table), "response_id", "body") == [(1, "<html>")]
 
 
+def test_a_backfill_that_is_run_again_adds_nothing(spark, awkward_data, tmp_path):
+    first = rows(queries.stream_ingest(spark, awkward_data, str(tmp_path)))
+    assert rows(queries.stream_ingest(spark, awkward_data, str(tmp_path))) == first
+
+
 def test_dedup_drops_late_repeats_and_keeps_late_versions(job, warehouse):
     dedup = job(ingest.start_dedup)
     dedup.deliver(ticket(5, 1, "2020-03-01", status="first"), ticket(6, 1, "2020-03-01", status="second"))
@@ -125,7 +131,9 @@ def test_refresh_keeps_running_on_its_cycle(spark, tmp_path, warehouse):
 
 def test_a_late_change_corrects_its_window(job, warehouse):
     volume = job(monitors.start_window_volume)
-    volume.deliver(ticket(1, 1, "2019-01-01T00:10", "Web"), ticket(2, 2, "2019-01-01T00:20"), ticket(3, 1, "2020-01-01T00:45"))
+    volume.deliver(
+        ticket(1, 1, "2019-01-01T00:10", "Web"), ticket(2, 2, "2019-01-01T00:20"), ticket(3, 1, "2020-01-01T00:45")
+    )
     volume.deliver(ticket(4, 1, "2019-01-01T00:10", "web"), ticket(5, 1, "2019-01-01T00:44:59", "web"))
     volume.deliver(ticket(6, 2, "2019-01-01T00:20"))
     assert rows(warehouse.read(monitors.VOLUME)) == [
@@ -156,7 +164,8 @@ def test_a_late_ticket_joins_two_sessions(job, warehouse):
         return [ticket(m, m, "2020-02-01", requester_id=7, created_at=start + timedelta(minutes=m)) for m in minutes]
 
     def found():
-        return [((a - start).seconds // 60, (b - start).seconds // 60, n) for _, a, b, n in rows(warehouse.read(monitors.BURSTS))]
+        spans = rows(warehouse.read(monitors.BURSTS), "started_at", "ended_at", "openings")
+        return [((first - start).seconds // 60, (last - start).seconds // 60, n) for first, last, n in spans]
 
     bursts = job(monitors.start_requester_bursts)
     bursts.deliver(*opened(0, 10, 70, 80, 90, 121))

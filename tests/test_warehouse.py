@@ -68,6 +68,17 @@ def test_layers_fold_without_changing_any_table(spark, warehouse, monkeypatch):
     assert min(layers).startswith("layer=0000000001-"), "the large first layer should not have been rewritten"
 
 
+def test_only_layers_that_no_kept_release_reads_are_unused(spark, warehouse):
+    assert warehouse.unused_folders() == []
+    warehouse.publish("steady", pairs(spark, (1, "kept")))
+    first, _, _ = (warehouse.publish("a", pairs(spark, (1, value))).inputFiles()[0] for value in "xyz")
+    with warehouse.release() as under_way:
+        under_way.replace("a", pairs(spark, (1, "pending")))
+        under_way.read("a")
+        (unused,) = warehouse.unused_folders(keep=2)
+    assert Path(urlparse(unused).path) == Path(urlparse(first).path).parent
+
+
 def test_a_table_keeps_its_columns_and_its_key(spark, warehouse):
     with warehouse.release() as release:
         release.upsert("a", pairs(spark, (1, "x")), ["key"])
@@ -87,6 +98,7 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)) == "hdfs:///shared"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
