@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from desklake import schemas
 from desklake.catalog import named_queries
 from desklake.plans.entities import load_entity
 from desklake.plans.extract import run_extract
-from desklake.plans.full_refresh import refresh_from_files
+from desklake.plans.full_refresh import refresh_from_export, refresh_from_files
 from desklake.session import DOCUMENT_SETTINGS, get_session
 from desklake.sources.files import json_array_scan, read_page_files
 from desklake.sources.warehouse import Warehouse
@@ -50,11 +50,19 @@ def _extract(args: argparse.Namespace) -> int:
 
 
 def _refresh(args: argparse.Namespace) -> int:
+    from_files = args.export is None
+    if bool(args.tickets) != from_files or bool(args.users) != from_files:
+        raise SystemExit("give either --export, or both --tickets and --users")
     warehouse = Warehouse(get_session(args.master, DOCUMENT_SETTINGS), args.output)
-    report = refresh_from_files(warehouse, args.tickets, args.users, args.pair_pattern, truncate=not args.keep_text)
+    options = {"truncate": not args.keep_text}
+    if from_files:
+        report = refresh_from_files(warehouse, args.tickets, args.users, args.pair_pattern, **options)
+    else:
+        report = refresh_from_export(warehouse, args.export, **options)
+
     tables = warehouse.current()
     tables.read("run_log").where(f"release = {tables.number}").show(truncate=False)
-    if report.where("outcome != 'loaded'").isEmpty():
+    if report.selectExpr("every(outcome = 'loaded')").first()[0]:
         return 0
     tables.read("rejects").show(args.rows, truncate=False)
     return 1
@@ -97,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, handler, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[[argparse.Namespace], int], purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[common], help=purpose, description=purpose)
         subparser.set_defaults(handler=handler)
         return subparser
@@ -117,8 +125,9 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--output", required=True, help="warehouse folder")
 
     refresh = command("refresh", _refresh, "rebuild the tables from snapshot files; exits with 1 if any is rejected")
-    refresh.add_argument("--tickets", required=True, help="file or folder of JSON arrays of tickets")
-    refresh.add_argument("--users", required=True, help="the same for users")
+    refresh.add_argument("--export", type=int, help="id of an export that was extracted to the same warehouse")
+    refresh.add_argument("--tickets", help="instead of that, a file or folder of JSON arrays of tickets")
+    refresh.add_argument("--users", help="the same for users")
     refresh.add_argument("--output", required=True, help="warehouse folder")
     refresh.add_argument("--pair-pattern", help="regular expression that finds a pair number in a file's path")
     refresh.add_argument("--keep-text", action="store_true", help="do not cut text to the column widths")

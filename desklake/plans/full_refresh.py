@@ -126,3 +126,16 @@ def refresh_from_files(
         for path in (ticket_path, user_path)
     )
     return refresh_warehouse(warehouse, tickets, users, **options)
+
+
+def refresh_from_export(warehouse: Warehouse, export_id: int, **options: bool) -> DataFrame:
+    """:func:`refresh_warehouse` from the snapshots that the extract stored for one export, as one pair."""
+    tables = warehouse.current()
+    # The stored files have random names, so a checksum tells them apart the same way on every run.
+    tickets, users = (
+        tables.read(f"{entity}_snapshot")
+        .where(F.col("export_id") == export_id)
+        .selectExpr("export_id AS pair_id", "md5(value) AS file", "value AS text")
+        for entity in ("tickets", "users")
+    )
+    return refresh_warehouse(warehouse, tickets, users, **options)

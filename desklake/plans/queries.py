@@ -169,36 +169,39 @@ def shred_entity(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    name: str = "ratings",
+    name: str = "shredded_ratings",
     fields: Sequence[Field] = schemas.RATINGS,
     entity: str = "tickets",
 ) -> DataFrame:
-    """Load any list of fields from a snapshot's records into a table; by default, satisfaction ratings."""
+    """Load any list of fields from a snapshot's records into a table; by default, satisfaction ratings.
+
+    A shredded table has a row per record, repeats included, and so is named apart from the keyed tables.
+    """
     raw = records.snapshot_records(inputs.snapshot_files(spark, data_dir), entity)
     return load_entity(Warehouse(spark, output), name, raw, fields)
 
 
 def shred_tickets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the top-level fields of a snapshot's ticket records."""
-    return shred_entity(spark, data_dir, output, "tickets", schemas.TICKETS)
+    return shred_entity(spark, data_dir, output, "shredded_tickets", schemas.TICKETS)
 
 
 def shred_ticket_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the durations, counters and dates that come with a snapshot's ticket records."""
-    return shred_entity(spark, data_dir, output, "ticket_metrics", schemas.TICKET_METRICS)
+    return shred_entity(spark, data_dir, output, "shredded_ticket_metrics", schemas.TICKET_METRICS)
 
 
 def shred_via(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the channel, sender and recipient of a snapshot's ticket records."""
-    return shred_entity(spark, data_dir, output, "via", schemas.VIA)
+    return shred_entity(spark, data_dir, output, "shredded_via", schemas.VIA)
 
 
 def shred_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load a snapshot's user records."""
-    return shred_entity(spark, data_dir, output, "users", schemas.USERS, entity="users")
+    return shred_entity(spark, data_dir, output, "shredded_users", schemas.USERS, entity="users")
 
 
 def shred_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the tags of a snapshot's ticket records, one per row."""
     raw = records.snapshot_records(inputs.snapshot_files(spark, data_dir), "tickets")
-    return Warehouse(spark, output).publish("tags", records.shred_tags(raw))
+    return Warehouse(spark, output).publish("shredded_tags", records.shred_tags(raw))

@@ -10,6 +10,7 @@ from desklake.operators.records import array_records
 
 # The export id and page number in 7/page-0.json, export-7/page-0.json or export_id=7/page_no=0/<any file>.
 _PAGE_PATH = r"((?<==)-\d+|\d*)/page(?:-|_no=)(-?\d+)(?:\.json|/[^/]+)$"
+_TEXT = "try_validate_utf8(string(content))"
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +20,7 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``file`` and ``text`` of every file at or below a path. The text is null if it is empty or not UTF-8."""
     files = _files(spark, path)
-    documents = files.selectExpr("_metadata.file_path AS file", "try_validate_utf8(string(content)) AS text")
+    documents = files.selectExpr("_metadata.file_path AS file", f"{_TEXT} AS text")
     # Spark lists files of zero bytes but gives no row for them, which would hide a failed delivery.
     listed = files.inputFiles()
     if files.count() == len(listed):
@@ -36,19 +37,22 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Files called ``<export id>/page-<number>.json``, or partitioned likewise, as landed responses.
 
-    Pages outside a numbered folder belong to export 0. A page has only one file, so its ``response_id``
-    follows from its export and number.
+    Pages outside a numbered folder belong to export 0. A page's ``response_id`` follows from its export and
+    number, so two files for one page raise ``ValueError``.
     """
-    pages = _files(spark, path).where(F.col("path").rlike(_PAGE_PATH))
+    files = _files(spark, path).where(F.col("path").rlike(_PAGE_PATH))
     export_id = F.coalesce(F.regexp_extract("path", _PAGE_PATH, 1).try_cast("bigint"), F.lit(0))
     page_no = F.regexp_extract("path", _PAGE_PATH, 2).cast("int")
-    return pages.select(
+    names = files.groupBy(export_id, page_no).agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if clash := names.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} name the same page of the same export")
+    return files.select(
         (export_id * 2**31 + page_no).alias("response_id"),
         export_id.alias("export_id"),
         page_no.alias("page_no"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
-        F.expr("try_validate_utf8(string(content))").alias("body"),
+        F.expr(_TEXT).alias("body"),
     )
 
 

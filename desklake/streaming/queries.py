@@ -1,14 +1,13 @@
 """The streaming jobs, run over the archive in a data folder as a backfill.
 
 The archived rows land unchanged in an inbox, one delivery after another in order of arrival. After each
-delivery the job starts from its checkpoint, catches up and stops. Inbox, checkpoint and tables all lie
-under ``output``, by default a new folder in the cluster's shared folder, so that the live job can take
-over from there.
+delivery the job starts from its checkpoint, catches up and stops. The tables go to the warehouse folder
+``output``, by default a new one in the cluster's shared folder, where the live job can take them over.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -32,8 +31,8 @@ DELIVERY_CUTS = (HISTORY_END, datetime(2020, 3, 1))
 def backfill(
     archive: DataFrame,
     schema: StructType | str,
-    folder: str,
-    start: Callable[..., StreamingQuery],
+    output: str,
+    start: partial[StreamingQuery],
     cuts: Sequence[datetime] = DELIVERY_CUTS,
 ) -> None:
     """Feed an archive through ``start(stream, checkpoint=..., cycle=None)``, restarting it at every cut.
@@ -42,8 +41,9 @@ def backfill(
     delivery lands only once, so a backfill that was stopped can be run again.
     """
     spark = archive.sparkSession
+    folder = f"{output}/backfills/{start.func.__name__}"
     for number, delivery in enumerate(split_by_arrival(archive, cuts)):
-        landing = f"{folder}/inbox/backfill-{number}"
+        landing = f"{folder}/inbox/delivery-{number}"
         if not Location(spark, f"{landing}/_SUCCESS").exists():
             delivery.write.mode("append").parquet(landing)
         stream = read_arrivals(spark, f"{folder}/inbox", schema)
@@ -57,7 +57,7 @@ def _feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the ticket pages as they landed, and list the stored records."""
     folder = output or new_output_folder(spark)
-    table = f"{folder}/ticket_records"
+    table = f"{folder}/ingested_records"
     backfill(inputs.pages(spark, data_dir, "tickets"), PAGE_SCHEMA, folder, partial(ingest.start_ingest, table=table))
     return ingest.ingested_records(spark, table).selectExpr(
         "response_id",

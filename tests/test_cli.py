@@ -33,6 +33,8 @@ def test_page_files_become_snapshots_and_then_tables(spark, tmp_path, warehouse,
     assert main(["extract", "--tickets", str(tmp_path / "tickets"), "--users", str(tmp_path / "users"), *output]) == 0
 
     (tickets,), (users,) = (warehouse.read(f"{entity}_snapshot").inputFiles() for entity in ("tickets", "users"))
+    assert main(["refresh", "--export", "7", *output]) == 0
+    assert rows(warehouse.read("tickets"), "id") == [(1,), (2,)]
     assert main(["refresh", "--tickets", tickets, "--users", users, *output]) == 0
     assert main(["refresh", "--tickets", write(tmp_path / "cut.json", "[{"), "--users", users, *output]) == 1
     capsys.readouterr()
@@ -40,6 +42,13 @@ def test_page_files_become_snapshots_and_then_tables(spark, tmp_path, warehouse,
     assert "2Drucker" in capsys.readouterr().out
 
 
+def test_two_files_for_one_page_are_refused(spark, tmp_path):
+    for day in ("2020-01-01", "2020-02-01"):
+        write(tmp_path / day / "page-0.json", ticket_page([], last=True))
+    with pytest.raises(ValueError, match="same page"):
+        main(["extract", "--tickets", str(tmp_path), "--users", str(tmp_path), "--output", str(tmp_path / "out")])
+
+
 def test_an_entity_is_added_by_a_file_of_columns(spark, tmp_path, warehouse):
     columns = [{"name": "brand", "path": "$.id", "type": "bigint"}, {"name": "code", "path": "$.name", "width": 2}]
     options = ["--columns", write(tmp_path / "columns.json", json.dumps(columns)), "--output", warehouse.root]

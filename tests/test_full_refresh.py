@@ -96,7 +96,7 @@ def test_every_path_lands_in_its_own_column(spark, warehouse):
         "users": schemas.USERS,
     }
     for name, fields in layout.items():
-        values = [(user if name == "users" else ticket)[f.path][1] for f in fields]
+        values = [(user if name == "users" else ticket)[f.path] for f in fields]
         expected = tuple(value[: f.width] if f.width else value for f, value in zip(fields, values))
         assert rows(warehouse.read(name).drop("owner_id")) == [expected]
     assert rows(warehouse.read("tags")) == [(1, "t" * 255)]

@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, data_folder
 DEFINED = {name: query for name, query in named_queries().items() if statement_for(query)}
 ORDERED_BY_KEY = (
     "version_history",
+    "user_history",
     "refresh_lag",
     "status_transitions",
     "time_in_status",
