@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from desklake.functions.quoting import literal
+from desklake.functions.quoting import identifier, literal
 
 # A number that Spark would respell travels as a string that starts with these two characters,
 # which Unicode reserves for such internal use.
@@ -140,3 +141,19 @@ def canonical_json(value: str) -> Column:
 def json_fragment(value: str, path: str = "$") -> Column:
     """The array or object at a path as JSON text; null for anything else."""
     return F.when(json_kind(value, path).isin("array", "object"), canonical_json(_at(value, path)))
+
+
+def _sorted_struct(schema: StructType, parents: tuple[str, ...] = ()) -> str:
+    members = []
+    for field in sorted(schema, key=lambda field: field.name):
+        value = identifier(*parents, field.name)
+        if isinstance(field.dataType, StructType):
+            value = f"IF({value} IS NULL, NULL, {_sorted_struct(field.dataType, (*parents, field.name))})"
+        members.append(f"{literal(field.name)}, {value}")
+    return f"named_struct({', '.join(members)})"
+
+
+def record_json(schema: StructType) -> Column:
+    """A typed row as JSON text in the export format, with the keys of its nested structs sorted and nulls kept."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+    return F.to_json(F.expr(_sorted_struct(schema)), options)

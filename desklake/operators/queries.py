@@ -85,8 +85,7 @@ def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket feed with a plain column for every nested field, for tools that cannot read structs."""
-    flat = records.flatten_records(inputs.ticket_feed(spark, data_dir), sep="_")
-    return flat.withColumn("tags", F.array_join("tags", ",", null_replacement=""))
+    return records.flatten_records(inputs.ticket_feed(spark, data_dir), sep="_")
 
 
 def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

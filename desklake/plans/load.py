@@ -73,7 +73,7 @@ def merge_tickets(
     once, those in ``recall`` among them, and only the winners are written.
     """
     if STATE in release:
-        stored = release.read(STATE, matching=changes.selectExpr("id AS ticket_id").distinct())
+        stored = release.read(STATE, matching=changes.selectExpr("id AS ticket_id"))
     else:
         stored = _states(changes, batch).limit(0)
     held = stored.select(F.col("ticket_id").alias("id"), F.struct("updated_at", "seq", *recall).alias("held"))
@@ -106,7 +106,7 @@ def upsert_users(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     with warehouse.release() as release:
         judged = incoming.withColumn("action", F.lit("inserted"))
         if "users" in release:
-            stored = release.read("users", matching=changes.select("id").distinct())
+            stored = release.read("users", matching=changes.select("id"))
             action = (
                 F.when(F.col("stored").isNull(), "inserted")
                 .when(F.col("stored") == F.struct(*incoming.columns), "unchanged")

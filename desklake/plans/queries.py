@@ -18,7 +18,7 @@ from desklake.functions import json
 from desklake.operators import records, versions
 from desklake.operators.fact import current_states, ticket_fact
 from desklake.operators.pages import page_records
-from desklake.operators.tables import group_table, user_table
+from desklake.operators.tables import group_table, project, user_table
 from desklake.plans import end_to_end, extract, full_refresh, load, logs, staging, star
 from desklake.plans.entities import load_entity
 from desklake.schemas import Field
@@ -68,6 +68,13 @@ def canonical_json(spark: SparkSession, data_dir: str, output: str | None = None
     return snapshots.from_json_lines(stored, "response_id bigint, pos int").withColumnRenamed("json", "record")
 
 
+def json_snapshot_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the feed's current tickets as JSON snapshot files, and return the tickets table they load as."""
+    current = versions.latest_version(inputs.ticket_feed(spark, data_dir)).drop("seq", "run_id", "fetched_at")
+    files = snapshots.write_snapshot(Warehouse(spark, output), "current_tickets_snapshot", current)
+    return project(records.type_records(records.array_records(files), "tickets"), schemas.TICKETS)
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the five tables from the sound snapshot pairs, and report what became of each pair."""
     return full_refresh.refresh_from_pairs(Warehouse(spark, output), inputs.snapshot_files(spark, data_dir))

@@ -12,7 +12,7 @@ from desklake.operators.records import union_batches
 from desklake.operators.tables import group_table, project
 from desklake.quality.checks import primary_key_check
 from desklake.sources.scratch import materialize, work_scope
-from desklake.sources.warehouse import Warehouse
+from desklake.sources.warehouse import Layout, Warehouse
 
 USER_ROLES = ("requester", "submitter", "assignee")
 PRIMARY_KEYS = {"fact_ticket": "ticket_id", "dim_user": "id", "dim_group": "id", "dim_date": "date"}
@@ -64,7 +64,8 @@ def date_dimension(fact: DataFrame) -> DataFrame:
 def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
     """Publish the star model, register its tables for ``spark.sql``, and return ``fact_ticket``.
 
-    Raises ``ValueError``, and publishes nothing, if the key of the fact or of a dimension is not unique.
+    The fact is partitioned by creation month, which dashboards filter on. Raises ``ValueError``, and
+    publishes nothing, if the key of the fact or of a dimension is not unique.
     """
     with work_scope(), warehouse.release() as release:
         release.replace("dim_user", users)
@@ -72,7 +73,8 @@ def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups:
         release.replace("dim_group", group_table(groups, fact).drop("tickets"))
         release.replace("dim_date", date_dimension(fact))
         release.replace(BRIDGE, fact.select("ticket_id", F.explode(distinct_tags()).alias("tag")))
-        release.replace("fact_ticket", star_fact(fact, release.read("dim_user"), project(groups, schemas.GROUPS)))
+        named = star_fact(fact, release.read("dim_user"), project(groups, schemas.GROUPS))
+        release.replace("fact_ticket", named.hint("rebalance", "month_start"), Layout(partition_by=["month_start"]))
 
         violations = [
             primary_key_check(release.read(name), key).select(F.lit(name).alias("name"), "violation")

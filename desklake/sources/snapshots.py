@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklake.sources.warehouse import Layout
+from desklake.functions.json import record_json
+from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.warehouse import Layout, Warehouse
 
 JSON_LINES = Layout(format="text")
 _RECORD_KEY = ',"record":'
@@ -30,6 +33,21 @@ def array_documents(records: DataFrame, shard: Sequence[str], order: Sequence[st
     return records.repartition(tasks, *shard).groupBy(*shard).agg(document.alias("value"))
 
 
+def write_snapshot(
+    warehouse: Warehouse, name: str, records: DataFrame, key: str = "id", records_per_file: int = 5_000
+) -> DataFrame:
+    """Replace a snapshot by typed records with unique keys, as JSON arrays that a full refresh can load.
+
+    Keys are sorted and nulls are kept. Returns the files as stored, one ``text`` per row.
+    """
+    with work_scope():
+        records = materialize(records)
+        files = max(math.ceil(records.count() / records_per_file), 1)
+        texts = records.withColumns({"file": F.pmod(F.xxhash64(key), files), "json": record_json(records.schema)})
+        stored = warehouse.publish(name, array_documents(texts, ["file"], [key]).drop("file"), json_arrays())
+    return stored.toDF("text")
+
+
 def to_json_lines(records: DataFrame) -> DataFrame:
     """One line per row: an object of its other columns, with the ``json`` text embedded as ``record``."""
     origin = F.struct(*[name for name in records.columns if name != "json"])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from desklake.sources.folders import Location
+from desklake.sources.lookup import KeySet
 from desklake.sources.scratch import new_output_folder
 
 MAX_LAYERS = 16
@@ -88,12 +89,9 @@ class Tables:
         return all(name in self for name in names) and len({_release_of(self.layers(x)[-1]) for x in names}) == 1
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that equal a row of ``matching`` in all of its columns.
-
-        Spark broadcasts ``matching`` if its size allows, so a lookup scans the table without shuffling it.
-        """
+        """A table's rows, or only those that equal a row of ``matching`` in all of its columns."""
         table = self._table(name)
-        return self._resolve(name, table, table.layers, matching)
+        return self._resolve(name, table, table.layers, None if matching is None else KeySet(matching))
 
     def register_views(self, names: Sequence[str] | None = None) -> None:
         """Make the named tables, or all, queryable by name in ``spark.sql``."""
@@ -117,17 +115,16 @@ class Tables:
             return self._scan(f"{name}/keys", "parquet", StructType([schema[k] for k in table.key]), layers)
         return self._scan(f"{name}/rows", table.format, schema, layers).select(*table.key, LAYER)
 
-    def _resolve(
-        self, name: str, table: _Table, layers: Sequence[str], matching: DataFrame | None = None
-    ) -> DataFrame:
+    def _resolve(self, name: str, table: _Table, layers: Sequence[str], wanted: KeySet | None = None) -> DataFrame:
+        """The rows of some layers, less those whose key a later one of them replaces."""
         schema = StructType.fromJson(table.schema)
         rows = self._scan(f"{name}/rows", table.format, schema, layers)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if wanted:
+            rows = wanted.find_in(rows)
         if table.key and len(layers) > 1:
             newer = self._replaced_keys(name, table, layers[1:])
-            if matching is not None and set(matching.columns) <= set(table.key):
-                newer = newer.join(matching, matching.columns, "left_semi")
+            if wanted and set(wanted.columns) <= set(table.key):
+                newer = wanted.find_in(newer)
             same_key = [F.col(f"older.{k}") == F.col(f"newer.{k}") for k in table.key]
             superseded = F.col(f"older.{LAYER}") < F.col(f"newer.{LAYER}")
             rows = rows.alias("older").join(newer.alias("newer"), [*same_key, superseded], "left_anti")

@@ -41,9 +41,14 @@ def apply_once(warehouse: Warehouse, source: str, step: Step, rows: DataFrame, b
     """Publish what a step makes of a batch, unless that batch of that source is in the warehouse already."""
     if warehouse.current().has_applied(source, batch):
         return
-    with work_scope(), warehouse.release() as release:
-        step(release, rows, batch)
-        release.mark_applied(source, batch)
+    # Each use of a batch would otherwise read all its columns from the source again.
+    rows.persist()
+    try:
+        with work_scope(), warehouse.release() as release:
+            step(release, rows, batch)
+            release.mark_applied(source, batch)
+    finally:
+        rows.unpersist()
 
 
 def start_cycles(

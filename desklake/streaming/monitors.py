@@ -59,7 +59,7 @@ def start_sla_alerts(
     def step(release: Release, rows: DataFrame, _batch: int) -> None:
         alerts = first_per_key(rows, key, ["seen_at", "seq"])
         if ALERTS in release:
-            raised = release.read(ALERTS, matching=rows.select(*key).distinct())
+            raised = release.read(ALERTS, matching=rows.select(*key))
             stands = F.expr(
                 """new.ticket_id = raised.ticket_id AND new.metric = raised.metric
                    AND (raised.seen_at, raised.seq) <= (new.seen_at, new.seq)"""

@@ -8,9 +8,13 @@ import pytest
 
 from desklake import schemas
 from desklake.kpis import durations, sla, volume
+from desklake.operators.records import array_records, type_records
+from desklake.operators.versions import latest_version
 from desklake.plans import full_refresh
 from desklake.plans.full_refresh import refresh_from_files, refresh_from_pairs
 from desklake.plans.load import WAREHOUSE_TABLES, stored_fact
+from desklake.sources import inputs
+from desklake.sources.snapshots import write_snapshot
 from tests.builders import at, policy, snapshot_pairs
 from tests.support import assert_rows, rows
 
@@ -132,6 +136,15 @@ def test_a_stopped_refresh_keeps_the_tables_and_an_empty_one_clears_them(spark,
     assert [warehouse.read(name).count() for name in WAREHOUSE_TABLES] == [0] * 5
 
 
+def test_typed_records_survive_a_trip_through_snapshot_files(spark, warehouse, awkward_data):
+    records = latest_version(inputs.ticket_feed(spark, awkward_data)).drop("seq", "run_id", "fetched_at")
+    files = write_snapshot(warehouse, "snapshot", records, records_per_file=40)
+    assert len(files.inputFiles()) == 4
+    first = json.loads(files.first().text)[0]
+    assert list(first) == sorted(records.columns)
+    assert rows(type_records(array_records(files), "tickets"), *records.columns) == rows(records)
+
+
 def test_files_that_are_empty_missing_or_not_utf8_reject_their_pair(warehouse, tmp_path):
     good = json.dumps(TICKETS, indent=2).encode()
     folders = {

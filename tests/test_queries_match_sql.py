@@ -3,8 +3,9 @@
 import pytest
 
 from desklake.catalog import named_queries
+from desklake.sources.lookup import BROADCAST_SETTING
 from desklake.statements import statement_for
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, settings
 
 DEFINED = {name: query for name, query in named_queries().items() if statement_for(query)}
 ORDERED_BY_KEY = (
@@ -18,6 +19,7 @@ ORDERED_BY_KEY = (
     "repeat_contacts",
     "stream_requester_bursts",
 )
+LOOKING_UP_KEYS = ("warehouse_upsert", "users_upsert", "stream_cycle_volume", "stream_sla_alerts")
 
 
 def check(spark, name, data_dir):
@@ -40,3 +42,9 @@ def test_on_awkward_data(spark, awkward_data, name):
 @pytest.mark.parametrize("name", ORDERED_BY_KEY)
 def test_with_hot_keys_sliced(spark, awkward_data, small_hot_keys, name):
     check(spark, name, awkward_data)
+
+
+@pytest.mark.parametrize("name", LOOKING_UP_KEYS)
+def test_with_batches_too_large_to_broadcast(spark, awkward_data, name):
+    with settings(spark, {BROADCAST_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        check(spark, name, awkward_data)

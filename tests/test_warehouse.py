@@ -8,8 +8,9 @@ from urllib.parse import urlparse
 import pytest
 
 from desklake.sources import warehouse as storage
+from desklake.sources.lookup import BROADCAST_SETTING, KeySet
 from desklake.sources.scratch import materialize, shared_folder, work_scope
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, settings
 
 
 def pairs(spark, *data):
@@ -88,6 +89,17 @@ def test_a_table_keeps_its_columns_and_its_key(spark, warehouse):
         release.append("a", pairs(spark, (1, "x")))
 
 
+def test_keys_too_many_to_broadcast_are_found_through_a_bitmap(spark):
+    stored = spark.range(20_000).selectExpr("id", "string(id % 2) AS kind", "-id AS value")
+    wanted = spark.range(0, 30_000, 61).selectExpr("int(id) AS id", "'1' AS kind")
+    expected = [(n, "1", -n) for n in range(61, 20_000, 122)]
+    assert_rows(KeySet(wanted).find_in(stored), expected)
+    with settings(spark, {BROADCAST_SETTING: "100"}):
+        keys = KeySet(wanted.union(wanted))
+    assert_rows(keys.find_in(stored), expected)
+    assert keys.candidates_in(stored).count() < 2_000
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with work_scope():
         folder = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path).parent
