@@ -56,7 +56,7 @@ def _refresh(args: argparse.Namespace) -> int:
     warehouse = Warehouse(get_session(args.master, DOCUMENT_SETTINGS), args.output)
     options = {"truncate": not args.keep_text}
     if from_files:
-        report = refresh_from_files(warehouse, args.tickets, args.users, args.pair_pattern, **options)
+        report = refresh_from_files(warehouse, args.tickets, args.users, args.pair_pattern, args.split, **options)
     else:
         report = refresh_from_export(warehouse, args.export, **options)
 
@@ -130,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--users", help="the same for users")
     refresh.add_argument("--output", required=True, help="warehouse folder")
     refresh.add_argument("--pair-pattern", help="regular expression that finds a pair number in a file's path")
+    refresh.add_argument("--split", action="store_true", help="read large files, indented by 2, with many tasks")
     refresh.add_argument("--keep-text", action="store_true", help="do not cut text to the column widths")
 
     entity = command("entity", _entity, "load a further table from snapshot files")

@@ -50,7 +50,7 @@ def parse_document(text: str, exact_numbers: bool = True) -> Column:
              THEN variant_get(_pair, '$[0]')
              WHEN _pair IS NULL AND octet_length({text}) > {_LARGE_DOCUMENT_BYTES}
                   AND json_array_length({sealed}) = 2
-             THEN raise_error('A JSON document is too large to parse; deliver it as several files')
+             THEN raise_error('A JSON document is too large to parse in one piece; split it')
         END"""
     return F.expr(f"IF({text} RLIKE {literal(_OPENS_CONTAINER)}, {_let('_pair', parsed, unseal)}, NULL)")
 

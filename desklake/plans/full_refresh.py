@@ -16,7 +16,7 @@ from desklake.operators.versions import latest_users, latest_version
 from desklake.plans.load import WAREHOUSE_TABLES, replace_tickets
 from desklake.plans.logs import log_run
 from desklake.quality.checks import primary_key_check
-from desklake.sources.files import read_documents
+from desklake.sources.files import read_documents, split_documents
 from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Warehouse
 
@@ -113,17 +113,23 @@ def refresh_from_pairs(warehouse: Warehouse, pairs: DataFrame, **options: bool)
 
 
 def refresh_from_files(
-    warehouse: Warehouse, ticket_path: str, user_path: str, pair_pattern: str | None = None, **options: bool
+    warehouse: Warehouse,
+    ticket_path: str,
+    user_path: str,
+    pair_pattern: str | None = None,
+    split: bool = False,
+    **options: bool,
 ) -> DataFrame:
     """:func:`refresh_warehouse` from the JSON files at or below two paths.
 
-    All files together form one pair, so one bad file stops the whole load. To judge them in smaller sets,
-    give a regular expression whose first group finds the pair's number in a file's path.
+    All files together form one pair, so one bad file stops the whole load. To check them in smaller sets,
+    give a regular expression whose first group finds the pair's number in a file's path. One task reads
+    each file unless ``split`` is on, which is for large files indented by two spaces.
     """
-    pair_id = F.regexp_extract("file", pair_pattern, 1) if pair_pattern else F.lit(0)
+    read = split_documents if split else read_documents
+    pair_id = F.regexp_extract(F.substring_index("file", "#", 1), pair_pattern, 1) if pair_pattern else F.lit(0)
     tickets, users = (
-        read_documents(warehouse.spark, path).withColumn("pair_id", pair_id.cast("bigint"))
-        for path in (ticket_path, user_path)
+        read(warehouse.spark, path).withColumn("pair_id", pair_id.cast("bigint")) for path in (ticket_path, user_path)
     )
     return refresh_warehouse(warehouse, tickets, users, **options)
 

@@ -1,4 +1,4 @@
-"""Exports that lie in JSON files instead of tables. Each file is read by one task, so land many."""
+"""Exports that lie in JSON files instead of tables."""
 
 from __future__ import annotations
 
@@ -7,31 +7,72 @@ from pyspark.sql import functions as F
 
 from desklake.operators.pages import HTTP_OK, page_records
 from desklake.operators.records import array_records
+from desklake.sources.scratch import materialize
 
 # The export id and page number in 7/page-0.json, export-7/page-0.json or export_id=7/page_no=0/<any file>.
 _PAGE_PATH = r"((?<==)-\d+|\d*)/page(?:-|_no=)(-?\d+)(?:\.json|/[^/]+)$"
 _TEXT = "try_validate_utf8(string(content))"
 
+# JSON strings hold no line breaks, so at an indentation of two this can only be the start of a record.
+_RECORD_START = "\n  {"
+# Text after which an array needs another element: a lone bracket, or something more and then a comma.
+_AWAITS_RECORD = r"(?:\A([ \t\r\n]*\[)|([^\[ \t\r\n])[ \t\r\n]*,)[ \t\r\n]*\z"
+
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """``file`` and ``text`` of every file at or below a path. The text is null if it is empty or not UTF-8."""
-    files = _files(spark, path)
-    documents = files.selectExpr("_metadata.file_path AS file", f"{_TEXT} AS text")
-    # Spark lists files of zero bytes but gives no row for them, which would hide a failed delivery.
+def _with_empty_files(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Add a null text per file of zero bytes. Spark lists such a file but reads no row from it."""
     listed = files.inputFiles()
     if files.count() == len(listed):
         return documents
 
-    def local_part(name: str) -> Column:
+    def without_scheme(name: str) -> Column:
         return F.regexp_replace(name, r"^[^/]*/+", "")
 
-    names = spark.createDataFrame([(name,) for name in listed], "listed string")
-    empty = names.join(documents.select("file"), local_part("listed") == local_part("file"), "left_anti")
-    return documents.unionByName(empty.selectExpr("listed AS file", "string(NULL) AS text"))
+    names = files.sparkSession.createDataFrame([(name,) for name in listed], "file string")
+    read = files.select("_metadata.file_path")
+    empty = names.join(read, without_scheme("file") == without_scheme("file_path"), "left_anti")
+    return documents.unionByName(empty, allowMissingColumns=True)
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``text`` of every file at or below a path. The text is null if it is empty or not UTF-8."""
+    files = _files(spark, path)
+    return _with_empty_files(files.selectExpr("_metadata.file_path AS file", f"{_TEXT} AS text"), files)
+
+
+def split_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_documents`, for arrays of any size that are indented by two spaces.
+
+    Many tasks read each file, cutting it before every record. Each piece becomes an array of its own, with
+    its place appended to ``file``. If all pieces of a file are valid JSON, so was the file.
+    """
+    lines = spark.read.text(str(path), lineSep=_RECORD_START, recursiveFileLookup=True)
+    pieces = materialize(
+        lines.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_size",
+            "format_string('%019d-%019d', _metadata.file_block_start, monotonically_increasing_id()) AS place",
+            "try_validate_utf8(value) AS piece",
+            "octet_length(value) AS size",
+        )
+    )
+    ends = pieces.groupBy("file_path").agg(
+        F.min("place").alias("first_place"),
+        F.max("place").alias("last_place"),
+        (F.sum("size") + (F.count("*") - 1) * len(_RECORD_START) == F.max("file_size")).alias("adds_up"),
+    )
+    opened = F.expr("IF(place = first_place, piece, concat('[{', piece))")
+    closed = F.when(F.expr("place = last_place"), opened).otherwise(
+        F.nullif(F.regexp_replace(opened, _AWAITS_RECORD, "$1$2]"), opened)
+    )
+    documents = pieces.join(materialize(ends), "file_path").select(
+        F.concat_ws("#", "file_path", "place").alias("file"), F.when(F.col("adds_up"), closed).alias("text")
+    )
+    return _with_empty_files(documents, _files(spark, path))
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:

@@ -234,6 +234,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_output_folder(spark)
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {self.root!r} as a glob pattern")
 
     def current(self) -> Tables:
         """The newest release. Tables read from it belong together, whatever is published meanwhile."""
