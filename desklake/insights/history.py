@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from desklake.functions.time import exact_seconds, instant, last_period, periods_between, whole_seconds
 from desklake.operators.fact import DELETED_STATUS, RESOLVED_STATUSES
-from desklake.operators.sequences import along, hot_rows, next_row, previous_row, sum_before
+from desklake.operators.sequences import Along, next_row, per_key, previous_row, sum_before
 from desklake.operators.versions import first_per_key, first_seen
+from desklake.sources.scratch import materialize
 
 
-def _timeline(feed: DataFrame, value: Column) -> DataFrame:
-    """``id``, ``updated_at`` and a ``value`` of each version."""
-    return first_seen(feed.select("id", "updated_at", "seq", value.alias("value"))).drop("seq")
+def _tracking(feed: DataFrame, value: Column) -> DataFrame:
+    """The feed, narrowed to one ``value`` whose changes are to be followed."""
+    return feed.select("id", "updated_at", "seq", value.alias("value"))
 
 
-def _changes(timeline: DataFrame, hot: Column | None) -> DataFrame:
+def _changes(versions: DataFrame, along: Along) -> DataFrame:
     """A ticket's first version and those that change its value, with the ``old`` value."""
-    ordered = along(timeline, ["id"], ["updated_at"], hot, before=previous_row("value"))
+    ordered = along(versions, ["id"], ["updated_at"], before=previous_row("value"))
     changed = ordered.where("before IS NULL OR NOT before.value <=> value")
     return changed.selectExpr("id", "updated_at", "value", "before.value AS old")
 
@@ -31,12 +32,15 @@ def _is_open() -> Column:
 
 def status_transitions(feed: DataFrame) -> DataFrame:
     """Each step from one status to another, with its share of all steps out of the first."""
-    statuses = _timeline(feed, F.lower("status")).where("value IS NOT NULL")
+
+    def steps_per_ticket(rows: DataFrame, along: Along) -> DataFrame:
+        changes = _changes(first_seen(rows).where("value IS NOT NULL"), along)
+        return changes.where("old IS NOT NULL").groupBy("id", "old", "value").count()
+
     steps = (
-        _changes(statuses, hot_rows(feed, "id"))
-        .where("old IS NOT NULL")
+        per_key(_tracking(feed, F.lower("status")), "id", steps_per_ticket)
         .groupBy(F.col("old").alias("from_status"), F.col("value").alias("to_status"))
-        .agg(F.count("*").alias("transitions"), F.count_distinct("id").alias("tickets"))
+        .agg(F.sum("count").alias("transitions"), F.count("*").alias("tickets"))
     )
     outgoing = F.sum("transitions").over(Window.partitionBy("from_status"))
     return steps.withColumn("share", F.col("transitions") / outgoing)
@@ -44,29 +48,36 @@ def status_transitions(feed: DataFrame) -> DataFrame:
 
 def time_in_status(feed: DataFrame, as_of: datetime) -> DataFrame:
     """Per ticket and status: its unbroken spells in that status until ``as_of``, and their lengths."""
-    hot, now = hot_rows(feed, "id"), instant(as_of)
-    starts = _changes(_timeline(feed.where(F.col("updated_at") < now), F.lower("status")), hot)
-    spells = along(starts, ["id"], ["updated_at"], hot, after=next_row("updated_at"))
-    seconds = whole_seconds("updated_at", F.coalesce("after.updated_at", now))
-    return spells.groupBy(F.col("id").alias("ticket_id"), F.col("value").alias("status")).agg(
-        F.count("*").alias("spells"),
-        F.sum(seconds).alias("total_seconds"),
-        F.max(seconds).alias("longest_seconds"),
-        F.min("updated_at").alias("first_entered"),
-    )
+    now = instant(as_of)
+
+    def spells_per_status(rows: DataFrame, along: Along) -> DataFrame:
+        spells = along(_changes(first_seen(rows), along), ["id"], ["updated_at"], after=next_row("updated_at"))
+        seconds = whole_seconds("updated_at", F.coalesce("after.updated_at", now))
+        return spells.groupBy(F.col("id").alias("ticket_id"), F.col("value").alias("status")).agg(
+            F.count("*").alias("spells"),
+            F.sum(seconds).alias("total_seconds"),
+            F.max(seconds).alias("longest_seconds"),
+            F.min("updated_at").alias("first_entered"),
+        )
+
+    return per_key(_tracking(feed.where(F.col("updated_at") < now), F.lower("status")), "id", spells_per_status)
+
+
+def _backlog_moves(rows: DataFrame, along: Along) -> DataFrame:
+    """A ``change`` of 1 on each day that a ticket ends in a new open state, and of -1 on the day it leaves it."""
+    evenings = first_per_key(rows, ["id", "day"], [F.desc("updated_at"), "seq"])
+    stays = along(evenings, ["id"], ["day"], after=next_row("day")).where("is_open")
+    moves = stays.selectExpr("status", "assignee_id", "stack(2, day, 1, after.day, -1) AS (since, change)")
+    return moves.where("since IS NOT NULL")
 
 
 def backlog_by_status(feed: DataFrame, as_of: datetime) -> DataFrame:
     """Per day before ``as_of`` and status: the tickets that ended the day open in it, and the unassigned."""
-    states = feed.withColumns({"day": F.to_date("updated_at"), "is_open": _is_open()})
-    # Keeping one state per ticket and day bounds every window below by the calendar.
-    evenings = first_per_key(states, ["id", "day"], [F.desc("updated_at"), "seq"])
-    stays = evenings.withColumn("until", F.lead("day").over(Window.partitionBy("id").orderBy("day")))
-    moves = stays.where("is_open").selectExpr(
-        "lower(status) AS status", "assignee_id", "stack(2, day, 1, until, -1) AS (since, change)"
+    states = feed.select("id", "updated_at", "seq", "status", "assignee_id").withColumns(
+        {"day": F.to_date("updated_at"), "is_open": _is_open(), "status": F.lower("status")}
     )
     changes = (
-        moves.where("since IS NOT NULL")
+        per_key(states, "id", _backlog_moves)
         .groupBy("status", "since")
         .agg(
             F.sum("change").alias("open_tickets"),
@@ -85,11 +96,10 @@ def backlog_by_status(feed: DataFrame, as_of: datetime) -> DataFrame:
     return levels.where("open_tickets > 0").select(days.alias("report_date"), "status", "open_tickets", "unassigned")
 
 
-def group_handoffs(feed: DataFrame) -> DataFrame:
-    """Per sending and receiving group: handoffs, those back to a former group, and the time held before."""
-    hot = hot_rows(feed, "id")
-    arrivals = _changes(_timeline(feed, F.col("group_id")).where("value IS NOT NULL"), hot)
-    timed = along(arrivals, ["id"], ["updated_at"], hot, before=previous_row("updated_at"))
+def _routes(rows: DataFrame, along: Along) -> DataFrame:
+    """Per ticket and pair of groups: its ``handoffs``, the ``bounces`` among them and the seconds ``held``."""
+    arrivals = _changes(first_seen(rows).where("value IS NOT NULL"), along)
+    timed = along(arrivals, ["id"], ["updated_at"], before=previous_row("updated_at"))
     routes = timed.groupBy("id", "old", "value").agg(
         F.count("*").alias("handoffs"),
         F.min("updated_at").alias("first_at"),
@@ -97,9 +107,13 @@ def group_handoffs(feed: DataFrame) -> DataFrame:
     )
     # Every arrival of a ticket at a group, except its very first there, is a bounce.
     first_visit = F.col("first_at") == F.min("first_at").over(Window.partitionBy("id", "value"))
+    return routes.withColumn("bounces", F.col("handoffs") - first_visit.cast("int")).where("old IS NOT NULL")
+
+
+def group_handoffs(feed: DataFrame) -> DataFrame:
+    """Per sending and receiving group: handoffs, those back to a former group, and the time held before."""
     return (
-        routes.withColumn("bounces", F.col("handoffs") - first_visit.cast("int"))
-        .where("old IS NOT NULL")
+        per_key(_tracking(feed, F.col("group_id")), "id", _routes)
         .groupBy(F.col("old").alias("from_group_id"), F.col("value").alias("to_group_id"))
         .agg(
             F.sum("handoffs").alias("handoffs"),
@@ -110,23 +124,27 @@ def group_handoffs(feed: DataFrame) -> DataFrame:
     )
 
 
-def agent_peak_load(feed: DataFrame) -> DataFrame:
-    """Per agent: the most open tickets ever held at once, when that was first reached, and the number now."""
-    holders = _timeline(feed, F.when(_is_open(), F.col("assignee_id")))
-    moves = _changes(holders, hot_rows(feed, "id")).selectExpr(
+def _moves(rows: DataFrame, along: Along) -> DataFrame:
+    """A ``change`` of 1 whenever an agent comes to hold a ticket, and of -1 whenever one ceases to."""
+    moves = _changes(first_seen(rows), along).selectExpr(
         "updated_at", "stack(2, value, 1, old, -1) AS (assignee_id, change)"
     )
+    return moves.where("assignee_id IS NOT NULL")
+
+
+def _peaks(moves: DataFrame, along: Along) -> DataFrame:
     # Summing per instant makes simultaneous changes take effect together.
-    steps = (
-        moves.where("assignee_id IS NOT NULL")
-        .groupBy("assignee_id", "updated_at")
-        .agg(F.sum("change").alias("change"))
-    )
-    loads = along(
-        steps, ["assignee_id"], ["updated_at"], hot_rows(feed, "assignee_id"), held=sum_before(F.col("change"))
-    ).withColumn("held", F.col("held") + F.col("change"))
+    steps = moves.groupBy("assignee_id", "updated_at").agg(F.sum("change").alias("change"))
+    held = F.col("held_before") + F.col("change")
+    loads = along(steps, ["assignee_id"], ["updated_at"], held_before=sum_before(F.col("change")))
     return loads.groupBy("assignee_id").agg(
-        F.max("held").alias("peak_tickets"),
-        F.min_by("updated_at", F.struct(-F.col("held"), "updated_at")).alias("peak_at"),
+        F.max(held).alias("peak_tickets"),
+        F.min_by("updated_at", F.struct(-held, "updated_at")).alias("peak_at"),
         F.sum("change").alias("current_tickets"),
     )
+
+
+def agent_peak_load(feed: DataFrame) -> DataFrame:
+    """Per agent: the most open tickets ever held at once, when that was first reached, and the number now."""
+    holders = _tracking(feed, F.when(_is_open(), F.col("assignee_id")))
+    return per_key(materialize(per_key(holders, "id", _moves)), "assignee_id", _peaks)

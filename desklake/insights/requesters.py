@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from desklake.functions.time import period_start, whole_seconds
 from desklake.operators.fact import distinct_tags
-from desklake.operators.sequences import along, hot_rows, previous_row
+from desklake.operators.sequences import Along, per_key, previous_row
 from desklake.operators.versions import first_per_key
 from desklake.sources.scratch import materialize
 
@@ -20,20 +20,17 @@ def repeat_contacts(fact: DataFrame, within: timedelta = timedelta(days=7)) -> D
     That predecessor comes directly before the ticket under every tag that the two share. So each ticket
     looks only one step back per tag, and no requester's tickets are ever paired with each other.
     """
+
+    def last_predecessors(rows: DataFrame, along: Along) -> DataFrame:
+        order = ["created_at", "ticket_id"]
+        ordered = along(rows, ["requester_id", "tag"], order, before=previous_row(*order))
+        recent = ordered.where(F.col("created_at") - F.col("before.created_at") <= F.lit(within))
+        candidates = recent.groupBy("requester_id", *order, "before").count()
+        return first_per_key(candidates, ["requester_id", "ticket_id"], [F.desc("before")])
+
     tickets = fact.dropna(subset=["requester_id", "created_at"])
-    tagged = materialize(
-        tickets.select("ticket_id", "requester_id", "created_at", F.explode(distinct_tags()).alias("tag"))
-    )
-    ordered = along(
-        tagged,
-        keys=["requester_id", "tag"],
-        order=["created_at", "ticket_id"],
-        hot=hot_rows(tagged, "requester_id"),
-        before=previous_row("created_at", "ticket_id"),
-    )
-    recent = ordered.where(F.col("created_at") - F.col("before.created_at") <= F.lit(within))
-    candidates = recent.groupBy("ticket_id", "requester_id", "created_at", "before").count()
-    return first_per_key(candidates, ["ticket_id"], [F.desc("before")]).select(
+    tagged = tickets.select("ticket_id", "requester_id", "created_at", F.explode(distinct_tags()).alias("tag"))
+    return per_key(materialize(tagged), "requester_id", last_predecessors).select(
         "ticket_id",
         "requester_id",
         F.col("before.ticket_id").alias("previous_ticket_id"),

@@ -53,8 +53,9 @@ def distinct_tags() -> Column:
 
 def ticket_states(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Each typed ticket record in the fact's columns, plus those named in ``carry``."""
-    resolved = F.coalesce(F.lower("status").isin(*RESOLVED_STATUSES), F.lit(False))
-    return records.withColumn("is_resolved", resolved).selectExpr(
+    # This is one projection, directly on the scan, because only then does Spark prune nested fields.
+    resolved = f"coalesce(lower(status) IN {RESOLVED_STATUSES}, false)"
+    return records.selectExpr(
         "id AS ticket_id",
         "created_at",
         "updated_at",
@@ -62,8 +63,8 @@ def ticket_states(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         "lower(priority) AS priority",
         "lower(via.channel) AS channel",
         "type",
-        "is_resolved",
-        "IF(is_resolved, coalesce(metric_set.solved_at, updated_at), NULL) AS resolved_at",
+        f"{resolved} AS is_resolved",
+        f"IF({resolved}, coalesce(metric_set.solved_at, updated_at), NULL) AS resolved_at",
         "group_id",
         "requester_id",
         "submitter_id",

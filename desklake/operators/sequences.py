@@ -1,8 +1,13 @@
 """Ordered windows that stay parallel when one key holds much of the data.
 
-A window sends all rows of a key to one task. :func:`along` does that for ordinary keys only. The rows of
+A window sends all rows of a key to one task. :func:`per_key` does that for ordinary keys only. The rows of
 hot keys are cut into consecutive slices by a range shuffle, each slice is windowed on its own, and one
-summary row per slice carries the state across the cuts. The result equals that of the plain window.
+summary row per slice carries the state across the cuts. The result equals that of the plain window::
+
+    def numbered(versions, along):
+        return along(versions, ["id"], ["updated_at"], earlier=sum_before(F.lit(1)))
+
+    per_key(versions, "id", numbered)
 """
 
 from __future__ import annotations
@@ -20,6 +25,9 @@ DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_LISTED_KEYS = 1_000
 _SLICE = "_slice"
 
+# The signature that along_whole and along_sliced share.
+Along = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -84,12 +92,35 @@ def min_after(value: Column) -> Measure:
     )
 
 
+def along_whole(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add a column per measure, computed over each key's rows in ascending ``order``, which must be unique."""
+    return rows.withColumns({name: m.window(m.value, keys, order) for name, m in measures.items()})
+
+
+def along_sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+    """The same as :func:`along_whole`, with each key's rows shared by as many tasks as they fill."""
+    # Range bounds are sampled, so the slices are written down before two plans rely on them.
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias("_part"))))
+    summaries = sliced.groupBy(*keys, _SLICE).agg(
+        *[m.summary(m.value, F.struct(*order)).alias(name) for name, m in measures.items()]
+    )
+    carried = summaries.select(
+        _SLICE, *[m.window(F.col(name), keys, [_SLICE]).alias(f"_{name}") for name, m in measures.items()]
+    )
+    return (
+        along_whole(sliced, [_SLICE], order, **measures)
+        .join(carried, _SLICE)
+        .withColumns({name: m.combine(F.col(name), F.col(f"_{name}")) for name, m in measures.items()})
+        .select(*rows.columns, *measures)
+    )
+
+
 def hot_rows(rows: DataFrame, key: str) -> Column | None:
-    """A condition that selects the keys with too many rows for one task, or ``None`` if there are none.
+    """A condition that selects the non-null keys with too many rows for one task; ``None`` if there are none.
 
-    The limit is the session setting ``spark.desklake.hotKeyRows``. This reads only the key column, so pass
-    the plainest table whose counts bound those of the rows to be ordered. If more keys are hot than can be
-    listed, the condition selects every row.
+    The limit is the session setting ``spark.desklake.hotKeyRows``. If more keys are hot than can be listed,
+    the condition selects every row.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -99,32 +130,14 @@ def hot_rows(rows: DataFrame, key: str) -> Column | None:
     return F.col(key).isNotNull() & F.col(key).isin(hot) if hot else None
 
 
-def along(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Column | None, **measures: Measure
-) -> DataFrame:
-    """Add a column per measure, computed over each key's rows in ascending ``order``.
+def per_key(rows: DataFrame, key: str, analysis: Callable[[DataFrame, Along], DataFrame]) -> DataFrame:
+    """Run ``analysis(rows, along)``, which must treat each key on its own, however the rows are skewed.
 
-    ``order`` must be unique within a key. ``hot`` comes from :func:`hot_rows` on one of the keys.
+    Ordinary keys are shuffled once, whatever windows and groupings by key follow. Hot keys are never
+    brought together. Finding them reads the key column once more, so ``rows`` should be a stored table.
     """
-
-    def measured(part: DataFrame, by: Sequence[str]) -> DataFrame:
-        return part.withColumns({name: m.window(m.value, by, order) for name, m in measures.items()})
-
+    hot = hot_rows(rows, key)
     if hot is None:
-        return measured(rows, keys)
-
-    # Range bounds are sampled, so the slices are written down before two plans rely on them.
-    ranged = rows.where(hot).repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.struct(*keys, F.spark_partition_id().alias("_part"))))
-    summaries = sliced.groupBy(*keys, _SLICE).agg(
-        *[m.summary(m.value, F.struct(*order)).alias(name) for name, m in measures.items()]
-    )
-    carried = summaries.select(
-        _SLICE, *[m.window(F.col(name), keys, [_SLICE]).alias(f"_{name}") for name, m in measures.items()]
-    )
-    stitched = (
-        measured(sliced, [_SLICE])
-        .join(carried, _SLICE)
-        .withColumns({name: m.combine(F.col(name), F.col(f"_{name}")) for name, m in measures.items()})
-    )
-    return measured(rows.where(~hot), keys).unionByName(stitched.select(*rows.columns, *measures))
+        return analysis(rows.repartition(key), along_whole)
+    ordinary = analysis(rows.where(~hot).repartition(key), along_whole)
+    return ordinary.unionByName(analysis(rows.where(hot), along_sliced))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklake.functions.time import instant
-from desklake.operators.sequences import along, hot_rows, next_row, previous_row, sum_before
+from desklake.operators.sequences import Along, next_row, per_key, previous_row, sum_before
 
 VERSION_KEY = ("id", "updated_at")
 
@@ -58,9 +58,9 @@ def changed_since(records: DataFrame, start_time: int, column: str = "generated_
     return records.where(F.col(column) >= start_time)
 
 
-def _validity(versions: DataFrame, order: str, since: str, attributes: Sequence[str], hot: Column | None) -> DataFrame:
+def _validity(versions: DataFrame, order: str, since: str, attributes: Sequence[str], along: Along) -> DataFrame:
     """Number each id's versions by ``order``, and let each last from its ``since`` to that of the next."""
-    ordered = along(versions, ["id"], [order], hot, earlier=sum_before(F.lit(1)), successor=next_row(since))
+    ordered = along(versions, ["id"], [order], earlier=sum_before(F.lit(1)), successor=next_row(since))
     return ordered.select(
         "id",
         (F.col("earlier") + 1).cast("int").alias("version_no"),
@@ -73,17 +73,22 @@ def _validity(versions: DataFrame, order: str, since: str, attributes: Sequence[
 
 def version_history(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Every ticket version with its number and the half-open time range in which it was the ticket's state."""
-    versions = first_seen(feed).select(*VERSION_KEY, *attributes)
-    return _validity(versions, "updated_at", "updated_at", attributes, hot_rows(feed, "id"))
+
+    def history(rows: DataFrame, along: Along) -> DataFrame:
+        return _validity(first_seen(rows), "updated_at", "updated_at", attributes, along)
+
+    return per_key(feed.select(*VERSION_KEY, "seq", *attributes), "id", history)
 
 
 def user_history(feed: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The same for users, who have no versions: one begins with each arrival that changes an attribute."""
-    hot = hot_rows(feed, "id")
-    arrivals = feed.select("id", "seq", "fetched_at", *attributes).distinct()
-    compared = along(arrivals, ["id"], ["seq"], hot, before=previous_row(*attributes))
-    changes = compared.where(~F.col("before").eqNullSafe(F.struct(*attributes))).drop("before")
-    return _validity(changes, "seq", "fetched_at", attributes, hot)
+
+    def history(rows: DataFrame, along: Along) -> DataFrame:
+        compared = along(rows.distinct(), ["id"], ["seq"], before=previous_row(*attributes))
+        changes = compared.where(~F.col("before").eqNullSafe(F.struct(*attributes))).drop("before")
+        return _validity(changes, "seq", "fetched_at", attributes, along)
+
+    return per_key(feed.select("id", "seq", "fetched_at", *attributes), "id", history)
 
 
 def replay_at(feed: DataFrame, cutoff: datetime) -> DataFrame:

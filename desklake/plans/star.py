@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.functions.time import period_start, periods_between
-from desklake.operators.fact import FREE_TEXT, distinct_tags
+from desklake.operators.fact import distinct_tags, minutes
 from desklake.operators.records import union_batches
 from desklake.operators.tables import group_table, project
 from desklake.quality.checks import primary_key_check
@@ -19,14 +19,8 @@ PRIMARY_KEYS = {"fact_ticket": "ticket_id", "dim_user": "id", "dim_group": "id",
 BRIDGE = "bridge_ticket_tag"
 
 
-def star_fact(fact: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
-    """The fact with calendar fields and the names of its group and three users. Unknown ids get no name.
-
-    Pass ``users`` as a stored table: Spark then broadcasts it if its size allows, and otherwise splits the
-    shuffle partitions of a hot requester and of the unassigned tickets.
-    """
-    for role, members in {"group": groups, **dict.fromkeys(USER_ROLES, users)}.items():
-        fact = fact.join(members.selectExpr(f"id AS {role}_id", f"name AS {role}_name"), f"{role}_id", "left")
+def _measures(fact: DataFrame) -> DataFrame:
+    """The columns of the fact that the star model is made of, with calendar fields."""
     return fact.select(
         "ticket_id",
         period_start("created_at", "day").alias("created_date"),
@@ -37,18 +31,32 @@ def star_fact(fact: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame
         "channel",
         "is_resolved",
         "resolved_at",
-        F.col("reply_calendar").alias("reply_minutes"),
-        F.col("resolution_calendar").alias("resolution_minutes"),
+        minutes("reply").alias("reply_minutes"),
+        minutes("resolution").alias("resolution_minutes"),
         "reopens",
-        *[f"{role}_{part}" for role in ("group", *USER_ROLES) for part in ("id", "name")],
+        *[f"{role}_id" for role in ("group", *USER_ROLES)],
+        "tags",
     )
 
 
-def date_dimension(fact: DataFrame) -> DataFrame:
+def with_names(tickets: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
+    """Put a name beside the ids of each ticket's group and three users. Unknown ids get a null one.
+
+    Pass ``users`` as a stored table: Spark then broadcasts it if its size allows, and otherwise splits the
+    shuffle partitions of a hot requester and of the unassigned tickets.
+    """
+    dimensions = {"group": groups, **dict.fromkeys(USER_ROLES, users)}
+    named = [f"{role}_{part}" for role in dimensions for part in ("id", "name")]
+    others = [name for name in tickets.columns if name not in named]
+    for role, members in dimensions.items():
+        tickets = tickets.join(members.selectExpr(f"id AS {role}_id", f"name AS {role}_name"), f"{role}_id", "left")
+    return tickets.select(*others, *named)
+
+
+def _date_dimension(fact: DataFrame) -> DataFrame:
     """Every date from the first to the last on which a ticket was created or resolved."""
-    span = fact.selectExpr(
-        "date(min(least(created_at, resolved_at))) AS first", "date(max(greatest(created_at, resolved_at))) AS last"
-    )
+    used = ("created_date", F.to_date("resolved_at"))
+    span = fact.agg(F.min(F.least(*used)).alias("first"), F.max(F.greatest(*used)).alias("last"))
     dates = span.select(F.explode(periods_between(F.col("first"), F.col("last"), "day")).alias("date"))
     return dates.select(
         "date",
@@ -69,11 +77,11 @@ def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups:
     """
     with work_scope(), warehouse.release() as release:
         release.replace("dim_user", users)
-        fact = materialize(fact.drop(*FREE_TEXT))
+        fact = materialize(_measures(fact))
         release.replace("dim_group", group_table(groups, fact).drop("tickets"))
-        release.replace("dim_date", date_dimension(fact))
+        release.replace("dim_date", _date_dimension(fact))
         release.replace(BRIDGE, fact.select("ticket_id", F.explode(distinct_tags()).alias("tag")))
-        named = star_fact(fact, release.read("dim_user"), project(groups, schemas.GROUPS))
+        named = with_names(fact.drop("tags"), release.read("dim_user"), project(groups, schemas.GROUPS))
         release.replace("fact_ticket", named.hint("rebalance", "month_start"), Layout(partition_by=["month_start"]))
 
         violations = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from desklake.functions.time import whole_minutes
 from desklake.operators.percentiles import distribution
 from desklake.operators.records import union_batches
-from desklake.operators.sequences import along, hot_rows, max_before, min_after
+from desklake.operators.sequences import Along, max_before, min_after, per_key
 from desklake.operators.tables import row_counts
 from desklake.operators.versions import first_seen
 from desklake.sources.scratch import materialize
@@ -102,9 +102,13 @@ def cursor_history(feed: DataFrame, start: int) -> DataFrame:
 
     The cursor is the greatest ``generated_timestamp`` seen so far, and never below ``start``.
     """
-    runs = materialize(feed.groupBy(F.lit(0).alias("feed"), "run_id").agg(F.max("generated_timestamp").alias("newest")))
-    ordered = along(runs, ["feed"], ["run_id"], hot_rows(runs, "feed"), reached=max_before(F.col("newest")))
-    cursors = ordered.select(
+
+    def with_reached(runs: DataFrame, along: Along) -> DataFrame:
+        return along(runs, ["feed"], ["run_id"], reached=max_before(F.col("newest")))
+
+    # All runs form one sequence, under a constant key.
+    runs = feed.groupBy(F.lit(0).alias("feed"), "run_id").agg(F.max("generated_timestamp").alias("newest"))
+    cursors = per_key(materialize(runs), "feed", with_reached).select(
         "run_id",
         F.greatest(F.lit(start), "reached").alias("start_cursor"),
         F.greatest(F.lit(start), "reached", "newest").alias("end_cursor"),
@@ -123,9 +127,11 @@ def cursor_history(feed: DataFrame, start: int) -> DataFrame:
 
 def refresh_lag(feed: DataFrame, cycle_minutes: int = 45) -> DataFrame:
     """Per arrival date: how many minutes versions took to arrive, and how many were late or overtaken."""
-    versions = first_seen(feed).select("id", "updated_at", "seq", "fetched_at")
-    ordered = along(versions, ["id"], ["updated_at"], hot_rows(feed, "id"), newer_seq=min_after(F.col("seq")))
-    lags = ordered.withColumns(
+
+    def with_newer_seq(rows: DataFrame, along: Along) -> DataFrame:
+        return along(first_seen(rows), ["id"], ["updated_at"], newer_seq=min_after(F.col("seq")))
+
+    lags = per_key(feed.select("id", "updated_at", "seq", "fetched_at"), "id", with_newer_seq).withColumns(
         {
             "fetch_date": F.to_date("fetched_at"),
             "lag": F.greatest(whole_minutes("updated_at", "fetched_at"), F.lit(0)),

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from desklake.functions.time import whole_minutes, window_start
 from desklake.kpis.sla import breaches
 from desklake.operators.fact import is_live, ticket_states
-from desklake.operators.sequences import along, hot_rows, max_before
+from desklake.operators.sequences import Along, max_before, per_key
 from desklake.operators.versions import first_per_key
 from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Release, Warehouse
@@ -74,15 +74,19 @@ def start_sla_alerts(
     return start_cycles(shown, warehouse, checkpoint, step, cycle)
 
 
-def merge_sessions(spans: DataFrame, gap: timedelta, hot: Column | None) -> DataFrame:
+def merge_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join each requester's spans ``(started_at, ended_at, openings)`` that lie at most ``gap`` apart."""
     keys, order = ["requester_id"], ["started_at"]
     totals = [F.max("ended_at").alias("ended_at"), F.sum("openings").alias("openings")]
-    reached = along(spans.groupBy(*keys, *order).agg(*totals), keys, order, hot, reach=max_before(F.col("ended_at")))
-    opens_session = F.col("reach").isNull() | (F.col("started_at") - F.col("reach") > F.lit(gap))
-    marked = reached.withColumn("own_start", F.when(opens_session, F.col("started_at")))
-    placed = along(marked, keys, order, hot, last_start=max_before(F.col("own_start")))
-    return placed.groupBy(*keys, F.coalesce("own_start", "last_start").alias("started_at")).agg(*totals)
+
+    def sessions(rows: DataFrame, along: Along) -> DataFrame:
+        reached = along(rows.groupBy(*keys, *order).agg(*totals), keys, order, reach=max_before(F.col("ended_at")))
+        opens_session = F.col("reach").isNull() | (F.col("started_at") - F.col("reach") > F.lit(gap))
+        marked = reached.withColumn("own_start", F.when(opens_session, F.col("started_at")))
+        placed = along(marked, keys, order, last_start=max_before(F.col("own_start")))
+        return placed.groupBy(*keys, F.coalesce("own_start", "last_start").alias("started_at")).agg(*totals)
+
+    return per_key(spans, "requester_id", sessions)
 
 
 def start_requester_bursts(
@@ -111,7 +115,7 @@ def start_requester_bursts(
             nearby = nearby.join(materialize(reach), "requester_id").where("ended_at >= low AND started_at <= high")
             spans = materialize(spans.unionByName(nearby.select(*spans.columns)))
         absorbed = spans.select(*key).distinct()
-        release.upsert(_SESSIONS, merge_sessions(spans, gap, hot_rows(spans, "requester_id")), key, absorbed)
+        release.upsert(_SESSIONS, merge_sessions(spans, gap), key, absorbed)
         release.upsert(BURSTS, release.written(_SESSIONS).where(F.col("openings") >= min_openings), key, absorbed)
 
     return start_cycles(changes.select("id", "requester_id", "created_at").dropna(), warehouse, checkpoint, step, cycle)

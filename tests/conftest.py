@@ -38,5 +38,5 @@ def awkward_data(spark, tmp_path_factory):
 @pytest.fixture
 def small_hot_keys(spark):
     """Treat keys with more than a few rows as hot, so that small data takes the sliced path."""
-    with settings(spark, {HOT_KEY_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, {HOT_KEY_SETTING: "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

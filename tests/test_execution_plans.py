@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.catalog import named_queries
+from desklake.defaults import REPORT_TIME
+from desklake.kpis.dashboards import all_dashboards
 from desklake.operators.fact import ticket_fact
 from desklake.operators.pages import page_records
 from desklake.operators.records import shred_entity, shred_tags, snapshot_records, type_records
 from desklake.operators.tables import ticket_tables
-from desklake.plans.star import star_fact
+from desklake.plans.star import with_names
 from desklake.sources import inputs
 from desklake.sources.scratch import materialize
 from tests.support import data_folder, settings
@@ -31,22 +33,40 @@ def plan(spark, capsys):
     return text
 
 
+def feed_leaves(text):
+    """The names of the leaf fields that a plan reads from the ticket feed."""
+    scans = re.findall(r"ticket_feed.*ReadSchema: (.*)", text)
+    return [leaf for schema in scans for leaf in re.findall(r"(\w+):(?!struct)", schema)]
+
+
 def named(spark, name):
     return QUERIES[name](spark, data_folder("sf0.001"))
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_no_report_pairs_all_rows_or_passes_them_through_python(spark, plan, name):
+def test_no_report_pairs_all_rows_reads_whole_structs_or_uses_python(spark, plan, name):
     text = plan(named(spark, name))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", text)
     assert ("EvalPython" in text) == (name == "schema_profile")
+    assert len(feed_leaves(text)) <= 13 or name in ("latest_version", "flatten_records", "plausibility_check")
 
 
 def test_a_report_reads_only_its_own_leaves_and_trims_versions_before_the_shuffle(spark, plan):
     text = plan(named(spark, "kpi_sla_breaches"))
     assert re.search(r"Exchange hashpartitioning\(ticket_id.*\n.*WindowGroupLimit.*Partial", text)
-    leaves = set(re.findall(r"(\w+):(?!struct)", re.search(r"ReadSchema: (struct<seq.*)", text)[1]))
-    assert leaves == {"seq", "id", "created_at", "updated_at", "priority", "status", "calendar"}
+    assert set(feed_leaves(text)) == {"seq", "id", "created_at", "updated_at", "priority", "status", "calendar"}
+
+
+def test_dashboards_read_no_whole_structs_either(spark, plan):
+    data_dir = data_folder("sf0.001")
+    fact = ticket_fact(inputs.ticket_feed(spark, data_dir))
+    policy, groups = inputs.sla_targets(spark, data_dir), inputs.support_groups(spark, data_dir)
+    for table in all_dashboards(fact, policy, groups, REPORT_TIME).values():
+        assert len(feed_leaves(plan(table))) <= 11
+
+
+def test_the_histories_of_ordinary_tickets_take_one_shuffle(spark, plan):
+    assert plan(named(spark, "time_in_status")).count("Exchange") == 1
 
 
 def test_the_start_time_reaches_the_scan(spark, plan):
@@ -81,6 +101,6 @@ def test_a_hot_requester_is_split_when_users_are_too_many_to_broadcast(spark, pl
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, scaled_down):
-        table = star_fact(fact, users, inputs.support_groups(spark, data_dir))
+        table = with_names(fact, users, inputs.support_groups(spark, data_dir))
         table.collect()
         assert re.search(r"Join\(skew=true\) \[requester_id", plan(table))

@@ -21,22 +21,27 @@ from tests.builders import snapshot_pairs
 from tests.support import assert_rows, data_folder, rows
 
 
-@pytest.mark.parametrize("hot", ["none", "found", "all"])
-def test_sliced_windows_equal_plain_ones(spark, small_hot_keys, hot):
+@pytest.mark.parametrize("way", ["whole", "sliced", "by_size"])
+def test_sliced_windows_equal_plain_ones(spark, small_hot_keys, way):
+    def analysis(part, along):
+        return along(
+            part,
+            ["key"],
+            ["position"],
+            before=sequences.previous_row("x"),
+            after=sequences.next_row("x"),
+            total=sequences.sum_before(F.col("x")),
+            high=sequences.max_before(F.col("x")),
+            low=sequences.min_after(F.col("x")),
+        )
+
     draw = random.Random(3)
     data = [(draw.choice([1, 1, 1, 2, None, n]), n, draw.choice([None, *range(-9, 9)])) for n in range(3, 400)]
     table = spark.createDataFrame(data, "key int, position int, x int")
-    result = sequences.along(
-        table,
-        ["key"],
-        ["position"],
-        {"none": None, "found": sequences.hot_rows(table, "key"), "all": F.lit(True)}[hot],
-        before=sequences.previous_row("x"),
-        after=sequences.next_row("x"),
-        total=sequences.sum_before(F.col("x")),
-        high=sequences.max_before(F.col("x")),
-        low=sequences.min_after(F.col("x")),
-    )
+    if way == "by_size":
+        result = sequences.per_key(table, "key", analysis)
+    else:
+        result = analysis(table, sequences.along_whole if way == "whole" else sequences.along_sliced)
 
     expected = []
     for key, position, x in data:
@@ -50,9 +55,10 @@ def test_sliced_windows_equal_plain_ones(spark, small_hot_keys, hot):
 
 
 def test_a_hot_key_is_shared_by_several_tasks(spark, small_hot_keys):
-    table = spark.range(4000).selectExpr("1 AS key", "id AS position")
-    hot = sequences.hot_rows(table, "key")
-    result = sequences.along(table, ["key"], ["position"], hot, earlier=sequences.sum_before(F.lit(1)))
+    def numbered(part, along):
+        return along(part, ["key"], ["position"], earlier=sequences.sum_before(F.lit(1)))
+
+    result = sequences.per_key(spark.range(4000).selectExpr("1 AS key", "id AS position"), "key", numbered)
     tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("earlier")).collect()
     assert max(size for _, size, _ in tasks) < 2400
 

@@ -11,6 +11,7 @@ DEFINED = {name: query for name, query in named_queries().items() if statement_f
 ORDERED_BY_KEY = (
     "version_history",
     "user_history",
+    "checkpoint_history",
     "refresh_lag",
     "status_transitions",
     "time_in_status",
