@@ -17,7 +17,7 @@ from desklake.plans.load import WAREHOUSE_TABLES, replace_tickets
 from desklake.plans.logs import log_run
 from desklake.quality.checks import primary_key_check
 from desklake.sources.files import read_documents, split_documents
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Warehouse
 
 # Why a pair is rejected, gravest first.
@@ -41,12 +41,11 @@ def _faults(rows: DataFrame, other_side: DataFrame, entity: str, unique_ids: boo
         .when(F.expr("pos IS NOT NULL AND id IS NULL"), "bad_key")
     )
     detail = F.when(~is_well_formed(), F.to_json("malformed")).when(F.col("valid"), "id is null")
+    in_files = rows.select("pair_id", "file", "pos", reason.alias("reason"), detail.alias("detail"))
+    unmatched = other_side.select("pair_id").distinct().join(rows.select("pair_id").distinct(), "pair_id", "left_anti")
     faults = [
-        rows.select("pair_id", "file", "pos", reason.alias("reason"), detail.alias("detail")).dropna(subset="reason"),
-        other_side.select("pair_id")
-        .distinct()
-        .join(rows.select("pair_id").distinct(), "pair_id", "left_anti")
-        .selectExpr("pair_id", "'invalid_json' AS reason", "'the file is missing' AS detail"),
+        in_files.where("reason IS NOT NULL"),
+        unmatched.selectExpr("pair_id", "'invalid_json' AS reason", "'the file is missing' AS detail"),
     ]
     if unique_ids:
         repeats = primary_key_check(rows.where("id IS NOT NULL"), "id", within=["pair_id"])
@@ -62,6 +61,7 @@ def _outcomes(pairs: DataFrame, faults: DataFrame) -> DataFrame:
 
 
 def _contributions(outcomes: DataFrame, tickets: DataFrame, users: DataFrame) -> DataFrame:
+    """Each pair's outcome, and the rows that its kept records put into each table."""
     ticket_rows = tickets.selectExpr(
         "pair_id", "1 AS ticket_rows", "1 AS metric_rows", "array_size(tags) AS tag_rows", "1 AS via_rows"
     )
@@ -83,8 +83,8 @@ def refresh_warehouse(
     a pair that has a ticket twice is rejected instead. Returns each pair's outcome and the rows that it
     contributed; the totals per table go to ``run_log``.
     """
-    tickets, users = _decode(ticket_files, "tickets"), _decode(user_files, "users")
-    with warehouse.release() as release:
+    with work_scope(), warehouse.release() as release:
+        tickets, users = _decode(ticket_files, "tickets"), _decode(user_files, "users")
         ticket_faults = _faults(tickets, users, "tickets", unique_ids=not allow_versions)
         release.replace("rejects", ticket_faults.unionByName(_faults(users, tickets, "users", unique_ids=True)))
         pairs = tickets.select("pair_id").union(users.select("pair_id"))

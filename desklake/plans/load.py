@@ -7,6 +7,7 @@ without a join.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from desklake.sources.warehouse import Release, Tables, Warehouse
 STATE = "ticket_state"
 WAREHOUSE_TABLES = (*TICKET_KEYS, "users")
 
+log = logging.getLogger(__name__)
+
 
 class Merge(NamedTuple):
     """The ticket states that a merge wrote, and the recalled columns of those that they replaced."""
@@ -133,6 +136,7 @@ def load_and_reconcile(warehouse: Warehouse, ticket_feed: DataFrame, user_feed:
         balanced = report.where("difference != 0").isEmpty()
         log_run(release, "load_and_reconcile", "loaded" if balanced else "unbalanced", tables)
         if not balanced:
+            log.error("Row counts do not add up; see the reconciliation table in %s", warehouse.root)
             for name in (*WAREHOUSE_TABLES, STATE):
                 release.withdraw(name)
     return report

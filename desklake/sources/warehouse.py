@@ -11,6 +11,7 @@ Nothing under the root is ever overwritten or removed. A warehouse takes one wri
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -30,6 +31,8 @@ MAX_LAYERS = 16
 PARALLEL_WRITES = 8
 LAYER = "layer"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -259,6 +262,7 @@ class Warehouse:
             yield release
         path = f"{self.root}/_releases/{release.number:010d}.json"
         Location(self.spark, path).create_text(json.dumps(release.manifest()))
+        log.info("Published release %d of %s", release.number, self.root)
 
     def unused_folders(self, keep: int = 32) -> list[str]:
         """The layers that none of the last ``keep`` releases reads, for a retention job to remove.

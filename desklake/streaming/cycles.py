@@ -8,8 +8,9 @@ its batch and writes only what changed.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -64,22 +65,30 @@ def start_cycles(
     return scheduled(stream, checkpoint, cycle).foreachBatch(on_batch).start()
 
 
-def in_months_of(rows: DataFrame, time: str) -> Column:
-    """A filter for the partitions of an :func:`append_unseen` table in which these rows' times fall."""
-    months = rows.select(period_start(time, "month")).distinct().collect()
-    return F.col("month").isin([month for (month,) in months])
+@dataclass(frozen=True)
+class SeenTable:
+    """An append-only table with one row per ``key``: what a job remembers of the stream.
 
-
-def append_unseen(release: Release, name: str, rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
-    """Append the rows, one per key, whose key the table does not hold yet, and return those.
-
-    The key includes ``id`` and the ``time`` column, neither ever null. The table is partitioned by the
-    month of that time, and only the months in the batch are searched.
+    The key includes ``id`` and the ``time`` column, neither of them ever null. The table is partitioned by
+    the month of that time, and a lookup reads only the months in the batch.
     """
-    rows = rows.withColumn("month", period_start(time, "month"))
-    if name in release:
-        seen = release.read(name, matching=rows.select("id", time)).where(in_months_of(rows, time))
-        same = [F.col(f"new.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in key]
-        rows = rows.alias("new").join(seen.alias("seen"), same, "left_anti")
-    release.append(name, rows.hint("rebalance", "month"), Layout(partition_by=["month"]))
-    return release.written(name).drop("month")
+
+    name: str
+    key: Sequence[str]
+    time: str
+
+    def lookup(self, release: Release, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the ``id`` and time of one of these."""
+        if self.name not in release:
+            return rows.limit(0)
+        months = [month for (month,) in rows.select(period_start(self.time, "month")).distinct().collect()]
+        stored = release.read(self.name, matching=rows.select("id", self.time))
+        return stored.where(F.col("month").isin(months)).drop("month")
+
+    def add(self, release: Release, rows: DataFrame, seen: DataFrame) -> DataFrame:
+        """Append those of the rows, one per key, that their :meth:`lookup` has not ``seen``, and return them."""
+        same = [F.col(f"new.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in self.key]
+        unseen = rows.alias("new").join(seen.alias("seen"), same, "left_anti")
+        by_month = unseen.withColumn("month", period_start(self.time, "month")).hint("rebalance", "month")
+        release.append(self.name, by_month, Layout(partition_by=["month"]))
+        return release.written(self.name).drop("month")

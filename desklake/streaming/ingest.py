@@ -11,7 +11,7 @@ from desklake.operators.records import type_records
 from desklake.operators.versions import VERSION_KEY, first_seen
 from desklake.schemas import PAGE_SCHEMA
 from desklake.sources.warehouse import Release, Warehouse
-from desklake.streaming.cycles import DEFAULT_CYCLE, append_unseen, scheduled, start_cycles
+from desklake.streaming.cycles import DEFAULT_CYCLE, SeenTable, scheduled, start_cycles
 
 VERSIONS = "ticket_versions"
 
@@ -50,9 +50,10 @@ def start_dedup(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, cycle: str | None = DEFAULT_CYCLE
 ) -> StreamingQuery:
     """Append each ticket version to ``ticket_versions`` the first time it arrives, however old it is."""
+    versions = SeenTable(VERSIONS, VERSION_KEY, time="updated_at")
 
     def step(release: Release, rows: DataFrame, _batch: int) -> None:
-        append_unseen(release, VERSIONS, first_seen(rows), VERSION_KEY, time="updated_at")
+        versions.add(release, first_seen(rows), versions.lookup(release, rows))
 
     return start_cycles(changes, warehouse, checkpoint, step, cycle)
 

@@ -18,27 +18,41 @@ from desklake.operators.sequences import Along, max_before, per_key
 from desklake.operators.versions import first_per_key
 from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Release, Warehouse
-from desklake.streaming.cycles import DEFAULT_CYCLE, append_unseen, in_months_of, start_cycles
+from desklake.streaming.cycles import DEFAULT_CYCLE, SeenTable, start_cycles
 
 VOLUME = "window_volume"
 ALERTS = "sla_alerts"
 BURSTS = "requester_bursts"
-_CHANGES, _OPENINGS, _SESSIONS = "window_changes", "requester_openings", "requester_sessions"
+
+_CHANGES = SeenTable("window_changes", ("id", "window_start", "updated_at", "channel"), time="window_start")
+_OPENINGS = SeenTable("requester_openings", ("id", "created_at", "requester_id"), time="created_at")
+_SESSIONS = "requester_sessions"
 
 
 def start_window_volume(
     changes: DataFrame, warehouse: Warehouse, checkpoint: str, cycle: str | None = DEFAULT_CYCLE, minutes: int = 45
 ) -> StreamingQuery:
-    """Keep ``window_volume``: the distinct changes and tickets per window of ``updated_at`` and channel."""
+    """Keep ``window_volume``: the distinct changes and tickets per window of ``updated_at`` and channel.
+
+    Late rows can touch every window there is, so a cycle adds to the stored counts and never recounts.
+    """
+    cell = ["window_start", "channel"]
 
     def step(release: Release, rows: DataFrame, _batch: int) -> None:
-        fresh = append_unseen(release, _CHANGES, rows.distinct(), rows.columns, time="window_start")
-        touched = release.read(_CHANGES, matching=fresh.select("window_start").distinct())
-        counts = (
-            touched.where(in_months_of(fresh, "window_start"))
-            .groupBy("window_start", "channel")
-            .agg(F.count("*").alias("changes"), F.count_distinct("id").alias("tickets"))
+        seen = materialize(_CHANGES.lookup(release, rows))
+        fresh = _CHANGES.add(release, rows.distinct(), seen)
+        # A ticket is new to its window and channel if all its changes there are new.
+        added = (
+            fresh.withColumn("new", F.lit(1))
+            .unionByName(seen.withColumn("new", F.lit(0)))
+            .groupBy(*cell, "id")
+            .agg(F.sum("new").alias("changes"), F.min("new").alias("tickets"))
+            .where("changes > 0")
+            .drop("id")
         )
+        if VOLUME in release:
+            added = added.unionByName(release.read(VOLUME, matching=fresh.select("window_start").distinct()))
+        counts = added.groupBy(*cell).agg(F.sum("changes").alias("changes"), F.sum("tickets").alias("tickets"))
         release.upsert(VOLUME, counts, key=["window_start"])
 
     activity = changes.select(
@@ -105,7 +119,7 @@ def start_requester_bursts(
     key = ["requester_id", "started_at"]
 
     def step(release: Release, rows: DataFrame, _batch: int) -> None:
-        fresh = append_unseen(release, _OPENINGS, rows.distinct(), rows.columns, time="created_at")
+        fresh = _OPENINGS.add(release, rows.distinct(), _OPENINGS.lookup(release, rows))
         spans = fresh.selectExpr("requester_id", "created_at AS started_at", "created_at AS ended_at", "1L AS openings")
         if _SESSIONS in release:
             reach = fresh.groupBy("requester_id").agg(
