@@ -6,8 +6,8 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from pathlib import Path
 
 from desklake import schemas
@@ -28,12 +28,20 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _arguments(query: Callable, texts: Mapping[str, str]) -> dict[str, object]:
+    """Read each text as the type of the default of the query's parameter of that name."""
+    readers = {type(None): str, str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    parameters = inspect.signature(query).parameters.values()
+    settable = {p.name: readers[type(p.default)] for p in parameters if type(p.default) in readers}
+    if unknown := texts.keys() - settable.keys():
+        raise SystemExit(f"{query.__name__} takes no {min(unknown)}; it takes: {', '.join(settable) or 'nothing'}")
+    return {name: settable[name](text) for name, text in texts.items()}
+
+
 def _run(args: argparse.Namespace) -> int:
     query = named_queries()[args.name]
-    given = {name: value for name in ("output", "as_of") if (value := getattr(args, name)) is not None}
-    unknown = given.keys() - inspect.signature(query).parameters.keys()
-    if unknown:
-        raise SystemExit(f"{args.name} takes no --{min(unknown).replace('_', '-')}")
+    texts = {"output": args.output, "as_of": args.as_of, **dict(args.set)}
+    given = _arguments(query, {name: text for name, text in texts.items() if text is not None})
     result = query(get_session(args.master), args.data, **given)
     if args.save:
         result.write.parquet(args.save)
@@ -117,7 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=list(named_queries()), metavar="name")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--output", help="warehouse folder, for queries that write tables")
-    run.add_argument("--as-of", type=datetime.fromisoformat, help="report time in UTC, such as 2020-04-01")
+    run.add_argument("--as-of", help="report time in UTC, such as 2020-04-01")
+    run.add_argument("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="other parameter")
     run.add_argument("--save", help="new folder to write the result to as Parquet, instead of printing it")
 
     extract = command("extract", _extract, "turn page files into snapshots; exits with 1 if an export broke off")

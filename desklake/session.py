@@ -21,7 +21,11 @@ SETTINGS = {
 }
 
 # For jobs whose input rows each hold a whole JSON document of some megabytes.
-DOCUMENT_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
+DOCUMENT_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    # JSON compresses twentyfold, so a split of the usual size would keep one task parsing for many minutes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

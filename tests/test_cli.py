@@ -21,7 +21,9 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     command = ["run", "kpi_backlog_aging", "--data", data_folder("sf0.001")]
     assert main([*command, "--as-of", "2000-01-01", "--save", str(tmp_path / "aging")]) == 0
     assert set(rows(spark.read.parquet(str(tmp_path / "aging")), "bucket")) == {("unknown",)}
-    with pytest.raises(SystemExit, match="takes no --output"):
+    assert main(["run", "changed_since", *command[2:], "--set", "start_time", str(2**40), "--rows", "1"]) == 0
+    assert "only showing" not in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no output"):
         main([*command, "--output", str(tmp_path)])
 
 

@@ -13,9 +13,10 @@ from desklake.operators.versions import latest_version
 from desklake.plans import full_refresh
 from desklake.plans.full_refresh import refresh_from_files, refresh_from_pairs
 from desklake.plans.load import WAREHOUSE_TABLES, stored_fact
+from desklake.plans.star import build_star
 from desklake.sources import inputs
 from desklake.sources.snapshots import write_snapshot
-from tests.builders import at, policy, snapshot_pairs
+from tests.builders import at, frame, policy, snapshot_pairs
 from tests.support import assert_rows, rows
 
 FIRST, SECOND, THIRD = "2024-03-01T09:00:00Z", "2024-03-02T10:00:00Z", "2024-03-03T09:00:00Z"
@@ -68,6 +69,9 @@ def test_a_snapshot_becomes_five_tables_that_reports_can_read(spark, warehouse):
 
     fact, now = stored_fact(warehouse.current()), at("2024-03-04")
     assert rows(volume.backlog_aging(fact, now), "bucket", "open_tickets") == [("0-1", 1), ("1-3", 1)]
+    groups = frame(spark, [{"id": 7, "name": "Desk"}], schemas.GROUP_SCHEMA)
+    star = build_star(warehouse, fact, warehouse.read("users"), groups)
+    assert rows(star, "ticket_id", "group_name") == [(1, None), (2, None), (3_000_000_000, "Desk")]
     assert rows(durations.reopen_rate(fact)) == [(2, 1, 0.5)]
     assert_rows(
         sla.sla_compliance(fact, policy(spark), now, clocks=["calendar"]).drop("clock"),

@@ -49,3 +49,13 @@ def test_with_hot_keys_sliced(spark, awkward_data, small_hot_keys, name):
 def test_with_batches_too_large_to_broadcast(spark, awkward_data, name):
     with settings(spark, {BROADCAST_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         check(spark, name, awkward_data)
+
+
+@pytest.mark.parametrize("name", ["stream_refresh", "stream_cycle_volume", "stream_requester_bursts"])
+def test_with_repeated_deliveries_and_folded_layers(spark, awkward_data, monkeypatch, name):
+    def overlapping(archive, _cuts):
+        return [archive.where(f"pmod(hash(id, fetched_at), 3) = {number % 3}") for number in range(4)]
+
+    monkeypatch.setattr("desklake.streaming.queries.split_by_arrival", overlapping)
+    monkeypatch.setattr("desklake.sources.warehouse.MAX_LAYERS", 2)
+    check(spark, name, awkward_data)
