@@ -59,7 +59,7 @@ def _with_texts(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 def _with_fields(records: DataFrame, fields: Sequence[Field], truncate: bool) -> DataFrame:
     """Add a typed column per field, and ``malformed``. Each step is a projection so that it runs once."""
     names = [*records.columns, "malformed", *[f.name for f in fields]]
-    if len(set(names)) < len(names):
+    if len({name.lower() for name in names}) < len(names):
         raise ValueError(f"field names must be unique and differ from {[*records.columns, 'malformed']}")
     texts = {f"_text{i}": field for i, field in enumerate(fields)}
     values = {f.name: cast_scalar(text, f.type, f.width if truncate else None) for text, f in texts.items()}

@@ -12,12 +12,13 @@ from desklake.operators.records import is_well_formed, type_records
 from desklake.operators.tables import TICKET_KEYS, ticket_records
 from desklake.operators.versions import latest_version
 from desklake.plans.load import replace_tickets
-from desklake.plans.logs import log_run
+from desklake.plans.logs import job_run, log_run
 from desklake.plans.staging import stage_pages, staged_pages
 from desklake.sources.inputs import spread
-from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Warehouse
 
+JOB = "pages_to_dashboard"
 DASHBOARD = "channel_dashboard"
 
 
@@ -29,7 +30,7 @@ def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """
     stage_pages(warehouse, {"tickets": pages})
     staged = spread(staged_pages(warehouse, "tickets"), "response_id")
-    with work_scope(), warehouse.release() as release:
+    with job_run(warehouse, JOB) as release:
         rows = materialize(type_records(page_rows(parse_pages(staged, "tickets")), "tickets").drop("record"))
         responses = responses_of(rows)
         chains = materialize(page_chains(responses))
@@ -47,7 +48,7 @@ def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
         replace_tickets(release, latest_version(records.where(reason.isNull()), arrival=["response_id", "pos"]))
         tables = {name: release.read(name) for name in (*TICKET_KEYS, "skipped_exports", "quarantine")}
-        log_run(release, "pages_to_dashboard", "loaded", tables)
+        log_run(release, JOB, "loaded", tables)
         fact = ticket_states(ticket_records(tables)).where(is_live())
         release.replace(DASHBOARD, channel_mix(fact).drop("share"))
     return release.read(DASHBOARD)

@@ -14,12 +14,14 @@ from desklake.operators.records import is_well_formed, snapshot_documents, type_
 from desklake.operators.tables import user_table
 from desklake.operators.versions import latest_users, latest_version
 from desklake.plans.load import WAREHOUSE_TABLES, replace_tickets
-from desklake.plans.logs import log_run
+from desklake.plans.logs import job_run, log_run
 from desklake.quality.checks import primary_key_check
 from desklake.sources.files import read_documents, split_documents
-from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Warehouse
 
+JOB = "full_refresh"
+
 # Why a pair is rejected, gravest first.
 REASONS = ("invalid_json", "bad_value", "bad_key")
 
@@ -83,7 +85,7 @@ def refresh_warehouse(
     a pair that has a ticket twice is rejected instead. Returns each pair's outcome and the rows that it
     contributed; the totals per table go to ``run_log``.
     """
-    with work_scope(), warehouse.release() as release:
+    with job_run(warehouse, JOB) as release:
         tickets, users = _decode(ticket_files, "tickets"), _decode(user_files, "users")
         ticket_faults = _faults(tickets, users, "tickets", unique_ids=not allow_versions)
         release.replace("rejects", ticket_faults.unionByName(_faults(users, tickets, "users", unique_ids=True)))
@@ -95,13 +97,13 @@ def refresh_warehouse(
             rows.where("pos IS NOT NULL").join(rejected, "pair_id", "left_anti") for rows in (tickets, users)
         )
         if outcomes.where("outcome = 'loaded'").isEmpty():
-            log_run(release, "full_refresh", "rejected", {"rejects": release.read("rejects")})
+            log_run(release, JOB, "rejected", {"rejects": release.read("rejects")})
         else:
             users = latest_users(users, arrival="pair_id")
             release.replace("users", user_table(users, truncate))
             tickets = replace_tickets(release, latest_version(tickets, arrival=["pair_id", "file", "pos"]), truncate)
             counted = {name: release.read(name) for name in (*WAREHOUSE_TABLES, "rejects")}
-            log_run(release, "full_refresh", "loaded", counted)
+            log_run(release, JOB, "loaded", counted)
         release.replace("snapshot_pairs", _contributions(outcomes, tickets, users))
     return release.read("snapshot_pairs")
 
@@ -135,11 +137,15 @@ def refresh_from_files(
 
 
 def refresh_from_export(warehouse: Warehouse, export_id: int, **options: bool) -> DataFrame:
-    """:func:`refresh_warehouse` from the snapshots that the extract stored for one export, as one pair."""
+    """:func:`refresh_warehouse` from the snapshots that the extract stored for one export, as one pair.
+
+    A partial snapshot counts as missing, since loading it would remove everyone on the pages it lacks.
+    """
     tables = warehouse.current()
     # The stored files have random names, so a checksum tells them apart the same way on every run.
     tickets, users = (
         tables.read(f"{entity}_snapshot")
+        .join(tables.read(f"{entity}_exports").where("complete"), "export_id", "left_semi")
         .where(F.col("export_id") == export_id)
         .selectExpr("export_id AS pair_id", "md5(value) AS file", "value AS text")
         for entity in ("tickets", "users")

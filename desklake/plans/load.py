@@ -19,9 +19,9 @@ from desklake.functions.time import instant
 from desklake.operators.fact import FREE_TEXT, is_live, ticket_states
 from desklake.operators.tables import TICKET_KEYS, ticket_tables, user_table
 from desklake.operators.versions import latest_users, latest_version
-from desklake.plans.logs import log_run
+from desklake.plans.logs import job_run, log_run
 from desklake.quality.loads import row_count_reconcile
-from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Release, Tables, Warehouse
 
 STATE = "ticket_state"
@@ -80,7 +80,7 @@ def merge_tickets(
     else:
         stored = _states(changes, batch).limit(0)
     held = stored.select(F.col("ticket_id").alias("id"), F.struct("updated_at", "seq", *recall).alias("held"))
-    wins = F.expr("held IS NULL OR updated_at > held.updated_at")
+    wins = F.expr("held.updated_at IS NULL OR updated_at > held.updated_at")
     if earliest_copy_wins:
         wins |= F.expr("updated_at = held.updated_at AND seq < held.seq")
     winners = materialize(latest_version(changes).join(held, "id", "left").where(wins))
@@ -96,8 +96,9 @@ def merge_tickets(
 
 def upsert_tickets(warehouse: Warehouse, changes: DataFrame, batch: int) -> None:
     """Merge one batch of a ticket feed and publish the ticket tables together. Repeating it is harmless."""
-    with work_scope(), warehouse.release() as release:
-        merge_tickets(release, changes, batch)
+    with job_run(warehouse, "upsert_tickets") as release:
+        merge = merge_tickets(release, changes, batch)
+        log_run(release, "upsert_tickets", "loaded", {"written": merge.written, "replaced": merge.replaced})
 
 
 def upsert_users(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def load_and_reconcile(warehouse: Warehouse, ticket_feed: DataFrame, user_feed:
 
     If the account does not balance, the run is logged as ``unbalanced`` and the old tables stay in place.
     """
-    with work_scope(), warehouse.release() as release:
+    with job_run(warehouse, "load_and_reconcile") as release:
         release.replace("users", user_table(latest_users(user_feed)))
         replace_tickets(release, latest_version(ticket_feed))
         tables = {name: release.read(name) for name in WAREHOUSE_TABLES}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,31 @@ from pyspark.sql import functions as F
 from desklake.defaults import EXPORT_START
 from desklake.operators.tables import row_counts
 from desklake.quality.loads import cursor_history, run_audit
+from desklake.sources.scratch import work_scope
 from desklake.sources.warehouse import Release, Warehouse
 
 
+def _log(release: Release, job: str, outcome: str, counts: DataFrame) -> None:
+    labels = [F.lit(release.number).cast("bigint").alias("release"), F.lit(job).alias("job")]
+    release.append("run_log", counts.select(*labels, "table_name", "row_count", F.lit(outcome).alias("outcome")))
+
+
 def log_run(release: Release, job: str, outcome: str, counted: Mapping[str, DataFrame]) -> None:
     """Add a job's row counts to ``run_log``. They are published with its tables, so a retry adds none."""
-    labels = [F.lit(release.number).cast("bigint").alias("release"), F.lit(job).alias("job")]
-    release.append("run_log", row_counts(counted).select(*labels, "*", F.lit(outcome).alias("outcome")))
+    _log(release, job, outcome, row_counts(counted))
+
+
+@contextmanager
+def job_run(warehouse: Warehouse, job: str) -> Iterator[Release]:
+    """A release with scratch space of its own. If the job fails, only a ``failed`` entry is published."""
+    try:
+        with work_scope(), warehouse.release() as release:
+            yield release
+    except Exception:
+        no_counts = warehouse.spark.sql("SELECT string(NULL) AS table_name, bigint(NULL) AS row_count")
+        with warehouse.release() as release:
+            _log(release, job, "failed", no_counts)
+        raise
 
 
 def record_audit(

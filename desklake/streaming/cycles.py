@@ -41,6 +41,8 @@ def scheduled(stream: DataFrame, checkpoint: str, cycle: str | None) -> DataStre
 def apply_once(warehouse: Warehouse, source: str, step: Step, rows: DataFrame, batch: int) -> None:
     """Publish what a step makes of a batch, unless that batch of that source is in the warehouse already."""
     if warehouse.current().has_applied(source, batch):
+        # Stateful operators upstream save their state only if the batch is read.
+        rows.count()
         return
     # Each use of a batch would otherwise read all its columns from the source again.
     rows.persist()

@@ -1,4 +1,4 @@
-"""The commands, from files on disk to printed results."""
+"""The commands, from files on disk to printed results. The cut-off file is made up for the tests."""
 
 import json
 

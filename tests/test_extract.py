@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from desklake.plans import end_to_end, extract
+from desklake.plans.full_refresh import refresh_from_export
 from desklake.plans.staging import stage_pages, staged_pages
 from tests.builders import pages, ticket_page, user_page
 from tests.support import assert_rows, rows
@@ -76,6 +77,13 @@ def test_a_rerun_replaces_snapshots_but_keeps_users_it_could_not_fetch(spark, wa
     assert rows(warehouse.read("extract_runs")) == [(1, "users_failed", 1, None)]
 
 
+def test_a_partial_list_of_users_is_saved_but_never_loaded(spark, warehouse):
+    tickets = pages(spark, (1, 0, 200, ticket_page([NEW], last=True)))
+    extract.run_extract(warehouse, tickets, pages(spark, (1, 0, 200, user_page([USER], last=False))))
+    refresh_from_export(warehouse, export_id=1)
+    assert "users" not in warehouse.current()
+
+
 def test_a_long_export_is_spread_over_files(spark, warehouse):
     count = 3 * extract.PAGES_PER_FILE
     landed = pages(spark, *[(1, n, 200, ticket_page([{"id": n}], last=n == count - 1)) for n in range(count)])
@@ -106,7 +114,8 @@ def test_the_whole_flow_sets_faults_aside_and_survives_a_stop(spark, warehouse,
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(end_to_end, "channel_mix", lambda fact: 1 / 0)
         end_to_end.pages_to_dashboard(warehouse, landed)
-    assert warehouse.current().names() == ["raw_pages"]
+    assert warehouse.current().names() == ["raw_pages", "run_log"]
+    assert rows(warehouse.read("run_log"), "job", "outcome") == [("pages_to_dashboard", "failed")]
 
     assert rows(end_to_end.pages_to_dashboard(warehouse, landed)) == [("web", 1, 1, None, None)]
     assert warehouse.read("raw_pages").count() == 2
@@ -114,4 +123,5 @@ def test_the_whole_flow_sets_faults_aside_and_survives_a_stop(spark, warehouse,
     quarantined = rows(warehouse.read("quarantine"), "pos", "reason")
     assert quarantined == [(2, "null_id"), (3, "null_updated_at"), (4, "malformed_value")]
     counts = {"tickets": 1, "ticket_metrics": 1, "via": 1, "tags": 2, "skipped_exports": 1, "quarantine": 3}
-    assert_rows(warehouse.read("run_log").select("table_name", "row_count"), list(counts.items()))
+    logged = warehouse.read("run_log").where("outcome = 'loaded'")
+    assert_rows(logged.select("table_name", "row_count"), list(counts.items()))

@@ -10,6 +10,7 @@ from desklake.operators.tables import TICKET_KEYS, ticket_tables, user_table
 from desklake.operators.versions import first_seen, latest_version
 from desklake.plans import load, logs, star
 from desklake.plans.entities import load_entity
+from desklake.plans.full_refresh import refresh_from_pairs
 from desklake.sources import inputs
 from tests.builders import frame, snapshot_pairs, ticket, ticket_feed, user_feed
 from tests.support import assert_rows, rows
@@ -45,6 +46,13 @@ def test_only_a_newer_version_replaces_a_ticket_and_all_that_hangs_on_it(spark,
     assert ticket_rows(warehouse) == merged
 
 
+def test_a_snapshots_ticket_without_an_update_time_gives_way_to_any_version(spark, warehouse):
+    refresh_from_pairs(warehouse, snapshot_pairs(spark, ([{"id": 1, "status": "undated", "tags": ["a"]}], [])))
+    load.upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 1, "2019-01-01", status="dated")), batch=1)
+    assert rows(warehouse.read("tickets"), "status") == [("dated",)]
+    assert rows(warehouse.read("tags")) == []
+
+
 def test_versions_merged_in_any_order_equal_one_full_load(spark, warehouse, awkward_data):
     feed = inputs.ticket_feed(spark, awkward_data)
     for batch in range(3):

@@ -1,4 +1,4 @@
-"""Restarts, late rows and replayed batches."""
+"""Restarts, late rows and replayed batches. The failed response is made up for the tests."""
 
 from datetime import timedelta
 from functools import partial
@@ -106,6 +106,14 @@ def test_refresh_moves_tickets_between_rows_and_ignores_a_replay(job, warehouse)
     assert warehouse.current().number == 2
 
 
+def test_a_replay_is_safe_behind_a_stateful_operator(job, warehouse):
+    cycle = job(lambda stream, **options: refresh.start_refresh(ingest.drop_recent_repeats(stream, "1 day"), **options))
+    cycle.deliver(ticket(1, 1, "2020-01-01"))
+    cycle.replay_last_batch()
+    cycle.deliver(ticket(2, 1, "2020-01-01"), ticket(3, 2, "2020-01-01"))
+    assert board(warehouse) == [(None, 2, 0, None)]
+
+
 def test_refresh_takes_over_tables_that_a_batch_job_loaded(spark, job, warehouse):
     upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 1, "2020-03-01", created_at="2020-03-01")), batch=0)
     groups = frame(spark, [], schemas.GROUP_SCHEMA)
