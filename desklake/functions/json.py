@@ -69,6 +69,14 @@ def _at(value: str, path: str, as_type: str = "variant") -> str:
     return f"try_variant_get({value}, {literal(path)}, '{as_type}')"
 
 
+def _is_object(value: str, path: str) -> str:
+    return f"{_at(value, path, 'struct<>')} IS NOT NULL"
+
+
+def _is_array(value: str, path: str) -> str:
+    return f"{_at(value, path, 'array<variant>')} IS NOT NULL"
+
+
 def json_elements(value: str, path: str = "$") -> Column:
     """The elements of the array at a path, as variants; null if there is no array."""
     return F.expr(_at(value, path, "array<variant>"))
@@ -76,7 +84,7 @@ def json_elements(value: str, path: str = "$") -> Column:
 
 def is_json_object(value: str, path: str = "$") -> Column:
     """Whether there is an object at a path; never null."""
-    return F.expr(f"{_at(value, path, 'struct<>')} IS NOT NULL")
+    return F.expr(_is_object(value, path))
 
 
 def is_json_boolean(value: str, path: str, expected: bool) -> Column:
@@ -87,9 +95,10 @@ def is_json_boolean(value: str, path: str, expected: bool) -> Column:
 def json_kind(value: str, path: str = "$") -> Column:
     """``scalar``, ``array``, ``object``, or ``absent`` if the path leads nowhere or to a null."""
     return F.expr(
-        f"""CASE left(coalesce(schema_of_variant({_at(value, path)}), 'VOID'), 5)
-            WHEN 'VOID' THEN 'absent' WHEN 'ARRAY' THEN 'array' WHEN 'OBJEC' THEN 'object'
-            ELSE 'scalar' END"""
+        f"""CASE WHEN {_is_object(value, path)} THEN 'object'
+                 WHEN {_is_array(value, path)} THEN 'array'
+                 WHEN {_at(value, path, 'string')} IS NULL THEN 'absent'
+                 ELSE 'scalar' END"""
     )
 
 
@@ -109,7 +118,7 @@ def _scalar(value: str, path: str, text: str | None = None) -> str:
     return f"""
         CASE WHEN startswith({text}, '{_MARK}') THEN substring({text}, {len(_MARK) + 1})
              WHEN NOT startswith({text}, '{{') AND NOT startswith({text}, '[') THEN {text}
-             WHEN {text} IS NOT NULL AND schema_of_variant({_at(value, path)}) = 'STRING' THEN {text}
+             WHEN {text} IS NOT NULL AND NOT ({_is_object(value, path)} OR {_is_array(value, path)}) THEN {text}
         END"""
 
 

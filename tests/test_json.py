@@ -92,6 +92,10 @@ def test_long_strings_and_arrays_are_read_whole(spark):
     assert evaluate(spark, [document], json_path_value("document", "$.a")) == [text]
 
 
+def test_a_deeply_nested_value_is_no_scalar(spark):
+    assert evaluate(spark, ['{"a":' * 990 + "1" + "}" * 990], json_path_value("document", "$.a")) == [None]
+
+
 def test_a_document_beyond_the_parser_fails_instead_of_passing_as_invalid(spark):
     huge = spark.range(1).select(F.expr("""concat('["', repeat('a', 21000000 + int(id)), '"]')""").alias("text"))
     with pytest.raises(Exception, match="too large to parse"):
