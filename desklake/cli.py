@@ -15,6 +15,7 @@ from desklake.catalog import named_queries
 from desklake.plans.entities import load_entity
 from desklake.plans.extract import run_extract
 from desklake.plans.full_refresh import refresh_from_export, refresh_from_files
+from desklake.plans.update import update_from_pages
 from desklake.session import DOCUMENT_SETTINGS, get_session
 from desklake.sources.files import json_array_scan, read_page_files
 from desklake.sources.warehouse import Warehouse
@@ -58,6 +59,11 @@ def _extract(args: argparse.Namespace) -> int:
     return 0 if report.where("outcome != 'complete'").isEmpty() else 1
 
 
+def _show_last_run(warehouse: Warehouse) -> None:
+    tables = warehouse.current()
+    tables.read("run_log").where(f"release = {tables.number}").show(truncate=False)
+
+
 def _refresh(args: argparse.Namespace) -> int:
     from_files = args.export is None
     if bool(args.tickets) != from_files or bool(args.users) != from_files:
@@ -69,14 +75,21 @@ def _refresh(args: argparse.Namespace) -> int:
     else:
         report = refresh_from_export(warehouse, args.export, **options)
 
-    tables = warehouse.current()
-    tables.read("run_log").where(f"release = {tables.number}").show(truncate=False)
+    _show_last_run(warehouse)
     if report.selectExpr("every(outcome = 'loaded')").first()[0]:
         return 0
-    tables.read("rejects").show(args.rows, truncate=False)
+    warehouse.read("rejects").show(args.rows, truncate=False)
     return 1
 
 
+def _update(args: argparse.Namespace) -> int:
+    spark = get_session(args.master, DOCUMENT_SETTINGS)
+    warehouse = Warehouse(spark, args.output)
+    update_from_pages(warehouse, read_page_files(spark, args.tickets), read_page_files(spark, args.users))
+    _show_last_run(warehouse)
+    return 0
+
+
 def _entity(args: argparse.Namespace) -> int:
     fields = [schemas.Field(**column) for column in json.loads(Path(args.columns).read_text("utf-8"))]
     spark = get_session(args.master, DOCUMENT_SETTINGS)
@@ -130,9 +143,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", help="new folder to write the result to as Parquet, instead of printing it")
 
     extract = command("extract", _extract, "turn page files into snapshots; exits with 1 if an export broke off")
-    extract.add_argument("--tickets", required=True, help="folder of <export id>/page-<number>.json files")
-    extract.add_argument("--users", required=True, help="the same for users")
-    extract.add_argument("--output", required=True, help="warehouse folder")
+    update = command("update", _update, "merge the page files that are new since the last update into the tables")
+    for from_pages in (extract, update):
+        from_pages.add_argument("--tickets", required=True, help="folder of <export id>/page-<number>.json files")
+        from_pages.add_argument("--users", required=True, help="the same for users")
+        from_pages.add_argument("--output", required=True, help="warehouse folder")
 
     refresh = command("refresh", _refresh, "rebuild the tables from snapshot files; exits with 1 if any is rejected")
     refresh.add_argument("--export", type=int, help="id of an export that was extracted to the same warehouse")

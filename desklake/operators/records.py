@@ -47,6 +47,12 @@ def is_well_formed() -> Column:
     return F.size("malformed") == 0
 
 
+def quarantine_reason(entity: str) -> Column:
+    """Why a typed record of ``tickets`` or ``users`` cannot be loaded; null if it can."""
+    reason = F.when(~is_well_formed(), "malformed_value").when(F.col("id").isNull(), "null_id")
+    return reason.when(F.col("updated_at").isNull(), "null_updated_at") if entity == "tickets" else reason
+
+
 def _with_texts(records: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """Add a column with each field's scalar text. One walk through the record serves all plain paths."""
     parents = {f.path[:end] for f in fields.values() for end, sign in enumerate(f.path) if sign == "."}

@@ -141,3 +141,9 @@ def per_key(rows: DataFrame, key: str, analysis: Callable[[DataFrame, Along], Da
         return analysis(rows.repartition(key), along_whole)
     ordinary = analysis(rows.where(~hot).repartition(key), along_whole)
     return ordinary.unionByName(analysis(rows.where(hot), along_sliced))
+
+
+def in_order(rows: DataFrame, order: Sequence[str], **measures: Measure) -> DataFrame:
+    """Add the measures to a stored table whose rows all form one sequence."""
+    keyed = rows.withColumn("_all", F.lit(0))
+    return per_key(keyed, "_all", lambda part, along: along(part, ["_all"], order, **measures)).drop("_all")

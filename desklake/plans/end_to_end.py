@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from desklake.kpis.volume import channel_mix
 from desklake.operators.fact import is_live, ticket_states
 from desklake.operators.pages import followed_pages, page_chains, page_rows, parse_pages, responses_of
-from desklake.operators.records import is_well_formed, type_records
+from desklake.operators.records import quarantine_reason, type_records
 from desklake.operators.tables import TICKET_KEYS, ticket_records
 from desklake.operators.versions import latest_version
 from desklake.plans.load import replace_tickets
@@ -38,11 +37,7 @@ def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
         followed = followed_pages(responses, chains.where("complete"))
         records = rows.where("pos IS NOT NULL").join(followed, "response_id", "left_semi")
-        reason = (
-            F.when(~is_well_formed(), "malformed_value")
-            .when(F.col("id").isNull(), "null_id")
-            .when(F.col("updated_at").isNull(), "null_updated_at")
-        )
+        reason = quarantine_reason("tickets")
         faulty = records.select("response_id", "export_id", "page_no", "pos", reason.alias("reason"), "malformed")
         release.replace("quarantine", faulty.where("reason IS NOT NULL"))
 

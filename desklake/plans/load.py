@@ -101,28 +101,30 @@ def upsert_tickets(warehouse: Warehouse, changes: DataFrame, batch: int) -> None
         log_run(release, "upsert_tickets", "loaded", {"written": merge.written, "replaced": merge.replaced})
 
 
-def upsert_users(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Merge one batch of a user feed; the incoming record wins, and only real changes are written.
+def merge_users(release: Release, changes: DataFrame) -> DataFrame:
+    """Merge rows of a user feed; the incoming record wins, and only real changes are written.
 
-    Returns the batch's users with their ``action``: ``inserted``, ``updated`` or ``unchanged``.
+    Returns the incoming users with their ``action``: ``inserted``, ``updated`` or ``unchanged``.
     """
     incoming = user_table(latest_users(changes))
-    with warehouse.release() as release:
-        judged = incoming.withColumn("action", F.lit("inserted"))
-        if "users" in release:
-            stored = release.read("users", matching=changes.select("id"))
-            action = (
-                F.when(F.col("stored").isNull(), "inserted")
-                .when(F.col("stored") == F.struct(*incoming.columns), "unchanged")
-                .otherwise("updated")
-            )
-            compared = incoming.join(stored.select("id", F.struct("*").alias("stored")), "id", "left")
-            judged = compared.withColumn("action", action).drop("stored")
-        judged = materialize(judged)
-        release.upsert("users", judged.where("action != 'unchanged'").drop("action"), ["id"])
+    stored = release.read("users", matching=changes.select("id")) if "users" in release else incoming.limit(0)
+    action = (
+        F.when(F.col("stored").isNull(), "inserted")
+        .when(F.col("stored") == F.struct(*incoming.columns), "unchanged")
+        .otherwise("updated")
+    )
+    compared = incoming.join(stored.select("id", F.struct("*").alias("stored")), "id", "left")
+    judged = materialize(compared.withColumn("action", action).drop("stored"))
+    release.upsert("users", judged.where("action != 'unchanged'").drop("action"), ["id"])
     return judged
 
 
+def upsert_users(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Publish :func:`merge_users` of one batch, and return its result. Repeating it is harmless."""
+    with warehouse.release() as release:
+        return merge_users(release, changes)
+
+
 def load_and_reconcile(warehouse: Warehouse, ticket_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """Rebuild the five tables from the feeds, and return the account of every delivered row.
 

@@ -19,10 +19,11 @@ from desklake.operators import records, versions
 from desklake.operators.fact import current_states, ticket_fact
 from desklake.operators.pages import page_records
 from desklake.operators.tables import group_table, project, user_table
-from desklake.plans import end_to_end, extract, full_refresh, load, logs, staging, star
+from desklake.plans import end_to_end, extract, full_refresh, load, logs, staging, star, update
 from desklake.plans.entities import load_entity
 from desklake.schemas import Field
 from desklake.sources import inputs, snapshots
+from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Warehouse
 
 MONTHLY_CUTS = (HISTORY_END, datetime(2020, 2, 1), datetime(2020, 3, 1))
@@ -124,6 +125,22 @@ def users_upsert(
     return warehouse.read("users").join(actions, "id", "left").fillna({"action": "kept"})
 
 
+def incremental_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = HISTORY_END
+) -> DataFrame:
+    """Load the pages that had landed by ``cut``, update with the rest, and list tickets with their requesters."""
+    warehouse = Warehouse(spark, output)
+    batches = [load.split_by_arrival(inputs.pages(spark, data_dir, entity), [cut]) for entity in ("tickets", "users")]
+    for ticket_pages, user_pages in zip(*batches):
+        update.update_from_pages(warehouse, ticket_pages, user_pages)
+
+    tables = warehouse.current()
+    # Written out so that adaptive execution can split the join on a hot requester.
+    requesters = materialize(tables.read("users").selectExpr("id AS requester_id", "name AS requester_name"))
+    tickets = tables.read("tickets").join(requesters, "requester_id", "left")
+    return tickets.select("id", "updated_at", "status", "priority", "requester_id", "requester_name")
+
+
 def row_count_reconcile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the five tables from the feeds and prove by counting that no row went astray."""
     feeds = inputs.ticket_feed(spark, data_dir), inputs.user_feed(spark, data_dir)

@@ -1,13 +1,14 @@
-WITH delivered AS (
-    SELECT run_id, generated_timestamp,
-        greatest(1546300800, max(generated_timestamp) OVER (
-            ORDER BY run_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+WITH cursors AS (
+    SELECT run_id,
+        greatest(1546300800, max(max(generated_timestamp)) OVER (
+            ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         )) AS start_cursor,
-        greatest(1546300800, max(generated_timestamp) OVER (ORDER BY run_id)) AS end_cursor
-    FROM (SELECT DISTINCT ON (seq) * FROM ticket_feed)
+        max(generated_timestamp) AS newest
+    FROM ticket_feed
+    GROUP BY run_id
 )
-SELECT run_id, start_cursor, end_cursor, count(*) AS delivered,
-    count(*) FILTER (generated_timestamp < start_cursor) AS behind_cursor,
-    count(*) FILTER (generated_timestamp IS NULL) AS unstamped
-FROM delivered
+SELECT run_id, start_cursor, greatest(start_cursor, newest) AS end_cursor, count(DISTINCT seq) AS delivered,
+    count(DISTINCT seq) FILTER (generated_timestamp < start_cursor) AS behind_cursor,
+    count(DISTINCT seq) FILTER (generated_timestamp IS NULL) AS unstamped
+FROM ticket_feed JOIN cursors USING (run_id)
 GROUP BY ALL

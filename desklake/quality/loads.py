@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from desklake.functions.time import whole_minutes
 from desklake.operators.percentiles import distribution
 from desklake.operators.records import union_batches
-from desklake.operators.sequences import Along, max_before, min_after, per_key
+from desklake.operators.sequences import Along, in_order, max_before, min_after, per_key
 from desklake.operators.tables import row_counts
 from desklake.operators.versions import first_seen
 from desklake.sources.scratch import materialize
@@ -102,13 +102,8 @@ def cursor_history(feed: DataFrame, start: int) -> DataFrame:
 
     The cursor is the greatest ``generated_timestamp`` seen so far, and never below ``start``.
     """
-
-    def with_reached(runs: DataFrame, along: Along) -> DataFrame:
-        return along(runs, ["feed"], ["run_id"], reached=max_before(F.col("newest")))
-
-    # All runs form one sequence, under a constant key.
-    runs = feed.groupBy(F.lit(0).alias("feed"), "run_id").agg(F.max("generated_timestamp").alias("newest"))
-    cursors = per_key(materialize(runs), "feed", with_reached).select(
+    runs = materialize(feed.groupBy("run_id").agg(F.max("generated_timestamp").alias("newest")))
+    cursors = in_order(runs, ["run_id"], reached=max_before(F.col("newest"))).select(
         "run_id",
         F.greatest(F.lit(start), "reached").alias("start_cursor"),
         F.greatest(F.lit(start), "reached", "newest").alias("end_cursor"),

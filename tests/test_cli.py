@@ -44,6 +44,14 @@ def test_page_files_become_snapshots_and_then_tables(spark, tmp_path, warehouse,
     assert "2Drucker" in capsys.readouterr().out
 
 
+def test_page_files_update_the_tables(spark, tmp_path, warehouse):
+    write(tmp_path / "tickets/page-0.json", ticket_page([{"id": 1, "updated_at": "2020-01-01T00:00:00Z"}], last=True))
+    write(tmp_path / "users/page-0.json", user_page([], last=True))
+    folders = ["--tickets", str(tmp_path / "tickets"), "--users", str(tmp_path / "users")]
+    assert main(["update", *folders, "--output", warehouse.root]) == 0
+    assert rows(warehouse.read("tickets"), "id") == [(1,)]
+
+
 def test_two_files_for_one_page_are_refused(spark, tmp_path):
     for day in ("2020-01-01", "2020-02-01"):
         write(tmp_path / day / "page-0.json", ticket_page([], last=True))

@@ -1,4 +1,4 @@
-"""Merging changes into stored tables, the star model, and the logs that loads keep."""
+"""Merging changes into stored tables, the star model, and the logs that loads keep. All input is made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from desklake.operators.versions import first_seen, latest_version
 from desklake.plans import load, logs, star
 from desklake.plans.entities import load_entity
 from desklake.plans.full_refresh import refresh_from_pairs
+from desklake.plans.update import update_from_pages
 from desklake.sources import inputs
-from tests.builders import frame, snapshot_pairs, ticket, ticket_feed, user_feed
+from tests.builders import frame, pages, snapshot_pairs, ticket, ticket_feed, ticket_page, user_feed, user_page
 from tests.support import assert_rows, rows
 
 
@@ -72,6 +73,25 @@ def test_the_incoming_user_wins_and_a_second_merge_changes_nobody(spark, warehou
     assert rows(warehouse.read("users"), "id", "name") == [(1, None), (2, "Pat"), (3, "Pat"), (4, None)]
 
 
+def test_an_update_reads_only_the_pages_that_are_new(spark, warehouse):
+    def version(day, status):
+        return {"id": 1, "updated_at": f"2020-01-0{day}T00:00:00Z", "status": status}
+
+    first = (1, 0, 200, ticket_page([version(1, "new"), {"id": 2}], last=False))
+    second = (2, 0, 200, ticket_page([version(1, "copy"), version(2, "solved")], last=True))
+    users = pages(spark, (1, 0, 200, user_page([{"id": 5, "name": "old"}, {"id": 5, "name": "new"}], last=True)))
+    update_from_pages(warehouse, pages(spark, first, (*second[:3], second[3][:20])), users)
+    update_from_pages(warehouse, pages(spark, first, second), users)
+
+    feed = warehouse.read("ticket_feed")
+    assert rows(feed, "seq", "run_id", "status") == [(0, 1, "new"), (2, 2, "copy"), (3, 2, "solved")]
+    assert rows(ticket_fact(feed), "status") == rows(warehouse.read("tickets"), "status") == [("solved",)]
+    assert rows(warehouse.read("ticket_feed_quarantine"), "pos", "reason") == [(1, "null_updated_at")]
+    assert rows(warehouse.read("users"), "name") == [("new",)]
+    logged = dict(rows(warehouse.read("run_log").where("release = 2"), "table_name", "row_count"))
+    assert logged == {"ticket_feed": 2, "tickets": 1, "user_feed": 0, "users": 0}
+
+
 def test_a_load_that_loses_rows_is_flagged_and_not_published(spark, warehouse, monkeypatch):
     feeds = ticket_feed(spark, ticket(1, 1, "2020-01-01")), user_feed(spark, {"seq": 1, "id": 1}, {"seq": 2, "id": 2})
     load.load_and_reconcile(warehouse, *feeds)
