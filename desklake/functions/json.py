@@ -17,11 +17,14 @@ from desklake.functions.quoting import identifier, literal
 # which Unicode reserves for such internal use.
 _MARK = "\ufdd0\ufdd1"
 
+# Each match goes on from the last one, skips strings and plain integers, and ends on a number to mark. The
+# loops are possessive, which keeps the pass linear and off the stack. Marking never makes invalid text valid.
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _UP_TO_OTHER_NUMBER = rf'(?:[^"0-9-]*(?:{_STRING}|{_PLAIN_INTEGER}))*+[^"0-9-]*+'
 _NEXT_OTHER_NUMBER = rf"\G({_UP_TO_OTHER_NUMBER})({_NUMBER})(?=[ \t\r\n]*+[,\]}}])"
+
 _OPENS_CONTAINER = r"^[ \t\r\n]*[\[{]"
 
 # Below this size, no text reaches the size limits of Spark's parser.

@@ -49,7 +49,7 @@ def extract_run(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def raw_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage all landed responses, and return the size and checksum of each as it was stored."""
-    landed = {entity: inputs.pages(spark, data_dir, entity) for entity in ("tickets", "users")}
+    landed = {entity: inputs.landed_pages(spark, data_dir, entity) for entity in ("tickets", "users")}
     return staging.stage_pages(Warehouse(spark, output), landed).selectExpr(
         "entity",
         "response_id",
@@ -186,7 +186,7 @@ def user_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def pages_to_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take the landed ticket pages all the way to the channel dashboard."""
-    return end_to_end.pages_to_dashboard(Warehouse(spark, output), inputs.pages(spark, data_dir, "tickets"))
+    return end_to_end.pages_to_dashboard(Warehouse(spark, output), inputs.landed_pages(spark, data_dir, "tickets"))
 
 
 def shred_entity(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.operators.records import union_batches
+from desklake.sources.scratch import work_scope
 from desklake.sources.warehouse import Layout, Warehouse
 
 STAGING = "raw_pages"
@@ -17,7 +18,10 @@ EXPORTS_PER_FOLDER = 32
 
 
 def stage_pages(warehouse: Warehouse, pages: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each entity's responses that are not staged yet, and return the staging table."""
+    """Add each entity's responses that are not staged yet, and return the staging table.
+
+    Responses land export by export, so they are written as they lie, without a shuffle.
+    """
     landed = union_batches(*[rows.withColumn("entity", F.lit(entity)) for entity, rows in pages.items()])
     rows = landed.withColumns(
         {
@@ -25,12 +29,9 @@ def stage_pages(warehouse: Warehouse, pages: Mapping[str, DataFrame]) -> DataFra
             "export_block": F.expr(f"export_id - pmod(export_id, {EXPORTS_PER_FOLDER})"),
         }
     )
-    key, folders = ["entity", "response_id"], ["entity", "export_block"]
-    with warehouse.release() as release:
-        if STAGING in release:
-            staged = release.read(STAGING, matching=rows.select(*key))
-            rows = rows.join(staged, key, "left_anti").select(*rows.columns)
-        release.append(STAGING, rows.hint("rebalance", *folders), Layout(partition_by=folders))
+    with work_scope(), warehouse.release() as release:
+        new = release.missing_from(STAGING, rows, key=["entity", "response_id"])
+        release.append(STAGING, new, Layout(partition_by=["entity", "export_block"]))
     return release.read(STAGING)
 
 

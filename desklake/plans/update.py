@@ -30,10 +30,8 @@ def extend_feed(release: Release, pages: DataFrame, entity: str) -> DataFrame:
     """
     feed, schema = FEEDS[entity]
     done = f"{feed}_pages"
-    numbered = 0
-    if done in release:
-        pages = pages.join(release.read(done, matching=pages.select("response_id")), "response_id", "left_anti")
-        numbered = release.read(done).selectExpr("zeroifnull(sum(records))").first()[0]
+    pages = release.missing_from(done, pages, key=["response_id"])
+    numbered = release.read(done).selectExpr("zeroifnull(sum(records))").first()[0] if done in release else 0
 
     rows = materialize(type_records(page_rows(parse_pages(pages, entity)), entity).drop("record"))
     # An unusable page is not done: its file may have been read while it was still being written.

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.functions.time import whole_minutes
 from desklake.operators.percentiles import distribution
 from desklake.operators.records import union_batches
-from desklake.operators.sequences import Along, in_order, max_before, min_after, per_key
+from desklake.operators.sequences import Along, in_order, max_before, min_after, per_key, sum_before
 from desklake.operators.tables import row_counts
 from desklake.operators.versions import first_seen
 from desklake.sources.scratch import materialize
@@ -70,6 +70,15 @@ def row_count_reconcile(
     )
 
 
+def _offers(rows: DataFrame, along: Along) -> DataFrame:
+    """Per id and run: the newest version ``offered``, whether the id was ``known``, and the version ``held``."""
+    offers = rows.groupBy("id", "table_name", "run_id").agg(
+        F.count("*").alias("rows_read"), F.max("updated_at").alias("offered")
+    )
+    earlier = {"runs_before": sum_before(F.lit(1)), "held": max_before(F.col("offered"))}
+    return along(offers, ["id", "table_name"], ["run_id"], **earlier).withColumn("known", F.col("runs_before") > 0)
+
+
 def run_audit(ticket_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
     """Per run and table: the rows read, and how many of them inserted a row, updated one or were skipped.
 
@@ -79,13 +88,8 @@ def run_audit(ticket_feed: DataFrame, user_feed: DataFrame) -> DataFrame:
         ticket_feed.selectExpr("'tickets' AS table_name", "id", "run_id", "updated_at"),
         user_feed.selectExpr("'users' AS table_name", "id", "run_id"),
     )
-    # From here an id has at most one row per run, however often it was delivered.
-    offers = rows.groupBy("table_name", "id", "run_id").agg(
-        F.count("*").alias("rows_read"), F.max("updated_at").alias("offered")
-    )
-    earlier = Window.partitionBy("table_name", "id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    judged = offers.withColumns({"known": F.count("*").over(earlier) > 0, "held": F.max("offered").over(earlier)})
-    runs = judged.groupBy("run_id", "table_name").agg(
+    offers = per_key(rows, "id", _offers)
+    runs = offers.groupBy("run_id", "table_name").agg(
         F.sum("rows_read").alias("rows_read"),
         F.expr("count_if(NOT known)").alias("inserted"),
         F.expr("count_if(known AND (table_name = 'users' OR offered > held))").alias("updated"),

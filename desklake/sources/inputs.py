@@ -29,9 +29,14 @@ def user_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "user_feed", schemas.USER_FEED_SCHEMA)
 
 
-def pages(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+def landed_pages(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Every HTTP response that an export of ``tickets`` or ``users`` landed, failures included."""
-    return spread(_read(spark, data_dir, PAGE_TABLES[entity], schemas.PAGE_SCHEMA), "response_id")
+    return _read(spark, data_dir, PAGE_TABLES[entity], schemas.PAGE_SCHEMA)
+
+
+def pages(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The same responses, spread over the cores for a job that parses them."""
+    return spread(landed_pages(spark, data_dir, entity), "response_id")
 
 
 def snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from desklake.sources.folders import Location
 from desklake.sources.lookup import KeySet
-from desklake.sources.scratch import new_output_folder
+from desklake.sources.scratch import materialize, new_output_folder
 
 MAX_LAYERS = 16
 PARALLEL_WRITES = 8
@@ -96,6 +96,14 @@ class Tables:
         table = self._table(name)
         return self._resolve(name, table, table.layers, None if matching is None else KeySet(matching))
 
+    def missing_from(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key a table, if it exists, does not hold. Only the keys are joined with the table."""
+        if name not in self:
+            return rows
+        keys = rows.select(*key)
+        missing = materialize(keys.join(self.read(name, matching=keys), list(key), "left_anti"))
+        return KeySet(missing).find_in(rows).select(*rows.columns)
+
     def register_views(self, names: Sequence[str] | None = None) -> None:
         """Make the named tables, or all, queryable by name in ``spark.sql``."""
         for name in names or self.names():

@@ -11,7 +11,9 @@ DEFINED = {name: query for name, query in named_queries().items() if statement_f
 ORDERED_BY_KEY = (
     "version_history",
     "user_history",
+    "audit_log",
     "checkpoint_history",
+    "backlog_by_status_history",
     "refresh_lag",
     "status_transitions",
     "time_in_status",
