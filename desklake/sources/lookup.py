@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.desklake.broadcastRows"
@@ -10,6 +10,20 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 _BITS_PER_WORD = 64
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows of short columns that the library broadcasts."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark rows of short columns for broadcast if they are few enough. Otherwise Spark shuffles the join.
+
+    They are counted, so they should be cheap to read. Rows that hold lists state their ``size`` in elements.
+    """
+    size = rows.count() if size is None else size
+    return F.broadcast(rows) if size <= broadcast_rows(rows.sparkSession) else rows
+
+
 class KeySet:
     """The rows of a DataFrame of short key columns, counted once, as a filter for other tables.
 
