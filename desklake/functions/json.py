@@ -1,4 +1,4 @@
-"""Strict, lossless JSON handling on Spark's ``VARIANT`` type, without leaving the JVM.
+"""Strict, lossless JSON handling on Spark's ``VARIANT`` type. What Spark can parse never leaves the JVM.
 
 Spark's own parser ignores text after the first value and respells numbers (``1.50`` becomes ``1.5``,
 ``12.0`` becomes ``12``). :func:`parse_document` closes both gaps, and the other functions read what it
@@ -7,15 +7,23 @@ returns. All take the name of a column, or a SQL expression, and return a ``Colu
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from desklake.functions.quoting import identifier, literal
 
-# A number that Spark would respell travels as a string that starts with these two characters,
-# which Unicode reserves for such internal use.
-_MARK = "\ufdd0\ufdd1"
+SKIP_SETTING = "spark.desklake.skipUnloadableJson"
+
+# A number that Spark would respell travels as a string that starts with the mark. Where the input has the
+# mark's first character itself, that travels doubled.
+_ESCAPE = "\ufdd0"
+_MARK = f"{_ESCAPE}\ufdd1"
+_ESCAPE_IN_JSON = rf"\\\\|({_ESCAPE}|\\u[fF][dD][dD]0)"
 
 # Each match goes on from the last one, skips strings and plain integers, and ends on a number to mark. The
 # loops are possessive, which keeps the pass linear and off the stack. Marking never makes invalid text valid.
@@ -27,8 +35,10 @@ _NEXT_OTHER_NUMBER = rf"\G({_UP_TO_OTHER_NUMBER})({_NUMBER})(?=[ \t\r\n]*+[,\]}}
 
 _OPENS_CONTAINER = r"^[ \t\r\n]*[\[{]"
 
-# Below this size, no text reaches the size limits of Spark's parser.
-_LARGE_DOCUMENT_BYTES = 16 * 1024 * 1024
+_UNLOADABLE = (
+    "A valid JSON document is beyond what Spark can load: 128 MiB, 20 million characters in a string, 50,000 in a"
+    f" key, or 1,000 levels. Split it, or set {SKIP_SETTING} to go on without it"
+)
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -36,40 +46,84 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_document(text: str, exact_numbers: bool = True) -> Column:
-    """The text as a variant if all of it is one RFC 8259 array or object, else null.
+def _unescaped(text: str) -> str:
+    return f"replace({text}, '{_ESCAPE * 2}', '{_ESCAPE}')"
+
+
+def parse_document(text: str) -> Column:
+    """The text as a variant if all of it is one RFC 8259 array or object that Spark can load, else null.
 
     The text is parsed as the first element of an array whose second element is a checksum, which
-    trailing text displaces. A well-formed text too large for a variant (128 MiB) fails the job, since
-    calling it invalid would silently lose its records. Checks that read no numbers can turn
-    ``exact_numbers`` off and save a pass over the text.
+    trailing text displaces.
     """
-    sealed = f"concat('[', {text}, ',', xxhash64({text}), '.5]')"
+    may_have_escape = " OR ".join(f"contains({text}, {literal(start)})" for start in (_ESCAPE, r"\uf", r"\uF"))
+    escaped = f"IF({may_have_escape}, regexp_replace({text}, {literal(_ESCAPE_IN_JSON)}, '$0$1'), {text})"
+    sealed = f"concat('[', {escaped}, ',', xxhash64({text}), '.5]')"
     quote_number = literal(f'$1"{_MARK}$2"')
-    protected = f"regexp_replace({sealed}, {literal(_NEXT_OTHER_NUMBER)}, {quote_number})"
-    parsed = f"try_parse_json({protected if exact_numbers else sealed})"
-    unseal = f"""
-        CASE WHEN endswith(try_variant_get(_pair, '$[1]', 'string'), concat(xxhash64({text}), '.5'))
-             THEN variant_get(_pair, '$[0]')
-             WHEN _pair IS NULL AND octet_length({text}) > {_LARGE_DOCUMENT_BYTES}
-                  AND json_array_length({sealed}) = 2
-             THEN raise_error('A JSON document is too large to parse in one piece; split it')
-        END"""
+    parsed = f"try_parse_json(regexp_replace({sealed}, {literal(_NEXT_OTHER_NUMBER)}, {quote_number}))"
+    intact = f"try_variant_get(_pair, '$[1]', 'string') = concat('{_MARK}', xxhash64({text}), '.5')"
+    unseal = f"IF({intact}, variant_get(_pair, '$[0]'), NULL)"
     return F.expr(f"IF({text} RLIKE {literal(_OPENS_CONTAINER)}, {_let('_pair', parsed, unseal)}, NULL)")
 
 
-def with_document(rows: DataFrame, text: str, exact_numbers: bool = True) -> DataFrame:
-    """Replace the ``text`` column by its parsed ``document``.
+def _is_strict_json(text: Column) -> Column:
+    """What Python's parser, which has none of Spark's limits, says of a text. False for null."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
+    def is_valid(document: str) -> bool:
+        decoder = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=refuse, object_pairs_hook=len)
+        limit = sys.getrecursionlimit()
+        try:
+            try:
+                decoder.decode(document)
+            except RecursionError:
+                # The scanner that is written in Python keeps its frames on the heap.
+                decoder.scan_once = json.scanner.py_make_scanner(decoder)
+                sys.setrecursionlimit(min(limit + 2 * len(document), 2**31 - 1))
+                decoder.decode(document)
+        except ValueError:
+            return False
+        finally:
+            sys.setrecursionlimit(limit)
+        return True
+
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array([document is not None and is_valid(document) for document in texts.to_pylist()], pa.bool_())
+
+    return F.arrow_udf(check, "boolean")(text)
 
-    JSON allows an object to repeat a key, and the last value counts. Spark accepts that only under a
-    session setting, which this turns on.
+
+def with_checked_document(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by its parsed ``document``, and by whether it is ``valid``.
+
+    It is valid if all of it is one RFC 8259 array or object. Spark refuses a few such texts for their size or
+    depth, so the texts that it refuses, and only those, get a second opinion. They are valid with a null
+    document. An object may repeat a key, and the last value counts. Spark accepts that only under a session
+    setting, which this turns on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("document", parse_document(text, exact_numbers)).drop(text)
+    loaded = F.col("document").isNotNull()
+    refused = F.when(~loaded & F.col(text).rlike(_OPENS_CONTAINER), F.col(text))
+    parsed = rows.withColumn("document", parse_document(text))
+    return parsed.withColumn("valid", loaded | _is_strict_json(refused)).drop(text)
+
+
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the ``text`` column by its parsed ``document``, which is null if the text is not valid.
+
+    A valid text that cannot be loaded fails the job, since to call it invalid would silently lose its records.
+    """
+    checked = with_checked_document(rows, text)
+    if rows.sparkSession.conf.get(SKIP_SETTING, "false") == "true":
+        return checked.drop("valid")
+    failure = F.when(F.col("valid"), F.raise_error(_UNLOADABLE))
+    return checked.withColumn("document", F.coalesce("document", failure)).drop("valid")
 
 
 def _at(value: str, path: str, as_type: str = "variant") -> str:
-    return f"try_variant_get({value}, {literal(path)}, '{as_type}')"
+    return f"try_variant_get({value}, {literal(path.replace(_ESCAPE, _ESCAPE * 2))}, '{as_type}')"
 
 
 def _is_object(value: str, path: str) -> str:
@@ -120,8 +174,9 @@ def _scalar(value: str, path: str, text: str | None = None) -> str:
     # Only text that looks like a container is worth asking for its type.
     return f"""
         CASE WHEN startswith({text}, '{_MARK}') THEN substring({text}, {len(_MARK) + 1})
-             WHEN NOT startswith({text}, '{{') AND NOT startswith({text}, '[') THEN {text}
-             WHEN {text} IS NOT NULL AND NOT ({_is_object(value, path)} OR {_is_array(value, path)}) THEN {text}
+             WHEN NOT startswith({text}, '{{') AND NOT startswith({text}, '[') THEN {_unescaped(text)}
+             WHEN {text} IS NOT NULL AND NOT ({_is_object(value, path)} OR {_is_array(value, path)})
+             THEN {_unescaped(text)}
         END"""
 
 
@@ -138,13 +193,41 @@ def json_scalars(value: str, path: str = "$") -> Column:
     return F.expr(f"transform({_at(value, path, 'array<variant>')}, _item -> {_scalar('_item', '$')})")
 
 
+def json_leaves(value: str) -> Column:
+    """Each distinct dotted ``path`` through objects to something else, and whether it is ``filled`` and not null."""
+    members = "map<string, variant>"
+    children = f"""flatten(transform(_walk.objects, _object -> transform(map_entries(_object.members), _entry -> struct(
+        concat_ws('.', _object.path, {_unescaped('_entry.key')}) AS path,
+        {_at('_entry.value', '$', members)} AS members,
+        NOT is_variant_null(_entry.value) AS filled))))"""
+    walk = _let(
+        "_children",
+        children,
+        """struct(filter(_children, _child -> _child.members IS NOT NULL) AS objects,
+            concat(_walk.paths, filter(_children, _child -> _child.members IS NULL AND _child.filled).path) AS paths,
+            concat(_walk.nulls, filter(_children, _child -> NOT _child.filled).path) AS nulls)""",
+    )
+    start = f"""struct(
+        filter(array(struct(string(NULL) AS path, {_at(value, '$', members)} AS members, true AS filled)),
+               _root -> _root.members IS NOT NULL) AS objects,
+        CAST(array() AS array<string>) AS paths, CAST(array() AS array<string>) AS nulls)"""
+    # SQL has no while loop. These nested ones skip ahead once no object is left, and reach 4,096 levels, where
+    # a variant has 1,000 at most.
+    for state in ("_walk", "_walk", "_walk", start):
+        walk = f"aggregate(sequence(1, 8), {state}, (_walk, _) -> IF(size(_walk.objects) = 0, _walk, {walk}))"
+    leaves = """concat(
+        transform(array_distinct(_found.paths), _path -> struct(_path AS path, true AS filled)),
+        transform(array_except(_found.nulls, _found.paths), _path -> struct(_path AS path, false AS filled)))"""
+    return F.expr(_let("_found", walk, leaves))
+
+
 def canonical_json(value: str) -> Column:
     """Compact JSON text with keys sorted by code point at every level, and nulls and numbers as written."""
     # Spark sorts keys by UTF-16 unit, which puts U+E000 to U+FFFF after the characters beyond them.
     # Prefixing those with U+D7FF for one more parse restores code point order.
     shifted = "regexp_replace(_json, '[\ud7ff\ue000-\uffff]', '\ud7ff$0')"
     resorted = f"regexp_replace(to_json(parse_json({shifted})), '\ud7ff(.)', '$1')"
-    unmarked = f"""regexp_replace({resorted}, '"{_MARK}([-+.0-9eE]+)"', '$1')"""
+    unmarked = _unescaped(f"""regexp_replace({resorted}, '"{_MARK}([-+.0-9eE]+)"', '$1')""")
     # These characters, the number mark among them, all start with one of two bytes in UTF-8.
     affected = "contains(CAST(_json AS BINARY), X'EE') OR contains(CAST(_json AS BINARY), X'EF')"
     return F.expr(_let("_json", f"to_json({value})", f"IF({affected}, {unmarked}, _json)"))

@@ -2,59 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# In a shape such as OBJECT<a: BIGINT, `b c`: ARRAY<VOID>>: a type with its optional key, or a closing mark.
-_SHAPE_PART = re.compile(r"(?:, )?(?:(?:`((?:[^`]|``)*)`|(\w+)): )?([A-Z]+)(<?)|>", re.ASCII)
+from desklake.functions.json import json_leaves
 
 
-def record_shape() -> Column:
-    """The keys and types of the raw record as text. Most records share theirs with many others."""
-    return F.coalesce(F.schema_of_variant("record"), F.lit("VOID"))
+def schema_profile(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and flattened ``path``: the raw records that have it and fill it, and their first ``fetched_at``.
 
-
-def _leaves(shape: str) -> Column:
-    """A map from each dotted path in a shape to whether it holds a value other than null."""
-
-    @F.udf("map<string, boolean>", useArrow=True)
-    def leaves(text):
-        found = {}
-        # The path prefix of each open container; None in arrays, whose content is not listed.
-        prefixes = []
-        for quoted, plain, kind, opens in _SHAPE_PART.findall(text):
-            if not kind:
-                prefixes.pop()
-            elif not prefixes:
-                prefixes.append("" if kind == "OBJECT" else None)
-            else:
-                path = None if prefixes[-1] is None else prefixes[-1] + (plain or quoted.replace("``", "`"))
-                if path is not None and kind != "OBJECT":
-                    found[path] = found.get(path, False) or kind != "VOID"
-                if opens:
-                    prefixes.append(f"{path}." if path is not None and kind == "OBJECT" else None)
-        return found
-
-    return leaves(shape)
-
-
-def schema_profile(shapes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and flattened ``path``: the records that have it and fill it, and when it first came.
-
-    ``shapes`` has a row per record with ``fetched_at`` and its :func:`record_shape` as ``shape``. Arrays
-    stay whole, empty objects give no path, and a null is a value. ``records`` and ``column_count`` describe
-    the whole group. Records are counted per shape first, so Python sees each distinct shape only once.
+    Arrays stay whole, empty objects give no path, and a null is a value. ``records`` and ``column_count``
+    describe the whole group. Each task counts its paths before the shuffle.
     """
-    counted = shapes.groupBy(*by, "shape").agg(F.count("*").alias("n"), F.min("fetched_at").alias("seen"))
-    paths = counted.select(*by, "n", "seen", F.posexplode_outer(_leaves("shape")).alias("i", "path", "filled"))
-    profile = paths.groupBy(*by, "path").agg(
-        F.sum("n").alias("present"),
-        F.expr("sum(IF(filled, n, 0))").alias("non_null"),
-        F.min("seen").alias("first_seen"),
-        F.expr("sum(IF(coalesce(i, 0) = 0, n, 0))").alias("counted_here"),
+    leaves = records.select(*by, "fetched_at", F.posexplode_outer(json_leaves("record")).alias("place", "leaf"))
+    profile = leaves.groupBy(*by, "leaf.path").agg(
+        F.count("*").alias("present"),
+        F.count_if("leaf.filled").alias("non_null"),
+        F.min("fetched_at").alias("first_seen"),
+        F.count_if(F.zeroifnull("place") == 0).alias("counted_here"),
     )
     group = Window.partitionBy(*by)
     totals = {"records": F.sum("counted_here").over(group), "column_count": F.count("path").over(group)}

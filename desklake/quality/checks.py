@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklake import schemas
-from desklake.functions.json import with_document
+from desklake.functions.json import with_checked_document
 from desklake.operators.fact import CLOCKS, DURATIONS
 from desklake.operators.pages import page_chains, parse_pages
 from desklake.operators.records import shred_entity, union_batches
@@ -46,8 +46,7 @@ IMPLAUSIBLE = {
 def json_validity_gate(pairs: DataFrame) -> DataFrame:
     """Per snapshot pair: whether each file is one strict JSON array or object, and so whether both are."""
     for entity in ("tickets", "users"):
-        parsed = with_document(pairs, f"{entity}_json", exact_numbers=False)
-        pairs = parsed.withColumn(f"{entity}_valid", F.col("document").isNotNull())
+        pairs = with_checked_document(pairs, f"{entity}_json").withColumnRenamed("valid", f"{entity}_valid")
     return pairs.selectExpr(
         "pair_id", "tickets_valid", "users_valid", "tickets_valid AND users_valid AS load_allowed"
     )
@@ -55,7 +54,7 @@ def json_validity_gate(pairs: DataFrame) -> DataFrame:
 
 def page_chain_check(pages: DataFrame, entity: str) -> DataFrame:
     """Per export of ``tickets`` or ``users``: whether all its pages landed, and where the chain breaks."""
-    return page_chains(parse_pages(pages, entity, exact_numbers=False))
+    return page_chains(parse_pages(pages, entity))
 
 
 def primary_key_check(

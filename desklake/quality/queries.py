@@ -49,12 +49,8 @@ def page_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that the source has ever sent, so that new and emptying fields get noticed."""
-
-    def shapes(entity: str) -> DataFrame:
-        records = page_records(inputs.pages(spark, data_dir, entity), entity)
-        return records.select("fetched_at", profile.record_shape().alias("shape"))
-
-    return profile.schema_profile(_per_entity(shapes), by=["entity"])
+    records = _per_entity(lambda name: page_records(inputs.pages(spark, data_dir, name), name))
+    return profile.schema_profile(records, by=["entity"])
 
 
 def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:

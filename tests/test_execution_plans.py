@@ -47,7 +47,8 @@ def named(spark, name):
 def test_no_report_pairs_all_rows_reads_whole_structs_or_uses_python(spark, plan, name):
     text = plan(named(spark, name))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", text)
-    assert ("EvalPython" in text) == (name == "schema_profile")
+    # The one exception is the second opinion on each JSON document that Spark has refused.
+    assert text.count("EvalPython") == len(re.findall(r"EvalPython \[check\(CASE WHEN \(isnull\(document", text))
     assert len(feed_leaves(text)) <= 13 or name in ("latest_version", "flatten_records", "plausibility_check")
 
 

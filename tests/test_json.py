@@ -9,16 +9,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from desklake.functions.json import canonical_json, json_path_value, with_document
+from desklake.functions.json import SKIP_SETTING, canonical_json, json_path_value, with_document
 from desklake.operators import profile
 from desklake.operators.queries import LOOKUP_PATHS, json_path_lookup
 from desklake.plans import queries as jobs
-from tests import plain_json
-from tests.builders import frame
+from desklake.plans.full_refresh import refresh_from_pairs
+from desklake.quality.checks import json_validity_gate
+from tests import plain_json, support
+from tests.builders import frame, snapshot_pairs
 from tests.support import assert_rows, data_folder, rows
 
 NUMBERS = ("0", "-0", "-0.0", "1.50", "12.0", "1e3", "1E+400", "-1.0e-7", "9223372036854775808", "1" * 45, "-17")
-LETTERS = 'ab.`"\\/:, <>{[\n\x00\x1f\x7f0é\u2028\ud7ff\ue000\uffff😀'
+LETTERS = 'ab.`"\\/:, <>{[\n\x00\x1f\x7f0é\u2028\ud7ff\ue000\ufdd0\ufdd1\uffff😀'
 texts = st.text(LETTERS, max_size=4)
 values = st.recursive(
     st.none() | st.booleans() | texts | st.sampled_from(NUMBERS) | st.sampled_from(NUMBERS).map(plain_json.Number),
@@ -98,23 +100,47 @@ def test_a_deeply_nested_value_is_no_scalar(spark):
 
 def test_a_document_beyond_the_parser_fails_instead_of_passing_as_invalid(spark):
     huge = spark.range(1).select(F.expr("""concat('["', repeat('a', 21000000 + int(id)), '"]')""").alias("text"))
-    with pytest.raises(Exception, match="too large to parse"):
+    with pytest.raises(Exception, match="beyond what Spark can load"):
         with_document(huge, "text").select(F.col("document").isNull()).collect()
+    with pytest.raises(Exception, match="beyond what Spark can load"):
+        evaluate(spark, ["[" * 1100 + "]" * 1100], F.col("document").isNull())
+    with support.settings(spark, {SKIP_SETTING: "true"}):
+        assert evaluate(spark, ["[" * 1100 + "]" * 1100], F.col("document").isNull()) == [True]
+
+
+def test_extreme_documents_pass_the_gate_and_are_never_called_bad_syntax(spark, warehouse):
+    values = ["1" * 1100, "[" * 1100 + "]" * 1100, "[" * 50_000 + "]" * 50_000, '{"' + "k" * 60_000 + '": 1}']
+    valid = [f'[{{"id": 1, "extra": {value}}}]' for value in values]
+    pairs = snapshot_pairs(spark, *[(text, "[]") for text in valid + [text[:-2] + "]" for text in valid]])
+    assert rows(json_validity_gate(pairs), "pair_id", "load_allowed") == [(n, n <= 4) for n in range(1, 9)]
+    outcomes = ["loaded", *["unloadable_json"] * 3, *["invalid_json"] * 4]
+    assert rows(refresh_from_pairs(warehouse, pairs), "pair_id", "outcome") == list(enumerate(outcomes, 1))
+
+
+def test_text_that_looks_like_a_marked_number_comes_back_unchanged(spark):
+    strings = ["\ufdd0\ufdd112", "\ufdd0\ufdd1hello", "\ufdd0\ufdd0\ufdd1", "[\ufdd0", "\\ufdd0", '"\ufdd0\ufdd11']
+    documents = [json.dumps({"a": text}, ensure_ascii=escaped) for escaped in (False, True) for text in strings]
+    assert evaluate(spark, documents, json_path_value("document", "$.a")) == strings * 2
+    assert [json.loads(text)["a"] for text in evaluate(spark, documents, canonical_json("document"))] == strings * 2
 
 
 @few_large_batches
 @given(batches)
 def test_profile_counts_the_paths_of_any_record(spark, records):
     records = [*records, [], {"a.b": None, "a": {"b": 1}}]
-    shapes = parsed(spark, [plain_json.canonical(record) for record in records]).withColumnRenamed("document", "record")
-    shapes = shapes.select(F.col("n").alias("fetched_at"), profile.record_shape().alias("shape"))
+    raw = parsed(spark, [plain_json.canonical(record) for record in records]).toDF("fetched_at", "record")
 
     found = [list(plain_json.leaves(record)) for record in records]
     present = Counter(path for record in found for path in {path for path, _ in record})
     filled = Counter(path for record in found for path in {path for path, value in record if value is not None})
     first = {path: n for n, record in reversed(list(enumerate(found))) for path, _ in record}
     expected = [(path, count, filled[path], first[path], len(records), len(present)) for path, count in present.items()]
-    assert_rows(profile.schema_profile(shapes, by=[]), expected)
+    assert_rows(profile.schema_profile(raw, by=[]), expected)
+
+
+def test_profile_reaches_the_deepest_path_that_can_be_loaded(spark):
+    raw = parsed(spark, ['{"a":' * 990 + "1" + "}" * 990]).toDF("fetched_at", "record")
+    assert rows(profile.schema_profile(raw, by=[]), "path") == [(".".join("a" * 990),)]
 
 
 @pytest.fixture(params=["sample", "awkward"])
