@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-_WORD = rf"[a-z]{{2,}}+(?![^\x00-\x7f])|[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]{{2,}}"
+_WORD = rf"[a-z0-9]{{2,}}+(?![^\x00-\x7f])|[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]{{2,}}"
 
 
 def words(text: str) -> Column:
-    """The lower-cased words of a whole text; none for null. In scripts without spaces, each sign is one."""
+    """The lower-cased words and codes of a whole text; none for null. In scripts without spaces, each sign is one."""
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)

@@ -7,7 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from desklake.defaults import HISTORY_END
-from desklake.models import breach_risk, forecast, routing, themes
+from desklake.models import breach_risk, forecast, routing
+from desklake.models.themes import DEFAULT_THEMES, discover_themes
 from desklake.operators.fact import ticket_fact
 from desklake.sources import inputs
 from desklake.sources.warehouse import Warehouse
@@ -33,6 +34,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2020,
     return forecast.demand_forecast(ticket_fact(inputs.ticket_feed(spark, data_dir)), start, days=28)
 
 
-def root_cause_themes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """What tickets are about, month by month, and how many of them a search by tag would not find."""
-    return themes.discover_themes(Warehouse(spark, output), ticket_fact(inputs.ticket_feed(spark, data_dir)))
+def root_cause_themes(
+    spark: SparkSession, data_dir: str, output: str | None = None, themes: int = DEFAULT_THEMES
+) -> DataFrame:
+    """What tickets are about, month by month, and how many of them a search by tag would not find.
+
+    ``themes`` is how many to tell apart. Tickets that fit none of them are counted under a null theme.
+    """
+    return discover_themes(Warehouse(spark, output), ticket_fact(inputs.ticket_feed(spark, data_dir)), themes)

@@ -1,54 +1,64 @@
 """Recurring themes in what requesters write, found without labels or tags.
 
-Tickets become TF-IDF vectors over their telling words, and k-means groups those. A theme is named after the
-heaviest words of its centre. Only the vocabulary and the centres, both of bounded size, leave the executors.
+A ticket is a TF-IDF vector over all its telling words, error codes included. A word's *strength* is how much of
+all those vectors it accounts for, so it is strong if many tickets are largely about it. A word in more
+tickets than one theme's share, such as "slow", spans several themes and its strength is divided among them.
+Each ticket votes for its strongest word, and the words with the most weight of votes become the themes' key
+words. Words that go together share their tickets, so only one of them collects those votes, and the others
+complete the theme's name.
+
+There is no vocabulary and nothing is random. Only a row per theme is ever gathered in one place.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, StopWordsRemover
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from desklake.functions.text import words
 from desklake.functions.time import period_start
 from desklake.kpis.measures import share
-from desklake.models.registry import save_model
 from desklake.operators.fact import distinct_tags
 from desklake.operators.versions import first_per_key
 from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Warehouse
 
 NAME = "ticket_themes"
+THEMES = "themes"
 VOLUME = "theme_volume"
-VOCABULARY_SIZE = 4096
+DEFAULT_THEMES = 80
 MIN_TICKETS = 3
 WORDS_PER_NAME = 3
+STOP_WORD_LANGUAGES = ("english", "french", "german", "italian", "portuguese", "russian", "spanish")
 
+# A word in the subject counts so many times as much as one in the description.
+SUBJECT_WEIGHT = 2
 # A word in more than this share of the tickets, month after month, is a greeting or part of a template.
 BOILERPLATE_SHARE = 0.1
 
 
-def with_terms(tickets: DataFrame) -> DataFrame:
-    """Add ``terms``: the distinct words of the whole subject and description."""
-    return tickets.withColumn("terms", F.array_union(words("subject"), words("description")))
+def ticket_terms(tickets: DataFrame, *keep: str) -> DataFrame:
+    """A row per ``ticket_id`` and distinct ``word`` of its whole subject and description, with its ``emphasis``."""
+    texts = tickets.select("ticket_id", *keep, words("subject").alias("head"), words("description").alias("body"))
+    groups = f"""inline(array(
+        struct(array_intersect(head, body) AS words, {SUBJECT_WEIGHT + 1} AS emphasis),
+        struct(array_except(head, body) AS words, {SUBJECT_WEIGHT} AS emphasis),
+        struct(array_except(body, head) AS words, 1 AS emphasis)))"""
+    grouped = texts.selectExpr("ticket_id", *keep, groups)
+    return grouped.select("ticket_id", *keep, F.explode("words").alias("word"), "emphasis")
 
 
-def telling_words(texts: DataFrame) -> dict[str, int]:
-    """The most widely used words that are neither stop words nor boilerplate, with their ticket counts.
+def _rarities(terms: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The inverse document frequency of every recurring word that is neither a stop word nor boilerplate.
 
     A word that floods only some months, as in an outage, is no boilerplate however frequent it is overall.
     """
-    months = texts.groupBy("month_start").agg(F.count("*").alias("all_tickets")).alias("months")
-    uses = texts.select("month_start", F.explode("terms").alias("word")).groupBy("month_start", "word").count()
+    months = tickets.groupBy("month_start").agg(F.count("*").alias("all_tickets")).alias("months")
     usage = (
-        uses.alias("uses")
+        terms.groupBy("month_start", "word")
+        .count()
+        .alias("uses")
         .join(months, F.expr("uses.month_start <=> months.month_start"))
         .groupBy("word")
         .agg(
@@ -56,58 +66,54 @@ def telling_words(texts: DataFrame) -> dict[str, int]:
             F.count_if(F.col("count") > F.col("all_tickets") * BOILERPLATE_SHARE).alias("flooded_months"),
         )
     )
-    most_months = months.select(F.greatest(F.count("*") / 2, F.lit(1))).scalar()
+    n_months, n_tickets = months.agg(F.count("*"), F.zeroifnull(F.sum("all_tickets"))).first()
+    stop_words = [word for name in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(name)]
     telling = usage.where(
         (F.col("tickets") >= MIN_TICKETS)
-        & (F.col("flooded_months") <= most_months)
-        & ~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+        & (F.col("flooded_months") <= max(n_months / 2, 1))
+        & ~F.array_contains(F.split(F.lit(" ".join(stop_words)), " "), F.col("word"))
     )
-    return dict(telling.orderBy(F.desc("tickets"), "word").select("word", "tickets").take(VOCABULARY_SIZE))
-
-
-def train(texts: DataFrame, max_themes: int) -> PipelineModel | None:
-    """Find themes in rows of ``terms`` and ``month_start``; ``None`` if hardly any words recur."""
-    counts = telling_words(texts)
-    tickets = texts.count()
-    themes = min(max_themes, len(counts), math.isqrt(tickets))
-    if themes < 2:
-        return None
-    rarity = Vectors.dense([math.log(1 + tickets / count) for count in counts.values()])
-    stages = [
-        CountVectorizerModel.from_vocabulary(list(counts), inputCol="terms", outputCol="counts"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=themes, maxIter=10, seed=1, predictionCol="theme_id"),
-    ]
-    return Pipeline(stages=stages).fit(texts)
-
-
-def theme_words(model: PipelineModel) -> list[list[str]]:
-    """For each theme, the heaviest word of its centre and the next ones that are at least half as heavy."""
-    vocabulary = model.stages[0].vocabulary
-    return [
-        [vocabulary[i] for i in np.argsort(-centre, kind="stable")[:WORDS_PER_NAME] if centre[i] >= centre.max() / 2]
-        for centre in model.stages[-1].clusterCenters()
-    ]
-
-
-def assign(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """Add ``theme_id`` and ``theme`` to rows with ``terms``.
-
-    Both are null for a ticket with none of the words in its nearest theme's name, as it only ended up there
-    for want of a better one.
+    return telling.select("word", F.log1p(n_tickets / F.col("tickets")).alias("rarity"))
+
+
+def assign(themes: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``theme_id`` of each ticket that has a key word: that of the strongest, as themes are numbered by it."""
+    # One row per theme, and the number of themes is a parameter.
+    keyed = terms.join(F.broadcast(themes.selectExpr("key_word AS word", "theme_id")), "word")
+    return keyed.groupBy("ticket_id").agg(F.min("theme_id").alias("theme_id"))
+
+
+def find_themes(terms: DataFrame, tickets: DataFrame, themes: int) -> DataFrame:
+    """So many themes, or all that have votes, each with its ``theme_id``, ``key_word`` and name as ``theme``.
+
+    A name has the theme's heaviest word, and the next ones that are at least half as heavy.
     """
-    names = F.get(F.lit([" ".join(name) for name in theme_words(model)]), "theme_id")
-    nearest = model.transform(texts).withColumn("theme", names)
-    fits = F.arrays_overlap("terms", F.split("theme", " "))
-    return nearest.select(*texts.columns, *[F.when(fits, F.col(name)).alias(name) for name in ("theme_id", "theme")])
+    energy = (F.col("emphasis") * F.col("rarity")) ** 2
+    # Whole millionths add up the same in any order, so words that always occur together tie exactly.
+    weight = (1e6 * energy / F.sum(energy).over(Window.partitionBy("ticket_id"))).cast("bigint")
+    weighted = materialize(
+        terms.join(_rarities(terms, tickets), "word").select("ticket_id", "word", weight.alias("weight"))
+    )
+    spanned = F.greatest(F.count("*") * themes / max(tickets.count(), 1), F.lit(1))
+    strengths = materialize(weighted.groupBy("word").agg((F.sum("weight") / spanned).alias("strength")))
+    votes = first_per_key(weighted.join(strengths, "word"), ["ticket_id"], [F.desc("strength"), "word"])
+    elected = votes.groupBy("word", "strength").agg(F.sum("weight").alias("votes")).orderBy(F.desc("votes"), "word")
+    number = F.row_number().over(Window.orderBy(F.desc("strength"), "word")) - 1
+    keys = materialize(elected.limit(themes).select(number.alias("theme_id"), F.col("word").alias("key_word")))
+
+    members = weighted.join(assign(keys, weighted), "ticket_id")
+    centres = members.groupBy("theme_id", "word").agg(F.sum("weight").alias("weight"))
+    by_weight = Window.partitionBy("theme_id").orderBy(F.desc("weight"), "word")
+    heaviest = centres.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= WORDS_PER_NAME)
+    naming = heaviest.withColumn("most", F.first("weight").over(by_weight)).where("2 * weight >= most")
+    name = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+    return keys.join(naming.groupBy("theme_id").agg(name.alias("theme")), "theme_id")
 
 
 def theme_volume(themed: DataFrame) -> DataFrame:
     """Per theme and month: tickets, their share of the month, and those that the theme's ``top_tag`` misses."""
     tagged = themed.where("theme_id IS NOT NULL").select("theme_id", F.explode(distinct_tags()).alias("top_tag"))
     top_tags = first_per_key(tagged.groupBy("theme_id", "top_tag").count(), ["theme_id"], [F.desc("count"), "top_tag"])
-    # One row per theme, and the number of themes is a parameter.
     months = (
         themed.join(F.broadcast(top_tags), "theme_id", "left")
         .groupBy("theme_id", "theme", "month_start", "top_tag")
@@ -119,23 +125,19 @@ def theme_volume(themed: DataFrame) -> DataFrame:
     return months.select("*", share(["month_start"]))
 
 
-def coverage(themed: DataFrame) -> DataFrame:
-    """The share of tickets that have a theme."""
-    return themed.selectExpr("'coverage' AS metric", "avg(int(theme_id IS NOT NULL)) AS value", "count(*) AS tickets")
-
-
-def discover_themes(warehouse: Warehouse, fact: DataFrame, max_themes: int = 60) -> DataFrame:
-    """Publish each ticket's theme and the themes' monthly volume, save the model, and return the volume.
+def discover_themes(warehouse: Warehouse, fact: DataFrame, themes: int = DEFAULT_THEMES) -> DataFrame:
+    """Publish so many ``themes``, each ticket's theme, and the themes' monthly volume, and return the volume.
 
-    Tickets without a theme are counted under a null one, so every month adds up to all its tickets.
+    Tickets without a theme are counted under a null one, so every month adds up to all its tickets. New
+    tickets can be sorted into the published themes with :func:`assign`.
     """
     month = period_start("created_at", "month").alias("month_start")
     with work_scope(), warehouse.release() as release:
-        texts = materialize(with_terms(fact).select("ticket_id", month, "tags", "terms"))
-        model = train(texts, max_themes)
-        unthemed = texts.selectExpr("*", "int(NULL) AS theme_id", "string(NULL) AS theme")
-        release.replace(NAME, (assign(model, texts) if model else unthemed).drop("terms"))
+        tickets = materialize(fact.select("ticket_id", month, "tags", "subject", "description"))
+        terms = materialize(ticket_terms(tickets, "month_start"))
+        release.replace(THEMES, find_themes(terms, tickets, themes))
+        found = release.read(THEMES)
+        named = assign(found, terms).join(F.broadcast(found), "theme_id").drop("key_word")
+        release.replace(NAME, tickets.drop("subject", "description").join(named, "ticket_id", "left"))
         release.replace(VOLUME, theme_volume(release.read(NAME)))
-        if model:
-            save_model(release, NAME, model, coverage(release.read(NAME)))
     return release.read(VOLUME)

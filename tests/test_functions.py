@@ -70,5 +70,5 @@ def test_weeks_run_from_monday_up_to_the_report_time(spark):
 
 
 def test_words_are_found_in_any_script(spark):
-    found = evaluate(spark, ["Re: VPN-Büro café, room 12 a", "не работает 接続", None], words("x"))
-    assert found == [["re", "vpn", "büro", "café", "room"], ["не", "работает", "接", "続"], []]
+    found = evaluate(spark, ["Re: VPN-Büro café, room 12 a 0x8007 KB50", "не работает 接続", None], words("x"))
+    assert found == [["re", "vpn", "büro", "café", "room", "12", "0x8007", "kb50"], ["не", "работает", "接", "続"], []]

@@ -137,8 +137,26 @@ def test_themes_bring_out_an_untagged_outage(spark, warehouse):
     assert rows(volume.where("month_start IS NULL"), "theme", "tickets") == [(None, 1)]
     assert volume.where("theme LIKE '%hello%'").isEmpty()
     assert volume.agg(F.sum("tickets")).first()[0] == 901
-    fresh = themes.with_terms(spark.sql("SELECT 'My badge is offline' AS subject, string(NULL) AS description"))
-    assert themes.assign(load_model(warehouse, themes.NAME), fresh).first().theme == "badge offline reader"
+    fresh = spark.sql("SELECT 1 AS ticket_id, 'My badge is offline' AS subject, string(NULL) AS description")
+    known = warehouse.read(themes.THEMES)
+    assert themes.assign(
+        known, themes.ticket_terms(fresh)
+    ).join(known, "theme_id").first().theme == "badge offline reader"
+
+
+def test_small_outages_stand_out_among_thousands_of_more_common_words(spark, warehouse):
+    common = "array_join(transform(sequence(1, 30), n -> 'w' || pmod(xxhash64(id, n, {}), 5200)), ' ')"
+    subject = f"IF(id < 100, 'badge reader offline', IF(id < 200, '0x80070005', {common.format(1)}))"
+    fact = spark.range(12_000).selectExpr(
+        "id AS ticket_id",
+        "TIMESTAMP_NTZ '2019-05-05' AS created_at",
+        "array('general') AS tags",
+        f"{subject} AS subject",
+        f"IF(id < 100, NULL, {common.format(2)}) AS description",
+    )
+    volume = dict(rows(themes.discover_themes(warehouse, fact, themes=10), "theme", "tickets"))
+    assert volume["badge offline reader"] == volume["0x80070005"] == 100
+    assert len(volume) == 11
 
 
 def test_themes_line_up_with_the_groups_they_never_saw(spark, warehouse):
@@ -148,7 +166,7 @@ def test_themes_line_up_with_the_groups_they_never_saw(spark, warehouse):
     themed = warehouse.read(themes.NAME).dropna(subset="theme_id").join(fact, "ticket_id")
     largest = themed.groupBy("theme_id", "group_id").count().groupBy("theme_id").max("count")
     assert sum(count for _, count in rows(largest)) / themed.count() >= 0.7
-    assert warehouse.read(MODELS).first().value >= 0.8
+    assert themed.count() >= 0.8 * fact.count()
 
 
 def test_tickets_without_recurring_words_have_no_theme(spark, warehouse):
