@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 GRAINS = ("day", "week", "month")
 MINUTES_PER_DAY = 1440
+MICROS_PER_MINUTE = 60_000_000
+_EPOCH = datetime(1970, 1, 1)
 
 
 def _column(value: Column | str) -> Column:
@@ -30,6 +32,16 @@ def exact_seconds(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("decimal(19, 6)")
 
 
+def to_micros(moment: Column | str) -> Column:
+    """The microseconds since 1970."""
+    return (exact_seconds(instant(_EPOCH), moment) * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The moment so many microseconds after the start of 1970."""
+    return instant(_EPOCH) + F.lit(timedelta(microseconds=1)) * _column(micros)
+
+
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
     """The minutes from ``start`` to ``end``, without the fraction."""
     return (_column(end) - _column(start)).cast("interval minute").cast("bigint")

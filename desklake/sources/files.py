@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from desklake.functions.time import from_micros
 from desklake.operators.pages import HTTP_OK, page_records
 from desklake.operators.records import array_records
 from desklake.sources.scratch import materialize
 
-# The export id and page number in 7/page-0.json, export-7/page-0.json or export_id=7/page_no=0/<any file>.
-_PAGE_PATH = r"((?<==)-\d+|\d*)/page(?:-|_no=)(-?\d+)(?:\.json|/[^/]+)$"
+# The export's folder and the page number in <folder>/page-0.json, page-0.<attempt>.json or page_no=0/<any file>.
+_PAGE_PATH = r"^(.*)/page(?:-|_no=)(-?\d+)(?:(?:\.[^/]*)?\.json|/[^/]+)$"
+_DATED = r"[/=](\d{4}[-/]\d\d[-/]\d\d(?:[-/T_ ]\d\d(?:[-/_.]?\d\d){0,2})?)Z?$"
+_NUMBERED = r"/(?:export-|export_id=)?(-?\d+)$"
 _TEXT = "try_validate_utf8(string(content))"
 
 # JSON strings hold no line breaks, so at an indentation of two this can only be the start of a record.
@@ -25,14 +28,18 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
 
 def _with_empty_files(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Add a null text per file of zero bytes. Spark lists such a file but reads no row from it."""
-    listed = files.inputFiles()
+    # Spark has listed the files already. The list stays in the JVM, and no name of it comes to Python.
+    listed = files._jdf.inputFiles()
     if files.count() == len(listed):
         return documents
 
     def without_scheme(name: str) -> Column:
         return F.regexp_replace(name, r"^[^/]*/+", "")
 
-    names = files.sparkSession.createDataFrame([(name,) for name in listed], "file string")
+    spark = files.sparkSession
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed)
+    names = DataFrame(spark._jsparkSession.createDataset(sequence, strings).toDF(), spark).toDF("file")
     read = files.select("_metadata.file_path")
     empty = names.join(read, without_scheme("file") == without_scheme("file_path"), "left_anti")
     return documents.unionByName(empty, allowMissingColumns=True)
@@ -75,23 +82,35 @@ def split_documents(spark: SparkSession, path: str) -> DataFrame:
     return _with_empty_files(documents, _files(spark, path))
 
 
+def _export_id(folder: Column, root: str) -> Column:
+    """A folder's date and time as digits, or its number; else 0 for the root, and a hash of any other name."""
+    dated = F.regexp_replace(F.regexp_extract(folder, _DATED, 1), r"\D", "").try_cast("bigint")
+    name = F.substring_index(folder, "/", -1)
+    named = F.when(name == root.rstrip("/").rpartition("/")[2], 0).otherwise(F.shiftrightunsigned(F.xxhash64(name), 1))
+    return F.coalesce(dated, F.regexp_extract(folder, _NUMBERED, 1).try_cast("bigint"), named)
+
+
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files called ``<export id>/page-<number>.json``, or partitioned likewise, as landed responses.
+    """Files called ``<export>/page-<number>.json``, or partitioned likewise, as landed responses.
 
-    Pages outside a numbered folder belong to export 0. A page's ``response_id`` follows from its export and
-    number, so two files for one page raise ``ValueError``.
+    A page may have further attempts in ``page-<number>.<anything>.json``. The ``response_id`` is a struct of
+    the file's modification time, path and length, which sorts in landing order, so a rewritten file is a new
+    response. An export's folder may be named by a number, by a date such as ``2020-01-15``, which gives the id
+    20200115, or in any other way. Two folders that give one id raise ``ValueError``.
     """
     files = _files(spark, path).where(F.col("path").rlike(_PAGE_PATH))
-    export_id = F.coalesce(F.regexp_extract("path", _PAGE_PATH, 1).try_cast("bigint"), F.lit(0))
-    page_no = F.regexp_extract("path", _PAGE_PATH, 2).cast("int")
-    names = files.groupBy(export_id, page_no).agg(F.min("path").alias("one"), F.max("path").alias("other"))
-    if clash := names.where("one != other").first():
-        raise ValueError(f"{clash.one} and {clash.other} name the same page of the same export")
+    folder = F.regexp_extract("path", _PAGE_PATH, 1)
+    export_id = _export_id(folder, str(path)).alias("export_id")
+    folders = files.groupBy(export_id).agg(F.min(folder).alias("one"), F.max(folder).alias("other"))
+    if clash := folders.where("one != other").first():
+        raise ValueError(f"{clash.one} and {clash.other} name the same export")
+    page_no = F.regexp_extract("path", _PAGE_PATH, 2).cast("int").alias("page_no")
+    fetched_at = from_micros(F.unix_micros("modificationTime")).alias("fetched_at")
     return files.select(
-        (export_id * 2**31 + page_no).alias("response_id"),
-        export_id.alias("export_id"),
-        page_no.alias("page_no"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        F.struct(fetched_at, export_id, page_no, "path", "length").alias("response_id"),
+        export_id,
+        page_no,
+        fetched_at,
         F.lit(HTTP_OK).alias("http_status"),
         F.expr(_TEXT).alias("body"),
     )

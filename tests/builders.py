@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def write(path: Path, text: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text, "utf-8")
+    return str(path)
+
+
 def arrow_table(records: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema)))
 

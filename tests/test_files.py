@@ -1,15 +1,20 @@
-"""Reading large snapshot files in pieces. The damaged files are made up for the tests."""
+"""Reading page files and snapshot files. The damaged files are made up for the tests."""
 
 import json
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from desklake.functions.json import canonical_json, with_document
+from desklake.functions.json import canonical_json, json_path_value, with_document
 from desklake.operators.records import array_records
+from desklake.plans.extract import run_extract
 from desklake.plans.full_refresh import refresh_from_files
-from desklake.sources.files import split_documents
-from tests.support import rows, settings
+from desklake.plans.update import update_from_pages
+from desklake.sources import files
+from desklake.sources.files import read_page_files, split_documents
+from tests.builders import ticket_page, user_page, write
+from tests.support import assert_rows, rows, settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "997"}
 
@@ -34,8 +39,8 @@ def test_damage_anywhere_in_a_file_shows_in_one_of_its_pieces(spark, tmp_path):
         (tmp_path / f"{number}.json").write_text(text)
 
     pieces = with_document(split_documents(spark, str(tmp_path)), "text")
-    files = pieces.groupBy(F.substring_index("file", "#", 1)).agg(F.every(F.col("document").isNotNull()))
-    verdicts = {(valid + damaged)[int(Path(file).stem)]: verdict for file, verdict in rows(files)}
+    by_file = pieces.groupBy(F.substring_index("file", "#", 1)).agg(F.every(F.col("document").isNotNull()))
+    verdicts = {(valid + damaged)[int(Path(file).stem)]: verdict for file, verdict in rows(by_file)}
     assert verdicts == dict.fromkeys(valid, True) | dict.fromkeys(damaged, False)
 
 
@@ -48,3 +53,53 @@ def test_a_split_refresh_keeps_the_first_copy_of_a_version(spark, tmp_path, ware
         report = refresh_from_files(warehouse, *paths, pair_pattern=r"(\d+)\.json$", split=True)
     assert rows(report, "pair_id", "outcome") == [(3, "loaded")]
     assert rows(warehouse.read("tickets"), "id", "subject") == [(0, "copy 0"), (1, "copy 1")]
+
+
+def page_of(*ids):
+    return ticket_page(
+        [{"id": n, "updated_at": "2020-01-01T00:00:00Z", "metric_set": {"replies": n}} for n in ids], True
+    )
+
+
+def test_every_folder_is_an_export_of_its_own(spark, tmp_path):
+    folders = {"2020-01-15": 20200115, "2020-02-15": 20200215, "2020/03/15": 20200315, "202001011200": 202001011200}
+    folders |= {"export-7": 7, ".": 0, "east15": None, "west15": None}
+    for number, folder in enumerate(folders):
+        write(tmp_path / folder / "page-0.json", page_of(number))
+    records = files.ticket_pages_scan(spark, str(tmp_path))
+    found = [export_id for _, export_id in rows(records.select(json_path_value("record", "$.metric_set.replies"), "export_id"))]
+    assert found[:-2] == list(folders.values())[:-2] and len(set(found)) == len(folders)
+    write(tmp_path / "007/page-1.json", page_of())
+    with pytest.raises(ValueError, match="same export"):
+        read_page_files(spark, str(tmp_path))
+
+
+def test_updates_lose_neither_a_dated_export_nor_a_page_rewritten_in_place(spark, tmp_path, warehouse):
+    users = read_page_files(spark, write(tmp_path / "users/page-0.json", user_page([], last=True)))
+    for number, day in enumerate(["2020-01-15", "2020-02-15", "2020-02-15"]):
+        write(tmp_path / day / "page-0.json", page_of(number))
+        update_from_pages(warehouse, read_page_files(spark, str(tmp_path / day)), users)
+    assert rows(warehouse.read("tickets"), "id") == [(0,), (1,), (2,)]
+    assert warehouse.read("user_feed_pages").count() == 1
+
+
+def test_a_broken_body_gives_way_to_its_retry(spark, tmp_path, warehouse):
+    for entity, body in (("tickets", page_of(1, 2)), ("users", user_page([{"id": 5}], last=True))):
+        write(tmp_path / entity / "3/page-0.json", body[:-9])
+        write(tmp_path / entity / "3/page-0.retry.json", body)
+    landed = [read_page_files(spark, str(tmp_path / entity)) for entity in ("tickets", "users")]
+    assert rows(run_extract(warehouse, *landed)) == [(3, "complete", 2, 1)]
+    users = files.user_pages_scan(spark, str(tmp_path / "users"))
+    assert rows(users.select("export_id", "page_no", "pos", canonical_json("record"))) == [(3, 0, 0, '{"id":5}')]
+
+
+def test_array_files_give_their_elements_and_an_empty_file_a_null_text(spark, tmp_path):
+    texts = {"a.json": '[\n  {"id": 1},\n  null\n]', "b/c.json": "[2.50]", "cut.json": "[3", "no bytes.json": ""}
+    for name, text in texts.items():
+        write(tmp_path / name, text)
+    name = F.url_decode(F.substring_index("file", f"{tmp_path}/", -1))
+    records = files.json_array_scan(spark, str(tmp_path)).select(name, "pos", canonical_json("record"))
+    assert rows(records) == [("a.json", 0, '{"id":1}'), ("a.json", 1, "null"), ("b/c.json", 0, "2.50")]
+    assert_rows(
+        files.read_documents(spark, str(tmp_path)).select(name, "text"), [(k, v or None) for k, v in texts.items()]
+    )
