@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from desklake.defaults import REPORT_TIME
 from desklake.functions.time import period_start
-from desklake.kpis import agents, approximate, dashboards, durations, satisfaction, sla, slicing, volume
+from desklake.kpis import agents, approximate, dashboards, durations, satisfaction, sla, slicing, staffing, volume
 from desklake.operators.fact import ticket_fact
+from desklake.operators.opening_hours import OpeningHours
 from desklake.operators.records import snapshot_records
 from desklake.operators.versions import latest_users
 from desklake.sources import inputs
@@ -190,3 +191,21 @@ def approx_distinct_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags behind at least one in a hundred tag occurrences across all delivered records."""
     return approximate.frequent_tags(inputs.ticket_feed(spark, data_dir))
+
+
+def sla_business_deadlines(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """When each open ticket is due if only opening hours count, and which are overdue even so."""
+    hours = OpeningHours(inputs.business_calendar(spark, data_dir))
+    return sla.business_deadlines(_fact(spark, data_dir), inputs.sla_targets(spark, data_dir), hours, as_of)
+
+
+def agent_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each agent's weekly shift time goes to tickets, and how much they work outside it."""
+    return staffing.utilization(inputs.agent_shifts(spark, data_dir), inputs.work_log(spark, data_dir))
+
+
+def staffing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agents that each group needs in each hour of the week to reply in time, beside those on the rota."""
+    hours = OpeningHours(inputs.business_calendar(spark, data_dir))
+    time_sheets = inputs.work_log(spark, data_dir), inputs.agent_shifts(spark, data_dir)
+    return staffing.staffing_plan(_fact(spark, data_dir), inputs.sla_targets(spark, data_dir), hours, *time_sheets)

@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from desklake.functions.time import age_minutes
+from desklake.functions.time import MICROS_PER_MINUTE, age_minutes, from_micros, instant, to_micros
 from desklake.operators.fact import CLOCKS, minutes
+from desklake.operators.opening_hours import OpeningHours
 
 # Targets in minutes for a ticket whose priority the policy does not list.
 FALLBACK_TARGETS = {"reply": 480, "resolution": 8640}
@@ -148,3 +149,31 @@ def rolling_reply_compliance(
     trailing = Window.partitionBy(*by).orderBy(F.unix_date("report_date")).rangeBetween(1 - days, 0)
     rolled = daily.withColumns({name: F.sum(name).over(trailing) for name in ("measured", "met")})
     return rolled.withColumn("compliance", F.col("met") / F.col("measured"))
+
+
+def business_deadlines(fact: DataFrame, policy: DataFrame, hours: OpeningHours, as_of: datetime) -> DataFrame:
+    """Per open ticket and target that it still waits for: its age and its ``deadline`` on the business clock.
+
+    The deadline can be a closing time, and is null if the calendar ends before it.
+    """
+    waiting = with_targets(fact.where("has_metrics AND NOT is_resolved AND created_at IS NOT NULL"), policy)
+    cases = ", ".join(f"'{metric}', {metric}_target, {metric}_business" for metric in METRICS)
+    targets = waiting.select(
+        "ticket_id",
+        "created_at",
+        to_micros("created_at").alias("created"),
+        F.expr(f"stack({len(METRICS)}, {cases})").alias("metric", "target_minutes", "measured"),
+    )
+    started = targets.where("measured IS NULL").withColumn("started", hours.reading(F.col("created")))
+    due = F.col("started") + F.col("target_minutes").cast("bigint") * MICROS_PER_MINUTE
+    timed = started.withColumns({"due": due, "passed": hours.reading(to_micros(instant(as_of))) - F.col("started")})
+    age = F.expr(f"greatest(passed, 0) DIV {MICROS_PER_MINUTE}")
+    deadline = F.when(F.col("target_minutes") > 0, from_micros(hours.moment_of(F.col("due"))))
+    return timed.select(
+        "ticket_id",
+        "metric",
+        "target_minutes",
+        age.alias("business_age"),
+        (age > F.col("target_minutes")).alias("breached"),
+        deadline.otherwise(F.col("created_at")).alias("deadline"),
+    )

@@ -128,6 +128,12 @@ GROUPS = (
     Field("name", "$.name", width=255),
 )
 
+SLA_TARGETS = (
+    Field("priority", "$.priority"),
+    Field("reply_target", "$.reply_target", "int"),
+    Field("resolution_target", "$.resolution_target", "int"),
+)
+
 RATINGS = (
     Field("ticket_id", "$.id", "bigint"),
     Field("rating_id", "$.satisfaction_rating.id", "bigint"),
@@ -136,6 +142,13 @@ RATINGS = (
     Field("rated_at", "$.satisfaction_rating.rated_at", "timestamp"),
 )
 
+# Ticket fields that the first load leaves out and a backfill adds.
+LATE_TICKET_COLUMNS = (
+    Field("rating_score", "$.satisfaction_rating.score", width=50),
+    Field("routing_queue", "$.routing.queue", width=50),
+    Field("rated_at", "$.satisfaction_rating.rated_at", "timestamp"),
+)
+
 TAG_WIDTH = 255
 
 
@@ -177,3 +190,6 @@ PAGE_SCHEMA = (
 SNAPSHOT_SCHEMA = "pair_id bigint, written_at timestamp_ntz, tickets_json string, users_json string"
 GROUP_SCHEMA = "id bigint, name string, deleted boolean, created_at timestamp_ntz"
 SLA_SCHEMA = "priority string, reply_target int, resolution_target int"
+SHIFT_SCHEMA = "shift_id bigint, agent_id bigint, group_id bigint, starts_at timestamp_ntz, ends_at timestamp_ntz"
+WORK_SCHEMA = "entry_id bigint, ticket_id bigint, agent_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz"
+CALENDAR_SCHEMA = "day_id bigint, opens_at timestamp_ntz, closes_at timestamp_ntz"

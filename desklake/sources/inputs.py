@@ -52,3 +52,18 @@ def support_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sla_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service policy: reply and resolution targets in minutes per priority."""
     return _read(spark, data_dir, "sla_targets", schemas.SLA_SCHEMA)
+
+
+def agent_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rota: each turn of an agent's duty for a group."""
+    return _read(spark, data_dir, "agent_shifts", schemas.SHIFT_SCHEMA)
+
+
+def work_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stretch of work that an agent booked on a ticket."""
+    return _read(spark, data_dir, "work_log", schemas.WORK_SCHEMA)
+
+
+def business_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The desk's opening hours, day by day."""
+    return _read(spark, data_dir, "business_calendar", schemas.CALENDAR_SCHEMA)

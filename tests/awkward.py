@@ -141,6 +141,12 @@ class _Maker:
                     rows.append(response | {"body": self.damaged(body(self.records(entity), last))})
         return [{"response_id": number, **row} for number, row in enumerate(self.random.sample(rows, len(rows)))]
 
+    def span(self, start: str, end: str) -> dict:
+        """A range of time in early 2020 that may be empty, reversed or days long."""
+        begin = at("2020-02-26") + timedelta(minutes=30 * self.random.randrange(600), seconds=self.pick(OFFSETS[:6], 0))
+        length = timedelta(minutes=self.pick((-5, 0, 0.5, 30, 60, 240, 600, 5000), 0))
+        return {start: self.pick([begin], 0.05), end: self.pick([begin + length], 0.05)}
+
     def pair(self, pair_id: int) -> dict:
         files = {}
         for entity in ("tickets", "users"):
@@ -168,5 +174,15 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
         "support_groups": (groups, schemas.GROUP_SCHEMA),
         "sla_targets": (targets, schemas.SLA_SCHEMA),
     }
+    crews = [{"agent_id": make.pick((4, 5, 6)), "group_id": make.pick((1, 2, 4))} for _ in range(60)]
+    shifts = [{"shift_id": n, **crew, **make.span("starts_at", "ends_at")} for n, crew in enumerate(crews)]
+    booked = [{"agent_id": make.pick((4, 5, 98)), "ticket_id": make.pick(TICKET_IDS)} for _ in range(150)]
+    entries = [{"entry_id": n, **work, **make.span("started_at", "ended_at")} for n, work in enumerate(booked)]
+    days = [{"day_id": n, **make.span("opens_at", "closes_at")} for n in range(25)]
+    tables |= {
+        "agent_shifts": (shifts, schemas.SHIFT_SCHEMA),
+        "work_log": (entries + entries[:20], schemas.WORK_SCHEMA),
+        "business_calendar": (days, schemas.CALENDAR_SCHEMA),
+    }
     for name, (records, schema) in tables.items():
         pq.write_table(arrow_table([] if empty else records, schema), folder / f"{name}.parquet")

@@ -20,11 +20,16 @@ TABLES = (
     "snapshot_files",
     "support_groups",
     "sla_targets",
+    "agent_shifts",
+    "work_log",
+    "business_calendar",
 )
 
 
 def data_folder(name: str) -> str:
     """One of the data sets under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
