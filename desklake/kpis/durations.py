@@ -49,10 +49,17 @@ def reopen_rate(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def first_contact_resolution(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Of the resolved tickets with a reply count, those that one agent settled for good with one reply at most."""
-    at_once = F.expr("count_if(replies <= 1 AND zeroifnull(reopens) <= 0 AND zeroifnull(assignee_stations) <= 1)")
-    counts = fact.where("is_resolved AND replies IS NOT NULL").groupBy(*by)
-    rates = counts.agg(F.count("*").alias("resolved"), at_once.alias("first_contact"))
+    """Of the resolved tickets with a reply count, those that one agent settled for good with exactly one reply.
+
+    Tickets that were resolved ``unanswered`` are counted apart.
+    """
+    rates = fact.where("is_resolved AND replies IS NOT NULL").groupBy(*by).agg(
+        F.count("*").alias("resolved"),
+        F.expr("count_if(replies < 1) AS unanswered"),
+        F.expr("count_if(replies = 1 AND zeroifnull(reopens) <= 0 AND zeroifnull(assignee_stations) <= 1)").alias(
+            "first_contact"
+        ),
+    )
     return rates.withColumn("first_contact_rate", F.try_divide("first_contact", "resolved"))
 
 
