@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 
 # Each pass follows this many pointers, which makes every pointer reach four times as far.
 _HOPS_PER_PASS = 3
@@ -31,6 +31,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
     Both are null for a node whose ancestors form a circle. Roots themselves have no row.
     """
+    with work_scope() as keep:
+        return keep(_roots(links))
+
+
+def _roots(links: DataFrame) -> DataFrame:
     pointers = materialize(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS arrived"))
     underway = None
     while underway != 0:
@@ -65,15 +70,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots, and the edges left between roots go through the same steps. Any two passes at least halve
     the nodes that still have edges.
     """
-    edges = materialize(_oriented(edges))
-    levels = []
-    while not edges.isEmpty():
-        roots = trace_roots(edges.groupBy("node").agg(F.min("other").alias("parent"))).drop("depth")
-        edges = materialize(_oriented(_renamed(_renamed(edges, "node", roots), "other", roots)))
-        levels.append(roots)
-
-    # Compose from the last and smallest level, so that the first and largest is joined only once.
-    components = levels.pop() if levels else edges.toDF("node", "root")
-    for roots in reversed(levels):
-        components = materialize(_renamed(roots, "root", components).unionByName(components))
-    return components.select("node", "root")
+    with work_scope() as keep:
+        edges = materialize(_oriented(edges))
+        levels = []
+        while not edges.isEmpty():
+            roots = _roots(edges.groupBy("node").agg(F.min("other").alias("parent"))).drop("depth")
+            edges = materialize(_oriented(_renamed(_renamed(edges, "node", roots), "other", roots)))
+            levels.append(roots)
+
+        # Compose from the last and smallest level, so that the first and largest is joined only once.
+        components = levels.pop() if levels else edges.toDF("node", "root")
+        for roots in reversed(levels):
+            components = materialize(_renamed(roots, "root", components).unionByName(components))
+        return keep(components.select("node", "root"))

@@ -15,34 +15,50 @@ from desklake.plans.logs import job_run, log_run
 from desklake.plans.staging import stage_pages, staged_pages
 from desklake.sources.inputs import spread
 from desklake.sources.scratch import materialize
-from desklake.sources.warehouse import Warehouse
+from desklake.sources.warehouse import Release, Warehouse
 
 JOB = "pages_to_dashboard"
 DASHBOARD = "channel_dashboard"
 
 
-def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Stage the pages, rebuild the ticket tables from all complete exports in staging, and return the dashboard.
+def _load_staged(release: Release, staged: DataFrame) -> dict[str, DataFrame]:
+    """Rebuild the ticket tables from all complete exports among the staged pages, and return what was written.
 
     Incomplete exports go to ``skipped_exports`` and unloadable records to ``quarantine``; both point back
-    into staging. Staging is published first and everything else together, so a stopped run can be repeated.
+    into staging, as does every ticket's state.
+    """
+    parsed = parse_pages(spread(staged, "response_id"), "tickets")
+    rows = materialize(type_records(page_rows(parsed), "tickets").drop("record"))
+    responses = responses_of(rows)
+    chains = materialize(page_chains(responses))
+    release.replace("skipped_exports", chains.where("NOT complete"))
+
+    followed = followed_pages(responses, chains.where("complete"))
+    records = rows.where("pos IS NOT NULL").join(followed, "response_id", "left_semi")
+    reason = quarantine_reason("tickets")
+    faulty = records.select("response_id", "export_id", "page_no", "pos", reason.alias("reason"), "malformed")
+    release.replace("quarantine", faulty.where("reason IS NOT NULL"))
+
+    sound = records.where(reason.isNull()).withColumnRenamed("response_id", "seq")
+    replace_tickets(release, latest_version(sound, arrival=["seq", "pos"]))
+    return {name: release.read(name) for name in (*TICKET_KEYS, "skipped_exports", "quarantine")}
+
+
+def load_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Stage ticket pages, and rebuild the ticket tables from all complete exports in staging."""
+    stage_pages(warehouse, {"tickets": pages})
+    with job_run(warehouse, "load_pages") as release:
+        log_run(release, "load_pages", "loaded", _load_staged(release, staged_pages(warehouse, "tickets")))
+
+
+def pages_to_dashboard(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Like :func:`load_pages`, and also publish and return the channel dashboard.
+
+    Staging is published first and everything else together, so a stopped run can be repeated.
     """
     stage_pages(warehouse, {"tickets": pages})
-    staged = spread(staged_pages(warehouse, "tickets"), "response_id")
     with job_run(warehouse, JOB) as release:
-        rows = materialize(type_records(page_rows(parse_pages(staged, "tickets")), "tickets").drop("record"))
-        responses = responses_of(rows)
-        chains = materialize(page_chains(responses))
-        release.replace("skipped_exports", chains.where("NOT complete"))
-
-        followed = followed_pages(responses, chains.where("complete"))
-        records = rows.where("pos IS NOT NULL").join(followed, "response_id", "left_semi")
-        reason = quarantine_reason("tickets")
-        faulty = records.select("response_id", "export_id", "page_no", "pos", reason.alias("reason"), "malformed")
-        release.replace("quarantine", faulty.where("reason IS NOT NULL"))
-
-        replace_tickets(release, latest_version(records.where(reason.isNull()), arrival=["response_id", "pos"]))
-        tables = {name: release.read(name) for name in (*TICKET_KEYS, "skipped_exports", "quarantine")}
+        tables = _load_staged(release, staged_pages(warehouse, "tickets"))
         log_run(release, JOB, "loaded", tables)
         fact = ticket_states(ticket_records(tables)).where(is_live())
         release.replace(DASHBOARD, channel_mix(fact).drop("share"))

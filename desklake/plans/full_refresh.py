@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklake.functions.json import json_elements, with_document
+from desklake.functions.json import json_elements, with_checked_document
 from desklake.operators.records import is_well_formed, snapshot_documents, type_records, union_batches
-from desklake.operators.tables import user_table
 from desklake.operators.versions import latest_users, latest_version
-from desklake.plans.load import WAREHOUSE_TABLES, replace_tickets
+from desklake.plans.load import WAREHOUSE_TABLES, replace_groups, replace_tickets, replace_users
 from desklake.plans.logs import job_run, log_run
 from desklake.quality.checks import primary_key_check
 from desklake.sources.files import read_documents, split_documents
@@ -22,16 +21,16 @@ from desklake.sources.warehouse import Warehouse
 
 JOB = "full_refresh"
 
-# Why a pair is rejected, gravest first.
-REASONS = ("invalid_json", "bad_value", "bad_key")
+# Why a pair is rejected, gravest first. Unloadable JSON is valid, but too large or too deep for Spark.
+REASONS = ("invalid_json", "unloadable_json", "bad_value", "bad_key")
 
 
 def _decode(files: DataFrame, entity: str) -> DataFrame:
     """Parse every file once: a typed row per record, and a row with a null ``pos`` for a file without any."""
-    valid = F.col("document").isNotNull()
-    records = F.when(valid, F.coalesce(json_elements("document"), F.array("document")))
-    parsed = with_document(files, "text").withColumns({"valid": valid, "records": records})
-    rows = parsed.select("pair_id", "file", "valid", F.posexplode_outer("records").alias("pos", "record"))
+    loaded = F.col("document").isNotNull()
+    records = F.when(loaded, F.coalesce(json_elements("document"), F.array("document")))
+    parsed = with_checked_document(files, "text").withColumns({"loaded": loaded, "records": records})
+    rows = parsed.select("pair_id", "file", "valid", "loaded", F.posexplode_outer("records").alias("pos", "record"))
     return materialize(type_records(rows, entity).drop("record"))
 
 
@@ -39,10 +38,11 @@ def _faults(rows: DataFrame, other_side: DataFrame, entity: str, unique_ids: boo
     """Everything that is wrong with one entity's files, with its ``reason`` and a ``detail``."""
     reason = (
         F.when(~F.col("valid"), "invalid_json")
+        .when(~F.col("loaded"), "unloadable_json")
         .when(~is_well_formed(), "bad_value")
         .when(F.expr("pos IS NOT NULL AND id IS NULL"), "bad_key")
     )
-    detail = F.when(~is_well_formed(), F.to_json("malformed")).when(F.col("valid"), "id is null")
+    detail = F.when(~is_well_formed(), F.to_json("malformed")).when(F.col("loaded"), "id is null")
     in_files = rows.select("pair_id", "file", "pos", reason.alias("reason"), detail.alias("detail"))
     unmatched = other_side.select("pair_id").distinct().join(rows.select("pair_id").distinct(), "pair_id", "left_anti")
     faults = [
@@ -78,8 +78,9 @@ def refresh_warehouse(
     user_files: DataFrame,
     allow_versions: bool = True,
     truncate: bool = True,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild the tables from files given as ``(pair_id, file, text)``.
+    """Rebuild the tables from files given as ``(pair_id, file, text)``, and with them any list of ``groups``.
 
     A ticket keeps its newest version, and a user the record of the last pair. Without ``allow_versions``,
     a pair that has a ticket twice is rejected instead. Returns each pair's outcome and the rows that it
@@ -100,7 +101,9 @@ def refresh_warehouse(
             log_run(release, JOB, "rejected", {"rejects": release.read("rejects")})
         else:
             users = latest_users(users, arrival="pair_id")
-            release.replace("users", user_table(users, truncate))
+            replace_users(release, users, truncate)
+            if groups is not None:
+                replace_groups(release, groups, truncate)
             tickets = replace_tickets(release, latest_version(tickets, arrival=["pair_id", "file", "pos"]), truncate)
             counted = {name: release.read(name) for name in (*WAREHOUSE_TABLES, "rejects")}
             log_run(release, JOB, "loaded", counted)
@@ -108,7 +111,7 @@ def refresh_warehouse(
     return release.read("snapshot_pairs")
 
 
-def refresh_from_pairs(warehouse: Warehouse, pairs: DataFrame, **options: bool) -> DataFrame:
+def refresh_from_pairs(warehouse: Warehouse, pairs: DataFrame, **options) -> DataFrame:
     """:func:`refresh_warehouse` from a table with a row per pair, holding the text of both its files."""
     tickets, users = (snapshot_documents(pairs, name).withColumn("file", F.lit(name)) for name in ("tickets", "users"))
     return refresh_warehouse(warehouse, tickets, users, **options)
@@ -120,7 +123,7 @@ def refresh_from_files(
     user_path: str,
     pair_pattern: str | None = None,
     split: bool = False,
-    **options: bool,
+    **options,
 ) -> DataFrame:
     """:func:`refresh_warehouse` from the JSON files at or below two paths.
 
@@ -136,7 +139,7 @@ def refresh_from_files(
     return refresh_warehouse(warehouse, tickets, users, **options)
 
 
-def refresh_from_export(warehouse: Warehouse, export_id: int, **options: bool) -> DataFrame:
+def refresh_from_export(warehouse: Warehouse, export_id: int, **options) -> DataFrame:
     """:func:`refresh_warehouse` from the snapshots that the extract stored for one export, as one pair.
 
     A partial snapshot counts as missing, since loading it would remove everyone on the pages it lacks.

@@ -1,8 +1,9 @@
 """Loading typed records into the warehouse tables, by replacing them or by merging changes into them.
 
 Beside ``tickets``, ``ticket_metrics``, ``via`` and ``tags`` stands ``ticket_state``: each ticket in the
-fact's columns, with the arrival and batch it came from. Merges compare against it, and reports read it
-without a join.
+fact's columns, with the batch and the arrival that it came from. That is a feed's ``seq``, or a staged response
+and a ``pos`` in it. Merges compare against this table, and reports can read it without a join. All five are
+partitioned by the same ranges of ticket ids.
 """
 
 from __future__ import annotations
@@ -15,17 +16,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from desklake import schemas
 from desklake.functions.time import instant
 from desklake.operators.fact import FREE_TEXT, is_live, ticket_states
-from desklake.operators.tables import TICKET_KEYS, ticket_tables, user_table
+from desklake.operators.tables import TICKET_KEYS, project, ticket_tables, user_table
 from desklake.operators.versions import latest_users, latest_version
 from desklake.plans.logs import job_run, log_run
 from desklake.quality.loads import row_count_reconcile
+from desklake.sources.lookup import Keys
 from desklake.sources.scratch import materialize
-from desklake.sources.warehouse import Release, Tables, Warehouse
+from desklake.sources.warehouse import Release, Tables, Warehouse, ranged
 
 STATE = "ticket_state"
+GROUPS = "groups"
 WAREHOUSE_TABLES = (*TICKET_KEYS, "users")
+_KEYS = TICKET_KEYS | {STATE: "ticket_id"}
+_ARRIVAL = {"seq": "bigint", "pos": "int"}
 
 log = logging.getLogger(__name__)
 
@@ -50,47 +56,60 @@ def split_by_arrival(feed: DataFrame, cuts: Sequence[datetime]) -> list[DataFram
     return [feed.where(start & end) for start, end in zip(from_cut, before_cut)]
 
 
+def _with_arrival(records: DataFrame) -> DataFrame:
+    missing = {name: F.lit(None).cast(kind) for name, kind in _ARRIVAL.items() if name not in records.columns}
+    return records.withColumns(missing)
+
+
 def _states(records: DataFrame, batch: int | None) -> DataFrame:
-    if "seq" not in records.columns:
-        records = records.withColumn("seq", F.lit(None).cast("bigint"))
-    states = ticket_states(records, carry=["seq"]).drop(*FREE_TEXT)
+    states = ticket_states(_with_arrival(records), carry=list(_ARRIVAL)).drop(*FREE_TEXT)
     return states.withColumn("last_batch", F.lit(batch).cast("int"))
 
 
 def replace_tickets(release: Release, records: DataFrame, truncate: bool = True) -> DataFrame:
     """Make the typed records, one per ticket, the whole content of the ticket tables. Returns them."""
     records = materialize(records)
-    for name, rows in ticket_tables(records, truncate).items():
-        release.replace(name, rows)
-    release.replace(STATE, _states(records, batch=None))
+    bits = Keys(records.select("id"), distinct=True).fitting_bits()
+    for name, rows in (ticket_tables(records, truncate) | {STATE: _states(records, batch=None)}).items():
+        release.replace(name, rows, ranged(_KEYS[name], bits))
     return records
 
 
+def replace_users(release: Release, records: DataFrame, truncate: bool = True) -> None:
+    """Make the typed records, one per user, the whole ``users`` table."""
+    bits = Keys(records.select("id"), distinct=True).fitting_bits()
+    release.replace("users", user_table(records, truncate), ranged("id", bits))
+
+
+def replace_groups(release: Release, groups: DataFrame, truncate: bool = True) -> None:
+    """Make the listed teams the whole ``groups`` table."""
+    release.replace(GROUPS, project(groups, schemas.GROUPS, truncate))
+
+
 def merge_tickets(
     release: Release, changes: DataFrame, batch: int, earliest_copy_wins: bool = False, recall: Sequence[str] = ()
 ) -> Merge:
     """Insert unknown tickets, and replace stored ones by newer versions with all their metrics and tags.
 
-    A copy of the stored version loses. With ``earliest_copy_wins`` it wins if its ``seq`` is lower, which
-    makes the tables independent of the order of the batches. A few columns of the stored states are scanned
-    once, those in ``recall`` among them, and only the winners are written.
+    A copy of the stored version loses. With ``earliest_copy_wins`` it wins if it arrived earlier, which makes
+    the tables independent of the order of the batches. Only the id ranges of the changes are read, for a few
+    columns and those in ``recall``, and only the ranges of the winners are rewritten.
     """
     if STATE in release:
-        stored = release.read(STATE, matching=changes.selectExpr("id AS ticket_id"))
+        stored = release.read(STATE, Keys(changes.selectExpr("id AS ticket_id")))
     else:
         stored = _states(changes, batch).limit(0)
-    held = stored.select(F.col("ticket_id").alias("id"), F.struct("updated_at", "seq", *recall).alias("held"))
+    held = stored.select(F.col("ticket_id").alias("id"), F.struct("updated_at", *_ARRIVAL, *recall).alias("held"))
     wins = F.expr("held.updated_at IS NULL OR updated_at > held.updated_at")
     if earliest_copy_wins:
-        wins |= F.expr("updated_at = held.updated_at AND seq < held.seq")
-    winners = materialize(latest_version(changes).join(held, "id", "left").where(wins))
-
-    for name, rows in ticket_tables(winners).items():
-        # A ticket may have lost all its tags, so the old ones go by the winners' ids, not by the new tags'.
-        owners = winners.selectExpr("id AS ticket_id") if name == "tags" else None
-        release.upsert(name, rows, [TICKET_KEYS[name]], replacing=owners)
-    written = _states(winners, batch)
-    release.upsert(STATE, written, ["ticket_id"])
+        wins |= F.expr("updated_at = held.updated_at AND (seq < held.seq OR seq = held.seq AND pos < held.pos)")
+    offered = latest_version(_with_arrival(changes), arrival=list(_ARRIVAL))
+    winners = materialize(offered.join(held, "id", "left").where(wins))
+
+    # A ticket may have lost all its tags, so old rows go by the winners' ids, not by the new rows'.
+    ids, written = Keys(winners.select("id"), distinct=True), _states(winners, batch)
+    for name, rows in (ticket_tables(winners) | {STATE: written}).items():
+        release.upsert(name, rows, [_KEYS[name]], replacing=ids)
     return Merge(written, replaced=winners.where("held IS NOT NULL").select("held.*"))
 
 
@@ -107,7 +126,7 @@ def merge_users(release: Release, changes: DataFrame) -> DataFrame:
     Returns the incoming users with their ``action``: ``inserted``, ``updated`` or ``unchanged``.
     """
     incoming = user_table(latest_users(changes))
-    stored = release.read("users", matching=changes.select("id")) if "users" in release else incoming.limit(0)
+    stored = release.read("users", Keys(changes.select("id"))) if "users" in release else incoming.limit(0)
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == F.struct(*incoming.columns), "unchanged")
@@ -131,7 +150,7 @@ def load_and_reconcile(warehouse: Warehouse, ticket_feed: DataFrame, user_feed:
     If the account does not balance, the run is logged as ``unbalanced`` and the old tables stay in place.
     """
     with job_run(warehouse, "load_and_reconcile") as release:
-        release.replace("users", user_table(latest_users(user_feed)))
+        replace_users(release, latest_users(user_feed))
         replace_tickets(release, latest_version(ticket_feed))
         tables = {name: release.read(name) for name in WAREHOUSE_TABLES}
         release.replace("reconciliation", row_count_reconcile(ticket_feed, user_feed, tables))

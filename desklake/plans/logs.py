@@ -11,13 +11,20 @@ from pyspark.sql import functions as F
 from desklake.defaults import EXPORT_START
 from desklake.operators.tables import row_counts
 from desklake.quality.loads import cursor_history, run_audit
-from desklake.sources.scratch import work_scope
-from desklake.sources.warehouse import Release, Warehouse
+from desklake.sources.lookup import Keys
+from desklake.sources.scratch import materialize, work_scope
+from desklake.sources.warehouse import Release, Warehouse, ranged
+
+CURSOR = "export_cursor"
+# A folder of the logs holds 1,024 runs, which is about a month of refresh cycles.
+_RUN_BITS = 10
 
 
 def _log(release: Release, job: str, outcome: str, counts: DataFrame) -> None:
     labels = [F.lit(release.number).cast("bigint").alias("release"), F.lit(job).alias("job")]
-    release.append("run_log", counts.select(*labels, "table_name", "row_count", F.lit(outcome).alias("outcome")))
+    entries = counts.select(*labels, "table_name", "row_count", F.lit(outcome).alias("outcome"))
+    this_run = Keys(release.spark.range(release.number, release.number + 1, numPartitions=1), distinct=True)
+    release.upsert("run_log", entries, ["release"], this_run, ranged("release", _RUN_BITS))
 
 
 def log_run(release: Release, job: str, outcome: str, counted: Mapping[str, DataFrame]) -> None:
@@ -48,15 +55,15 @@ def record_audit(
     audit = run_audit(ticket_feed, user_feed)
     if from_run is not None:
         audit = audit.where(F.col("run_id") >= from_run)
-    with warehouse.release() as release:
-        release.upsert("audit_log", audit, key=["run_id"])
+    with work_scope(), warehouse.release() as release:
+        release.upsert("audit_log", materialize(audit), ["run_id"], layout=ranged("run_id", _RUN_BITS))
     return release.read("audit_log")
 
 
 def stored_cursor(warehouse: Warehouse, start: int = EXPORT_START) -> tuple[int | None, int]:
     """The last run that was accounted for, if any, and the epoch second from which to export next."""
     tables = warehouse.current()
-    row = tables.read("export_cursor").first() if "export_cursor" in tables else None
+    row = tables.read(CURSOR).first() if CURSOR in tables else None
     return (row.run_id, row.end_cursor) if row else (None, start)
 
 
@@ -69,5 +76,5 @@ def advance_cursor(warehouse: Warehouse, feed: DataFrame, start: int = EXPORT_ST
         release.append("cursor_history", cursor_history(feed, cursor))
         history = release.read("cursor_history")
         newest = history.selectExpr("max(run_id) AS run_id", "max(end_cursor) AS end_cursor")
-        release.replace("export_cursor", newest.where("run_id IS NOT NULL"))
+        release.replace(CURSOR, newest.where("run_id IS NOT NULL"))
     return history

@@ -4,34 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklake.operators.records import union_batches
 from desklake.sources.scratch import work_scope
-from desklake.sources.warehouse import Layout, Warehouse
+from desklake.sources.warehouse import Layout, Release, Warehouse, ranged
 
 STAGING = "raw_pages"
+PAGE_KEY = ("export_id", "entity", "response_id")
 
 # Exports share a folder in blocks of about a day's worth, which keeps both folders and replays small.
 EXPORTS_PER_FOLDER = 32
+_IN_BLOCKS = Layout(range_by="export_block", partition_by=["entity"])
+# For tables with a few short rows per export or page.
+BY_EXPORT = ranged("export_id", 10)
 
 
-def stage_pages(warehouse: Warehouse, pages: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each entity's responses that are not staged yet, and return the staging table.
+def with_entity(pages: Mapping[str, DataFrame]) -> DataFrame:
+    """The responses of ``tickets`` and ``users`` as one table or stream."""
+    return union_batches(*[rows.withColumn("entity", F.lit(entity)) for entity, rows in pages.items()])
+
+
+def staging_keys(pages: DataFrame) -> DataFrame:
+    """The keys under which responses are staged."""
+    return pages.select(_export_block(), "entity", "response_id")
+
+
+def _export_block() -> Column:
+    return F.expr(f"export_id - pmod(export_id, {EXPORTS_PER_FOLDER})").alias("export_block")
+
+
+def add_pages(release: Release, pages: DataFrame) -> DataFrame:
+    """Stage those of some responses, each with its ``entity``, that are not staged yet, and return them.
 
     Responses land export by export, so they are written as they lie, without a shuffle.
     """
-    landed = union_batches(*[rows.withColumn("entity", F.lit(entity)) for entity, rows in pages.items()])
-    rows = landed.withColumns(
-        {
-            "file_name": F.format_string("page-%d.json", "page_no"),
-            "export_block": F.expr(f"export_id - pmod(export_id, {EXPORTS_PER_FOLDER})"),
-        }
-    )
+    rows = pages.select("*", F.format_string("page-%d.json", "page_no").alias("file_name"), _export_block())
+    release.append(STAGING, release.missing_from(STAGING, rows, staging_keys(pages).columns), _IN_BLOCKS)
+    return release.appended(STAGING)
+
+
+def stage_pages(warehouse: Warehouse, pages: Mapping[str, DataFrame]) -> DataFrame:
+    """Publish each entity's responses that are not staged yet, and return the staging table."""
     with work_scope(), warehouse.release() as release:
-        new = release.missing_from(STAGING, rows, key=["entity", "response_id"])
-        release.append(STAGING, new, Layout(partition_by=["entity", "export_block"]))
+        add_pages(release, with_entity(pages))
     return release.read(STAGING)
 
 

@@ -6,6 +6,8 @@ also keeps ``<feed>_pages``, the responses that are done, and ``<feed>_quarantin
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,13 +32,13 @@ def extend_feed(release: Release, pages: DataFrame, entity: str) -> DataFrame:
     """
     feed, schema = FEEDS[entity]
     done = f"{feed}_pages"
-    pages = release.missing_from(done, pages, key=["response_id"])
+    pages = release.missing_from(done, pages, key=["export_id", "response_id"])
     numbered = release.read(done).selectExpr("zeroifnull(sum(records))").first()[0] if done in release else 0
 
     rows = materialize(type_records(page_rows(parse_pages(pages, entity)), entity).drop("record"))
     # An unusable page is not done: its file may have been read while it was still being written.
-    release.append(done, rows.where("usable").groupBy("response_id").agg(F.count("pos").alias("records")))
-    starts = in_order(release.written(done), ["response_id"], earlier=sum_before(F.col("records")))
+    release.append(done, rows.where("usable").groupBy("export_id", "response_id").agg(F.count("pos").alias("records")))
+    starts = in_order(release.appended(done).drop("export_id"), ["response_id"], earlier=sum_before(F.col("records")))
     arrival = {"seq": F.col("earlier") + F.col("pos") + numbered, "run_id": F.col("export_id")}
     records = rows.where("pos IS NOT NULL").withColumn("reason", quarantine_reason(entity))
 
@@ -44,18 +46,25 @@ def extend_feed(release: Release, pages: DataFrame, entity: str) -> DataFrame:
     release.append(f"{feed}_quarantine", faulty.select("response_id", "pos", "reason", "malformed"))
     sound = records.where("reason IS NULL").join(starts, "response_id").withColumns(arrival)
     release.append(feed, sound.select(*StructType.fromDDL(schema).names))
-    return release.written(feed)
+    return release.appended(feed)
 
 
-def update_from_pages(warehouse: Warehouse, ticket_pages: DataFrame, user_pages: DataFrame) -> None:
+def update_from_pages(
+    warehouse: Warehouse,
+    ticket_pages: DataFrame,
+    user_pages: DataFrame,
+    reports: Callable[[Release], None] | None = None,
+) -> None:
     """Bring the feeds and the five tables up to date with the landed pages, in one release.
 
     Pages that an earlier run has read are not parsed again, so a scheduler can pass all of them every time.
+    ``reports`` may add further tables to the release once it holds the changes.
     """
     with job_run(warehouse, JOB) as release:
         tickets = extend_feed(release, ticket_pages, "tickets")
         merge = merge_tickets(release, tickets, batch=release.number)
         users = extend_feed(release, user_pages, "users")
-        merge_users(release, users)
-        changed = {"tickets": merge.written, "users": release.written("users")}
+        changed = {"tickets": merge.written, "users": merge_users(release, users).where("action != 'unchanged'")}
         log_run(release, JOB, "loaded", {"ticket_feed": tickets, "user_feed": users, **changed})
+        if reports:
+            reports(release)

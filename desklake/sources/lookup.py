@@ -1,13 +1,16 @@
-"""Finding the keys of a batch in a far larger table, without shuffling that table."""
+"""Joining a small side to a far larger table, with a broadcast only where its size has been checked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.desklake.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
-_BITS_PER_WORD = 64
+RANGE_SETTING = "spark.desklake.rangeBits"
+DEFAULT_RANGE_BITS = 16
 
 
 def broadcast_rows(spark: SparkSession) -> int:
@@ -24,32 +27,50 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= broadcast_rows(rows.sparkSession) else rows
 
 
-class KeySet:
-    """The rows of a DataFrame of short key columns, counted once, as a filter for other tables.
+def range_of(rows: DataFrame, column: str, bits: int) -> Column:
+    """The number of the range that a column's value is in: ``2 ** bits`` consecutive integers, or days of a time."""
+    is_time = rows.schema[column].dataType.typeName().startswith("timestamp")
+    ordinal = F.unix_date(F.col(column).cast("date")) if is_time else F.col(column)
+    return F.shiftright(ordinal.cast("bigint"), bits)
+
 
-    Up to ``spark.desklake.broadcastRows`` keys are broadcast. More are first hashed into a bitmap of that
-    many words, which is broadcast instead, and only the rows that pass it are shuffled to the exact join.
+class Keys:
+    """The keys of a batch: short columns without nulls, the first of which decides a table's ranges.
+
+    They are counted once, however many tables they are used with. Pass ``distinct`` if they have no repeats.
     """
 
-    def __init__(self, keys: DataFrame):
-        self.columns = keys.columns
-        self._keys = keys
-        self._limit = int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        self._count = keys.count()
-
-    def find_in(self, rows: DataFrame) -> DataFrame:
-        """The rows that equal one of the keys in all its columns."""
-        if self._count <= self._limit:
-            return rows.join(F.broadcast(self._keys), self.columns, "left_semi")
-        return self.candidates_in(rows).join(self._keys.distinct(), self.columns, "left_semi")
-
-    def candidates_in(self, rows: DataFrame) -> DataFrame:
-        """The rows of :meth:`find_in`, and of the others a share as large as that of the bitmap's set bits."""
-        word = F.pmod(F.xxhash64(*self.columns), self._limit)
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*self.columns), _BITS_PER_WORD))
-        # Equal numbers of different types hash differently.
-        keys = self._keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in self.columns])
-        bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        hashed = rows.withColumns({"_own_word": word, "_own_bit": bit})
-        is_set = F.expr("_own_word = _word AND _own_bit & _bits != 0")
-        return hashed.join(F.broadcast(bitmap), is_set, "left_semi").drop("_own_word", "_own_bit")
+    def __init__(self, rows: DataFrame, distinct: bool = False):
+        self.columns = rows.columns
+        self._rows = rows if distinct else rows.distinct()
+        self._counts: dict[int, dict[int, int]] = {}
+        self._fitting_bits: int | None = None
+
+    def ranges(self, bits: int) -> list[int]:
+        """The ranges that hold any of the keys. A table has a folder for each, so they are few."""
+        if bits not in self._counts:
+            self._counts[bits] = dict(self._rows.groupBy(range_of(self._rows, self.columns[0], bits)).count().collect())
+        return list(self._counts[bits])
+
+    def fitting_bits(self) -> int:
+        """``spark.desklake.rangeBits``, or more if these ids are so sparse that such ranges would be nearly empty."""
+        if self._fitting_bits is None:
+            least = int(self._rows.sparkSession.conf.get(RANGE_SETTING, str(DEFAULT_RANGE_BITS)))
+            widths = [*range(least, 63, 4), 63]
+            used = [F.approx_count_distinct(range_of(self._rows, self.columns[0], bits), 0.2) for bits in widths]
+            keys, *ranges = self._rows.agg(F.count("*"), *used).first()
+            self._fitting_bits = next(bits for bits, count in zip(widths, ranges) if count <= 16 + (16 * keys >> least))
+        return self._fitting_bits
+
+    def find_in(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows that have one of the keys in these columns, by default those of the same names."""
+        return self._join(rows, columns, "left_semi")
+
+    def remove_from(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The other rows."""
+        return self._join(rows, columns, "left_anti")
+
+    def _join(self, rows: DataFrame, columns: Sequence[str] | None, how: str) -> DataFrame:
+        columns = list(columns or self.columns)
+        size = next((sum(counts.values()) for counts in self._counts.values()), None)
+        return rows.join(broadcast_if_small(self._rows.toDF(*columns), size), columns, how).select(*rows.columns)

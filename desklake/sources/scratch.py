@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,10 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     execution splits a hot key. The table lasts until the enclosing :func:`work_scope` or the application
     ends.
     """
+    return _materialize(rows, _scope.get())
+
+
+def _materialize(rows: DataFrame, scope: list[WorkFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = WorkFolder(spark, shared_folder(spark))
     rows.write.parquet(folder.path)
-    scope = _scope.get()
     if scope is None:
         folder.remove_on_exit()
     else:
@@ -52,12 +56,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def work_scope() -> Iterator[None]:
-    """Remove the tables that :func:`materialize` makes inside the block when the block ends."""
+def work_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that :func:`materialize` makes inside the block when the block ends.
+
+    Gives a function that materializes a result so that it outlasts the block.
+    """
     folders: list[WorkFolder] = []
+    keep = partial(_materialize, scope=_scope.get())
     token = _scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _scope.reset(token)
         for folder in folders:

@@ -16,9 +16,9 @@ JSON_LINES = Layout(format="text")
 _RECORD_KEY = ',"record":'
 
 
-def json_arrays(*partition_by: str) -> Layout:
+def json_arrays(folder_by: str | None = None) -> Layout:
     """The layout for :func:`array_documents`: each array is a file of its own, and so a JSON document."""
-    return Layout(format="text", partition_by=partition_by, options={"maxRecordsPerFile": "1"})
+    return Layout(format="text", options={"maxRecordsPerFile": "1"}, range_by=folder_by)
 
 
 def array_documents(records: DataFrame, shard: Sequence[str], order: Sequence[str]) -> DataFrame:

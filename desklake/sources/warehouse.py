@@ -1,10 +1,11 @@
 """A folder of tables that change together or not at all.
 
-Spark writes each change to a new folder, a *layer*: ``<root>/<table>/rows/layer=<id>``. Once all writes
-of a job have succeeded, one small file, ``<root>/_releases/<number>.json``, names the layers that make up
-each table. Readers follow the newest such file, so they never see a job that stopped halfway.
+Spark writes every change to a new folder, ``<root>/<table>/write=<id>``. Once all writes of a job have
+succeeded, one commit marker, ``<root>/_releases/<number>.json``, names the folders that make up each table.
+Readers follow the newest marker, so they never see a job that stopped halfway, and a read is a plain scan.
 
-An upsert writes only the changed rows, and reading hides the older rows of their keys with an anti-join.
+A table that is merged into is partitioned by ranges of its key, and sorted by it. An upsert rewrites the
+ranges that its keys fall into, and the marker goes on naming the old folders of all others.
 Nothing under the root is ever overwritten or removed. A warehouse takes one writer at a time.
 """
 
@@ -13,59 +14,75 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from desklake.functions.quoting import identifier
 from desklake.sources.folders import Location
-from desklake.sources.lookup import KeySet
+from desklake.sources.lookup import Keys, range_of
 from desklake.sources.scratch import materialize, new_output_folder
 
-MAX_LAYERS = 16
 PARALLEL_WRITES = 8
-LAYER = "layer"
+_WRITE, _RANGE = "write", "key_range"
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are written."""
+    """How a table's files are written.
+
+    With ``range_by``, there is a folder for each ``2 ** range_bits`` values of that column, or days if it is a
+    time. With 0 bits, an integer column is an ordinary partition column. ``partition_by`` divides further.
+    """
 
     format: str = "parquet"
     partition_by: Sequence[str] = ()
     options: dict[str, str] = field(default_factory=dict)
+    range_by: str | None = None
+    range_bits: int = 0
+
+    @property
+    def range_folder(self) -> str:
+        """What a range's folder is called, before its number."""
+        return _RANGE if self.range_bits else self.range_by
+
+
+def ranged(column: str, bits: int) -> Layout:
+    """Parquet files in ranges of a column."""
+    return Layout(range_by=column, range_bits=bits)
 
 
 @dataclass(frozen=True)
 class _Table:
     schema: dict
-    format: str
-    key: Sequence[str]
-    # Whether a layer lists the keys it replaces in a folder of its own, instead of having a row for each.
-    lists_keys: bool
-    layers: Sequence[str]
-
+    layout: Layout
+    folders: Sequence[str]
+    changed_in: int
 
-def _release_of(layer: str) -> int:
-    return int(layer.partition("-")[0])
+    def folders_of(self, keys: Keys) -> set[str]:
+        """The folders that may hold any of the keys."""
+        if not self.layout.range_by or not self.folders:
+            return set(self.folders)
+        ranges = set(keys.ranges(self.layout.range_bits))
+        return {folder for folder in self.folders if int(folder.rpartition("=")[2]) in ranges}
 
 
 class Tables:
     """The tables of a warehouse as of one release."""
 
-    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+    def __init__(self, spark: SparkSession, root: str, marker: dict):
         self.spark = spark
         self.root = root
-        self.number: int = manifest["number"]
-        self._batches: dict[str, int] = manifest["batches"]
-        self._tables = {name: _Table(**table) for name, table in manifest["tables"].items()}
+        self.number: int = marker["number"]
+        self._batches: dict[str, int] = marker["batches"]
+        self._tables = {name: _Table(**t | {"layout": Layout(**t["layout"])}) for name, t in marker["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self.names()
@@ -74,12 +91,16 @@ class Tables:
         """The names of all tables."""
         return sorted(self._tables)
 
-    def layers(self, name: str) -> Sequence[str]:
-        """The layers that make up a table, oldest first."""
-        return self._table(name).layers
+    def folders(self, name: str) -> list[str]:
+        """The folders whose files make up a table, for readers outside this library. Its others are outdated."""
+        return [f"{self.root}/{name}/{folder}" for folder in self._table(name).folders]
 
-    def manifest(self) -> dict:
-        """The content of this release's file."""
+    def layout(self, name: str) -> Layout:
+        """How a table is written."""
+        return self._table(name).layout
+
+    def marker(self) -> dict:
+        """The content of this release's commit marker."""
         tables = {name: asdict(self._table(name)) for name in self.names()}
         return {"number": self.number, "batches": self._batches, "tables": tables}
 
@@ -89,20 +110,24 @@ class Tables:
 
     def written_together(self, *names: str) -> bool:
         """Whether all these tables exist and were last changed by the same release."""
-        return all(name in self for name in names) and len({_release_of(self.layers(x)[-1]) for x in names}) == 1
+        return all(name in self for name in names) and len({self._table(name).changed_in for name in names}) == 1
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that equal a row of ``matching`` in all of its columns."""
+    def read(self, name: str, matching: Keys | None = None) -> DataFrame:
+        """A table's rows, or only those with one of the ``matching`` keys, from the folders of their ranges."""
         table = self._table(name)
-        return self._resolve(name, table, table.layers, None if matching is None else KeySet(matching))
+        if matching is None:
+            return self._scan(name, table, table.folders)
+        if table.layout.range_by not in (None, matching.columns[0]):
+            raise ValueError(f"keys of table {name!r} must begin with {table.layout.range_by}")
+        return matching.find_in(self._scan(name, table, table.folders_of(matching)))
 
     def missing_from(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key a table, if it exists, does not hold. Only the keys are joined with the table."""
         if name not in self:
             return rows
         keys = rows.select(*key)
-        missing = materialize(keys.join(self.read(name, matching=keys), list(key), "left_anti"))
-        return KeySet(missing).find_in(rows).select(*rows.columns)
+        missing = materialize(keys.join(self.read(name, Keys(keys)), list(key), "left_anti"))
+        return Keys(missing).find_in(rows)
 
     def register_views(self, names: Sequence[str] | None = None) -> None:
         """Make the named tables, or all, queryable by name in ``spark.sql``."""
@@ -114,42 +139,23 @@ class Tables:
             raise KeyError(f"no table {name!r} in {self.root}")
         return self._tables[name]
 
-    def _scan(self, folder: str, file_format: str, schema: StructType, layers: Sequence[str]) -> DataFrame:
-        base = f"{self.root}/{folder}"
-        reader = self.spark.read.format(file_format).option("basePath", base)
-        reader = reader.schema(StructType(list(schema)).add(LAYER, "string"))
-        return reader.load([f"{base}/{LAYER}={layer}" for layer in layers])
-
-    def _replaced_keys(self, name: str, table: _Table, layers: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if table.lists_keys:
-            return self._scan(f"{name}/keys", "parquet", StructType([schema[k] for k in table.key]), layers)
-        return self._scan(f"{name}/rows", table.format, schema, layers).select(*table.key, LAYER)
-
-    def _resolve(self, name: str, table: _Table, layers: Sequence[str], wanted: KeySet | None = None) -> DataFrame:
-        """The rows of some layers, less those whose key a later one of them replaces."""
-        schema = StructType.fromJson(table.schema)
-        rows = self._scan(f"{name}/rows", table.format, schema, layers)
-        if wanted:
-            rows = wanted.find_in(rows)
-        if table.key and len(layers) > 1:
-            newer = self._replaced_keys(name, table, layers[1:])
-            if wanted and set(wanted.columns) <= set(table.key):
-                newer = wanted.find_in(newer)
-            same_key = [F.col(f"older.{k}") == F.col(f"newer.{k}") for k in table.key]
-            superseded = F.col(f"older.{LAYER}") < F.col(f"newer.{LAYER}")
-            rows = rows.alias("older").join(newer.alias("newer"), [*same_key, superseded], "left_anti")
-        return rows.select(*schema.names)
+    def _scan(self, name: str, table: _Table, folders: Iterable[str]) -> DataFrame:
+        base, schema = f"{self.root}/{name}", StructType.fromJson(table.schema)
+        paths = [f"{base}/{folder}" for folder in sorted(folders)]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(table.layout.format).option("basePath", base).schema(schema)
+        return reader.load(paths).selectExpr(*map(identifier, schema.names))
 
 
 class Release(Tables):
     """Changes on their way into a warehouse. Writes run side by side; reading a table waits for its write."""
 
     def __init__(self, previous: Tables, pool: ThreadPoolExecutor):
-        super().__init__(previous.spark, previous.root, previous.manifest() | {"number": previous.number + 1})
+        super().__init__(previous.spark, previous.root, previous.marker() | {"number": previous.number + 1})
         self._pool = pool
         self._writes: dict[str, Future[_Table]] = {}
-        self._layer = f"{self.number:010d}-{uuid.uuid4().hex[:12]}"
+        self._folder = f"{_WRITE}={self.number:010d}-{uuid.uuid4().hex[:12]}"
 
     def names(self) -> list[str]:
         """The names of all tables, those being written included."""
@@ -157,30 +163,46 @@ class Release(Tables):
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
         """Make ``rows`` the whole table."""
-        self._submit(name, rows, layout, earlier=None)
+        self._submit(name, rows, layout, kept=[])
 
     def append(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> None:
-        """Add rows to a table that is never upserted, creating it if need be."""
-        self._submit(name, rows, layout, self._tables.get(name))
+        """Add rows to a table, creating it with that layout if need be."""
+        if stored := self._tables.get(name):
+            self._submit(name, self._stacked(name, self._scan(name, stored, []), rows), stored.layout, stored.folders)
+        else:
+            self.replace(name, rows, layout)
 
     def upsert(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
-        replacing: DataFrame | None = None,
-        layout: Layout = Layout(),
+        replacing: Keys | None = None,
+        layout: Layout | None = None,
     ) -> None:
-        """Swap the stored rows of some non-null keys for ``rows``, creating the table if need be.
+        """Swap the stored rows of some keys for ``rows``, rewriting only the ranges of those keys.
 
-        Those are the keys in ``rows``. For a table in which a key may end up without rows, or has very
-        many, pass them as ``replacing`` in every upsert.
+        They are the keys in ``rows``, which are then read more than once, or else ``replacing``, which has to
+        include them. A new table is by default ranged by the key's first column, which must be an id.
         """
-        self._submit(name, rows, layout, self._tables.get(name), key, replacing)
-
-    def written(self, name: str) -> DataFrame:
-        """Only the rows that this release wrote to a table."""
-        return self._resolve(name, self._writes[name].result(), [self._layer])
+        keys = replacing or Keys(rows.select(*key))
+        if stored := self._tables.get(name):
+            if stored.layout.range_by not in (None, key[0]):
+                raise ValueError(f"keys of table {name!r} must begin with {stored.layout.range_by}")
+            touched = stored.folders_of(keys)
+            merged = self._stacked(name, keys.remove_from(self._scan(name, stored, touched), key), rows)
+            self._submit(name, merged, stored.layout, [folder for folder in stored.folders if folder not in touched])
+        else:
+            self.replace(name, rows, layout or ranged(key[0], keys.fitting_bits()))
+
+    def new_folder(self, name: str) -> str:
+        """Where this release writes a table's files."""
+        return f"{self.root}/{name}/{self._folder}"
+
+    def appended(self, name: str) -> DataFrame:
+        """The rows that this release added to a table."""
+        table = self._writes[name].result()
+        return self._scan(name, table, [folder for folder in table.folders if folder.startswith(self._folder)])
 
     def withdraw(self, name: str) -> None:
         """Leave a table that was written in this release as it was before."""
@@ -193,50 +215,33 @@ class Release(Tables):
     def _table(self, name: str) -> _Table:
         return self._writes[name].result() if name in self._writes else super()._table(name)
 
-    def _submit(
-        self,
-        name: str,
-        rows: DataFrame,
-        layout: Layout,
-        earlier: _Table | None,
-        key: Sequence[str] = (),
-        replacing: DataFrame | None = None,
-    ) -> None:
+    @staticmethod
+    def _stacked(name: str, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """New rows below stored ones. They get nulls in columns that were added to the table later."""
+        if not set(rows.dtypes) <= set(stored.dtypes):
+            raise ValueError(f"the new rows of table {name!r} have other columns than the stored ones")
+        return stored.unionByName(rows, allowMissingColumns=True)
+
+    def _submit(self, name: str, rows: DataFrame, layout: Layout, kept: Sequence[str]) -> None:
         if name in self._writes:
             raise ValueError(f"table {name!r} is written twice in one release")
-        layers = earlier.layers if earlier else []
-        table = _Table(rows.schema.jsonValue(), layout.format, list(key), replacing is not None, layers)
-        if earlier:
-            if StructType.fromJson(earlier.schema).simpleString() != rows.schema.simpleString():
-                raise ValueError(f"the new rows of table {name!r} have other columns than the stored ones")
-            if earlier.key and (earlier.key, earlier.lists_keys) != (table.key, table.lists_keys):
-                raise ValueError(f"table {name!r} must be upserted the same way each time, by {earlier.key}")
-        write = inheritable_thread_target(self.spark)(self._add_layer)
-        self._writes[name] = self._pool.submit(write, name, table, self._layer, rows, replacing, layout)
-
-    def _add_layer(
-        self, name: str, table: _Table, layer: str, rows: DataFrame, keys: DataFrame | None, layout: Layout
-    ) -> _Table:
-        writer = rows.write.format(layout.format).options(**layout.options)
-        if layout.partition_by:
-            writer = writer.partitionBy(*layout.partition_by)
-        writer.save(f"{self.root}/{name}/rows/{LAYER}={layer}")
-        if table.lists_keys and table.layers:
-            keys.select(*table.key).write.parquet(f"{self.root}/{name}/keys/{LAYER}={layer}")
-        table = replace(table, layers=[*table.layers, layer])
-        return self._fold(name, table, layout) if len(table.layers) > MAX_LAYERS else table
-
-    def _fold(self, name: str, table: _Table, layout: Layout) -> _Table:
-        """Rewrite the newest layers as one. A large old layer joins in only once the rest outweighs it."""
-        sizes = [Location(self.spark, f"{self.root}/{name}/rows/{LAYER}={x}").size() for x in table.layers]
-        last_two = len(sizes) - 2
-        start = next((i for i in range(last_two) if sizes[i] <= sum(sizes[i + 1 :])), last_two)
-        kept, folded = table.layers[:start], table.layers[start:]
-        rows = self._resolve(name, table, folded)
-        keys = None
-        if table.lists_keys and kept:
-            keys = self._replaced_keys(name, table, folded).drop(LAYER).distinct()
-        return self._add_layer(name, replace(table, layers=kept), f"{self._layer}-folded", rows, keys, layout)
+        write = inheritable_thread_target(self.spark)(self._write)
+        self._writes[name] = self._pool.submit(write, name, rows, layout, kept)
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, kept: Sequence[str]) -> _Table:
+        path, schema, partitions = self.new_folder(name), rows.schema, list(layout.partition_by)
+        if layout.range_by:
+            partitions.insert(0, layout.range_folder)
+        if layout.range_bits:
+            numbered = rows.withColumn(_RANGE, range_of(rows, layout.range_by, layout.range_bits))
+            rows = numbered.hint("rebalance", *partitions).sortWithinPartitions(*partitions, layout.range_by)
+        rows.write.format(layout.format).options(**layout.options).partitionBy(*partitions).save(path)
+
+        added = [self._folder]
+        if layout.range_by:
+            ranges = Location(self.spark, f"{path}/{layout.range_folder}=*").matches()
+            added = [f"{self._folder}/{found.rpartition('/')[2]}" for found in ranges]
+        return _Table(schema.jsonValue(), layout, [*kept, *added], self.number)
 
 
 class Warehouse:
@@ -250,7 +255,10 @@ class Warehouse:
 
     def current(self) -> Tables:
         """The newest release. Tables read from it belong together, whatever is published meanwhile."""
-        return self._tables_at(self._manifests().last_match())
+        marker = Location(self.spark, f"{self.root}/_releases/*.json").last_match()
+        if marker is None:
+            return Tables(self.spark, self.root, {"number": 0, "batches": {}, "tables": {}})
+        return Tables(self.spark, self.root, json.loads(Location(self.spark, marker).read_text()))
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest release."""
@@ -269,29 +277,5 @@ class Warehouse:
             release = Release(self.current(), pool)
             yield release
         path = f"{self.root}/_releases/{release.number:010d}.json"
-        Location(self.spark, path).create_text(json.dumps(release.manifest()))
+        Location(self.spark, path).create_text(json.dumps(release.marker()))
         log.info("Published release %d of %s", release.number, self.root)
-
-    def unused_folders(self, keep: int = 32) -> list[str]:
-        """The layers that none of the last ``keep`` releases reads, for a retention job to remove.
-
-        The layers of a release that may still be under way are never listed.
-        """
-        if keep < 1:
-            raise ValueError("the newest release must be kept")
-        kept = [self._tables_at(path) for path in self._manifests().matches()[-keep:]]
-        used = {(name, layer) for tables in kept for name in tables.names() for layer in tables.layers(name)}
-        unused = []
-        for path in Location(self.spark, f"{self.root}/*/*/{LAYER}=*").matches() if kept else []:
-            name, _, layer = path.replace(f"/{LAYER}=", "/").split("/")[-3:]
-            if (name, layer) not in used and _release_of(layer) <= kept[-1].number:
-                unused.append(path)
-        return unused
-
-    def _manifests(self) -> Location:
-        return Location(self.spark, f"{self.root}/_releases/*.json")
-
-    def _tables_at(self, manifest: str | None) -> Tables:
-        if manifest is None:
-            return Tables(self.spark, self.root, {"number": 0, "batches": {}, "tables": {}})
-        return Tables(self.spark, self.root, json.loads(Location(self.spark, manifest).read_text()))

@@ -1,8 +1,8 @@
 """Running a job on every batch of a stream, exactly once.
 
 A change may arrive months late and must still count, so no watermark could ever release the state of
-these jobs. They keep it in warehouse tables instead of executor state. A cycle looks up only the keys in
-its batch and writes only what changed.
+these jobs. They keep it in warehouse tables instead of executor state. A cycle reads and rewrites only the
+ranges that its batch's keys fall into.
 """
 
 from __future__ import annotations
@@ -15,21 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from desklake.functions.time import period_start
+from desklake.sources.lookup import Keys
 from desklake.sources.scratch import work_scope
-from desklake.sources.warehouse import Layout, Release, Warehouse
+from desklake.sources.warehouse import Release, Warehouse, ranged
 
 DEFAULT_CYCLE = "45 minutes"
+DEFAULT_BATCH_BYTES = 4 << 30
+# Tables that are ranged by time have a folder for every 32 days.
+TIME_BITS = 5
 
 Step = Callable[[Release, DataFrame, int], None]
 
 
 def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType | str, max_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """A stream of the Parquet files that land in or below a folder, at most about ``max_bytes`` per batch."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(str(inbox))
+    return reader.option("maxBytesPerTrigger", max_bytes).parquet(str(inbox))
 
 
 def scheduled(stream: DataFrame, checkpoint: str, cycle: str | None) -> DataStreamWriter:
@@ -72,7 +75,7 @@ class SeenTable:
     """An append-only table with one row per ``key``: what a job remembers of the stream.
 
     The key includes ``id`` and the ``time`` column, neither of them ever null. The table is partitioned by
-    the month of that time, and a lookup reads only the months in the batch.
+    that time, and a lookup reads only the ranges that occur in the batch.
     """
 
     name: str
@@ -81,16 +84,11 @@ class SeenTable:
 
     def lookup(self, release: Release, rows: DataFrame) -> DataFrame:
         """The stored rows that have the ``id`` and time of one of these."""
-        if self.name not in release:
-            return rows.limit(0)
-        months = [month for (month,) in rows.select(period_start(self.time, "month")).distinct().collect()]
-        stored = release.read(self.name, matching=rows.select("id", self.time))
-        return stored.where(F.col("month").isin(months)).drop("month")
+        return release.read(self.name, Keys(rows.select(self.time, "id"))) if self.name in release else rows.limit(0)
 
     def add(self, release: Release, rows: DataFrame, seen: DataFrame) -> DataFrame:
         """Append those of the rows, one per key, that their :meth:`lookup` has not ``seen``, and return them."""
         same = [F.col(f"new.{column}").eqNullSafe(F.col(f"seen.{column}")) for column in self.key]
         unseen = rows.alias("new").join(seen.alias("seen"), same, "left_anti")
-        by_month = unseen.withColumn("month", period_start(self.time, "month")).hint("rebalance", "month")
-        release.append(self.name, by_month, Layout(partition_by=["month"]))
-        return release.written(self.name).drop("month")
+        release.append(self.name, unseen, ranged(self.time, TIME_BITS))
+        return release.appended(self.name)

@@ -16,9 +16,10 @@ from desklake.kpis.sla import breaches
 from desklake.operators.fact import is_live, ticket_states
 from desklake.operators.sequences import Along, max_before, per_key
 from desklake.operators.versions import first_per_key
+from desklake.sources.lookup import Keys
 from desklake.sources.scratch import materialize
-from desklake.sources.warehouse import Release, Warehouse
-from desklake.streaming.cycles import DEFAULT_CYCLE, SeenTable, start_cycles
+from desklake.sources.warehouse import Release, Warehouse, ranged
+from desklake.streaming.cycles import DEFAULT_CYCLE, TIME_BITS, SeenTable, start_cycles
 
 VOLUME = "window_volume"
 ALERTS = "sla_alerts"
@@ -50,10 +51,11 @@ def start_window_volume(
             .where("changes > 0")
             .drop("id")
         )
+        windows = Keys(fresh.select("window_start"))
         if VOLUME in release:
-            added = added.unionByName(release.read(VOLUME, matching=fresh.select("window_start").distinct()))
+            added = added.unionByName(release.read(VOLUME, windows))
         counts = added.groupBy(*cell).agg(F.sum("changes").alias("changes"), F.sum("tickets").alias("tickets"))
-        release.upsert(VOLUME, counts, key=["window_start"])
+        release.upsert(VOLUME, counts, ["window_start"], windows, ranged("window_start", TIME_BITS))
 
     activity = changes.select(
         "id",
@@ -73,13 +75,13 @@ def start_sla_alerts(
     def step(release: Release, rows: DataFrame, _batch: int) -> None:
         alerts = first_per_key(rows, key, ["seen_at", "seq"])
         if ALERTS in release:
-            raised = release.read(ALERTS, matching=rows.select(*key))
+            raised = release.read(ALERTS, Keys(rows.select(*key)))
             stands = F.expr(
                 """new.ticket_id = raised.ticket_id AND new.metric = raised.metric
                    AND (raised.seen_at, raised.seq) <= (new.seen_at, new.seq)"""
             )
             alerts = alerts.alias("new").join(raised.alias("raised"), stands, "left_anti")
-        release.upsert(ALERTS, alerts, key)
+        release.upsert(ALERTS, materialize(alerts), key)
 
     states = ticket_states(changes, carry=["seq"]).where(is_live())
     shown = breaches(states, policy, age=whole_minutes("created_at", "updated_at")).selectExpr(
@@ -125,11 +127,11 @@ def start_requester_bursts(
             reach = fresh.groupBy("requester_id").agg(
                 (F.min("created_at") - F.lit(gap)).alias("low"), (F.max("created_at") + F.lit(gap)).alias("high")
             )
-            nearby = release.read(_SESSIONS, matching=fresh.select("requester_id").distinct())
+            nearby = release.read(_SESSIONS, Keys(fresh.select("requester_id")))
             nearby = nearby.join(materialize(reach), "requester_id").where("ended_at >= low AND started_at <= high")
             spans = materialize(spans.unionByName(nearby.select(*spans.columns)))
-        absorbed = spans.select(*key).distinct()
-        release.upsert(_SESSIONS, merge_sessions(spans, gap), key, absorbed)
-        release.upsert(BURSTS, release.written(_SESSIONS).where(F.col("openings") >= min_openings), key, absorbed)
+        absorbed, sessions = Keys(spans.select(*key)), materialize(merge_sessions(spans, gap))
+        release.upsert(_SESSIONS, sessions, key, absorbed)
+        release.upsert(BURSTS, sessions.where(F.col("openings") >= min_openings), key, absorbed)
 
     return start_cycles(changes.select("id", "requester_id", "created_at").dropna(), warehouse, checkpoint, step, cycle)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +54,12 @@ def start_refresh(
     warehouse: Warehouse,
     checkpoint: str,
     cycle: str | None = DEFAULT_CYCLE,
-    reports: Callable[[DataFrame], Mapping[str, DataFrame]] | None = None,
+    reports: Callable[[Release], None] | None = None,
 ) -> StreamingQuery:
     """Keep the ticket tables and ``group_channel_dashboard`` current with a stream of the ticket feed.
 
-    ``reports`` may turn the fact into further tables, such as the five dashboards. Those are recomputed in
-    full on every cycle and published with the rest. Each cycle's row counts go to ``run_log``.
+    ``reports`` may add further tables to each cycle's release once it holds the changes, such as the star model
+    and the five dashboards. Each cycle's row counts go to ``run_log``.
     """
 
     def step(release: Release, rows: DataFrame, batch: int) -> None:
@@ -68,7 +68,7 @@ def start_refresh(
         counted = {"arrived": rows, "written": merge.written, "replaced": merge.replaced}
         log_run(release, "refresh", "loaded", counted)
         release.replace(BOARD, _board(release, merge, in_step))
-        for name, table in (reports(stored_fact(release)) if reports else {}).items():
-            release.replace(name, table)
+        if reports:
+            reports(release)
 
     return start_cycles(changes, warehouse, checkpoint, step, cycle)

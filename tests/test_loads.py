@@ -1,5 +1,7 @@
 """Merging changes into stored tables, the star model, and the logs that loads keep. All input is made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,26 @@ def test_only_a_newer_version_replaces_a_ticket_and_all_that_hangs_on_it(spark,
     assert ticket_rows(warehouse) == merged
 
 
+def test_a_batch_of_one_ticket_reads_and_rewrites_only_its_own_range(spark, warehouse):
+    ids = [5, 70_000, 70_001, 140_000]
+    load.upsert_tickets(warehouse, ticket_feed(spark, *[ticket(n, n, "2020-01-01", tags=["a"]) for n in ids]), batch=0)
+    names, before = (*TICKET_KEYS, load.STATE), warehouse.current()
+    others = {folder for name in names for folder in before.folders(name) if not folder.endswith("=1")}
+    assert len(others) == 2 * len(names)
+    # The other ranges' files are deliberately corrupted, so that to read one would fail the merge.
+    contents = {file: file.read_bytes() for folder in others for file in Path(folder).glob("*.parquet")}
+    for file in contents:
+        file.write_bytes(b"unreadable")
+    load.upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 70_000, "2020-01-02", tags=["b"])), batch=1)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    after = warehouse.current()
+    assert {folder for name in names for folder in set(after.folders(name)) & set(before.folders(name))} == others
+    assert_rows(after.read("tags"), [(n, "b" if n == 70_000 else "a") for n in ids])
+    assert "Join" not in after.read("tickets")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_snapshots_ticket_without_an_update_time_gives_way_to_any_version(spark, warehouse):
     refresh_from_pairs(warehouse, snapshot_pairs(spark, ([{"id": 1, "status": "undated", "tags": ["a"]}], [])))
     load.upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 1, "2019-01-01", status="dated")), batch=1)

@@ -3,7 +3,7 @@
 import pytest
 
 from desklake.catalog import named_queries
-from desklake.sources.lookup import BROADCAST_SETTING
+from desklake.sources.lookup import BROADCAST_SETTING, RANGE_SETTING
 from desklake.statements import statement_for
 from tests.support import assert_matches_sql, data_folder, settings
 
@@ -21,6 +21,7 @@ ORDERED_BY_KEY = (
     "agent_peak_load",
     "repeat_contacts",
     "stream_requester_bursts",
+    "incremental_extract",
 )
 LOOKING_UP_KEYS = ("warehouse_upsert", "users_upsert", "stream_cycle_volume", "stream_sla_alerts")
 
@@ -54,10 +55,10 @@ def test_with_batches_too_large_to_broadcast(spark, awkward_data, name):
 
 
 @pytest.mark.parametrize("name", ["stream_refresh", "stream_cycle_volume", "stream_requester_bursts"])
-def test_with_repeated_deliveries_and_folded_layers(spark, awkward_data, monkeypatch, name):
+def test_with_repeated_deliveries_and_narrow_ranges(spark, awkward_data, monkeypatch, name):
     def overlapping(archive, _cuts):
         return [archive.where(f"pmod(hash(id, fetched_at), 3) = {number % 3}") for number in range(4)]
 
     monkeypatch.setattr("desklake.streaming.queries.split_by_arrival", overlapping)
-    monkeypatch.setattr("desklake.sources.warehouse.MAX_LAYERS", 2)
-    check(spark, name, awkward_data)
+    with settings(spark, {RANGE_SETTING: "5"}):
+        check(spark, name, awkward_data)

@@ -1,4 +1,4 @@
-"""Publishing tables together, upserting in layers, and the scratch space."""
+"""Publishing tables together, upserting by ranges, and the scratch space."""
 
 import random
 from pathlib import Path
@@ -7,8 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from desklake.sources import warehouse as storage
-from desklake.sources.lookup import BROADCAST_SETTING, KeySet
+from desklake.sources.lookup import BROADCAST_SETTING, RANGE_SETTING, Keys
 from desklake.sources.scratch import materialize, shared_folder, work_scope
 from tests.support import assert_rows, rows, settings
 
@@ -44,18 +43,17 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert rows(warehouse.read("a")) == [(1, "faster")]
 
 
-def test_layers_fold_without_changing_any_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_LAYERS", 3)
+def test_tables_follow_a_series_of_upserts_and_appends(spark, warehouse):
     draw = random.Random(2)
     keyed, sets, log = {}, {}, []
-    for batch in range(9):
-        keys = draw.sample(range(12), 4) if batch else range(3000)
+    for batch in range(6):
+        keys = draw.sample(range(-4, 16), 4) if batch else range(12)
         one_each = [(key, f"{batch}-{draw.random()}") for key in keys]
         some_each = {key: [(key, value)] * draw.randrange(3) for key, value in one_each}
-        with warehouse.release() as release:
+        with settings(spark, {RANGE_SETTING: "1"}), warehouse.release() as release:
             changes = pairs(spark, *one_each)
             release.upsert("keyed", changes, ["key"])
-            release.upsert("sets", pairs(spark, *sum(some_each.values(), [])), ["key"], replacing=changes)
+            release.upsert("sets", pairs(spark, *sum(some_each.values(), [])), ["key"], Keys(changes.select("key")))
             release.append("log", changes)
         keyed |= dict(one_each)
         sets |= some_each
@@ -64,20 +62,15 @@ def test_layers_fold_without_changing_any_table(spark, warehouse, monkeypatch):
     assert_rows(warehouse.read("keyed"), list(keyed.items()))
     assert_rows(warehouse.read("sets"), sum(sets.values(), []))
     assert_rows(warehouse.read("log"), log)
-    layers = {Path(file).parent.name for file in warehouse.read("keyed").inputFiles()}
-    assert len(layers) <= 3
-    assert min(layers).startswith("layer=0000000001-"), "the large first layer should not have been rewritten"
+    assert_rows(spark.read.parquet(*warehouse.current().folders("keyed")), list(keyed.items()))
 
 
-def test_only_layers_that_no_kept_release_reads_are_unused(spark, warehouse):
-    assert warehouse.unused_folders() == []
-    warehouse.publish("steady", pairs(spark, (1, "kept")))
-    first, _, _ = (warehouse.publish("a", pairs(spark, (1, value))).inputFiles()[0] for value in "xyz")
-    with warehouse.release() as under_way:
-        under_way.replace("a", pairs(spark, (1, "pending")))
-        under_way.read("a")
-        (unused,) = warehouse.unused_folders(keep=2)
-    assert Path(urlparse(unused).path) == Path(urlparse(first).path).parent
+def test_sparse_ids_get_ranges_wide_enough_to_be_few(spark, warehouse):
+    with warehouse.release() as release:
+        release.upsert("dense", spark.range(200_000), ["id"])
+        release.upsert("sparse", spark.range(5_000).selectExpr("xxhash64(id) AS id"), ["id"])
+    assert len(release.folders("dense")) == 4
+    assert len(release.folders("sparse")) <= 16
 
 
 def test_a_table_keeps_its_columns_and_its_key(spark, warehouse):
@@ -85,27 +78,28 @@ def test_a_table_keeps_its_columns_and_its_key(spark, warehouse):
         release.upsert("a", pairs(spark, (1, "x")), ["key"])
     with pytest.raises(ValueError, match="other columns"), warehouse.release() as release:
         release.upsert("a", spark.range(1).toDF("key"), ["key"])
-    with pytest.raises(ValueError, match="same way"), warehouse.release() as release:
-        release.append("a", pairs(spark, (1, "x")))
+    with pytest.raises(ValueError, match="must begin with key"), warehouse.release() as release:
+        release.upsert("a", pairs(spark, (1, "x")), ["value"])
 
 
-def test_keys_too_many_to_broadcast_are_found_through_a_bitmap(spark):
+@pytest.mark.parametrize("limit", [491, 492])
+def test_keys_are_broadcast_only_if_the_distinct_ones_are_few_enough(spark, limit):
     stored = spark.range(20_000).selectExpr("id", "string(id % 2) AS kind", "-id AS value")
     wanted = spark.range(0, 30_000, 61).selectExpr("int(id) AS id", "'1' AS kind")
-    expected = [(n, "1", -n) for n in range(61, 20_000, 122)]
-    assert_rows(KeySet(wanted).find_in(stored), expected)
-    with settings(spark, {BROADCAST_SETTING: "100"}):
-        keys = KeySet(wanted.union(wanted))
-    assert_rows(keys.find_in(stored), expected)
-    assert keys.candidates_in(stored).count() < 2_000
+    with settings(spark, {BROADCAST_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = Keys(wanted.union(wanted)).find_in(stored)
+        assert ("Broadcast" in found._jdf.queryExecution().executedPlan().toString()) == (limit == wanted.count())
+        assert_rows(found, [(n, "1", -n) for n in range(61, 20_000, 122)])
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    with work_scope():
+    with work_scope() as keep:
+        kept = keep(spark.range(2))
         folder = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path).parent
         assert folder.parent == Path(urlparse(shared_folder(spark)).path)
         assert folder.exists()
     assert not folder.exists()
+    assert kept.count() == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
