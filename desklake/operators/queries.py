@@ -12,8 +12,10 @@ from desklake.defaults import EXPORT_START
 from desklake.functions.time import instant
 from desklake.operators import records, tables, versions
 from desklake.operators.pages import page_records
+from desklake.plans.logs import stored_cursor
 from desklake.schemas import Field
 from desklake.sources import inputs
+from desklake.sources.warehouse import Warehouse
 
 LOOKUP_PATHS = (
     "$.subject",
@@ -56,8 +58,12 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.union_batches(*[rows.select(F.lit(name).alias("batch"), "*") for name, rows in batches.items()])
 
 
-def changed_since(spark: SparkSession, data_dir: str, start_time: int = EXPORT_START) -> DataFrame:
-    """The deliveries that an export starting at an epoch second would contain."""
+def changed_since(
+    spark: SparkSession, data_dir: str, start_time: int = EXPORT_START, warehouse: str | None = None
+) -> DataFrame:
+    """The deliveries that an export would contain, from an epoch second or from a warehouse's stored cursor."""
+    if warehouse:
+        _, start_time = stored_cursor(Warehouse(spark, warehouse), start_time)
     changes = versions.changed_since(inputs.ticket_feed(spark, data_dir), start_time)
     return changes.select("seq", "id", "created_at", "updated_at", "generated_timestamp", "status")
 

@@ -3,7 +3,7 @@
 For ``tickets`` and for ``users`` it keeps three tables, each replaced export by export:
 
 * ``<entity>_snapshot``: files that each hold a JSON array of whole records, in a folder per export;
-* ``<entity>_exports``: whether each export's pages were complete, and the records written for it;
+* ``<entity>_exports``: whether each export's pages were complete, its number of records, and its folder;
 * ``<entity>_columns``: the flattened column names in each snapshot, their number and the record count.
 """
 
@@ -15,17 +15,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from desklake.functions.json import canonical_json, json_path_value
+from desklake.defaults import EXPORT_START
+from desklake.functions.casts import cast_scalar
+from desklake.functions.json import canonical_json, json_path_value, parse_document
 from desklake.operators.pages import followed_pages, page_chains, page_rows, parse_pages, responses_of
-from desklake.operators.profile import record_shape, schema_profile
+from desklake.operators.profile import schema_profile
 from desklake.operators.records import union_batches
-from desklake.operators.versions import dedup_versions
+from desklake.operators.sequences import in_order, max_before
+from desklake.operators.versions import dedup_versions, first_seen
+from desklake.plans.logs import CURSOR, stored_cursor
+from desklake.plans.staging import BY_EXPORT
+from desklake.sources.lookup import Keys
 from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.snapshots import array_documents, json_arrays
 from desklake.sources.warehouse import Release, Warehouse
 
 # A large export is spread over many files, each built by one task from at most this many pages.
 PAGES_PER_FILE = 8
+_EXPORT = ["export_id"]
+_VERSION = ["export_id", "id", "updated_at"]
 
 
 class Extract(NamedTuple):
@@ -38,25 +46,32 @@ class Extract(NamedTuple):
 def _decode(pages: DataFrame, entity: str, listed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Parse every page once, into a table of its records and a table of the exports' page chains."""
     columns = {name: json_path_value("record", f"$.{name}") for name in listed}
-    columns |= {"json": canonical_json("record"), "shape": record_shape()}
+    columns |= {"json": canonical_json("record")}
     rows = materialize(page_rows(parse_pages(pages, entity)).withColumns(columns).drop("record"))
     return rows, materialize(page_chains(responses_of(rows)))
 
 
-def _write(release: Release, entity: str, records: DataFrame, chains: DataFrame, saved: str) -> DataFrame:
-    """Write the snapshots of the chains that meet the ``saved`` condition, and report on all chains."""
-    key = ["export_id"]
-    exports = chains.where(saved).select(*key)
-    # Every saved export gets its first file, which holds an empty array if there are no records.
-    parts = union_batches(records.select(*key, "page_no", "pos", "json"), exports.withColumn("page_no", F.lit(0)))
+def _write_snapshots(release: Release, name: str, records: DataFrame, exports: DataFrame) -> None:
+    """Replace the snapshots of some exports. Each gets its first file, if only with an empty array."""
+    parts = union_batches(records.select(*_EXPORT, "page_no", "pos", "json"), exports.withColumn("page_no", F.lit(0)))
     parts = parts.withColumn("part", F.floor(F.col("page_no") / PAGES_PER_FILE))
-    files = array_documents(parts, [*key, "part"], order=["page_no", "pos"]).drop("part")
-    release.upsert(f"{entity}_snapshot", files, key, replacing=exports, layout=json_arrays(*key))
-    release.upsert(f"{entity}_columns", schema_profile(records, by=key), key, replacing=exports)
+    files = array_documents(parts, [*_EXPORT, "part"], order=["page_no", "pos"]).drop("part")
+    release.upsert(name, files, _EXPORT, Keys(exports, distinct=True), json_arrays("export_id"))
+
 
-    counted = chains.join(records.groupBy(*key).count(), key, "left")
-    report = counted.withColumn("records", F.when(F.expr(saved), F.zeroifnull("count"))).drop("count")
-    release.upsert(f"{entity}_exports", report, key)
+def _write(
+    release: Release, entity: str, records: DataFrame, listing: DataFrame, chains: DataFrame, saved: str
+) -> DataFrame:
+    """Write the snapshots of the chains that meet the ``saved`` condition, and report on all chains."""
+    exports = chains.where(saved).select(*_EXPORT)
+    _write_snapshots(release, f"{entity}_snapshot", records, exports)
+    profile = schema_profile(records.withColumn("record", parse_document("json")), by=_EXPORT)
+    release.upsert(f"{entity}_columns", profile, _EXPORT, Keys(exports, distinct=True), BY_EXPORT)
+
+    folder = F.concat(F.lit(f"{release.new_folder(f'{entity}_snapshot')}/export_id="), "export_id")
+    outputs = {"records": F.when(F.expr(saved), F.zeroifnull("count")), "folder": F.when(F.expr(saved), folder)}
+    report = chains.join(listing.groupBy(*_EXPORT).count(), _EXPORT, "left").withColumns(outputs).drop("count")
+    release.upsert(f"{entity}_exports", report, _EXPORT, Keys(chains.select(*_EXPORT), distinct=True), BY_EXPORT)
     return report
 
 
@@ -73,12 +88,12 @@ def extract_tickets(release: Release, pages: DataFrame) -> Extract:
     kept = materialize(
         dedup_versions(
             found.select("response_id", "export_id", "page_no", "pos", *listed),
-            keys=["export_id", "id", "updated_at"],
+            keys=_VERSION,
             arrival=["page_no", "pos"],
         )
     )
     records = rows.join(kept, ["response_id", "pos"], "left_semi")
-    report = _write(release, "tickets", records, chains, saved="complete")
+    report = _write(release, "tickets", records, kept, chains, saved="complete")
     return Extract(report, kept.select("export_id", "page_no", "pos", *listed, "copies"))
 
 
@@ -88,7 +103,7 @@ def extract_users(release: Release, pages: DataFrame) -> Extract:
     rows, chains = _decode(pages, "users", listed)
     followed = materialize(followed_pages(responses_of(rows), chains).select("response_id", "complete"))
     records = rows.where("pos IS NOT NULL").join(followed, "response_id")
-    report = _write(release, "users", records, chains, saved="first_absent_page > 0")
+    report = _write(release, "users", records, records, chains, saved="first_absent_page > 0")
     return Extract(report, records.select("export_id", "page_no", "pos", *listed, "complete"))
 
 
@@ -98,7 +113,7 @@ def run_extract(warehouse: Warehouse, ticket_pages: DataFrame, user_pages: DataF
     Stores and returns each export's ``outcome`` and record counts. A snapshot that is not written keeps
     whatever an earlier run stored for that export.
     """
-    with work_scope(), warehouse.release() as release:
+    with work_scope() as keep, warehouse.release() as release:
         tickets = extract_tickets(release, ticket_pages).exports
         attempted = user_pages.join(tickets.where("complete"), "export_id", "left_semi")
         users = extract_users(release, attempted).exports
@@ -113,6 +128,55 @@ def run_extract(warehouse: Warehouse, ticket_pages: DataFrame, user_pages: DataF
             .when(~F.col("complete"), "users_partial")
             .otherwise("complete")
         )
-        report = runs.select("export_id", outcome.alias("outcome"), "ticket_records", "user_records")
-        release.upsert("extract_runs", report, key=["export_id"])
-    return release.written("extract_runs")
+        report = keep(runs.select("export_id", outcome.alias("outcome"), "ticket_records", "user_records"))
+        release.upsert("extract_runs", report, _EXPORT, layout=BY_EXPORT)
+    return report
+
+
+def _with_cursors(chains: DataFrame, found: DataFrame, cursor: int) -> DataFrame:
+    """Add each export's cursors. A cursor only ever moves to a greater stamp, so it is a running maximum."""
+    newest = found.groupBy(*_EXPORT).agg(F.max("stamp").alias("newest"))
+    ordered = in_order(materialize(chains.join(newest, _EXPORT, "left")), _EXPORT, reached=max_before(F.col("newest")))
+    started = ordered.withColumn("start_cursor", F.greatest("reached", F.lit(cursor)))
+    return started.withColumn("end_cursor", F.greatest("start_cursor", "newest")).drop("newest", "reached")
+
+
+def extract_changes(warehouse: Warehouse, pages: DataFrame, start: int = EXPORT_START) -> DataFrame:
+    """Extract from each new, complete ticket export what changed since the cursor, and move the cursor on.
+
+    The cursor is an epoch second: the stored one, or else ``start``. It is published together with the records,
+    so it never gets ahead of them. These go to ``changes_snapshot`` as JSON and are listed in ``changes``, which
+    is returned whole. ``changes_set_aside`` has the records that were ``late`` or had ``no_timestamp`` or a
+    ``malformed_timestamp``, and ``changes_exports`` each export's outcome, cursors and counts.
+    """
+    last_export, cursor = stored_cursor(warehouse, start)
+    new_pages = pages if last_export is None else pages.where(F.col("export_id") > last_export)
+    with work_scope(), warehouse.release() as release:
+        rows, chains = _decode(new_pages, "tickets", ["id", "updated_at", "generated_timestamp"])
+        followed = materialize(followed_pages(responses_of(rows), chains.where("complete")).select("response_id"))
+        found = rows.where("pos IS NOT NULL").join(followed, "response_id", "left_semi")
+        found = found.withColumn("stamp", cast_scalar("generated_timestamp", "bigint"))
+        exports = materialize(_with_cursors(chains, found, cursor))
+        reason = (
+            F.when(F.col("generated_timestamp").isNull(), "no_timestamp")
+            .when(F.col("stamp").isNull(), "malformed_timestamp")
+            .when(F.col("stamp") < F.col("start_cursor"), "late")
+        )
+        judged = found.join(exports, _EXPORT).withColumn("reason", reason)
+        set_aside = judged.where("reason IS NOT NULL").select(*_EXPORT, "page_no", "pos", "reason", "json")
+        release.append("changes_set_aside", set_aside)
+
+        place = [*_EXPORT, "page_no", "pos"]
+        listed = [*place, "id", "updated_at", "stamp AS generated_timestamp", "start_cursor", "end_cursor"]
+        release.append("changes", first_seen(judged.where("reason IS NULL").selectExpr(*listed), _VERSION, place))
+        kept, complete = release.appended("changes"), exports.where("complete")
+        _write_snapshots(release, "changes_snapshot", found.join(kept, place, "left_semi"), complete.select(*_EXPORT))
+
+        report = exports
+        for name, counted in (("records", kept), ("set_aside", release.appended("changes_set_aside"))):
+            counts = counted.groupBy(*_EXPORT).agg(F.count("*").alias(name))
+            report = report.join(counts, _EXPORT, "left").fillna({name: 0})
+        release.upsert("changes_exports", report, _EXPORT, Keys(exports.select(*_EXPORT), distinct=True), BY_EXPORT)
+        if not complete.isEmpty():
+            release.replace(CURSOR, complete.selectExpr("max(export_id) AS run_id", "max(end_cursor) AS end_cursor"))
+    return release.read("changes")

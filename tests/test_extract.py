@@ -7,10 +7,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from desklake.plans import end_to_end, extract
+from desklake.operators.queries import changed_since
+from desklake.plans import end_to_end, extract, new_columns
 from desklake.plans.full_refresh import refresh_from_export
+from desklake.plans.load import upsert_tickets
+from desklake.plans.logs import stored_cursor
 from desklake.plans.staging import stage_pages, staged_pages
-from tests.builders import pages, ticket_page, user_page
+from desklake.schemas import LATE_TICKET_COLUMNS, Field
+from tests.builders import pages, ticket, ticket_feed, ticket_page, user_page
 from tests.support import assert_rows, rows
 
 NEW = {"updated_at": "2020-01-01T00:00:00Z", "id": 1, "status": "new", "extra": {"z": None, "a": {}}}
@@ -75,6 +79,60 @@ def test_a_rerun_replaces_snapshots_but_keeps_users_it_could_not_fetch(spark, wa
     assert snapshots(warehouse, "tickets") == {1: [SOLVED]}
     assert snapshots(warehouse, "users") == {1: [USER]}
     assert rows(warehouse.read("extract_runs")) == [(1, "users_failed", 1, None)]
+    (folder,) = warehouse.current().folders("tickets_snapshot")
+    assert rows(warehouse.read("tickets_exports"), "folder") == [(folder,)]
+    assert [json.loads(file.read_text("utf-8")) for file in Path(folder).glob("part-*")] == [[SOLVED]]
+
+
+def test_each_extract_of_changes_starts_from_the_stored_cursor(spark, warehouse, tmp_path):
+    def changed(number, stamp):
+        return {"id": number, "generated_timestamp": stamp, "note": None}
+
+    responses = [
+        (1, 0, 200, ticket_page([changed(1, 99), changed(2, 100), changed(3, "300"), changed(3, 310)], last=True)),
+        (2, 0, 200, ticket_page([changed(4, 309), changed(5, 310), changed(6, "x"), changed(7, None)], last=False)),
+        (2, 1, 200, ticket_page([changed(4, 400)], last=True)),
+        (3, 0, 200, ticket_page([changed(8, 999)], last=False)),
+    ]
+    extract.extract_changes(warehouse, pages(spark, *responses[:2]), start=100)
+    assert stored_cursor(warehouse) == (1, 310)
+    listed = extract.extract_changes(warehouse, pages(spark, *responses), start=0)
+    cursors = [("2", 100, 310), ("3", 100, 310), ("4", 310, 400), ("5", 310, 400)]
+    assert rows(listed, "id", "start_cursor", "end_cursor") == cursors
+    assert snapshots(warehouse, "changes") == {
+        1: [changed(2, 100), changed(3, "300")], 2: [changed(5, 310), changed(4, 400)]
+    }
+    reasons = [(1, "late"), (2, "late"), (2, "malformed_timestamp"), (2, "no_timestamp")]
+    assert rows(warehouse.read("changes_set_aside"), "export_id", "reason") == reasons
+    report = rows(warehouse.read("changes_exports"), "export_id", "complete", "end_cursor", "records", "set_aside")
+    assert report == [(1, True, 310, 2, 1), (2, True, 400, 2, 3), (3, False, 400, 0, 0)]
+
+    feed = ticket_feed(spark, *[ticket(n, n, "2020-01-01", generated_timestamp=n) for n in (399, 400)])
+    feed.write.parquet(str(tmp_path / "ticket_feed.parquet"))
+    assert rows(changed_since(spark, str(tmp_path), warehouse=warehouse.root), "id") == [(400,)]
+
+
+def test_added_columns_come_from_the_stored_record_and_change_nothing_else(spark, warehouse):
+    def rated(record, score, **rating):
+        return {**record, "satisfaction_rating": {"score": score, **rating}}
+
+    records = [
+        rated(NEW, "old"), rated(SOLVED, "s" * 60), rated(SOLVED, "copy"), rated({**NEW, "id": 2}, {}, rated_at="x")
+    ]
+    end_to_end.load_pages(warehouse, pages(spark, (1, 0, 200, ticket_page(records, last=True))))
+    before = warehouse.read("tickets")
+    for _ in range(2):
+        new_columns.add_columns(warehouse, LATE_TICKET_COLUMNS)
+        assert rows(warehouse.read("tickets"), *before.columns) == rows(before)
+        assert rows(warehouse.read("tickets"), "id", "rating_score", "rated_at") == [
+            (1, "s" * 50, None), (2, None, None)
+        ]
+        assert rows(warehouse.read(new_columns.REJECTS)) == [(2, "satisfaction_rating.rated_at", "timestamp", "x")]
+    with pytest.raises(ValueError, match="own status"):
+        new_columns.add_columns(warehouse, [Field("Status", "$.other")])
+
+    upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 3, "2020-01-01")), batch=1)
+    assert rows(warehouse.read("tickets"), "id", "rating_score") == [(1, "s" * 50), (2, None), (3, None)]
 
 
 def test_a_partial_list_of_users_is_saved_but_never_loaded(spark, warehouse):
@@ -101,7 +159,7 @@ def test_staging_keeps_bodies_as_they_are_and_each_only_once(spark, warehouse):
     assert rows(staged_pages(warehouse, "tickets")) == rows(first.union(second))
     assert rows(staged_pages(warehouse, "tickets", export_id=-1)) == rows(first.where("export_id = -1"))
     replayed = staged_pages(warehouse, "users", export_id=40)
-    assert "/entity=users/export_block=32/" in replayed.select(F.input_file_name()).first()[0]
+    assert "/export_block=32/entity=users/" in replayed.select(F.input_file_name()).first()[0]
 
 
 def test_the_whole_flow_sets_faults_aside_and_survives_a_stop(spark, warehouse, monkeypatch):
