@@ -7,19 +7,30 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
 from desklake import schemas
 from desklake.catalog import named_queries
+from desklake.defaults import EXPORT_START
+from desklake.operators.records import shred_entity
 from desklake.plans.entities import load_entity
-from desklake.plans.extract import run_extract
+from desklake.plans.extract import extract_changes, run_extract
 from desklake.plans.full_refresh import refresh_from_export, refresh_from_files
+from desklake.plans.load import replace_groups
+from desklake.plans.logs import stored_cursor
+from desklake.plans.new_columns import add_columns
+from desklake.plans.reporting import rebuild_reports, write_reports
+from desklake.plans.staging import with_entity
 from desklake.plans.update import update_from_pages
 from desklake.session import DOCUMENT_SETTINGS, get_session
 from desklake.sources.files import json_array_scan, read_page_files
-from desklake.sources.warehouse import Warehouse
-from desklake.streaming.cycles import DEFAULT_CYCLE, read_arrivals
+from desklake.sources.warehouse import Release, Warehouse
+from desklake.streaming.cycles import DEFAULT_BATCH_BYTES, DEFAULT_CYCLE, read_arrivals
+from desklake.streaming.pages import start_page_refresh
 from desklake.streaming.refresh import start_refresh
 
 
@@ -59,6 +70,36 @@ def _extract(args: argparse.Namespace) -> int:
     return 0 if report.where("outcome != 'complete'").isEmpty() else 1
 
 
+def _changes(args: argparse.Namespace) -> int:
+    warehouse = Warehouse(get_session(args.master, DOCUMENT_SETTINGS), args.output)
+    extract_changes(warehouse, read_page_files(warehouse.spark, args.tickets), args.start_time)
+    print(stored_cursor(warehouse, args.start_time)[1])
+    return 0
+
+
+def _list_file(spark: SparkSession, path: str | None, fields: Sequence[schemas.Field]) -> DataFrame | None:
+    """A short list, such as the groups or the targets, from Parquet or from a JSON array."""
+    if path is None:
+        return None
+    rows = spark.read.parquet(path) if path.endswith(".parquet") else shred_entity(json_array_scan(spark, path), fields)
+    listed = rows.select(*[field.name for field in fields]).dropna(subset=fields[0].name)
+    if listed.isEmpty():
+        raise SystemExit(f"{path} has no record with a {fields[0].name}")
+    return listed
+
+
+def _report_time(args: argparse.Namespace) -> datetime:
+    return args.as_of or datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _add_reports(args: argparse.Namespace, release: Release) -> None:
+    """Add the groups and the reports to a load, as far as the command was given their lists."""
+    if args.groups:
+        replace_groups(release, _list_file(release.spark, args.groups, schemas.GROUPS))
+    if args.targets:
+        write_reports(release, _list_file(release.spark, args.targets, schemas.SLA_TARGETS), _report_time(args))
+
+
 def _show_last_run(warehouse: Warehouse) -> None:
     tables = warehouse.current()
     tables.read("run_log").where(f"release = {tables.number}").show(truncate=False)
@@ -69,7 +110,7 @@ def _refresh(args: argparse.Namespace) -> int:
     if bool(args.tickets) != from_files or bool(args.users) != from_files:
         raise SystemExit("give either --export, or both --tickets and --users")
     warehouse = Warehouse(get_session(args.master, DOCUMENT_SETTINGS), args.output)
-    options = {"truncate": not args.keep_text}
+    options = {"truncate": not args.keep_text, "groups": _list_file(warehouse.spark, args.groups, schemas.GROUPS)}
     if from_files:
         report = refresh_from_files(warehouse, args.tickets, args.users, args.pair_pattern, args.split, **options)
     else:
@@ -85,25 +126,52 @@ def _refresh(args: argparse.Namespace) -> int:
 def _update(args: argparse.Namespace) -> int:
     spark = get_session(args.master, DOCUMENT_SETTINGS)
     warehouse = Warehouse(spark, args.output)
-    update_from_pages(warehouse, read_page_files(spark, args.tickets), read_page_files(spark, args.users))
+    pages = read_page_files(spark, args.tickets), read_page_files(spark, args.users)
+    update_from_pages(warehouse, *pages, reports=partial(_add_reports, args))
     _show_last_run(warehouse)
     return 0
 
 
+def _reports(args: argparse.Namespace) -> int:
+    spark = get_session(args.master)
+    policy = _list_file(spark, args.targets, schemas.SLA_TARGETS)
+    rebuild_reports(Warehouse(spark, args.output), policy, _report_time(args)).show(args.rows, truncate=40)
+    return 0
+
+
+def _fields(args: argparse.Namespace) -> list[schemas.Field]:
+    return [schemas.Field(**column) for column in json.loads(Path(args.columns).read_text("utf-8"))]
+
+
 def _entity(args: argparse.Namespace) -> int:
-    fields = [schemas.Field(**column) for column in json.loads(Path(args.columns).read_text("utf-8"))]
     spark = get_session(args.master, DOCUMENT_SETTINGS)
-    table = load_entity(Warehouse(spark, args.output), args.name, json_array_scan(spark, args.files), fields)
+    table = load_entity(Warehouse(spark, args.output), args.name, json_array_scan(spark, args.files), _fields(args))
     table.show(args.rows, truncate=40)
     return 0
 
 
+def _widen(args: argparse.Namespace) -> int:
+    warehouse = Warehouse(get_session(args.master, DOCUMENT_SETTINGS), args.output)
+    add_columns(warehouse, _fields(args))
+    _show_last_run(warehouse)
+    return 0
+
+
 def _follow(args: argparse.Namespace) -> int:
-    spark = get_session(args.master)
-    changes = read_arrivals(spark, args.inbox, schemas.TICKET_FEED_SCHEMA)
+    if bool(args.inbox) == all((args.tickets, args.users, args.groups, args.targets)):
+        raise SystemExit("give either --inbox, or --tickets and --users with --groups and --targets")
+    spark = get_session(args.master, None if args.inbox else DOCUMENT_SETTINGS)
     warehouse = Warehouse(spark, args.output)
-    cycle = None if args.once else args.cycle
-    start_refresh(changes, warehouse, f"{warehouse.root}/checkpoint", cycle).awaitTermination()
+    schedule = warehouse, f"{warehouse.root}/checkpoint", None if args.once else args.cycle
+    if args.inbox:
+        changes = read_arrivals(spark, args.inbox, schemas.TICKET_FEED_SCHEMA, args.batch_bytes)
+        query = start_refresh(changes, *schedule, reports=partial(_add_reports, args))
+    else:
+        folders = {"tickets": args.tickets, "users": args.users}
+        pages = {name: read_arrivals(spark, at, schemas.PAGE_SCHEMA, args.batch_bytes) for name, at in folders.items()}
+        lists = _list_file(spark, args.groups, schemas.GROUPS), _list_file(spark, args.targets, schemas.SLA_TARGETS)
+        query = start_page_refresh(with_entity(pages), *lists, partial(_report_time, args), *schedule)
+    query.awaitTermination()
     return 0
 
 
@@ -114,9 +182,11 @@ def _sql(args: argparse.Namespace) -> int:
     return 0
 
 
-def _unused(args: argparse.Namespace) -> int:
-    for folder in Warehouse(get_session(args.master), args.warehouse).unused_folders(args.keep):
-        print(folder)
+def _folders(args: argparse.Namespace) -> int:
+    tables = Warehouse(get_session(args.master), args.warehouse).current()
+    for name in args.tables or tables.names():
+        for folder in tables.folders(name):
+            print(folder)
     return 0
 
 
@@ -145,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "turn page files into snapshots; exits with 1 if an export broke off")
     update = command("update", _update, "merge the page files that are new since the last update into the tables")
     for from_pages in (extract, update):
-        from_pages.add_argument("--tickets", required=True, help="folder of <export id>/page-<number>.json files")
+        from_pages.add_argument("--tickets", required=True, help="folder of <export>/page-<number>.json files")
         from_pages.add_argument("--users", required=True, help="the same for users")
         from_pages.add_argument("--output", required=True, help="warehouse folder")
 
@@ -158,25 +228,44 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--split", action="store_true", help="read large files, indented by 2, with many tasks")
     refresh.add_argument("--keep-text", action="store_true", help="do not cut text to the column widths")
 
+    changes = command("changes", _changes, "extract what changed since the stored cursor, and print the next cursor")
+    changes.add_argument("--tickets", required=True, help="folder of <export>/page-<number>.json files")
+    changes.add_argument("--start-time", type=int, default=EXPORT_START, help="epoch second, if no cursor is stored")
+    changes.add_argument("--output", required=True, help="warehouse folder")
+
     entity = command("entity", _entity, "load a further table from snapshot files")
     entity.add_argument("name", help="name of the table")
-    entity.add_argument("--columns", required=True, help="JSON file with a list of {name, path, type, width}")
     entity.add_argument("--files", required=True, help="file or folder of JSON arrays")
-    entity.add_argument("--output", required=True, help="warehouse folder")
-
-    follow = command("follow", _follow, "keep the ticket tables and the dashboard current")
-    follow.add_argument("--inbox", required=True, help="folder in which Parquet files of the ticket feed land")
+    widen = command("widen", _widen, "add columns to the tickets table, and fill them from the staged pages")
+    for by_columns in (entity, widen):
+        by_columns.add_argument("--columns", required=True, help="JSON file with a list of {name, path, type, width}")
+        by_columns.add_argument("--output", required=True, help="warehouse folder")
+
+    follow = command("follow", _follow, "keep the tables and the reports current")
+    follow.add_argument("--inbox", help="folder in which Parquet files of the ticket feed land")
+    follow.add_argument("--tickets", help="instead of that, a folder in which Parquet files of ticket responses land")
+    follow.add_argument("--users", help="the same for users")
     follow.add_argument("--output", required=True, help="warehouse folder, which also holds the checkpoint")
     follow.add_argument("--cycle", default=DEFAULT_CYCLE, help="time between refreshes (default: %(default)s)")
-    follow.add_argument("--once", action="store_true", help="catch up with the inbox and stop")
+    follow.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most input for one refresh")
+    follow.add_argument("--once", action="store_true", help="catch up with what has landed and stop")
+
+    reports = command("reports", _reports, "rebuild the star model and the five dashboards from the stored tables")
+    reports.add_argument("--output", required=True, help="warehouse folder")
+    for loading in (refresh, update, follow):
+        loading.add_argument("--groups", help="JSON array or .parquet table of the teams' id and name, to load too")
+    for reporting in (update, follow, reports):
+        purpose = "JSON array or .parquet table of the service targets; with it, the reports are published too"
+        reporting.add_argument("--targets", required=reporting is reports, help=purpose)
+        reporting.add_argument("--as-of", type=datetime.fromisoformat, help="report time in UTC (default: now)")
 
     sql = command("sql", _sql, "run a Spark SQL statement over a warehouse's tables")
     sql.add_argument("statement")
     sql.add_argument("--warehouse", required=True, help="warehouse folder")
 
-    unused = command("unused", _unused, "list the folders of a warehouse that are safe to remove")
-    unused.add_argument("--warehouse", required=True, help="warehouse folder")
-    unused.add_argument("--keep", type=int, default=32, help="releases to keep readable (default: %(default)s)")
+    folders = command("folders", _folders, "list the folders that make up a warehouse's tables now")
+    folders.add_argument("tables", nargs="*", help="by default, all")
+    folders.add_argument("--warehouse", required=True, help="warehouse folder")
     return parser
 
 

@@ -86,22 +86,27 @@ def efficiency(fact: DataFrame, groups: DataFrame, clock: str = "calendar") -> D
     return means.join(names, "group_id", "left").select("group_id", "group_name", *means.columns[1:])
 
 
-def analytics(fact: DataFrame) -> DataFrame:
-    """Per tag and creation month: volume, mean resolution time and reopen rate."""
-    tagged = fact.withColumn("tag", F.explode(distinct_tags()))
+def analytics(fact: DataFrame, bridge: DataFrame | None = None) -> DataFrame:
+    """Per tag and creation month: volume, mean resolution time and reopen rate.
+
+    The tags are the fact's own, or those of a ``bridge`` with a row per ``ticket_id`` and ``tag``.
+    """
+    tagged = fact.withColumn("tag", F.explode(distinct_tags())) if bridge is None else fact.join(bridge, "ticket_id")
     return tagged.groupBy("tag", period_start("created_at", "month").alias("month_start")).agg(
         measures.tickets(), F.avg(minutes("resolution")).alias("mean_resolution"), measures.reopen_rate()
     )
 
 
-def all_dashboards(fact: DataFrame, policy: DataFrame, groups: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+def all_dashboards(
+    fact: DataFrame, policy: DataFrame, groups: DataFrame, as_of: datetime, bridge: DataFrame | None = None
+) -> dict[str, DataFrame]:
     """The five dashboard tables by name."""
     return {
         "view_executive": executive(fact, policy, as_of),
         "view_operations": operations(fact, policy, as_of),
         "view_agent": agent(fact, as_of),
         "view_efficiency": efficiency(fact, groups),
-        "view_analytics": analytics(fact),
+        "view_analytics": analytics(fact, bridge),
     }
 
 

@@ -13,17 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake import schemas
-from desklake.defaults import HISTORY_END
+from desklake.defaults import EXPORT_START, HISTORY_END, REPORT_TIME
 from desklake.functions import json
 from desklake.operators import records, versions
 from desklake.operators.fact import current_states, ticket_fact
 from desklake.operators.pages import page_records
 from desklake.operators.tables import group_table, project, user_table
-from desklake.plans import end_to_end, extract, full_refresh, load, logs, staging, star, update
+from desklake.plans import end_to_end, extract, full_refresh, load, logs, new_columns, reporting, staging, star, update
 from desklake.plans.entities import load_entity
 from desklake.schemas import Field
 from desklake.sources import inputs, snapshots
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Warehouse
 
 MONTHLY_CUTS = (HISTORY_END, datetime(2020, 2, 1), datetime(2020, 3, 1))
@@ -31,14 +31,14 @@ MONTHLY_CUTS = (HISTORY_END, datetime(2020, 2, 1), datetime(2020, 3, 1))
 
 def ticket_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each complete ticket export as a JSON snapshot without repeats, and list what was saved."""
-    with Warehouse(spark, output).release() as release:
-        return extract.extract_tickets(release, inputs.pages(spark, data_dir, "tickets")).records
+    with work_scope() as keep, Warehouse(spark, output).release() as release:
+        return keep(extract.extract_tickets(release, inputs.pages(spark, data_dir, "tickets")).records)
 
 
 def user_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each user export as a JSON snapshot, as far as it got, and list what was saved."""
-    with Warehouse(spark, output).release() as release:
-        return extract.extract_users(release, inputs.pages(spark, data_dir, "users")).records
+    with work_scope() as keep, Warehouse(spark, output).release() as release:
+        return keep(extract.extract_users(release, inputs.pages(spark, data_dir, "users")).records)
 
 
 def extract_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,6 +47,13 @@ def extract_run(spark: SparkSession, data_dir: str, output: str | None = None) -
     return extract.run_extract(Warehouse(spark, output), tickets, users)
 
 
+def incremental_extract(
+    spark: SparkSession, data_dir: str, output: str | None = None, start_time: int = EXPORT_START
+) -> DataFrame:
+    """Extract each ticket export from where the one before it ended, and list the records with their cursors."""
+    return extract.extract_changes(Warehouse(spark, output), inputs.pages(spark, data_dir, "tickets"), start_time)
+
+
 def raw_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage all landed responses, and return the size and checksum of each as it was stored."""
     landed = {entity: inputs.landed_pages(spark, data_dir, entity) for entity in ("tickets", "users")}
@@ -120,7 +127,8 @@ def users_upsert(
     """Load the users known at ``cut``, merge the later records, and show what that did to each user."""
     warehouse = Warehouse(spark, output)
     history, changes = load.split_by_arrival(inputs.user_feed(spark, data_dir), [cut])
-    warehouse.publish("users", user_table(versions.latest_users(history)))
+    with warehouse.release() as release:
+        load.replace_users(release, versions.latest_users(history))
     actions = load.upsert_users(warehouse, changes).select("id", "action")
     return warehouse.read("users").join(actions, "id", "left").fillna({"action": "kept"})
 
@@ -162,7 +170,8 @@ def star_schema_build(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish the star model of the current tickets, and return its fact table."""
     fact = ticket_fact(inputs.ticket_feed(spark, data_dir))
     users = user_table(versions.latest_users(inputs.user_feed(spark, data_dir)))
-    return star.build_star(Warehouse(spark, output), fact, users, inputs.support_groups(spark, data_dir))
+    published = star.build_star(Warehouse(spark, output), fact, users, inputs.support_groups(spark, data_dir))
+    return published.drop(*star.DETAILS)
 
 
 def group_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -189,6 +198,29 @@ def pages_to_dashboard(spark: SparkSession, data_dir: str, output: str | None =
     return end_to_end.pages_to_dashboard(Warehouse(spark, output), inputs.landed_pages(spark, data_dir, "tickets"))
 
 
+def warehouse_to_dashboards(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """Load the snapshot and the groups, build the star model and dashboards on the tables, and list every figure."""
+    warehouse, groups = Warehouse(spark, output), inputs.support_groups(spark, data_dir)
+    full_refresh.refresh_from_pairs(warehouse, inputs.snapshot_files(spark, data_dir), groups=groups)
+    return reporting.rebuild_reports(warehouse, inputs.sla_targets(spark, data_dir), as_of)
+
+
+def column_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, fields: Sequence[Field] = schemas.LATE_TICKET_COLUMNS
+) -> DataFrame:
+    """Load the ticket pages, then widen the stored tickets by further fields from staging, and list those."""
+    warehouse = Warehouse(spark, output)
+    end_to_end.load_pages(warehouse, inputs.landed_pages(spark, data_dir, "tickets"))
+    new_columns.add_columns(warehouse, fields)
+
+    tables = warehouse.current()
+    rejected = tables.read(new_columns.REJECTS).groupBy("id").agg(F.count("*").cast("int").alias("bad_values"))
+    widened = tables.read("tickets").select("id", "updated_at", *[field.name for field in fields])
+    return widened.join(rejected, "id", "left").fillna({"bad_values": 0})
+
+
 def shred_entity(
     spark: SparkSession,
     data_dir: str,

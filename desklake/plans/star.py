@@ -7,21 +7,29 @@ from pyspark.sql import functions as F
 
 from desklake import schemas
 from desklake.functions.time import period_start, periods_between
-from desklake.operators.fact import distinct_tags, minutes
+from desklake.operators.fact import distinct_tags
 from desklake.operators.records import union_batches
 from desklake.operators.tables import group_table, project
 from desklake.quality.checks import primary_key_check
 from desklake.sources.scratch import materialize, work_scope
-from desklake.sources.warehouse import Layout, Warehouse
+from desklake.sources.warehouse import Layout, Release, Warehouse
 
 USER_ROLES = ("requester", "submitter", "assignee")
 PRIMARY_KEYS = {"fact_ticket": "ticket_id", "dim_user": "id", "dim_group": "id", "dim_date": "date"}
 BRIDGE = "bridge_ticket_tag"
 
+# The star model's name for each of the fact's calendar durations.
+_MINUTES = {
+    f"{name}_calendar": f"{name}_minutes" for name in ("reply", "resolution", "agent_wait", "requester_wait", "on_hold")
+}
+_COUNTERS = ("replies", "assignee_stations", "group_stations")
+# What the fact table holds for the dashboards' sake, beyond the measures that most reports use.
+DETAILS = ("created_at", "has_metrics", "agent_wait_minutes", "requester_wait_minutes", "on_hold_minutes", *_COUNTERS)
+
 
 def _measures(fact: DataFrame) -> DataFrame:
     """The columns of the fact that the star model is made of, with calendar fields."""
-    return fact.select(
+    return fact.withColumnsRenamed(_MINUTES).select(
         "ticket_id",
         period_start("created_at", "day").alias("created_date"),
         period_start("created_at", "week").alias("week_start"),
@@ -31,21 +39,28 @@ def _measures(fact: DataFrame) -> DataFrame:
         "channel",
         "is_resolved",
         "resolved_at",
-        minutes("reply").alias("reply_minutes"),
-        minutes("resolution").alias("resolution_minutes"),
+        "reply_minutes",
+        "resolution_minutes",
         "reopens",
+        *DETAILS,
         *[f"{role}_id" for role in ("group", *USER_ROLES)],
         "tags",
     )
 
 
+def as_fact(fact_ticket: DataFrame) -> DataFrame:
+    """The star model's fact table under the column names that the indicators use."""
+    return fact_ticket.withColumnsRenamed({stored: name for name, stored in _MINUTES.items()})
+
+
 def with_names(tickets: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
     """Put a name beside the ids of each ticket's group and three users. Unknown ids get a null one.
 
     Pass ``users`` as a stored table: Spark then broadcasts it if its size allows, and otherwise splits the
-    shuffle partitions of a hot requester and of the unassigned tickets.
+    shuffle partitions of a hot requester. The few users who are assignees get a small table of their own.
     """
-    dimensions = {"group": groups, **dict.fromkeys(USER_ROLES, users)}
+    assignees = users.select("id", "name").join(tickets.selectExpr("assignee_id AS id").distinct(), "id", "left_semi")
+    dimensions = {"group": groups, **dict.fromkeys(USER_ROLES, users), "assignee": materialize(assignees)}
     named = [f"{role}_{part}" for role in dimensions for part in ("id", "name")]
     others = [name for name in tickets.columns if name not in named]
     for role, members in dimensions.items():
@@ -69,27 +84,31 @@ def _date_dimension(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
-    """Publish the star model, register its tables for ``spark.sql``, and return ``fact_ticket``.
+def write_star(release: Release, fact: DataFrame, users: DataFrame, groups: DataFrame) -> None:
+    """Add the star model to a release. The fact is partitioned by creation month, which dashboards filter on.
 
-    The fact is partitioned by creation month, which dashboards filter on. Raises ``ValueError``, and
-    publishes nothing, if the key of the fact or of a dimension is not unique.
+    Raises ``ValueError`` if the key of the fact or of a dimension is not unique.
     """
+    release.replace("dim_user", users)
+    fact = materialize(_measures(fact))
+    release.replace("dim_group", group_table(groups, fact).drop("tickets"))
+    release.replace("dim_date", _date_dimension(fact))
+    release.replace(BRIDGE, fact.select("ticket_id", F.explode(distinct_tags()).alias("tag")))
+    named = with_names(fact.drop("tags"), release.read("dim_user"), project(groups, schemas.GROUPS))
+    release.replace("fact_ticket", named.hint("rebalance", "month_start"), Layout(partition_by=["month_start"]))
+
+    violations = [
+        primary_key_check(release.read(name), key).select(F.lit(name).alias("name"), "violation")
+        for name, key in PRIMARY_KEYS.items()
+    ]
+    broken = union_batches(*violations).distinct().collect()
+    if broken:
+        raise ValueError(f"the star model has broken keys: {sorted(tuple(row) for row in broken)}")
+
+
+def build_star(warehouse: Warehouse, fact: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
+    """Publish the star model if its keys hold, register its tables for ``spark.sql``, and return ``fact_ticket``."""
     with work_scope(), warehouse.release() as release:
-        release.replace("dim_user", users)
-        fact = materialize(_measures(fact))
-        release.replace("dim_group", group_table(groups, fact).drop("tickets"))
-        release.replace("dim_date", _date_dimension(fact))
-        release.replace(BRIDGE, fact.select("ticket_id", F.explode(distinct_tags()).alias("tag")))
-        named = with_names(fact.drop("tags"), release.read("dim_user"), project(groups, schemas.GROUPS))
-        release.replace("fact_ticket", named.hint("rebalance", "month_start"), Layout(partition_by=["month_start"]))
-
-        violations = [
-            primary_key_check(release.read(name), key).select(F.lit(name).alias("name"), "violation")
-            for name, key in PRIMARY_KEYS.items()
-        ]
-        broken = union_batches(*violations).distinct().collect()
-        if broken:
-            raise ValueError(f"the star model has broken keys: {sorted(tuple(row) for row in broken)}")
+        write_star(release, fact, users, groups)
     release.register_views([*PRIMARY_KEYS, BRIDGE])
     return release.read("fact_ticket")

@@ -12,17 +12,20 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from desklake.defaults import HISTORY_END
+from desklake.defaults import HISTORY_END, REPORT_TIME
 from desklake.plans.load import split_by_arrival
+from desklake.plans.reporting import dashboard_figures
+from desklake.plans.staging import with_entity
 from desklake.schemas import PAGE_SCHEMA, TICKET_FEED_SCHEMA
 from desklake.sources import inputs
 from desklake.sources.folders import Location
 from desklake.sources.scratch import new_output_folder
 from desklake.sources.warehouse import Warehouse
-from desklake.streaming import ingest, monitors, refresh
+from desklake.streaming import ingest, monitors, pages, refresh
 from desklake.streaming.cycles import read_arrivals
 
 DELIVERY_CUTS = (HISTORY_END, datetime(2020, 3, 1))
@@ -40,9 +43,15 @@ def backfill(
     The stream has the given schema. The archive needs only those of its columns that the job uses. A
     delivery lands only once, so a backfill that was stopped can be run again.
     """
-    spark = archive.sparkSession
+    _deliver(split_by_arrival(archive, cuts), schema, output, start)
+
+
+def _deliver(
+    deliveries: list[DataFrame], schema: StructType | str, output: str, start: partial[StreamingQuery]
+) -> None:
+    spark = deliveries[0].sparkSession
     folder = f"{output}/backfills/{start.func.__name__}"
-    for number, delivery in enumerate(split_by_arrival(archive, cuts)):
+    for number, delivery in enumerate(deliveries):
         landing = f"{folder}/inbox/delivery-{number}"
         if not Location(spark, f"{landing}/_SUCCESS").exists():
             delivery.write.mode("append").parquet(landing)
@@ -76,7 +85,7 @@ def stream_dedup(spark: SparkSession, data_dir: str, output: str | None = None)
     warehouse = Warehouse(spark, output)
     feed = _feed(spark, data_dir, "updated_at", "seq", "status", "priority")
     backfill(feed, feed.schema, warehouse.root, partial(ingest.start_dedup, warehouse=warehouse))
-    return warehouse.read(ingest.VERSIONS).drop("fetched_at", "month")
+    return warehouse.read(ingest.VERSIONS).drop("fetched_at")
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,6 +98,30 @@ def stream_refresh(spark: SparkSession, data_dir: str, output: str | None = None
     )
 
 
+def stream_warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: datetime = REPORT_TIME,
+    cut: datetime = HISTORY_END,
+) -> DataFrame:
+    """Stream the ticket and user pages through the tables and the star model, and list the dashboards' figures."""
+    earlier, later = {}, {}
+    for entity in inputs.PAGE_TABLES:
+        landed = inputs.landed_pages(spark, data_dir, entity)
+        (first_later,) = split_by_arrival(landed, [cut])[1].agg(F.min("response_id")).first()
+        is_later = F.coalesce(F.col("response_id") >= F.lit(first_later), F.lit(False))
+        earlier[entity], later[entity] = landed.where(~is_later), landed.where(is_later)
+    # The responses for one page land in one file, so they keep their order however a delivery is cut into batches.
+    deliveries = [with_entity(part).repartitionByRange("export_id", "page_no") for part in (earlier, later)]
+
+    warehouse = Warehouse(spark, output)
+    lists = {"groups": inputs.support_groups(spark, data_dir), "policy": inputs.sla_targets(spark, data_dir)}
+    start = partial(pages.start_page_refresh, **lists, clock=lambda: as_of, warehouse=warehouse)
+    _deliver(deliveries, deliveries[0].schema, warehouse.root, start)
+    return dashboard_figures(warehouse.current())
+
+
 def stream_cycle_volume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the ticket feed into counts of activity per 45 minutes and channel."""
     warehouse = Warehouse(spark, output)

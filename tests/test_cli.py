@@ -5,16 +5,10 @@ import json
 import pytest
 
 from desklake.cli import main
-from tests.builders import ticket, ticket_feed, ticket_page, user_page
+from tests.builders import ticket, ticket_feed, ticket_page, user_page, write
 from tests.support import data_folder, rows
 
 
-def write(path, text):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text(text, "utf-8")
-    return str(path)
-
-
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "kpi_backlog_aging" in capsys.readouterr().out
@@ -44,19 +38,22 @@ def test_page_files_become_snapshots_and_then_tables(spark, tmp_path, warehouse,
     assert "2Drucker" in capsys.readouterr().out
 
 
-def test_page_files_update_the_tables(spark, tmp_path, warehouse):
-    write(tmp_path / "tickets/page-0.json", ticket_page([{"id": 1, "updated_at": "2020-01-01T00:00:00Z"}], last=True))
+def test_one_command_takes_page_files_to_the_dashboards(spark, tmp_path, warehouse, capsys):
+    record = {"id": 1, "updated_at": "2020-01-01T00:00:00Z", "group_id": 4, "generated_timestamp": 77}
+    write(tmp_path / "tickets/page-0.json", ticket_page([record], last=True))
     write(tmp_path / "users/page-0.json", user_page([], last=True))
-    folders = ["--tickets", str(tmp_path / "tickets"), "--users", str(tmp_path / "users")]
-    assert main(["update", *folders, "--output", warehouse.root]) == 0
-    assert rows(warehouse.read("tickets"), "id") == [(1,)]
+    folders = ["--output", warehouse.root, "--tickets", str(tmp_path / "tickets"), "--users", str(tmp_path / "users")]
+    groups = write(tmp_path / "groups.json", '[{"id": 4, "name": "Desk"}]')
+    targets = write(tmp_path / "targets.json", '[{"priority": "urgent", "reply_target": 60, "resolution_target": 90}]')
+    assert main(["update", *folders, "--groups", groups, "--targets", targets]) == 0
+    assert rows(warehouse.read("tickets"), "id") == rows(warehouse.read("fact_ticket"), "ticket_id") == [(1,)]
+    assert rows(warehouse.read("view_efficiency"), "group_name", "tickets") == [("Desk", 1)]
 
-
-def test_two_files_for_one_page_are_refused(spark, tmp_path):
-    for day in ("2020-01-01", "2020-02-01"):
-        write(tmp_path / day / "page-0.json", ticket_page([], last=True))
-    with pytest.raises(ValueError, match="same page"):
-        main(["extract", "--tickets", str(tmp_path), "--users", str(tmp_path), "--output", str(tmp_path / "out")])
+    capsys.readouterr()
+    assert main(["changes", *folders[:4], "--start-time", "0"]) == 0
+    assert main(["folders", "tickets", "--warehouse", warehouse.root]) == 0
+    cursor, folder = capsys.readouterr().out.splitlines()
+    assert cursor == "77" and rows(spark.read.parquet(folder), "id") == [(1,)]
 
 
 def test_an_entity_is_added_by_a_file_of_columns(spark, tmp_path, warehouse):

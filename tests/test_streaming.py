@@ -6,11 +6,11 @@ from functools import partial
 import pytest
 
 from desklake import schemas
-from desklake.kpis.dashboards import all_dashboards
 from desklake.plans.load import upsert_tickets
+from desklake.plans.reporting import write_reports
 from desklake.streaming import ingest, monitors, queries, refresh
 from desklake.streaming.cycles import read_arrivals, scheduled
-from tests.builders import at, frame, pages, policy, ticket, ticket_feed, ticket_page
+from tests.builders import at, pages, policy, ticket, ticket_feed, ticket_page
 from tests.support import rows
 
 
@@ -116,8 +116,7 @@ def test_a_replay_is_safe_behind_a_stateful_operator(job, warehouse):
 
 def test_refresh_takes_over_tables_that_a_batch_job_loaded(spark, job, warehouse):
     upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 1, "2020-03-01", created_at="2020-03-01")), batch=0)
-    groups = frame(spark, [], schemas.GROUP_SCHEMA)
-    dashboards = partial(all_dashboards, policy=policy(spark), groups=groups, as_of=at("2020-04-01"))
+    dashboards = partial(write_reports, policy=policy(spark), as_of=at("2020-04-01"))
     job(refresh.start_refresh, reports=dashboards).deliver(ticket(2, 2, "2020-03-02", created_at="2020-03-02"))
     assert board(warehouse) == [(None, 2, 0, None)]
     assert rows(warehouse.read("view_executive"), "created", "backlog") == [(2, 2)]
