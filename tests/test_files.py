@@ -67,7 +67,8 @@ def test_every_folder_is_an_export_of_its_own(spark, tmp_path):
     for number, folder in enumerate(folders):
         write(tmp_path / folder / "page-0.json", page_of(number))
     records = files.ticket_pages_scan(spark, str(tmp_path))
-    found = [export_id for _, export_id in rows(records.select(json_path_value("record", "$.metric_set.replies"), "export_id"))]
+    numbered = records.select(json_path_value("record", "$.metric_set.replies"), "export_id")
+    found = [export_id for _, export_id in rows(numbered)]
     assert found[:-2] == list(folders.values())[:-2] and len(set(found)) == len(folders)
     write(tmp_path / "007/page-1.json", page_of())
     with pytest.raises(ValueError, match="same export"):

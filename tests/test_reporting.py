@@ -75,7 +75,8 @@ def test_reports_are_rebuilt_alone_after_an_upsert(spark, warehouse):
     upsert_tickets(warehouse, ticket_feed(spark, ticket(1, 3, "2020-03-02", created_at="2020-03-02", reply=5)), batch=1)
     figures = rebuild_reports(warehouse, policy(spark), at("2020-03-03")).where("dashboard = 'executive'")
     expected = {"created": 3, "resolved": 0, "backlog": 3, "reply_compliance": 0.5, "resolution_compliance": 0}
-    assert_rows(figures.select("month_start", "measure", "figure"), [(date(2020, 3, 1), k, float(v)) for k, v in expected.items()])
+    assert dict(rows(figures, "measure", "figure")) == expected
+    assert set(rows(figures, "month_start")) == {(date(2020, 3, 1),)}
 
 
 def test_the_figures_are_those_of_each_dashboards_sql_over_the_stored_tables(spark, warehouse, tmp_path):

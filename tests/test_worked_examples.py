@@ -24,13 +24,14 @@ def run(spark, tmp_path_factory):
     answered = {"replies": 1, "reopens": 0, "assignee_stations": 1, "on_hold_time_in_minutes": {"calendar": 30}}
     unanswered = {"replies": 0, "reopens": 1, "assignee_stations": 2, "solved_at": at("2020-03-02")}
     quickly = {"metric_set": answered, "reply": 30, "resolution": 150}
+    slowly = {"metric_set": unanswered, "resolution": 9000}
     tickets = [
         ticket(2, 1, "2020-02-03T09:30", "web", status="new", **desk),
         ticket(3, 1, "2020-02-03T09:30", "web", status="a later copy", **desk),
         ticket(1, 1, "2020-02-03T12:00", "Web", status="Solved", tags=["vpn", "vpn"], **desk, **quickly),
         ticket(4, 1, "2020-02-03T10:00", "web", status="open", **desk),
-        ticket(5, 2, "2020-03-05", "web", status="closed", tags=["vpn", None], **desk, metric_set=unanswered, resolution=9000),
-        ticket(6, 3, "2020-03-29", "chat", status="new", priority="URGENT", created_at="2020-03-30", tags=["vpn"], reply=None),
+        ticket(5, 2, "2020-03-05", "web", status="closed", tags=["vpn", None], **desk, **slowly),
+        ticket(6, 3, "2020-03-29", "chat", priority="URGENT", created_at="2020-03-30", tags=["vpn"], reply=None),
         ticket(7, 4, "2020-03-31", "web", status="deleted", **desk),
     ]
     names = [("2020-01-01", "Pat"), ("2020-01-02", "Pat"), ("2020-01-03", "Sam"), ("2020-01-04", "Pat")]
