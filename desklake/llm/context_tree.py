@@ -121,7 +121,9 @@ def weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
     groups = max(grams.count() // _GRAMS_PER_GROUP, grams.sparkSession.sparkContext.defaultParallelism)
     context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
     grouped = grams.withColumn("group", F.pmod(F.xxhash64(context), groups)).groupBy("group")
-    parts = grouped.applyInArrow(lambda table: _crown_sums(table, depth), "node long, zeros double, ones double, below double")
+    parts = grouped.applyInArrow(
+        lambda table: _crown_sums(table, depth), "node long, zeros double, ones double, below double"
+    )
     crown = parts.groupBy("node").sum("zeros", "ones", "below").toArrow()
     sums = np.zeros((3, 1 << 16))
     sums[:, crown["node"].to_numpy()] = [column.to_numpy() for column in crown.columns[1:]]

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from desklake.functions.search import count_up_to, long_array
 from desklake.llm import batches, corpus
-from desklake.llm.ranges import range_bounds, range_number
+from desklake.llm.ranges import range_bounds
 
 # Three primes below 2**31, each with a base. Their residues together make a hash of 93 bits.
 MODULI = (2147483647, 2147483629, 2147483587)
@@ -79,7 +80,9 @@ class PrefixHashes:
         """Whether the spans that start at two positions are equal."""
         return (self.span_hashes(left, lengths) == self.span_hashes(right, lengths)).all(axis=1)
 
-    def common_extension(self, left: np.ndarray, right: np.ndarray, most: np.ndarray, backward: bool = False) -> np.ndarray:
+    def common_extension(
+        self, left: np.ndarray, right: np.ndarray, most: np.ndarray, backward: bool = False
+    ) -> np.ndarray:
         """How far the text agrees onward from two positions, or back from them, up to ``most``."""
         low, high = np.zeros_like(most), most
         while (low < high).any():
@@ -99,7 +102,9 @@ def _text_chunks(rows: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterat
     for batch in rows:
         sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in names)
         for chunk in batches.sized_chunks(batch, sizes, _CHUNK_BYTES):
-            yield chunk.drop_columns(list(names)), PrefixHashes([text for name in names for text in chunk[name].to_pylist()])
+            yield chunk.drop_columns(list(names)), PrefixHashes(
+                [text for name in names for text in chunk[name].to_pylist()]
+            )
 
 
 def _compare_batches(rows: Iterator[pa.RecordBatch], others: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +136,9 @@ def fingerprint_texts(docs: DataFrame, others: Sequence[str] = (), keep: Sequenc
     rows = docs.select(*keep, *[corpus.whole_text(name) for name in ("text", *others)])
     fields = [f"`{name}` {kind}" for name, kind in rows.dtypes[: len(keep)]] + ["n_chars long", "fingerprint string"]
     for name in others:
-        fields += [f"`{name}_fingerprint` string", f"`{name}_prefix` long", f"`{name}_suffix` long", f"`near_{name}` double"]
+        fields += [
+            f"`{name}_fingerprint` string", f"`{name}_prefix` long", f"`{name}_suffix` long", f"`near_{name}` double"
+        ]
     return rows.mapInArrow(partial(_compare_batches, others=list(others)), ", ".join(fields))
 
 
@@ -144,7 +151,9 @@ def _extension_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         inside = ((places >= 0) & (places <= lengths[:, row])).all(axis=0)
         left, right = starts[:, row] + places * inside
         found = hashes.common_extension(left, right, (lengths[:, row] - places).min(axis=0) * inside)
-        yield pa.record_batch({"doc_id": result["doc_id"].take(row), "at": places[0], "other_at": places[1], "length": found})
+        yield pa.record_batch(
+            {"doc_id": result["doc_id"].take(row), "at": places[0], "other_at": places[1], "length": found}
+        )
 
 
 def common_extensions(docs: DataFrame, other: str, places: Column) -> DataFrame:
@@ -169,10 +178,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Rows that share an id follow each other by text, and null ids come last.
     """
     order = corpus.id_order()
-    number = range_number(order, range_bounds(docs, order, 4 * corpus.shuffle_partitions(docs.sparkSession)))
+    number = count_up_to(order, range_bounds(docs, order, 4 * corpus.shuffle_partitions(docs.sparkSession)))
     firsts = sorted(first for _, first in docs.groupBy(number).agg(F.min(order)).collect()) or [0]
-    ranged = docs.select("doc_id", corpus.whole_text(), order.alias("order"), (range_number(order, firsts) - 1).alias("own"))
-    visits = F.when(F.col("order") == corpus.long_array(firsts)[F.col("own")], F.lit([0, 1])).otherwise(F.lit([0]))
+    ranged = docs.select(
+        "doc_id", corpus.whole_text(), order.alias("order"), (count_up_to(order, firsts) - 1).alias("own")
+    )
+    visits = F.when(F.col("order") == long_array(firsts)[F.col("own")], F.lit([0, 1])).otherwise(F.lit([0]))
     dealt = ranged.withColumn("visiting", F.explode(visits))
     dealt = dealt.withColumn("range", F.pmod(F.col("own") - F.col("visiting"), len(firsts)))
     following = F.lead("text").over(Window.partitionBy("range").orderBy("visiting", "order", "text"))

@@ -140,7 +140,9 @@ def _feature_counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for token, is_content in zip(tokens, _labels(page, tokens, lines)):
                     counts[(*token.feature(), is_content)] += 1 if token.tag else token.words
     if counts:
-        yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["zone", "kind", "name", "content", "n"])
+        yield pa.record_batch(
+            [*map(list, zip(*counts)), list(counts.values())], ["zone", "kind", "name", "content", "n"]
+        )
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:

@@ -142,7 +142,9 @@ class _Classifier:
         keys, counts, lettered = _count_grams(texts, self.alphabet, self.profiles.max_n)
         grams, lengths = _rank_grams(keys, counts, len(texts), size)
         columns, own, offsets = self.known.get_indexer(grams), batches.counting(lengths), batches.offsets_of(lengths)
-        distances = np.array([batches.run_sums(np.minimum(abs(ranks[columns] - own), size), offsets) for ranks in self.ranks])
+        distances = np.array(
+            [batches.run_sums(np.minimum(abs(ranks[columns] - own), size), offsets) for ranks in self.ranks]
+        )
         best = np.where(lettered, distances.argmin(axis=0), len(self.names) - 1)
         score = np.where(lettered, 1 - distances.min(axis=0) / (size * np.maximum(lengths, 1)), 0.0)
         return pa.StructArray.from_arrays([pc.take(self.names, best), pa.array(score)], ["lang_pred", "score"])

@@ -113,7 +113,9 @@ _NAMES = {
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "CC0-1.0": ("CC0", "CC0 1.0 Universal"),
 }
-_GNU_FAMILIES = (("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3"))
+_GNU_FAMILIES = (
+    ("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Lesser General", "3"), ("AGPL", "Affero General", "3")
+)
 _CREATIVE_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 _SUBJECTS = ("", "This work is", "This file is", "This software is", "This project is", "Text is")
 _VERBS = ("licensed", "released", "distributed", "available")

@@ -93,7 +93,9 @@ def _head(table: DataFrame, max_rows: int) -> pa.Table:
     return table.where(level >= lowest).drop("seen").toArrow().combine_chunks()
 
 
-def _split_by_head(places: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _split_by_head(places: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[
+    np.ndarray, np.ndarray, np.ndarray
+]:
     """Each text's sum of the head's values, and the positions and offsets of the keys that the head lacks."""
     missing = np.flatnonzero(places < 0)
     return batches.run_sums(values[places], offsets), missing, np.searchsorted(missing, offsets)

@@ -75,7 +75,9 @@ class Mixture:
 
 
 def _words_of(found: Column, parts: Column) -> Column:
-    return F.concat_ws(" ", F.flatten(F.transform(parts, lambda part: F.slice(found, part.first_word + 1, part.n_words))))
+    return F.concat_ws(
+        " ", F.flatten(F.transform(parts, lambda part: F.slice(found, part.first_word + 1, part.n_words)))
+    )
 
 
 def _with_rows(docs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -142,7 +144,9 @@ def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
     giving = sources.selectExpr("source_no", "source_size", "bigint(round(target)) AS quota").where("quota > 0")
     blocks = f"(source_size + {block_words - 1}) DIV {block_words}"
     last_pass = f"(quota % source_size + {block_words - 1}) DIV {block_words}"
-    quotas = giving.selectExpr("*", f"{blocks} AS blocks", f"(quota DIV source_size) * ({blocks}) + {last_pass} AS draws")
+    quotas = giving.selectExpr(
+        "*", f"{blocks} AS blocks", f"(quota DIV source_size) * ({blocks}) + {last_pass} AS draws"
+    )
     return quotas.withColumn("first_lot", sum_before("draws", Window.orderBy("source_no")))
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from desklake.llm.corpus import long_array, shuffle_partitions
+from desklake.functions.search import count_up_to
+from desklake.llm.corpus import shuffle_partitions
 from desklake.sources.lookup import broadcast_if_small
 from desklake.sources.scratch import materialize
 
@@ -23,16 +22,7 @@ def range_bounds(rows: DataFrame, key: Column, ranges: int) -> list[int]:
     return sorted(set(rows.agg(F.percentile_approx(key, shares, max(1000, 10 * ranges))).first()[0] or []))
 
 
-def range_number(key: Column, bounds: Sequence[int]) -> Column:
-    """How many of the ascending bounds are at most the key, found by bisection."""
-    table = long_array(bounds)
-    steps = long_array(1 << bit for bit in reversed(range(len(bounds).bit_length()))).cast("array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) <= key, low + step).otherwise(low)
-    )
-
-
-def sum_before(value: str, window: Window) -> Column:
+def sum_before(value: str, window: WindowSpec) -> Column:
     """The sum of a column over the earlier rows of an ordered window."""
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(value)
 
@@ -44,7 +34,7 @@ def with_start(rows: DataFrame, size: str, group: str, key: Column, tie: str) ->
     read three times and should be a written table. The group must not be null.
     """
     bounds = range_bounds(rows, key, 4 * shuffle_partitions(rows.sparkSession))
-    ranged = rows.withColumn("range", range_number(key, bounds))
+    ranged = rows.withColumn("range", count_up_to(key, bounds))
     totals = ranged.groupBy(group, "range").agg(F.sum(size).alias("total"))
     bases = totals.select(group, "range", sum_before("total", Window.partitionBy(group).orderBy("range")).alias("base"))
     within = sum_before(size, Window.partitionBy(group, "range").orderBy(key, tie))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from desklake.functions.search import long_array
 from desklake.llm import batches, corpus
 from desklake.operators.graph import connected_components
 from desklake.sources.lookup import broadcast_if_small
@@ -33,7 +34,9 @@ _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 
 def hamming_ball(bits: int, radius: int) -> list[int]:
     """Every mask of so many bits that has at most ``radius`` of them set."""
-    return [sum(1 << bit for bit in flipped) for count in range(radius + 1) for flipped in combinations(range(bits), count)]
+    return [
+        sum(1 << bit for bit in flipped) for count in range(radius + 1) for flipped in combinations(range(bits), count)
+    ]
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +62,9 @@ def _fingerprint_batches(rows: Iterator[pa.RecordBatch], shingle_words: int) ->
         hashes, shingles = _shingle_hashes(chunk["text"], shingle_words)
         bins = np.repeat(np.arange(chunk.num_rows) * 256, shingles)
         # A histogram of each byte of the hashes gives the votes for its eight bits.
-        histograms = [np.bincount(bins + byte, minlength=256 * chunk.num_rows) for byte in hashes.view(np.uint8).reshape(-1, 8).T]
+        histograms = [
+            np.bincount(bins + byte, minlength=256 * chunk.num_rows) for byte in hashes.view(np.uint8).reshape(-1, 8).T
+        ]
         votes = np.hstack([histogram.reshape(-1, 256) @ _BYTE_BITS for histogram in histograms])
         prints = np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
         yield chunk.drop_columns("text").append_column("fingerprint", pa.array(prints))
@@ -93,7 +98,7 @@ def _links_by_half(prints: DataFrame, half: int, radius: int, max_distance: int)
     n_crowded = crowded.count()
     crowded = broadcast_if_small(crowded, n_crowded)
 
-    flipped = prints.withColumn("flip", F.explode(corpus.long_array(hamming_ball(_HALF_BITS, radius))))
+    flipped = prints.withColumn("flip", F.explode(long_array(hamming_ball(_HALF_BITS, radius))))
     probes = flipped.select(own, _half(own, half).bitwiseXOR(F.col("flip")).alias("key"))
     probes = probes.where(F.col("key") <= _half(own, half))
 
@@ -107,7 +112,7 @@ def _links_by_half(prints: DataFrame, half: int, radius: int, max_distance: int)
     if not n_crowded:
         return links
 
-    signed = corpus.long_array(mask - (mask >> 63 << 64) for mask in rest)
+    signed = long_array(mask - (mask >> 63 << 64) for mask in rest)
     moved = own.bitwiseXOR(F.shiftleft(F.col("key").bitwiseXOR(_half(own, half)), half * _HALF_BITS))
     guesses = F.filter(F.transform(signed, lambda mask: moved.bitwiseXOR(mask)), linked)
     guessed = probes.join(crowded, "key", "left_semi").select(own, F.explode(guesses).alias("other"))

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from desklake.functions.search import count_up_to
 from desklake.llm import batches, corpus
-from desklake.llm.ranges import range_bounds, range_number, sum_before
+from desklake.llm.ranges import range_bounds, sum_before
 from desklake.sources.lookup import broadcast_if_small
 
 _ROW_SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
@@ -88,7 +89,9 @@ def _encode_shard(rows: Iterator[pa.RecordBatch], definition: Broadcast, end_id:
         encoder = encoder or _Encoder(definition.value)
         ids, offsets = encoder.encode(chunk["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-        columns = [chunk["doc_id"], chunk["shard"], written + offsets[:-1], np.diff(offsets), batches.lists(offsets, ids)]
+        columns = [
+            chunk["doc_id"], chunk["shard"], written + offsets[:-1], np.diff(offsets), batches.lists(offsets, ids)
+        ]
         yield pa.record_batch(columns, names=["doc_id", "shard", "offset", "n_tokens", "ids"])
         written += int(offsets[-1])
 
@@ -116,7 +119,7 @@ def write_token_files(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(-(-size // shard_bytes), spark.sparkContext.defaultParallelism)
     bounds = range_bounds(texts, corpus.id_order(), shards)
-    dealt = texts.withColumn("shard", range_number(corpus.id_order(), bounds)).repartitionById(len(bounds) + 1, "shard")
+    dealt = texts.withColumn("shard", count_up_to(corpus.id_order(), bounds)).repartitionById(len(bounds) + 1, "shard")
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text("utf-8"))
     encoded = dealt.sortWithinPartitions(corpus.id_order(), "text").mapInArrow(
         partial(_encode_shard, definition=definition, end_id=end_id), _ROW_SCHEMA
@@ -152,7 +155,9 @@ def _checksum_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in rows:
         ids, offsets = batch["ids"].values.to_numpy().view("<u4"), batch["ids"].offsets.to_numpy().astype(np.int64)
         sums = np.fromiter((zlib.crc32(ids[first:end]) for first, end in zip(offsets, offsets[1:])), np.int64)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(offsets), "ids_crc32": sums})
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"], "start": batch["start"], "n_tokens": np.diff(offsets), "ids_crc32": sums}
+        )
 
 
 def checksums(tokens: DataFrame) -> DataFrame:

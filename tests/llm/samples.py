@@ -62,7 +62,9 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA, parts: i
     """The rows, which may omit the last columns, in some partitions and beside columns with clashing names."""
     fields = [field.split() for field in schema.split(", ")]
     kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
-    columns = {name: pa.array([(*row, None, None)[k] for row in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)}
+    columns = {
+        name: pa.array([(*row, None, None)[k] for row in rows], kinds[kind]) for k, (name, kind) in enumerate(fields)
+    }
     extras = {name: F.lit("clash") for name in CLASHING if name not in columns}
     return spark.createDataFrame(pa.table(columns)).repartition(parts).withColumns(extras)
 

@@ -26,16 +26,23 @@ def test_window_fingerprints_are_simhashes_of_their_words(spark):
     found = rows(windows, "shape", "at", "fingerprint")
     assert {shape for shape, _, _ in found} == set(shapes)
     for shape, at, fingerprint in found:
-        hashes = [xxhash.xxh64_intdigest(word, 42) for word in tokens[at : at + math.prod(decontamination._SHAPES[shape])]]
+        hashes = [
+            xxhash.xxh64_intdigest(word, 42) for word in tokens[at : at + math.prod(decontamination._SHAPES[shape])]
+        ]
         won = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)]
         assert fingerprint % 2**64 == sum(1 << bit for bit in won)
 
 
 def test_copies_of_any_length_are_found_at_any_offset_by_an_index_in_parts(spark):
     chance = random.Random(3)
-    items = [(length, prose(chance, length, "bb")) for length in (3, 4, 5, 9, 12, 13, 19, 26, 27, 39, 55, 110, 111, 300)]
+    items = [
+        (length, prose(chance, length, "bb")) for length in (3, 4, 5, 9, 12, 13, 19, 26, 27, 39, 55, 110, 111, 300)
+    ]
     planted = [(item, before, after) for item in items for before in (*range(17), 8190) for after in (0, 7)]
-    given = [(k, f"{prose(chance, before)} {item[1].title()}! {prose(chance, after)}") for k, (item, before, after) in enumerate(planted)]
+    given = [
+        (k, f"{prose(chance, before)} {item[1].title()}! {prose(chance, after)}")
+        for k, (item, before, after) in enumerate(planted)
+    ]
     with settings(spark, {BROADCAST_SETTING: "15000"}):
         leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA))
         assert not uses_python(leaks)
@@ -58,7 +65,11 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     def weight(counts: Counter) -> float:
         return sum(count * math.log1p(len(items) / in_items[shingle]) for shingle, count in counts.items())
 
-    pairs = {(doc, k): weight(shingles(item) & shingles(text)) / weight(shingles(item)) for doc, text in given for k, item in items}
+    pairs = {
+        (doc, k): weight(shingles(item) & shingles(text)) / weight(shingles(item))
+        for doc, text in given
+        for k, item in items
+    }
     expected = {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
     leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA)).collect()
     assert all(leak.similarity == pytest.approx(expected[leak.doc_id, leak.item_id]) for leak in leaks)
@@ -74,7 +85,9 @@ def test_odd_rows_and_items(spark):
     assert set(rows(leaks, "doc_id", "item_id")) == {(60, 1), (60, 2), (90, None), (None, None)}
     report = decontamination.contamination_report(docs, leaks).collect()
     assert Counter(row.doc_id for row in report) == Counter(row[0] for row in given)
-    assert Counter((row.doc_id, row.n_items) for row in report if row.contaminated) == {(60, 2): 2, (90, 1): 1, (None, 1): 1}
+    assert Counter((row.doc_id, row.n_items) for row in report if row.contaminated) == {
+        (60, 2): 2, (90, 1): 1, (None, 1): 1
+    }
     clean = decontamination.drop_contaminated(docs, leaks)
     assert clean.columns == docs.columns and clean.count() == len(given) - 4
 

@@ -26,8 +26,12 @@ def test_every_span_and_extension_agrees_with_the_text(text):
     hashes = fingerprints.PrefixHashes([text])
     left, right = (grid.ravel() for grid in np.indices((len(text) + 1,) * 2))
     most = len(text) - np.maximum(left, right)
-    assert list(hashes.equal(left, right, most)) == [text[a : a + n] == text[b : b + n] for a, b, n in zip(left, right, most)]
-    assert list(hashes.common_extension(left, right, most)) == [len(commonprefix([text[a:], text[b:]])) for a, b in zip(left, right)]
+    assert list(hashes.equal(left, right, most)) == [
+        text[a : a + n] == text[b : b + n] for a, b, n in zip(left, right, most)
+    ]
+    assert list(hashes.common_extension(left, right, most)) == [
+        len(commonprefix([text[a:], text[b:]])) for a, b in zip(left, right)
+    ]
     back = hashes.common_extension(left, right, np.minimum(left, right), backward=True)
     assert list(back) == [len(commonprefix([text[:a][::-1], text[:b][::-1]])) for a, b in zip(left, right)]
 

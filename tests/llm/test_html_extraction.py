@@ -36,12 +36,16 @@ def made_page(chance: random.Random, layout: str) -> tuple[str, str]:
         junk=prose(chance, 9, "bb"),
         comment=prose(chance, 150, "bb"),
     )
-    return f"<html><head><title>{title}</title><script>x = '<p>'</script></head><body>{body}", "\n".join([title, *blocks])
+    return f"<html><head><title>{title}</title><script>x = '<p>'</script></head><body>{body}", "\n".join(
+        [title, *blocks]
+    )
 
 
 def assert_extracts(spark, weights, cases):
     pages = table(spark, [(k, None, page) for k, (page, _) in enumerate(cases)], PAGE_SCHEMA)
-    assert_rows(html_extraction.extract_main_text(pages, weights), [(k, None, text) for k, (_, text) in enumerate(cases)])
+    assert_rows(
+        html_extraction.extract_main_text(pages, weights), [(k, None, text) for k, (_, text) in enumerate(cases)]
+    )
 
 
 @given(st.lists(st.integers(-9, 9), max_size=14))
@@ -54,8 +58,12 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
 def test_held_out_pages_of_every_layout(spark, labels):
     chance = random.Random(12)
     training, held_out = ([made_page(chance, layout) for layout in [*LAYOUTS] * 25] for _ in range(2))
-    labelled = table(spark, [*training, (None, "x"), ("x", None)] if labels != "none" else [], "html string, text string")
-    weights = html_extraction.fit_weights(html_extraction.self_labelled(labelled) if labels == "own marks" else labelled)
+    labelled = table(
+        spark, [*training, (None, "x"), ("x", None)] if labels != "none" else [], "html string, text string"
+    )
+    weights = html_extraction.fit_weights(
+        html_extraction.self_labelled(labelled) if labels == "own marks" else labelled
+    )
     assert bool(weights.counts) == (labels != "none")
     assert all((weights.weight(feature) < 0) == (feature[1] == "tag") for feature in weights.counts)
     assert_extracts(spark, weights, held_out)

@@ -19,7 +19,9 @@ def gram_hash(gram: str) -> int:
 def plain_profile(text: str, size: int) -> list[int]:
     padded = [f" {''.join(letter.lower()[0] for letter in word)} " for word in regex.findall(r"[\p{L}\p{M}]+", text)]
     grams = Counter(word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1))
-    return [value for _, value in sorted((-count, gram_hash(gram)) for gram, count in grams.items() if gram != " ")][:size]
+    return [
+        value for _, value in sorted((-count, gram_hash(gram)) for gram, count in grams.items() if gram != " ")
+    ][:size]
 
 
 @pytest.fixture(scope="module")

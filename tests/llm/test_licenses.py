@@ -25,7 +25,9 @@ def test_licences_match_however_they_are_laid_out_but_not_when_their_terms_diffe
         ("This is not released under the MIT License.", [], False),
         *((text, [license_id], True) for license_id, text in TEXTS.items()),
     ]
-    found = licenses.scan_licenses(table(spark, [(k, case[0]) for k, case in enumerate(cases)]), licenses.known_licenses(spark))
+    found = licenses.scan_licenses(
+        table(spark, [(k, case[0]) for k, case in enumerate(cases)]), licenses.known_licenses(spark)
+    )
     assert_rows(found.select("doc_id", "licenses", "is_license_text"), [(k, *case[1:]) for k, case in enumerate(cases)])
 
 

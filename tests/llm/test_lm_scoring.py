@@ -53,14 +53,18 @@ def test_scores_equal_those_of_the_sequential_algorithm(spark, depth, head):
     for (doc_id, text), training in zip(given, trains):
         tokens = [counts[token] for token in (*words(lower_ascii(text)), None)]
         base = sum(math.log10((count + 0.1) / (counts.total() + 0.1 * (len(counts) + 1))) for count in tokens)
-        expected.append((doc_id, training, len(tokens), sum(map(bool, tokens)), counts.total(), base, tree.read(text, False)))
+        expected.append(
+            (doc_id, training, len(tokens), sum(map(bool, tokens)), counts.total(), base, tree.read(text, False))
+        )
     scores = score_documents(table(spark, given), F.col("doc_id") % 4 != 0, depth, head_words=head, head_grams=head)
     assert_rows(scores.drop("n_bytes", "bits_per_byte"), expected)
 
 
 def test_held_out_prose_costs_fewer_bits_than_foreign_text_however_long(spark):
     chance = random.Random(5)
-    given = [(k, prose(chance, 300)) for k in range(100)] + [(100, prose(chance, 600_000)), (101, prose(chance, 300, "bb"))]
+    given = [(k, prose(chance, 300)) for k in range(100)] + [
+        (100, prose(chance, 600_000)), (101, prose(chance, 300, "bb"))
+    ]
     scores = {row.doc_id: row for row in score_documents(table(spark, given), F.col("doc_id") < 100).collect()}
     assert scores[100].n_bytes == len(given[100][1]) + 1
     assert scores[100].bits_per_byte < 2.5 < 6 < scores[101].bits_per_byte

@@ -14,7 +14,9 @@ ITEM = prose(random.Random(13), 25)
 
 
 def data_with(spark, folder, given) -> str:
-    table(spark, given).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    table(spark, given).withColumn(
+        "n_chars", F.length("text").cast("long")
+    ).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -33,7 +35,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         results.append(docs.collect())
     assert all(tuple(result[0].asDict()) == corpus_pipeline.DOCUMENT_COLUMNS for result in results[:-1])
-    before, identified, distinct, clean, mixed, written = (Counter(row.doc_id for row in result) for result in (given, *results))
+    before, identified, distinct, clean, mixed, written = (
+        Counter(row.doc_id for row in result) for result in (given, *results)
+    )
     assert set(before - identified) == {1, 2, 4, 7}
     assert {30, 60, 93} <= set(identified - distinct) <= {10, 30, 60, 93, None} and distinct[60] == 1
     assert set(distinct - clean) == {500}

@@ -44,7 +44,9 @@ def expected(given):
     for left, right in combinations(groups, 2):
         if distance(left, right) <= 2:
             groups.update(dict.fromkeys(merged := groups[left] | groups[right], merged))
-    members = {value: [row[0] for row, other in zip(given, prints) if other in group] for value, group in groups.items()}
+    members = {
+        value: [row[0] for row, other in zip(given, prints) if other in group] for value, group in groups.items()
+    }
     return [(row[0], value, min(set(members[value]) - {None}, default=None)) for row, value in zip(given, prints)]
 
 
@@ -55,7 +57,9 @@ def test_groups_match_brute_force(spark, given, expected):
 
 
 def test_one_row_of_each_group_stays(spark):
-    given = [(3, "a b c d"), (2, "A b  c d"), (2, "A b  c d"), (None, "a b c d"), (5, None), (4, ""), (6, "x"), (6, "y")]
+    given = [
+        (3, "a b c d"), (2, "A b  c d"), (2, "A b  c d"), (None, "a b c d"), (5, None), (4, ""), (6, "x"), (6, "y")
+    ]
     docs = table(spark, given)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -70,7 +74,7 @@ def test_links_are_complete_also_in_crowded_buckets(spark, max_distance):
     offsets += [offset ^ 1 << chance.randrange(64) ^ 1 << chance.randrange(64) for offset in offsets[::3]]
     prints = sorted({signed(centre ^ offset) for offset in offsets})
     given = table(spark, [(value,) for value in prints], "fingerprint long").select("fingerprint")
-    links = sorted(tuple(sorted(link)) for link in simhash.hamming_links(given, max_distance).select("fingerprint", "other").collect())
+    links = sorted(tuple(sorted(link)) for link in simhash.hamming_links(given, max_distance).collect())
     assert links == [pair for pair in combinations(prints, 2) if distance(*pair) <= max_distance]
 
 

@@ -24,7 +24,8 @@ def test_the_files_hold_the_ids_of_every_whole_text_in_order(spark, tmp_path, na
     token_files.write_token_files(table(spark, given), str(tmp_path), path, end_id=2)
     stored = token_files.read_token_files(spark, str(tmp_path))
     assert_rows(stored, expected)
-    assert_rows(token_files.checksums(stored), [(*row, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *row, ids in expected])
+    summed = [(*row, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *row, ids in expected]
+    assert_rows(token_files.checksums(stored), summed)
 
 
 def test_a_lookup_reads_one_row_group_and_the_bloom_filter_spares_even_that(spark, tmp_path):
@@ -37,7 +38,9 @@ def test_a_lookup_reads_one_row_group_and_the_bloom_filter_spares_even_that(spar
     def rows_scanned(doc_id: int) -> int:
         lookup = spark.read.orc(str(tmp_path / "tokens")).where(f"doc_id = {doc_id}")
         lookup.collect()
-        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        return lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply(
+            "numOutputRows"
+        ).value()
 
     assert 0 < rows_scanned(2500) <= 1000
     assert rows_scanned(2501) == 0
