@@ -22,5 +22,8 @@ def expand(sql: str) -> str:
 
 def statement_for(query: Callable) -> str | None:
     """The SQL that defines a named query, or ``None`` if its result cannot be stated exactly."""
-    file = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    file = files(package) / "sql" / f"{query.__name__}.sql"
     return expand(file.read_text("utf-8")) if file.is_file() else None

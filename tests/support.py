@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -49,10 +49,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = TABLES) -> pa.Table:
     """The result of a DuckDB statement over the tables in a data folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         return database.sql(sql).to_arrow_table()
@@ -84,9 +84,9 @@ def assert_rows(table: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str, tables: Sequence[str] = TABLES) -> None:
     """The result has the columns, types and rows of the statement's."""
-    expected = run_sql(sql, data_dir)
+    expected = run_sql(sql, data_dir, tables)
     got, wanted = ([(field.name, str(field.type)) for field in table.schema] for table in (result, expected))
     assert got == wanted, f"got columns {got}, expected {wanted}"
     assert_rows(result, rows(expected))
