@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from desklake.llm import batches
 
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def scatter(*keys: np.ndarray) -> np.ndarray:
+    """A well-mixed 64-bit hash of some integer columns."""
+    hashes = np.zeros(len(keys[0]), np.uint64)
+    for key in keys:
+        hashes = (hashes + key.astype(np.uint64) + np.uint64(1)) * MIX
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * MIX
+
+
+def one_of(hashes: np.ndarray, choices: int) -> np.ndarray:
+    """Choose among so many numbers by the upper half of each hash."""
+    return (hashes >> np.uint64(32)) * np.uint64(choices) >> np.uint64(32)
+
 
 def by_receiver(receivers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order of the records that brings each receiver's together, the receivers, and their offsets in it."""
@@ -38,3 +55,33 @@ def unpacked(column: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     """The records of all parcels in a column, in order."""
     planes = np.hstack([np.frombuffer(part, np.uint8).reshape(record.itemsize, -1) for part in decompressed(column)])
     return np.ascontiguousarray(planes.T).view(record).ravel()
+
+
+def marked_runs(
+    groups: GroupedData, mark: Callable[[pa.Table], np.ndarray], key: Sequence[str], collectors: int
+) -> DataFrame:
+    """Let every group mark places in documents, and chain each document's places into runs of consecutive ones.
+
+    ``mark`` gives records with a document's ``key``, which begins with its id, and a place ``at``. The result
+    has the key and the ``firsts`` and ``lasts`` of the runs. Documents are shared among so many collectors.
+    """
+    record = np.dtype([*((name, "<i8") for name in key), ("at", "<i4")])
+
+    def send(group: pa.Table) -> pa.Table:
+        marks = mark(group)[list(record.names)].astype(record)
+        marks = marks.take(np.argsort(marks[key[0]], kind="stable"))
+        order, receivers, offsets = by_receiver(one_of(scatter(marks[key[0]]), collectors))
+        return pa.table({"collector": receivers, "marks": packed(marks.take(order), offsets)})
+
+    def chain(received: pa.Table) -> pa.Table:
+        marks = unpacked(received["marks"], record)
+        marks = marks.take(np.lexsort([marks[name] for name in reversed(record.names)]))
+        documents = np.unique(np.concatenate([batches.run_offsets(marks[name]) for name in key]))
+        runs = np.union1d(documents, np.flatnonzero(np.diff(marks["at"]) > 1) + 1)
+        offsets = np.searchsorted(runs, documents)
+        ends = {"firsts": marks["at"][runs[:-1]], "lasts": marks["at"][runs[1:] - 1]}
+        owners = {name: marks[name][documents[:-1]] for name in key}
+        return pa.table(owners | {name: batches.lists(offsets, places) for name, places in ends.items()})
+
+    schema = ", ".join([*(f"{name} long" for name in key), "firsts array<int>", "lasts array<int>"])
+    return groups.applyInArrow(send, "collector long, marks binary").groupBy("collector").applyInArrow(chain, schema)

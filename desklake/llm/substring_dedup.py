@@ -3,7 +3,8 @@
 The repeats come from prefix-partitioned suffix trees, which compare the words themselves. To send every suffix
 there would shuffle each word once per word of the window. So a sieve first sets aside the suffixes whose first
 words hash to a value that no other has: those are leaves above the depth that matters. A hash collision only
-sends a suffix needlessly, and never changes the result.
+sends a suffix needlessly, and never changes the result. Equal texts have the same leaves, so only the first of
+them is searched, and the others are repeats from end to end.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.llm import batches, corpus, parcels
-from desklake.llm.suffix_trees import Suffixes, one_of, place_lists, repeated_suffixes, scatter
+from desklake.llm.parcels import one_of, scatter
+from desklake.llm.suffix_trees import Suffixes, repeated_suffixes
 from desklake.sources.lookup import broadcast_if_small
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 
 _ENTRY = np.dtype([("check", "<u4"), ("at", "<i4"), ("doc_id", "<i8")])
 _PASSES = 0
 _CHUNK_BYTES = 1 << 22
 _SIEVE_BYTES = 8 << 20
 _PASSAGE_SUFFIXES = 4096
+_TO_THE_END = 2**31 - 1
 
 
 def _deal_entries(rows: Iterator[pa.RecordBatch], window: int, sieves: int) -> Iterator[pa.RecordBatch]:
@@ -46,23 +49,9 @@ def _deal_entries(rows: Iterator[pa.RecordBatch], window: int, sieves: int) -> I
         yield pa.record_batch({"sieve": receivers, "entries": parcels.packed(entries.take(order), offsets)})
 
 
-def _sift(sieve: pa.Table) -> pa.Table:
+def _sift(sieve: pa.Table) -> np.ndarray:
     entries = parcels.unpacked(sieve["entries"], _ENTRY)
-    passed = pd.Series(entries["check"]).duplicated(keep=False).to_numpy() | (entries["check"] == _PASSES)
-    return place_lists({"doc_id": entries["doc_id"][passed]}, entries["at"][passed])
-
-
-def _runs(marks: DataFrame) -> DataFrame:
-    """Chain each document's lists of ``places`` into the ``firsts`` and ``lasts`` of runs of consecutive ones."""
-    key = [name for name in marks.columns if name != "places"]
-    places = marks.groupBy(*key).agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
-    return materialize(
-        places.selectExpr(
-            *key,
-            "filter(places, (at, i) -> coalesce(at - get(places, i - 1) > 1, true)) AS firsts",
-            "filter(places, (at, i) -> coalesce(get(places, i + 1) - at > 1, true)) AS lasts",
-        )
-    )
+    return entries[pd.Series(entries["check"]).duplicated(keep=False).to_numpy() | (entries["check"] == _PASSES)]
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -70,20 +59,20 @@ def _with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     return texts.join(broadcast_if_small(runs, size), runs.columns[:-2], how)
 
 
-def _flat_runs(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each run's row, first place and last place."""
+def _flat_runs(chunk: pa.RecordBatch, n_words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each run's row, first place and last place, as far as its text has windows."""
     counts = chunk["firsts"].value_lengths().fill_null(0).to_numpy()
-    return np.repeat(np.arange(len(counts)), counts), *(chunk[name].flatten().to_numpy() for name in ("firsts", "lasts"))
+    row, firsts = np.repeat(np.arange(len(counts)), counts), chunk["firsts"].flatten().to_numpy()
+    lasts = np.minimum(chunk["lasts"].flatten().to_numpy(), n_words[row] - window)
+    return row[firsts <= lasts], firsts[firsts <= lasts], lasts[firsts <= lasts]
 
 
 def _passage_batches(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The words that the suffixes of each run begin with, in passages of bounded length."""
     for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
         found, offsets = batches.split_words(chunk["text"])
-        row, firsts, lasts = _flat_runs(chunk)
-        # The sieve knows documents by id alone, so a run may come from a longer text under the same id.
-        lasts = np.minimum(lasts, np.diff(offsets)[row] - window)
-        pieces = np.maximum((lasts - firsts) // _PASSAGE_SUFFIXES + 1, 0)
+        row, firsts, lasts = _flat_runs(chunk, np.diff(offsets), window)
+        pieces = (lasts - firsts) // _PASSAGE_SUFFIXES + 1
         row, at = np.repeat(row, pieces), np.repeat(firsts, pieces) + _PASSAGE_SUFFIXES * batches.counting(pieces)
         suffixes = np.minimum(np.repeat(lasts, pieces) - at + 1, _PASSAGE_SUFFIXES)
         lengths = suffixes + window - 1
@@ -93,43 +82,48 @@ def _passage_batches(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         yield pa.record_batch({**owner, "at": at, "suffixes": suffixes, "text": text})
 
 
-def _repeat_runs(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
-    texts = docs.select(corpus.id_order().alias("doc_id"), corpus.text_key(), corpus.whole_text())
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sieves = max(-(-size // _SIEVE_BYTES), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-    deal = partial(_deal_entries, window=window, sieves=sieves)
-    entries = texts.drop("text_key").mapInArrow(deal, "sieve long, entries binary")
-    candidates = _runs(entries.groupBy("sieve").applyInArrow(_sift, "doc_id long, places array<int>"))
-    passages = _with_runs(texts, candidates, "inner").mapInArrow(
-        partial(_passage_batches, window=window), "doc_id long, text_key long, at long, suffixes long, text string"
-    )
-    return _runs(repeated_suffixes(materialize(passages), window, group_suffixes))
-
+def _later_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The keys of the rows whose whole text a smaller id has, and the bytes of the distinct texts."""
+    digest, size = F.unhex(F.sha2("text", 256)).alias("digest"), F.octet_length("text").alias("size")
+    digests = materialize(texts.select("doc_id", "text_key", digest, size))
+    firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("size").alias("size")))
+    later = digests.join(firsts, "digest").where("doc_id > first").select("doc_id", "text_key")
+    return materialize(later.distinct()), firsts.agg(F.sum("size")).first()[0] or 0
 
-def repeated_spans(docs: DataFrame, window: int = 13, group_suffixes: int = 200_000) -> DataFrame:
-    """The maximal repeats: ``doc_id``, ``first_word`` and ``n_words`` of each run of windows seen before.
 
-    A window is so many consecutive words, and is seen before if a document with a smaller id has the same.
-    Spans can overlap where they repeat different texts. Odd rows are treated as in :func:`remove_repeats`.
-    """
-    runs = _repeat_runs(docs, window, group_suffixes).selectExpr("doc_id", "inline(arrays_zip(firsts, lasts))")
-    doc_id = F.nullif("doc_id", F.lit(corpus.LAST_ID)).alias("doc_id")
-    return runs.select(doc_id, F.col("firsts").alias("first_word"), F.expr(f"lasts - firsts + {window} AS n_words"))
+def _repeat_runs(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
+    texts = docs.select(corpus.id_order().alias("doc_id"), corpus.text_key(), corpus.whole_text())
+    with work_scope() as keep:
+        copies, size = _later_copies(texts)
+        texts = texts.join(broadcast_if_small(copies), copies.columns, "left_anti")
+        sieves = max(-(-size // _SIEVE_BYTES), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+        deal = partial(_deal_entries, window=window, sieves=sieves)
+        entries = texts.drop("text_key").mapInArrow(deal, "sieve long, entries binary")
+        candidates = materialize(parcels.marked_runs(entries.groupBy("sieve"), _sift, ["doc_id"], sieves))
+        passages = _with_runs(texts, candidates, "inner").mapInArrow(
+            partial(_passage_batches, window=window), "doc_id long, text_key long, at long, suffixes long, text string"
+        )
+        wholly = copies.withColumns({"firsts": F.lit([0]), "lasts": F.lit([_TO_THE_END])})
+        return keep(repeated_suffixes(materialize(passages), window, group_suffixes).unionByName(wholly))
 
 
 def _cut_batches(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
         found, offsets = batches.split_words(chunk["text"])
-        row, firsts, lasts = _flat_runs(chunk)
+        row, firsts, lasts = _flat_runs(chunk, np.diff(offsets), window)
         opened, closed = (np.bincount(offsets[row] + at, minlength=len(found) + 1) for at in (firsts, lasts + window))
         stays = np.cumsum(opened - closed)[:-1] == 0
         kept = batches.offsets_of(stays)[offsets]
+        spans = pa.StructArray.from_arrays(
+            [firsts, (lasts + window - firsts).astype(np.int32)], ["first_word", "n_words"]
+        )
         yield pa.record_batch(
             {
                 "doc_id": chunk["given_id"],
                 "n_words": np.diff(offsets),
                 "n_removed": np.diff(offsets - kept),
                 "text": batches.join_words(found.filter(stays), kept),
+                "repeats": batches.lists(np.searchsorted(row, np.arange(len(offsets))), spans),
             }
         )
 
@@ -138,7 +132,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 200_
     """Each row's ``doc_id``, ``n_words``, ``n_removed``, and as ``text`` the words left, joined by spaces.
 
     A word goes if it lies in a window of so many words that a document with a smaller id also has. All
-    windows are judged on the input. A task builds the subtrees of about ``group_suffixes`` suffixes at a time.
+    windows are judged on the input. ``repeats`` lists the maximal runs of such windows, which can overlap where
+    they repeat different texts. A task builds the subtrees of about ``group_suffixes`` suffixes at a time.
 
     A null text has no words, and a text shorter than a window stays whole, as do repeats within one document.
     Every row gets its result, and rows that share an id take nothing from each other. A null id counts as
@@ -147,5 +142,6 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 200_
     ids = [F.col("doc_id").cast("long").alias("given_id"), corpus.id_order().alias("doc_id")]
     texts = docs.select(*ids, corpus.text_key(), corpus.whole_text())
     return _with_runs(texts, _repeat_runs(docs, window, group_suffixes), "left").mapInArrow(
-        partial(_cut_batches, window=window), "doc_id long, n_words long, n_removed long, text string"
+        partial(_cut_batches, window=window),
+        "doc_id long, n_words long, n_removed long, text string, repeats array<struct<first_word: int, n_words: int>>",
     )

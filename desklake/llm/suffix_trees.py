@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.llm import batches, corpus, parcels
+from desklake.llm.parcels import one_of, scatter
 from desklake.sources.lookup import broadcast_rows
 from desklake.sources.scratch import materialize
 
 # A leaf is sent with its words, or has the same words as the leaf before it, or is already known to be a repeat.
 _SPELLED, _SAME, _SETTLED = 0, 1, 2
 _LEAF = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("at", "<i4"), ("state", "u1")])
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 _PREFIXES_PER_GROUP = 8
 _SAMPLES_PER_FREQUENT_PREFIX = 32
 
@@ -62,30 +62,10 @@ class Suffixes:
         for length in range(self.depth):
             hashes = hashes[:-1]
             hashes += words[length:]
-            hashes *= _MIX
+            hashes *= parcels.MIX
             yield hashes
 
 
-def scatter(*keys: np.ndarray) -> np.ndarray:
-    """A well-mixed 64-bit hash of some integer columns."""
-    hashes = np.zeros(len(keys[0]), np.uint64)
-    for key in keys:
-        hashes = (hashes + key.astype(np.uint64) + np.uint64(1)) * _MIX
-        hashes ^= hashes >> np.uint64(32)
-    return hashes * _MIX
-
-
-def one_of(hashes: np.ndarray, choices: int) -> np.ndarray:
-    """Choose among so many numbers by the upper half of each hash."""
-    return (hashes >> np.uint64(32)) * np.uint64(choices) >> np.uint64(32)
-
-
-def place_lists(keys: dict[str, np.ndarray], at: np.ndarray) -> pa.Table:
-    """Word positions as one list of ``places`` per key."""
-    grouped = pa.table({**keys, "at": at}).group_by(list(keys), use_threads=False).aggregate([("at", "list")])
-    return grouped.select([*keys, "at_list"]).rename_columns([*keys, "places"])
-
-
 def deep_nodes(words: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Grow the tree of the suffixes that begin at ``starts`` in a sequence of word numbers, down to a depth.
 
@@ -189,7 +169,7 @@ def _deal_suffixes(rows: Iterator[pa.RecordBatch], plan: Broadcast, depth: int)
         yield pa.record_batch({"group": receivers, "leaves": parcels.packed(leaves, offsets), "words": words})
 
 
-def _search_subtrees(group: pa.Table, depth: int) -> pa.Table:
+def _search_subtrees(group: pa.Table, depth: int) -> np.ndarray:
     leaves = parcels.unpacked(group["leaves"], _LEAF)
     found, _ = batches.split_words(pa.array(parcels.decompressed(group["words"]), pa.binary()).view(pa.string()))
     repeats = leaves["state"] == _SETTLED
@@ -197,17 +177,18 @@ def _search_subtrees(group: pa.Table, depth: int) -> pa.Table:
     starts = depth * (np.cumsum(leaves["state"] == _SPELLED) - 1)[undecided]
     below, node = deep_nodes(found.dictionary_encode().indices.to_numpy(), starts, depth)
     repeats[undecided[below]] = _later_leaves(node, leaves["doc_id"][undecided[below]])
-    return place_lists({name: leaves[name][repeats] for name in ("doc_id", "text_key")}, leaves["at"][repeats])
+    return leaves[repeats]
 
 
 def repeated_suffixes(passages: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
-    """The ``places`` where so many words begin that a document with a smaller id also has, in lists by document.
+    """Per document, the runs of places where so many words begin that one with a smaller id also has.
 
     ``passages`` is a written table of pieces of ``text``, each with its ``doc_id`` and ``text_key``, the word
     ``at`` which it begins, and its number of ``suffixes``.
     """
     plan = passages.sparkSession.sparkContext.broadcast(plan_prefixes(passages, depth, group_suffixes))
-    dealt = passages.mapInArrow(partial(_deal_suffixes, plan=plan, depth=depth), "group long, leaves binary, words binary")
-    return dealt.groupBy("group").applyInArrow(
-        lambda group: _search_subtrees(group, depth), "doc_id long, text_key long, places array<int>"
+    dealt = passages.mapInArrow(
+        partial(_deal_suffixes, plan=plan, depth=depth), "group long, leaves binary, words binary"
     )
+    search = partial(_search_subtrees, depth=depth)
+    return parcels.marked_runs(dealt.groupBy("group"), search, ["doc_id", "text_key"], plan.value.groups // 4)

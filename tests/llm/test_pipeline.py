@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from desklake.llm import queries
+from desklake.statements import statement_for
 from tests.llm.samples import odd_rows, prose, table, words
-from tests.support import rows
+from tests.support import assert_matches_sql, data_folder, rows
 
 ITEM = prose(random.Random(13), 25)
 
@@ -57,3 +58,17 @@ def test_the_edited_text_takes_its_second_half_from_the_next_document(spark, tmp
     expected = [(1, 5, "ab😀x", 0.6), (2, 1, "x", 1.0), (3, 4, "01", 0.5), (4, 0, "", 1.0)]
     found = rows(queries.edit_fingerprints(spark, folder), "doc_id", "n_chars", "edited_sha256", "near_edited")
     assert found == [(k, n, hashlib.sha256(text.encode()).hexdigest(), near) for k, n, text, near in expected]
+
+
+def test_passage_removal_matches_its_sql_on_the_sample_corpus(spark):
+    query, data_dir = queries.repeated_passage_removal, data_folder("sf0.01")
+    assert_matches_sql(query(spark, data_dir).toArrow(), statement_for(query), data_dir, ["documents"])
+
+
+def test_held_out_sample_documents_get_their_language_and_none_is_rejected(spark):
+    data_dir = data_folder("sf0.01")
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = queries.document_languages(spark, data_dir).where("held_out").join(docs, "doc_id")
+    assert held_out.selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.97
+    worded = docs.where(F.size(F.array_distinct(F.split("text", " "))) >= 20)
+    assert worded.join(corpus_pipeline.identify_language(spark, docs, data_dir), "doc_id", "left_anti").isEmpty()

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from desklake.llm import suffix_trees
-from desklake.llm.substring_dedup import remove_repeats, repeated_spans
+from desklake.llm.substring_dedup import remove_repeats
 from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import odd_rows, prose, table, words
 from tests.support import assert_rows, settings
@@ -21,7 +21,9 @@ def plainly_removed(given: list[tuple], window: int) -> list[tuple]:
     for doc_id, order, found in texts:
         seen = [at for at in range(len(found) - window + 1) if first[tuple(found[at : at + window])] < order]
         gone = {at + k for at in seen for k in range(window)}
-        result.append((doc_id, len(found), len(gone), " ".join(word for at, word in enumerate(found) if at not in gone)))
+        result.append(
+            (doc_id, len(found), len(gone), " ".join(word for at, word in enumerate(found) if at not in gone))
+        )
     return result
 
 
@@ -29,9 +31,11 @@ def test_odd_rows_and_shared_passages_match_brute_force(spark):
     chance = random.Random(6)
     passage = prose(chance, 60).split()
     cuts = [(chance.randrange(40), chance.choice([12, 13, 14, 20])) for _ in range(150)]
-    planted = [(200 + k, f"{prose(chance, k % 9)}\n{'  '.join(passage[at : at + n])} {k}") for k, (at, n) in enumerate(cuts)]
+    planted = [
+        (200 + k, f"{prose(chance, k % 9)}\n{'  '.join(passage[at : at + n])} {k}") for k, (at, n) in enumerate(cuts)
+    ]
     given = odd_rows() + planted + [(400, "ha " * 9000), (401, "ha " * 30 + "ho"), (402, f"{prose(chance, 20)} " * 3)]
-    assert_rows(remove_repeats(table(spark, given), group_suffixes=500), plainly_removed(given, 13))
+    assert_rows(remove_repeats(table(spark, given), group_suffixes=500).drop("repeats"), plainly_removed(given, 13))
 
 
 @pytest.mark.parametrize("window", [1, 6])
@@ -39,22 +43,25 @@ def test_a_tiny_alphabet_matches_brute_force_without_broadcasts(spark, window):
     chance = random.Random(window)
     given = [(k, " ".join(chance.choices("abc", k=chance.randrange(25)))) for k in range(150)]
     with settings(spark, {BROADCAST_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_rows(remove_repeats(table(spark, given), window), plainly_removed(given, window))
+        assert_rows(remove_repeats(table(spark, given), window).drop("repeats"), plainly_removed(given, window))
 
 
 def test_spans_are_maximal_repeats(spark):
-    given = [(1, "a b c d e f"), (2, "x b c d e y a b c"), (None, "d e y")]
-    assert_rows(repeated_spans(table(spark, given), window=3), [(2, 1, 4), (2, 6, 3), (None, 0, 3)])
+    given = [(1, "a b c d e f"), (2, "x b c d e y a b c"), (None, "d e y"), (3, "a b c d e f")]
+    spans = remove_repeats(table(spark, given), window=3).selectExpr("doc_id", "inline(repeats)")
+    assert_rows(spans, [(2, 1, 4), (2, 6, 3), (None, 0, 3), (3, 0, 6)])
 
 
 def test_frequent_prefixes_are_lengthened_until_groups_are_small(spark):
     chance = random.Random(8)
     texts = [" ".join(f"of the {word}" for word in prose(chance, 100).split()) for _ in range(300)]
     schema = "doc_id long, text_key long, at long, suffixes long, text string"
-    plan = suffix_trees.plan_prefixes(table(spark, [(k, 0, 0, 288, text) for k, text in enumerate(texts)], schema), 13, 1000)
+    plan = suffix_trees.plan_prefixes(
+        table(spark, [(k, 0, 0, 288, text) for k, text in enumerate(texts)], schema), 13, 1000
+    )
     assert max(Counter(plan.groups_of(suffix_trees.Suffixes.of(pa.array(texts), 13))).values()) < 2000
 
 
 @pytest.mark.parametrize("given", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
 def test_a_corpus_without_windows_stays_whole(spark, given):
-    assert_rows(remove_repeats(table(spark, given)), plainly_removed(given, 13))
+    assert_rows(remove_repeats(table(spark, given)).drop("repeats"), plainly_removed(given, 13))
