@@ -7,65 +7,39 @@
 3. The passage around each hit is compared with the whole item by exact weighted shingles.
 
 Items of similar length share a window size, so that the corpus is fingerprinted a few times and not once per
-length. A window is a few *cells* long and advances by one cell. An item is indexed at every word offset, and
-is long enough to hold a whole window however it lies to the cells, so no copy of it can slip between windows.
+length. A document's windows advance by several words at a time. An item is indexed at every word offset, and is
+long enough to hold a whole window wherever it begins, so no copy of it can slip between them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from desklake.functions.search import long_array
 from desklake.llm import corpus
 from desklake.llm.simhash import hamming_ball
+from desklake.llm.window_simhash import SHAPES, largest_shape, with_windows
 from desklake.sources.lookup import broadcast_if_small, broadcast_rows
 from desklake.sources.scratch import materialize
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS, _BLOCK_BITS = 4, 16
-# Votes for the 64 bits are counted in the bytes of eight longs: byte j of lane k counts bit 8j + k.
-_LANES, _BYTE_ONES = 8, 0x0101010101010101
-# Window shapes as (words per cell, cells), ascending. A signed byte holds the votes of the largest.
-_SHAPES = ((1, 1), (1, 2), (1, 3), *((cell, cells) for cell in (1, 2, 4, 8, 16) for cells in (4, 6)))
-_SEGMENT_WORDS = 8192
+# A multiple of every step between windows, so that they keep their pace from one segment to the next.
+_SEGMENT_WORDS = 96 * SHAPES[-1][0]
 
 
 def _tokens() -> Column:
     return F.regexp_extract_all(F.lower(corpus.whole_text()), F.lit(_TOKEN), 0)
 
 
-def _lane(word_hash: Column, lane: int) -> Column:
-    return F.shiftrightunsigned(word_hash, lane).bitwiseAND(_BYTE_ONES)
-
-
-def _votes(lanes: list[Column]) -> Column:
-    return F.struct(*[votes.alias(f"lane{lane}") for lane, votes in enumerate(lanes)])
-
-
-def _word_votes(*hashes: Column) -> Column:
-    return _votes([reduce(add, [_lane(word_hash, lane) for word_hash in hashes]) for lane in range(_LANES)])
-
-
-def _summed(parts: list[Column]) -> list[Column]:
-    return [reduce(add, [part[f"lane{lane}"] for part in parts]) for lane in range(_LANES)]
-
-
-def _majority(lanes: list[Column], voters: Column) -> Column:
-    """The bits that over half the voters have. A head start makes just those counts reach 64."""
-    head_start = (63 - F.shiftright(voters, 1)).cast("long") * _BYTE_ONES
-    return reduce(Column.bitwiseOR, [F.shiftleft(_lane(votes + head_start, 6), k) for k, votes in enumerate(lanes)])
-
-
-def _block_key(shape: Column, fingerprint: Column, block: int) -> Column:
-    bits = F.shiftrightunsigned(fingerprint, block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-    return F.shiftleft(shape.cast("long") * _BLOCKS + block, _BLOCK_BITS).bitwiseOR(bits)
-
-
-def _block_keys(fingerprint: str) -> Column:
-    return F.array(*[_block_key(F.col("shape"), F.col(fingerprint), block) for block in range(_BLOCKS)])
+def _with_block_keys(rows: DataFrame) -> DataFrame:
+    """A row for each block of a fingerprint, with a ``probe`` of the window's shape and the block's place and bits."""
+    bits = f"shiftrightunsigned(fingerprint, shift) & {(1 << _BLOCK_BITS) - 1}"
+    blocks = rows.withColumn("shift", F.explode(F.lit(list(range(0, 64, _BLOCK_BITS)))))
+    return blocks.withColumn("probe", F.expr(f"shiftleft(shiftleft(shape, 6) | shift, {_BLOCK_BITS}) | {bits}"))
 
 
 def _shingles(length: Column) -> Column:
@@ -75,42 +49,38 @@ def _shingles(length: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The items with words: ``item`` hashes those, and ``shape`` numbers the largest window that fits them."""
+    """The items with words: ``item`` hashes those, and ``fitting`` numbers the largest window shape in them."""
     worded = benchmark.select("item_id", _tokens().alias("words")).where("size(words) > 0")
     length = F.size("words")
-    fitting = reduce(add, [(length >= cell * (cells + 1) - 1).cast("int") for cell, cells in _SHAPES])
     return worded.distinct().select(
         "item_id",
         "words",
         F.xxhash64("words").alias("item"),
-        (fitting - 1).alias("shape"),
+        largest_shape(length).alias("fitting"),
         F.least(length, F.lit(shingle_words)).alias("shingle_words"),
         F.ceil(length * (1 - threshold)).cast("int").alias("slack"),
     )
 
 
-def _index(items: DataFrame, radius: int) -> DataFrame:
+def _index(items: DataFrame, shapes: list[int], radius: int) -> DataFrame:
     """Every window of every item, under each key that a fingerprint within the radius must have one of.
 
     ``lead`` and ``extent`` say where the passage to compare lies, counted from a matching window.
     """
-    width = F.lit([cell * cells for cell, cells in _SHAPES])[F.col("shape")]
-    windows = items.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - width)))
-    members = windows.withColumn("word", F.explode(F.slice("words", F.col("offset") + 1, width)))
-    lanes = [F.sum(_lane(F.xxhash64("word"), lane)) for lane in range(_LANES)]
-    place = [(F.col("offset") + F.col("slack")).alias("lead"), (F.size("words") + 2 * F.col("slack")).alias("extent")]
-    prints = members.groupBy("item", "shape", *place).agg(_majority(lanes, F.count("*")).alias("item_print"))
-    flips = corpus.long_array(hamming_ball(_BLOCK_BITS, radius // _BLOCKS))
-    keyed = prints.withColumn("key", F.explode(_block_keys("item_print"))).withColumn("flip", F.explode(flips))
-    return keyed.select(F.col("key").bitwiseXOR(F.col("flip")).alias("key"), "item_print", "item", "lead", "extent")
-
-
-def _paired(values: Column, nothing: Column, combine) -> Column:
-    """Combine the elements of an array two by two."""
-    evens = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(2))
-    left = F.transform(evens, lambda at: F.coalesce(F.get(values, at), nothing))
-    right = F.transform(evens, lambda at: F.coalesce(F.get(values, at + 1), nothing))
-    return F.zip_with(left, right, combine)
+    step, cells = (F.lit(list(sizes))[F.col("fitting")] for sizes in zip(*SHAPES))
+    phases = items.withColumn("phase", F.explode(F.sequence(F.lit(0), step - 1)))
+    windows = with_windows(phases, F.slice("words", F.col("phase") + 1, F.size("words")), shapes)
+    offset = F.col("phase") + F.col("at")
+    prints = windows.where((F.col("shape") == F.col("fitting")) & (offset + step * cells <= F.size("words")))
+    flips = long_array(hamming_ball(_BLOCK_BITS, radius // _BLOCKS))
+    keyed = _with_block_keys(prints).withColumn("flip", F.explode(flips))
+    return keyed.selectExpr(
+        "probe ^ flip AS key",
+        "fingerprint AS item_print",
+        "item",
+        "phase + at + slack AS lead",
+        "size(words) + 2 * slack AS extent",
+    )
 
 
 def _windows(docs: DataFrame, shapes: list[int], reach: int) -> DataFrame:
@@ -118,69 +88,39 @@ def _windows(docs: DataFrame, shapes: list[int], reach: int) -> DataFrame:
 
     ``words`` is a segment of the document with ``reach`` more words on both sides, and begins at ``origin``.
     """
-    widest = max(cell * cells for cell, cells in (_SHAPES[shape] for shape in shapes))
     starts = f"explode(sequence(0, greatest(size(tokens) - 1, 0), {_SEGMENT_WORDS})) AS segment"
-    segments = docs.select("doc_id", corpus.text_key(), _tokens().alias("tokens")).selectExpr("*", starts)
-    rows = segments.selectExpr(
+    texts = docs.select("doc_id", corpus.text_key(), _tokens().alias("tokens")).selectExpr("*", starts)
+    segments = texts.selectExpr(
         "doc_id",
         "text_key",
         f"greatest(segment - {reach}, 0) AS origin",
         f"least(segment, {reach}) AS skipped",
         f"slice(tokens, greatest(segment - {reach}, 0) + 1, {_SEGMENT_WORDS + 2 * reach}) AS words",
     )
-    own = F.slice("words", F.col("skipped") + 1, _SEGMENT_WORDS + widest)
-    rows = rows.withColumn("hashes", F.transform(own, lambda word: F.xxhash64(word)))
-
-    no_hash = F.lit(0).cast("long")
-    no_votes = _word_votes(no_hash)
-    rows = rows.withColumn("cells1", F.transform("hashes", lambda word_hash: _word_votes(word_hash)))
-    rows = rows.withColumn("cells2", _paired(F.col("hashes"), no_hash, lambda a, b: _word_votes(a, b)))
-    for cell in (4, 8, 16):
-        doubled = _paired(F.col(f"cells{cell // 2}"), no_votes, lambda a, b: _votes(_summed([a, b])))
-        rows = rows.withColumn(f"cells{cell}", doubled)
-
-    layouts = ", ".join(
-        f"struct({shape} AS shape, {cell} AS cell, {cells} AS cells, cells{cell} AS votes)"
-        for shape, (cell, cells) in enumerate(_SHAPES)
-        if shape in shapes
-    )
-    rows = rows.selectExpr(
-        "doc_id", "text_key", "origin", "skipped", "words", "size(hashes) AS length", f"inline(array({layouts}))"
-    )
-    last = f"least(greatest(size(votes) - cells, 0), int({_SEGMENT_WORDS} DIV cell) - 1)"
-    windows = rows.selectExpr("*", f"explode(sequence(0, {last})) AS first")
-    parts = [f"part{k}" for k in range(max(_SHAPES[shape][1] for shape in shapes))]
-    picks = [F.expr(f"get(votes, if({k} < cells, first + {k}, -1))") for k in range(len(parts))]
-    windows = windows.withColumns({part: F.coalesce(pick, no_votes) for part, pick in zip(parts, picks)})
-    voters = F.expr("least(cell * cells, length - first * cell)")
-    return windows.select(
-        *("doc_id", "text_key", "origin", "words", "shape"),
-        F.expr("skipped + first * cell").alias("at"),
-        _majority(_summed([F.col(part) for part in parts]), voters).alias("fingerprint"),
-    )
+    windows = with_windows(segments, F.slice("words", F.col("skipped") + 1, _SEGMENT_WORDS + reach), shapes)
+    return windows.where(F.col("at") < _SEGMENT_WORDS).withColumn("at", F.col("skipped") + F.col("at"))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The distinct passages, as ``words`` from ``first_word`` on, with a window close to one of an ``item``.
+    """For each window that is close to one of an ``item``, its passage, as ``words`` from ``first_word`` on.
 
     Windows are never shuffled. The index comes to them, in as many parts as it takes to keep each within
     the broadcast limit, at the cost of one pass over the corpus per part.
     """
-    shapes, reach = items.agg(F.collect_set("shape"), F.max(F.size("words") + F.col("slack"))).first()
-    index = materialize(_index(items, radius))
+    shapes, reach = items.agg(F.collect_set("fitting"), F.max(F.size("words") + F.col("slack"))).first()
+    index = materialize(_index(items, shapes or [0], radius))
     parts = max(1, -(-index.count() // broadcast_rows(docs.sparkSession)))
-    probes = _windows(docs, shapes or [0], reach or 0).withColumn("probe", F.explode(_block_keys("fingerprint")))
+    probes = _with_block_keys(_windows(docs, shapes or [0], reach or 0))
     close = F.expr(f"probe = key AND bit_count(fingerprint ^ item_print) <= {radius}")
     part_of = F.pmod(F.xxhash64("key", "item", "lead"), parts)
     hits = [probes.join(F.broadcast(index.where(part_of == part)), close) for part in range(parts)]
-    passages = reduce(DataFrame.unionByName, hits).selectExpr(
+    return reduce(DataFrame.unionByName, hits).selectExpr(
         "doc_id",
         "text_key",
         "item",
         "origin + greatest(at - lead, 0) AS first_word",
         "slice(words, greatest(at - lead, 0) + 1, extent + least(at - lead, 0)) AS words",
     )
-    return passages.distinct()
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
@@ -216,8 +156,11 @@ def find_leaks(
     lengths = broadcast_if_small(items.select("item", "shingle_words"))
     passage = ["doc_id", "text_key", "item", "first_word", "n_words"]
     shingled = _candidates(docs, items, radius).join(lengths, "item").withColumn("n_words", F.size("words"))
-    counts = shingled.select(*passage, F.explode(_shingles(F.col("shingle_words"))).alias("shingle"))
-    shared = counts.groupBy(*passage, "shingle").count().join(_shingle_weights(items), ["item", "shingle"])
+    shingles = shingled.select(*passage, F.posexplode(_shingles(F.col("shingle_words"))).alias("place", "shingle"))
+    # Shingles that the item lacks go first, so a false candidate is never shuffled.
+    weights = broadcast_if_small(materialize(_shingle_weights(items)))
+    matches = shingles.join(weights, ["item", "shingle"]).distinct()
+    shared = matches.groupBy(*passage, "shingle", "in_item", "share").count()
     similarity = F.round(F.sum(F.least("count", "in_item") * F.col("share")), 9).alias("similarity")
     verified = shared.groupBy(*passage).agg(similarity).where(F.col("similarity") >= threshold)
     best = F.max_by(F.struct("similarity", "first_word", "n_words"), F.struct("similarity", -F.col("first_word")))

@@ -5,8 +5,10 @@ from collections import Counter
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from desklake.llm import decontamination
+from desklake.llm.window_simhash import SHAPES, with_windows
 from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import odd_rows, prose, table, uses_python
 from tests.support import rows, settings
@@ -20,15 +22,15 @@ def shingles(text: str) -> Counter:
 
 
 def test_window_fingerprints_are_simhashes_of_their_words(spark):
-    tokens = prose(random.Random(2), 203).split()
-    shapes = list(range(len(decontamination._SHAPES)))
-    windows = decontamination._windows(table(spark, [(1, " ".join(tokens))]), shapes, 0)
+    tokens = prose(random.Random(2), 503).split()
+    shapes = list(range(len(SHAPES)))
+    windows = with_windows(table(spark, [(1, " ".join(tokens))]).select("text"), F.split("text", " "), shapes)
     found = rows(windows, "shape", "at", "fingerprint")
     assert {shape for shape, _, _ in found} == set(shapes)
+    alone = [xxhash.xxh64_intdigest(word, 42) for word in tokens]
+    paired = [xxhash.xxh64_intdigest(tokens[k + 1], alone[k]) if len(tokens[k]) <= 3 else alone[k] for k in range(502)]
     for shape, at, fingerprint in found:
-        hashes = [
-            xxhash.xxh64_intdigest(word, 42) for word in tokens[at : at + math.prod(decontamination._SHAPES[shape])]
-        ]
+        hashes = (paired + alone[-1:] if SHAPES[shape][0] > 1 else alone)[at : at + math.prod(SHAPES[shape])]
         won = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)]
         assert fingerprint % 2**64 == sum(1 << bit for bit in won)
 
@@ -36,9 +38,9 @@ def test_window_fingerprints_are_simhashes_of_their_words(spark):
 def test_copies_of_any_length_are_found_at_any_offset_by_an_index_in_parts(spark):
     chance = random.Random(3)
     items = [
-        (length, prose(chance, length, "bb")) for length in (3, 4, 5, 9, 12, 13, 19, 26, 27, 39, 55, 110, 111, 300)
+        (length, prose(chance, length, "bb")) for length in (3, 4, 5, 11, 12, 14, 15, 23, 24, 30, 48, 59, 60, 300)
     ]
-    planted = [(item, before, after) for item in items for before in (*range(17), 8190) for after in (0, 7)]
+    planted = [(item, before, after) for item in items for before in (*range(25), 9210) for after in (0, 7)]
     given = [
         (k, f"{prose(chance, before)} {item[1].title()}! {prose(chance, after)}")
         for k, (item, before, after) in enumerate(planted)
