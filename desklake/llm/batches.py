@@ -19,6 +19,8 @@ def sized_chunks(
         rows = min(max(fitting, 1), max_rows)
         yield batch.slice(first, rows)
         first += rows
+        # Arrow would keep what the last chunk freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def text_chunks(

@@ -6,9 +6,6 @@ before they add their own, so further columns never clash with theirs, whatever
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +14,7 @@ from desklake.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,16 +47,20 @@ def id_fold(folds: int) -> Column:
     return F.crc32(id_order().cast("string").cast("binary")) % folds
 
 
-def long_array(values: Iterable[int]) -> Column:
-    """A constant array that is a single node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many parts the session cuts a shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session pass rows to Python 8 MiB at a time, unless it has chosen a size itself.
+
+    A batch is held several times over outside the JVM's heap, which leaves less for a task's own arrays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 8 << 20)
+
+
 def join_rows(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Join each row, as the struct ``doc``, to the ``facts`` that have its ``doc_id`` and ``text_key``.
 

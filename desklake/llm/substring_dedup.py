@@ -93,6 +93,7 @@ def _later_copies(texts: DataFrame) -> tuple[DataFrame, int]:
 
 def _repeat_runs(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     texts = docs.select(corpus.id_order().alias("doc_id"), corpus.text_key(), corpus.whole_text())
+    corpus.use_small_batches(docs.sparkSession)
     with work_scope() as keep:
         copies, size = _later_copies(texts)
         texts = texts.join(broadcast_if_small(copies), copies.columns, "left_anti")
