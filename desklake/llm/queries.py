@@ -52,16 +52,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
 
 
-def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's fingerprint, and its likeness to the next text and to itself with half replaced from that one."""
-    pairs = fingerprints.with_next_text(read_table(spark, data_dir, "documents"))
-    half = "int(length(text) DIV 2)"
-    edited = pairs.withColumn("edited", F.expr(f"concat(left(text, length(text) - {half}), left(next, {half}))"))
-    digested = edited.withColumn("edited_sha256", F.sha2("edited", 256))
-    compared = fingerprints.fingerprint_texts(digested, others=("edited", "next"), keep=("doc_id", "edited_sha256"))
-    return compared.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's length and polynomial fingerprint, which equal texts share."""
+    return fingerprints.fingerprint_texts(read_table(spark, data_dir, "documents"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,16 +36,18 @@ def test_every_span_and_extension_agrees_with_the_text(text):
     assert list(back) == [len(commonprefix([text[:a][::-1], text[:b][::-1]])) for a, b in zip(left, right)]
 
 
-def test_each_text_is_compared_with_the_next_by_id(spark):
-    ordered = sorted(((row[0], row[1] or "") for row in odd_rows()), key=lambda row: (row[0] is None, *row))
+def test_odd_and_long_texts_are_fingerprinted_and_compared_whole(spark):
+    texts = [row[:2] for row in odd_rows()]
+    edited = [text and f"{text[: len(text) // 3]}…{text[len(text) // 2 :]}" for _, text in texts]
+    pairs = [(*row, other) for row, other in zip(texts * 2, edited + [text for _, text in texts[1:]] + [None])]
     expected = []
-    for (doc_id, text), (_, other) in zip(ordered, ordered[1:] + ordered[:1]):
+    for doc_id, text, other in ((doc_id, text or "", other or "") for doc_id, text, other in pairs):
         head = len(commonprefix([text, other]))
         tail = len(commonprefix([text[head:][::-1], other[head:][::-1]]))
         near = (head + tail) / max(len(text), len(other)) if text or other else 1.0
         expected.append((doc_id, len(text), plain_fingerprint(text), plain_fingerprint(other), head, tail, near))
-    pairs = fingerprints.with_next_text(table(spark, odd_rows()))
-    assert_rows(fingerprints.fingerprint_texts(pairs, others=["next"]), expected)
+    docs = table(spark, pairs, "doc_id long, text string, other string")
+    assert_rows(fingerprints.fingerprint_texts(docs, others=["other"]), expected)
 
 
 def test_extensions_from_given_places(spark):
@@ -55,6 +57,5 @@ def test_extensions_from_given_places(spark):
     assert_rows(found, [(1, 0, 1, 5), (1, 3, 1, 3)])
 
 
-def test_a_single_document_follows_itself_and_an_empty_table_has_no_rows(spark):
-    assert_rows(fingerprints.with_next_text(table(spark, [(5, "only")])), [(5, "only", "only")])
-    assert_rows(fingerprints.fingerprint_texts(fingerprints.with_next_text(table(spark, [])), ["next"]), [])
+def test_an_empty_table_has_no_rows(spark):
+    assert_rows(fingerprints.fingerprint_texts(table(spark, []), ["lang"]), [])

@@ -1,4 +1,3 @@
-import hashlib
 import random
 from collections import Counter
 
@@ -53,11 +52,13 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_with(spark, tmp_path, [])).collect() == []
 
 
-def test_the_edited_text_takes_its_second_half_from_the_next_document(spark, tmp_path):
-    folder = data_with(spark, tmp_path, [(1, "ab😀de"), (2, "x"), (3, "0123"), (4, None)])
-    expected = [(1, 5, "ab😀x", 0.6), (2, 1, "x", 1.0), (3, 4, "01", 0.5), (4, 0, "", 1.0)]
-    found = rows(queries.edit_fingerprints(spark, folder), "doc_id", "n_chars", "edited_sha256", "near_edited")
-    assert found == [(k, n, hashlib.sha256(text.encode()).hexdigest(), near) for k, n, text, near in expected]
+def test_equal_texts_and_no_others_share_a_fingerprint(spark):
+    data_dir = data_folder("sf0.01")
+    found = queries.document_fingerprints(spark, data_dir).join(
+        spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id"
+    )
+    pairs = set(rows(found, "text", "fingerprint"))
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values())) < found.count()
 
 
 def test_passage_removal_matches_its_sql_on_the_sample_corpus(spark):
