@@ -24,7 +24,7 @@ Feature = tuple[str, str, str]
 _PRIORS = {
     ARTICLE: (0.98, 0.9, 0.99, 0.98),
     DENSE: (0.9, 0.4, 0.98, 0.7),
-    PLAIN: (0.35, 0.05, 0.7, 0.1),
+    PLAIN: (0.06, 0.02, 0.7, 0.1),
     AROUND: (0.02, 0.01, 0.1, 0.05),
     FURNITURE: (0.01, 0.01, 0.1, 0.05),
 }

@@ -6,10 +6,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from operator import attrgetter
 from typing import NamedTuple
 
 # Where a token lies. A page that marks its article has tokens in and around it. On any other page the element
-# with the most paragraph text is dense and the rest plain. Furniture declares itself a menu, advert or the like.
+# with the most paragraph text is dense, with its look-alike siblings, and the rest plain. Furniture declares itself
+# a menu, advert or the like.
 ARTICLE, AROUND, DENSE, PLAIN, FURNITURE = "article", "around", "dense", "plain", "furniture"
 _INSET = "inset"
 
@@ -35,6 +37,9 @@ _FURNITURE_NAMES = frozenset(
 )
 _STATE_PREFIXES = frozenset("has no with without tag category".split())
 
+# The text that follows the page's title counts so many times when the dense element is chosen.
+_TITLE_BONUS = 4
+
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -57,6 +62,7 @@ class Element:
     name: str
     parent: Element | None
     block: Element | None = None
+    attributes: str = ""
     declared: str = ""
     linked: bool = False
     in_article: bool = False
@@ -139,7 +145,8 @@ class Page:
         if name in _ENDS_ITS_SIBLING and name in (self._current.name, self._current.block.name):
             self._close(name)
         parent = self._current
-        element = Element(name, parent, parent.block, _declared(name, attributes, parent.in_article or parent.in_main))
+        element = Element(name, parent, parent.block, attributes)
+        element.declared = _declared(name, attributes, parent.in_article or parent.in_main)
         element.linked = parent.linked or name == "a"
         element.in_article = parent.in_article or element.declared == ARTICLE
         element.in_main = parent.in_main or name == "main"
@@ -170,29 +177,42 @@ class Page:
         return words
 
     def _find_furniture(self) -> None:
-        """A mere hint is overruled for a wrapper: an element with the main part, or the title and most words."""
+        """A mere hint is overruled for a wrapper.
+
+        That is an element with the main part, or with most words and either the title or every paragraph.
+        """
         words = self.totals(self._tokens)
         titled = self.totals([token for token in self._tokens if token.element.block.name == "h1"])
         central = self.totals([token for token in self._tokens if token.element.in_main])
+        body = self.totals([token for token in self._tokens if token.element.block.name in PARAGRAPHS])
         for element in self.elements[1:]:
             element.furniture = element.parent.furniture or element.declared == FURNITURE
             if element.declared == "hinted":
                 holds_main = element in central and not element.in_main
-                element.furniture |= not (holds_main or element in titled and 2 * words[element] > words[None])
+                holds_text = element in titled or 0 < body[element] == body[None]
+                element.furniture |= not (holds_main or holds_text and 2 * words[element] > words[None])
         prose = self.totals([token for token in self._tokens if not token.element.furniture])
         for element in self.elements:
             element.prose = prose.get(element, 0)
 
-    def _densest(self) -> Element | None:
-        credit = Counter()
+    def _dense(self) -> set[Element]:
+        credit, titled, after_title = Counter(), set(), False
         broken = {token.element.block for token in self._tokens if token.tag == "br"}
         for element, _, _, words in self._tokens:
             if words and not element.furniture and not element.linked:
                 block = element.block
-                own = block in broken and block.name not in PARAGRAPHS or block.parent is None
-                holder = block if own else block.parent.block
-                credit[block if holder.name in ("html", "body") and block.name not in PARAGRAPHS else holder] += words
-        return max(credit, key=credit.get, default=None)
+                holder = (block.parent or block).block
+                if block.name not in PARAGRAPHS and (block in broken or holder.name in ("html", "body")):
+                    holder = block
+                credit[holder] += words
+                if after_title:
+                    titled.add(holder)
+                after_title = block.name == "h1" or after_title and block.name != "p"
+        best = max(credit, key=lambda holder: credit[holder] * (_TITLE_BONUS if holder in titled else 1), default=None)
+        likeness = attrgetter("parent", "name", "attributes")
+        if best is None or not (best.attributes or best.name == "section"):
+            return {best}
+        return {holder for holder in credit if likeness(holder) == likeness(best)}
 
     def tokens(self, use_marks: bool = True) -> list[Token]:
         """Give every element its zone and list the tokens, less furniture that is set into the content itself.
@@ -200,10 +220,10 @@ class Page:
         Without ``use_marks`` the page is read as if it did not mark its article.
         """
         marked = use_marks and self.article is not None
-        centre, inner = (self.article, ARTICLE) if marked else (self._densest(), DENSE)
+        centre, inner = ({self.article}, ARTICLE) if marked else (self._dense(), DENSE)
         has_main = use_marks and any(element.name == "main" and element.prose for element in self.elements)
         for element in self.elements:
-            inside = element is centre or element.parent is not None and element.parent.zone in (inner, _INSET)
+            inside = element in centre or element.parent is not None and element.parent.zone in (inner, _INSET)
             if element.furniture:
                 element.zone = _INSET if inside else FURNITURE
             elif inside and (marked or element.in_main or not has_main):
@@ -215,5 +235,5 @@ class Page:
             if token.element.zone != _INSET:
                 tokens.append(token)
             elif token.breaks_line() and tokens and not tokens[-1].breaks_line():
-                tokens.append(Token(Element("br", centre, zone=inner), "br"))
+                tokens.append(Token(Element("br", token.element.parent, zone=inner), "br"))
         return tokens

@@ -21,6 +21,8 @@ LAYOUTS = {
         <div class="comment-list"><p>{comment}</p></div><div class="sidebar"><p>{junk}</p></div></div>""",
     "opaque": """<div class="k1"><div>{menu}</div></div><div class="k2"><div class="k3"><h1>{title}</h1>{first}{rest}
         </div></div><div class="k4"><div>{menu}</div><div><div><p>{junk}</p></div></div></div>""",
+    "sections": """<div>{menu}</div><div><div class="k5"><h1>{title}</h1>{first}</div><div class="k5">{rest}</div></div>
+        <div class="k6"><div><b>{junk}</b><p>{comment}</p></div></div>""",
     "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{menu}<tr><td>{junk}</table>""",
 }
 
@@ -86,6 +88,7 @@ def test_odd_pages(spark):
         ("<P>Caf&eacute; &#x1F600;&amp;lt;\t \n<B>b</B>old<!-- <p>no</p> -->!<BR>next", "Café 😀&lt; bold!\nnext"),
         ("<article><p>a<span hidden>x</span> b</p></div></article><script>never closed <p>x", "a b"),
         ("<form><main><p>all in a form</p></main></form><p title='cut", "all in a form"),
+        ("<div class='sidebar-left'><h2>Title</h2><p>and text</p></div>", "Title\nand text"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<article>" + "<p>many words</p>" * 50_000, "\n".join(["many words"] * 50_000)),
