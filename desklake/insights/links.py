@@ -12,6 +12,8 @@ from desklake.sources.scratch import materialize
 
 def problem_impact(fact: DataFrame) -> DataFrame:
     """Per problem that tickets name: its incidents, the people and organizations hit, and their waiting."""
+    used = ("ticket_id", "problem_id", "status", "is_resolved", "requester_id", "organization_id", "created_at")
+    fact = materialize(fact.select(*used, minutes("requester_wait")))
     impact = (
         fact.where("problem_id IS NOT NULL")
         .groupBy("problem_id")

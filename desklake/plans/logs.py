@@ -50,11 +50,15 @@ def record_audit(
 ) -> DataFrame:
     """Store what each refresh run did, or each from ``from_run`` on, and return the whole ``audit_log``.
 
-    A run is judged against all runs before it, so pass the feeds whole. Its stored rows are replaced.
+    A run is judged against all runs before it, so pass the feeds whole. Only the history of the ids in the
+    audited runs is shuffled. A run's stored rows are replaced.
     """
-    audit = run_audit(ticket_feed, user_feed)
-    if from_run is not None:
-        audit = audit.where(F.col("run_id") >= from_run)
+    if from_run is None:
+        audit = run_audit(ticket_feed, user_feed)
+    else:
+        audited = F.col("run_id") >= from_run
+        histories = [Keys(feed.where(audited).select("id")).find_in(feed) for feed in (ticket_feed, user_feed)]
+        audit = run_audit(*histories).where(audited)
     with work_scope(), warehouse.release() as release:
         release.upsert("audit_log", materialize(audit), ["run_id"], layout=ranged("run_id", _RUN_BITS))
     return release.read("audit_log")

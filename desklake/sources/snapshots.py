@@ -12,6 +12,7 @@ from desklake.functions.json import record_json
 from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Layout, Warehouse
 
+BYTES_PER_FILE = 32 << 20
 JSON_LINES = Layout(format="text")
 _RECORD_KEY = ',"record":'
 
@@ -38,12 +39,14 @@ def write_snapshot(
 ) -> DataFrame:
     """Replace a snapshot by typed records with unique keys, as JSON arrays that a full refresh can load.
 
-    Keys are sorted and nulls are kept. Returns the files as stored, one ``text`` per row.
+    Keys are sorted and nulls are kept. A file has about so many records, or fewer if they would exceed 32 MiB.
+    Returns the files as stored, one ``text`` per row.
     """
     with work_scope():
-        records = materialize(records)
-        files = max(math.ceil(records.count() / records_per_file), 1)
-        texts = records.withColumns({"file": F.pmod(F.xxhash64(key), files), "json": record_json(records.schema)})
+        texts = materialize(records.select(key, record_json(records.schema).alias("json")))
+        count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("json")))).first()
+        files = max(math.ceil(count / records_per_file), math.ceil(size / BYTES_PER_FILE), 1)
+        texts = texts.withColumn("file", F.pmod(F.xxhash64(key), files))
         stored = warehouse.publish(name, array_documents(texts, ["file"], [key]).drop("file"), json_arrays())
     return stored.toDF("text")
 

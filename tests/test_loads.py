@@ -117,7 +117,7 @@ def test_an_update_reads_only_the_pages_that_are_new(spark, warehouse):
 def test_a_load_that_loses_rows_is_flagged_and_not_published(spark, warehouse, monkeypatch):
     feeds = ticket_feed(spark, ticket(1, 1, "2020-01-01")), user_feed(spark, {"seq": 1, "id": 1}, {"seq": 2, "id": 2})
     load.load_and_reconcile(warehouse, *feeds)
-    monkeypatch.setattr(load, "user_table", lambda users: user_table(users).where("id = 1"))
+    monkeypatch.setattr(load, "user_table", lambda *given: user_table(*given).where("id = 1"))
     report = load.load_and_reconcile(warehouse, *feeds)
     assert rows(report.where("difference != 0"), "table_name", "difference") == [("users", 1)]
     assert rows(warehouse.read("run_log").select("release", "outcome").distinct()) == [(1, "loaded"), (2, "unbalanced")]
