@@ -17,12 +17,14 @@ from desklake.operators.records import quarantine_reason, type_records
 from desklake.operators.sequences import in_order, sum_before
 from desklake.plans.load import merge_tickets, merge_users
 from desklake.plans.logs import job_run, log_run
+from desklake.plans.staging import BY_EXPORT
 from desklake.schemas import TICKET_FEED_SCHEMA, USER_FEED_SCHEMA
 from desklake.sources.scratch import materialize
 from desklake.sources.warehouse import Release, Warehouse
 
 JOB = "update"
 FEEDS = {"tickets": ("ticket_feed", TICKET_FEED_SCHEMA), "users": ("user_feed", USER_FEED_SCHEMA)}
+_PAGE = ("export_id", "response_id")
 
 
 def extend_feed(release: Release, pages: DataFrame, entity: str) -> DataFrame:
@@ -32,18 +34,19 @@ def extend_feed(release: Release, pages: DataFrame, entity: str) -> DataFrame:
     """
     feed, schema = FEEDS[entity]
     done = f"{feed}_pages"
-    pages = release.missing_from(done, pages, key=["export_id", "response_id"])
+    pages = release.missing_from(done, pages, _PAGE)
     numbered = release.read(done).selectExpr("zeroifnull(sum(records))").first()[0] if done in release else 0
 
     rows = materialize(type_records(page_rows(parse_pages(pages, entity)), entity).drop("record"))
     # An unusable page is not done: its file may have been read while it was still being written.
-    release.append(done, rows.where("usable").groupBy("export_id", "response_id").agg(F.count("pos").alias("records")))
-    starts = in_order(release.appended(done).drop("export_id"), ["response_id"], earlier=sum_before(F.col("records")))
+    finished = materialize(rows.where("usable").groupBy(*_PAGE).agg(F.count("pos").alias("records")))
+    release.upsert(done, finished, _PAGE, layout=BY_EXPORT)
+    starts = in_order(finished.drop("export_id"), ["response_id"], earlier=sum_before(F.col("records")))
     arrival = {"seq": F.col("earlier") + F.col("pos") + numbered, "run_id": F.col("export_id")}
     records = rows.where("pos IS NOT NULL").withColumn("reason", quarantine_reason(entity))
 
     faulty = records.where("reason IS NOT NULL")
-    release.append(f"{feed}_quarantine", faulty.select("response_id", "pos", "reason", "malformed"))
+    release.append(f"{feed}_quarantine", faulty.select(*_PAGE, "pos", "reason", "malformed"), BY_EXPORT)
     sound = records.where("reason IS NULL").join(starts, "response_id").withColumns(arrival)
     release.append(feed, sound.select(*StructType.fromDDL(schema).names))
     return release.appended(feed)

@@ -103,7 +103,7 @@ def start_page_refresh(
         released = _released_pages(release, staged)
         tickets, users = (_typed(release, released, entity) for entity in _ENTITIES)
         faults = [records.select(*PAGE_KEY, "pos", "reason", "malformed") for records in (tickets, users)]
-        release.append(QUARANTINE, union_batches(*faults).where("reason IS NOT NULL"))
+        release.append(QUARANTINE, union_batches(*faults).where("reason IS NOT NULL"), BY_EXPORT)
 
         merge = merge_tickets(release, tickets.where("reason IS NULL"), batch, earliest_copy_wins=True)
         merged_users = merge_users(release, _newest_users(release, users.where("reason IS NULL")))
