@@ -105,16 +105,17 @@ def _language_counts(rows: Iterator[pa.RecordBatch], max_n: int) -> Iterator[pa.
 def fit_profiles(docs: DataFrame, size: int = 400, max_n: int = 4, sample_per_language: int = 4000) -> LanguageProfiles:
     """Learn a profile for each ``lang`` from the ``text`` of about ``sample_per_language`` of its documents.
 
-    A language with fewer documents learns from all of them. The sample is chosen by a hash of the text, and
+    A language with fewer documents learns from all of them. The sample is chosen by a hash of the id, and
     each distinct text counts once. Rows without a label or a letter teach nothing.
     """
-    labelled = docs.select(F.col("lang").cast("string"), corpus.whole_text()).where("lang IS NOT NULL")
+    lot = (F.pmod(F.xxhash64("doc_id"), 2**40) / 2**40).alias("lot")
+    labelled = docs.select(F.col("lang").cast("string"), lot, corpus.whole_text()).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
     shares = pd.DataFrame([(lang, sample_per_language / count) for lang, count in sizes], columns=["lang", "share"])
     shares = docs.sparkSession.createDataFrame(pa.Table.from_pandas(shares), "lang string, share double")
-    sample = labelled.join(F.broadcast(shares), "lang").where(F.pmod(corpus.text_key(), 2**40) < F.col("share") * 2**40)
+    sample = labelled.join(F.broadcast(shares), "lang").where("lot < share")
     texts = sample.select("lang", "text").distinct()
     counts = texts.mapInArrow(partial(_language_counts, max_n=max_n), "lang string, gram long, n_sum long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n_sum").alias("n"))
