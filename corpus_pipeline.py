@@ -7,16 +7,20 @@ one starts, so a lost executor costs part of one stage. An empty table passes th
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.llm import decontamination, language_id, mixing, simhash, token_files
 from desklake.llm.corpus import read_table
 from desklake.llm.queries import END_ID, SOURCE_WEIGHTS, held_out_of_profiles
-from desklake.sources.scratch import materialize, new_output_folder
+from desklake.sources.scratch import materialize, new_output_folder, work_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+log = logging.getLogger(__name__)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language, and drop those without one: null or letterless texts, and unknown scripts.
@@ -47,13 +51,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row as token ids in ORC files, and list each one's place, length, checksum and ``folder``.
+    """Write every row as token ids in ORC files, and list each one's place, length and checksum.
 
     A null text is just the end id, and a document that the mix repeats is written each time.
     """
     output = output or new_output_folder(spark)
     token_files.write_token_files(docs, output, token_files.default_tokenizer(), END_ID)
-    return token_files.checksums(token_files.read_token_files(spark, output)).withColumn("folder", F.lit(output))
+    log.info("Wrote the token files to %s", output)
+    return token_files.checksums(token_files.read_token_files(spark, output))
 
 
 STAGES = [
@@ -65,9 +70,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and give the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, **options: str) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and give the last one's result.
+
+    The options are the last stage's: ``output`` is a new folder for the token files, by default in the shared one.
+    """
+    *filters, (_, write) = STAGES
+    with work_scope() as keep:
+        docs = read_table(spark, sf_dir, "documents")
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(write(spark, docs, sf_dir, **options))
