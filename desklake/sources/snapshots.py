@@ -13,11 +13,12 @@ from desklake.sources.scratch import materialize, work_scope
 from desklake.sources.warehouse import Layout, Warehouse
 
 BYTES_PER_FILE = 32 << 20
+FILES_PER_FOLDER = 1000
 JSON_LINES = Layout(format="text")
 _RECORD_KEY = ',"record":'
 
 
-def json_arrays(folder_by: str | None = None) -> Layout:
+def json_arrays(folder_by: str) -> Layout:
     """The layout for :func:`array_documents`: each array is a file of its own, and so a JSON document."""
     return Layout(format="text", options={"maxRecordsPerFile": "1"}, range_by=folder_by)
 
@@ -47,8 +48,10 @@ def write_snapshot(
         count, size = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("json")))).first()
         files = max(math.ceil(count / records_per_file), math.ceil(size / BYTES_PER_FILE), 1)
         texts = texts.withColumn("file", F.pmod(F.xxhash64(key), files))
-        stored = warehouse.publish(name, array_documents(texts, ["file"], [key]).drop("file"), json_arrays())
-    return stored.toDF("text")
+        # Without folders Spark may add a file of zero bytes, for which a full refresh would reject the snapshot.
+        documents = array_documents(texts, ["file"], [key]).selectExpr(f"file DIV {FILES_PER_FOLDER} AS part", "value")
+        stored = warehouse.publish(name, documents, json_arrays("part"))
+    return stored.selectExpr("value AS text")
 
 
 def to_json_lines(records: DataFrame) -> DataFrame:

@@ -149,6 +149,13 @@ def test_typed_records_survive_a_trip_through_snapshot_files(spark, warehouse, a
     assert rows(type_records(array_records(files), "tickets"), *records.columns) == rows(records)
 
 
+def test_written_snapshots_hold_no_empty_file_and_so_can_be_loaded(spark, warehouse):
+    for name, records_per_file in (("ticket_files", 1), ("user_files", 5)):
+        write_snapshot(warehouse, name, spark.range(2), records_per_file=records_per_file)
+    paths = [warehouse.current().folders(name)[0] for name in ("ticket_files", "user_files")]
+    assert rows(refresh_from_files(warehouse, *paths), "outcome", "ticket_rows", "user_rows") == [("loaded", 2, 2)]
+
+
 def test_files_that_are_empty_missing_or_not_utf8_reject_their_pair(warehouse, tmp_path):
     good = json.dumps(TICKETS, indent=2).encode()
     folders = {
