@@ -222,7 +222,8 @@ def mix_sources(
     block_start = F.col("block") * block_words
     first = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + F.col("wanted"))
-    spans = pieces.join(slots, ["source_no", "block"]).select(
+    # Spark sizes the slots by the few counts that they are exploded from, and would broadcast them all.
+    spans = pieces.join(slots.hint("merge"), ["source_no", "block"]).select(
         "shard",
         "slot",
         (first - block_start).cast("int").alias("position"),
