@@ -6,8 +6,11 @@ probability is half that estimate's and half the product of its children's. To p
 mixes its own estimate with its child's by how well the two explained the training data.
 
 A *gram* is a byte with its context in one integer: the byte lowest, the one before it next, and so on.
-Subtrees below a context of two bytes are independent and are worked out in tasks. Only the *crown* above them
-is shared, and it has at most 256 contexts of 255 decisions.
+Subtrees are independent and are worked out in tasks. Each hangs from the shortest context that has a bounded
+number of grams, so a context that precedes a large share of the text is split by the bytes before it. The nodes
+above the subtrees, the *crown*, are a table, of which a task gets only the ancestors of its own.
+
+A node is named by its decision and then its context, nearest byte highest, so ``name >> 8`` is its parent.
 """
 
 from __future__ import annotations
@@ -21,9 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from desklake.sources.lookup import broadcast_if_small
+from desklake.sources.scratch import materialize, work_scope
+
 MIN_DEPTH, MAX_DEPTH = 2, 6
 
-_GRAMS_PER_GROUP = 200_000
+_SUMS = ("zeros", "ones", "below")
+_CROWN_SCHEMA = "level long, node long, zeros double, ones double, below double"
 _EXACT_BELOW = 64
 _LOG_GAMMA_OF_HALVES = np.array([math.lgamma(max(halves, 1) / 2) for halves in range(2 * _EXACT_BELOW)])
 
@@ -71,10 +78,10 @@ def _numbered(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], np.cumsum(new) - 1
 
 
-def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, _Nodes, np.ndarray]]:
-    """For each bit of a byte, weigh the trees from their leaves up to the contexts of two bytes.
+def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, _Nodes, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each bit of a byte, weigh the trees from their leaves up to the ``level`` that these grams hang from.
 
-    Gives those nodes' places in the crown, the nodes, and the probability that they give each gram's bit.
+    Gives the names of the nodes there and the nodes; and for each gram its node, its bit and that bit's probability.
     """
     keys, counts = grams["gram"].to_numpy(), grams["trained"].to_numpy().astype(np.float64)
     # With the nearest byte highest, one sort puts the nodes of every depth in order.
@@ -84,50 +91,102 @@ def _subtrees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, _Nodes,
         names, node = np.unique(decision << 8 * depth | path, return_inverse=True)
         nodes = _Nodes(np.bincount(node, counts * (1 - bit)), np.bincount(node, counts * bit))
         chance = nodes.mix(node, bit, 0.5)
-        for _ in range(depth - MIN_DEPTH):
+        for _ in range(depth - grams["level"][0].as_py()):
             names, parent = _numbered(names >> 8)
             nodes, node = nodes.parents(parent, len(names)), parent[node]
             chance = nodes.mix(node, bit, chance)
-        yield names >> 8, nodes, chance
+        yield names, nodes, node, bit, chance
 
 
-def _crown_sums(grams: pa.Table, depth: int) -> pa.Table:
-    """What some subtrees add to the crown's nodes, each named ``decision << 8 | previous byte``."""
-    parts = []
-    for places, nodes, _ in _subtrees(grams, depth):
-        names, parent = _numbered(places)
-        sums = nodes.parents(parent, len(names))
-        parts.append(pa.table({"node": names, "zeros": sums.zeros, "ones": sums.ones, "below": sums.below}))
-    return pa.concat_tables(parts)
+def _parent_sums(level: int, names: np.ndarray, nodes: _Nodes) -> pa.RecordBatch:
+    """What some nodes of one level add to their parents in the crown."""
+    names, parent = np.unique(names >> 8, return_inverse=True)
+    sums = [np.bincount(parent, values) for values in (nodes.zeros, nodes.ones, nodes.weighted)]
+    return pa.record_batch([np.full(len(names), level - 1), names, *sums], ["level", "node", *_SUMS])
 
 
-def _log_probabilities(grams: pa.Table, depth: int, sums: np.ndarray) -> pa.Table:
-    keys = grams["gram"].to_numpy()
-    crown = _Nodes(*sums)
-    roots = crown.parents(np.arange(1 << 16) >> 8, 256)
-    chance = np.ones(len(keys))
-    for shift, (_, _, deeper) in zip(reversed(range(8)), _subtrees(grams, depth)):
-        bit, decision = (keys >> shift) & 1, (keys & 255 | 256) >> shift + 1
-        chance *= roots.mix(decision, bit, crown.mix(decision << 8 | (keys >> 8) & 255, bit, deeper))
-    return grams.select(["gram", "seen"]).append_column("score", pa.array(np.log10(chance)))
+def _crown_nodes(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, _Nodes]:
+    return rows["node"].to_numpy(), _Nodes(*[rows[name].to_numpy() for name in _SUMS])
+
+
+def _subtree_sums(grams: pa.Table, depth: int) -> pa.Table:
+    level = grams["level"][0].as_py()
+    return pa.Table.from_batches([_parent_sums(level, names, nodes) for names, nodes, *_ in _subtrees(grams, depth)])
+
 
+def _crown_sums(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        yield _parent_sums(batch["level"][0].as_py(), *_crown_nodes(batch))
 
-def weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
-    """Give each ``gram`` its ``score``: the log10 probability of its byte after its ``depth`` bytes of context.
+
+def _log_probabilities(grams: pa.Table, ancestors: pa.Table, depth: int) -> pa.Table:
+    ancestors = ancestors.sort_by("node")
+    levels = ancestors["level"].to_numpy()
+    upward = [_crown_nodes(ancestors.filter(levels == level)) for level in range(levels.max(), -1, -1)]
+    product = np.ones(len(grams))
+    for names, _, node, bit, chance in _subtrees(grams, depth):
+        for known, nodes in upward:
+            names = names >> 8
+            chance = nodes.mix(np.searchsorted(known, names)[node], bit, chance)
+        product *= chance
+    return grams.select(["gram", "seen"]).append_column("score", pa.array(np.log10(product)))
+
+
+def with_subtrees(grams: DataFrame, depth: int, max_grams: int) -> tuple[DataFrame, DataFrame, int]:
+    """Add the ``context`` that each gram's subtree hangs from, and its length in bytes as ``level``.
+
+    Also gives those subtrees with their ``count`` of grams, and the greatest level. A context of the full
+    depth cannot be split, and has 256 grams at most.
+    """
+    key = ["level", "context"]
+    hung = grams.selectExpr("*", f"{MIN_DEPTH}L AS level", "gram & 65280 | shiftright(gram, 16) & 255 AS context")
+    subtrees = hung.groupBy(*key).count().limit(0)
+    for level in range(MIN_DEPTH, depth + 1):
+        sizes = materialize(hung.where(F.col("level") == level).groupBy(*key).count())
+        crowded = sizes.where(F.col("count") > max_grams)
+        n_crowded = crowded.count() if level < depth else 0
+        if not n_crowded:
+            break
+        subtrees = subtrees.unionByName(sizes.where(F.col("count") <= max_grams))
+        longer = f"shiftleft(context, 8) | shiftright(gram, {8 * (level + 1)}) & 255"
+        hung = hung.join(broadcast_if_small(crowded, n_crowded), key, "left").selectExpr(
+            *grams.columns,
+            "IF(count IS NULL, level, level + 1) AS level",
+            f"IF(count IS NULL, context, {longer}) AS context",
+        )
+    return hung, subtrees.unionByName(sizes), level
+
+
+def _crown(sums: DataFrame, levels: int) -> DataFrame:
+    """The crown's nodes, from what the subtrees add to them. Each level is finished before the one above it."""
+    totals = [F.sum(name).alias(name) for name in _SUMS]
+    sums = materialize(sums.groupBy("level", "node").agg(*totals))
+    for level in range(levels - 1, 0, -1):
+        finished = sums.where(F.col("level") == level).groupBy("level", "node").agg(*totals)
+        sums = sums.unionByName(materialize(finished.mapInArrow(_crown_sums, _CROWN_SCHEMA)))
+    return sums.groupBy("level", "node").agg(*totals)
+
+
+def weigh_contexts(grams: DataFrame, depth: int, subtree_grams: int = 100_000) -> DataFrame:
+    """A written table of each ``gram`` with its ``score``: its byte's log10 probability after ``depth`` bytes.
 
     ``grams`` is a written table with a row per gram: how often it is ``trained`` on, which may be 0, and how
-    often it is ``seen`` in all.
+    often it is ``seen`` in all. No subtree has more than ``subtree_grams`` of them, and a task holds about
+    that many at a time. The number does not change the scores.
     """
-    groups = max(grams.count() // _GRAMS_PER_GROUP, grams.sparkSession.sparkContext.defaultParallelism)
-    context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    grouped = grams.withColumn("group", F.pmod(F.xxhash64(context), groups)).groupBy("group")
-    parts = grouped.applyInArrow(
-        lambda table: _crown_sums(table, depth), "node long, zeros double, ones double, below double"
-    )
-    crown = parts.groupBy("node").sum("zeros", "ones", "below").toArrow()
-    sums = np.zeros((3, 1 << 16))
-    sums[:, crown["node"].to_numpy()] = [column.to_numpy() for column in crown.columns[1:]]
-    shared = grams.sparkSession.sparkContext.broadcast(sums)
-    return grouped.applyInArrow(
-        lambda table: _log_probabilities(table, depth, shared.value), "gram long, seen long, score double"
-    )
+    groups = max(grams.count() // subtree_grams, grams.sparkSession.sparkContext.defaultParallelism)
+    group = (F.col("level") * groups + F.pmod(F.xxhash64("context"), groups)).alias("group")
+    with work_scope() as keep:
+        hung, subtrees, levels = with_subtrees(grams, depth, subtree_grams)
+        grouped = hung.select(*grams.columns, "level", group).groupBy("group")
+        crown = _crown(grouped.applyInArrow(lambda table: _subtree_sums(table, depth), _CROWN_SCHEMA), levels)
+        crown = crown.selectExpr("*", "node & (shiftleft(1L, int(8 * level)) - 1) AS context")
+        above = subtrees.select("*", group, F.expr("explode(sequence(1, int(level))) AS up"))
+        wanted = above.selectExpr("group", "level - up AS level", "shiftright(context, 8 * up) AS context").distinct()
+        # Every group wants the root. From written tables, adaptive execution can split that key.
+        crown = broadcast_if_small(materialize(crown))
+        ancestors = materialize(wanted).join(crown, ["level", "context"]).drop("context")
+        scores = grouped.cogroup(ancestors.groupBy("group")).applyInArrow(
+            lambda table, nodes: _log_probabilities(table, nodes, depth), "gram long, seen long, score double"
+        )
+        return keep(scores)

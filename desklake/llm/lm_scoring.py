@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklake.llm import batches, context_tree, corpus
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 
 _SMOOTHING = 0.1
 # Ends a text and fills the context before its start. No word holds it.
@@ -93,9 +93,9 @@ def _head(table: DataFrame, max_rows: int) -> pa.Table:
     return table.where(level >= lowest).drop("seen").toArrow().combine_chunks()
 
 
-def _split_by_head(places: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> tuple[
-    np.ndarray, np.ndarray, np.ndarray
-]:
+def _split_by_head(
+    places: np.ndarray, offsets: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's sum of the head's values, and the positions and offsets of the keys that the head lacks."""
     missing = np.flatnonzero(places < 0)
     return batches.run_sums(values[places], offsets), missing, np.searchsorted(missing, offsets)
@@ -128,30 +128,9 @@ def _score_batches(rows: Iterator[pa.RecordBatch], heads: Broadcast, depth: int)
         )
 
 
-def score_documents(
-    docs: DataFrame, training: Column, depth: int = 5, head_words: int = 1 << 18, head_grams: int = 1 << 20
-) -> DataFrame:
-    """Learn from all rows for which ``training`` is true, and score every row's whole text.
-
-    A text is its words, with A to Z in lower case, and then an end. The result has, per row:
-
-    - ``doc_id`` and ``training``;
-    - ``score``, the text's log10 probability under context-tree weighting with ``depth`` bytes of context,
-      and its code length as ``bits_per_byte`` over ``n_bytes``;
-    - ``base_score``, its log10 probability under the add-0.1 unigram model of the ``train_tokens`` training
-      tokens, and its ``n_tokens``, of which ``n_known`` occur in training.
-
-    ``head_words`` and ``head_grams`` bound what is broadcast and do not change the result. A null text is
-    empty and scores its end alone. A null ``training`` is false. Repeated rows each count and each get a
-    result. With nothing to learn from, a byte costs 8 bits. An empty corpus gives no rows.
-    """
-    if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
-        raise ValueError(f"depth must be from {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
-    corpus.use_small_batches(docs.sparkSession)
-    flag = F.coalesce(training, F.lit(False)).alias("training")
-    texts = docs.select(F.col("doc_id").cast("long"), flag, corpus.whole_text())
+def _scored(texts: DataFrame, depth: int, head_words: int, head_grams: int) -> DataFrame:
     gram_counts = _counted(texts, partial(_gram_counts, depth=depth), "gram", "long")
-    grams = materialize(context_tree.weigh_contexts(gram_counts, depth))
+    grams = context_tree.weigh_contexts(gram_counts, depth)
 
     word_counts = _counted(texts, _word_counts, "word", "string")
     ends = texts.where("training").count()
@@ -167,7 +146,7 @@ def score_documents(
 
     heads = _head(words.where(F.octet_length("word") <= _HEAD_WORD_BYTES), head_words), _head(grams, head_grams)
     partly = texts.mapInArrow(
-        partial(_score_batches, heads=docs.sparkSession.sparkContext.broadcast(heads), depth=depth),
+        partial(_score_batches, heads=texts.sparkSession.sparkContext.broadcast(heads), depth=depth),
         "doc_id long, training boolean, n_tokens long, n_bytes long, n_known long, base_score double, score double,"
         " words array<string>, grams array<long>",
     )
@@ -190,3 +169,29 @@ def score_documents(
         "n_bytes",
         (-score * np.log2(10).item() / F.col("n_bytes")).alias("bits_per_byte"),
     )
+
+
+def score_documents(
+    docs: DataFrame, training: Column, depth: int = 5, head_words: int = 1 << 18, head_grams: int = 1 << 20
+) -> DataFrame:
+    """Learn from all rows for which ``training`` is true, and score every row's whole text.
+
+    A text is its words, with A to Z in lower case, and then an end. The result has, per row:
+
+    - ``doc_id`` and ``training``;
+    - ``score``, the text's log10 probability under context-tree weighting with ``depth`` bytes of context,
+      and its code length as ``bits_per_byte`` over ``n_bytes``;
+    - ``base_score``, its log10 probability under the add-0.1 unigram model of the ``train_tokens`` training
+      tokens, and its ``n_tokens``, of which ``n_known`` occur in training.
+
+    ``head_words`` and ``head_grams`` bound what is broadcast and do not change the result. A null text is
+    empty and scores its end alone. A null ``training`` is false. Repeated rows each count and each get a
+    result. With nothing to learn from, a byte costs 8 bits. An empty corpus gives no rows.
+    """
+    if not context_tree.MIN_DEPTH <= depth <= context_tree.MAX_DEPTH:
+        raise ValueError(f"depth must be from {context_tree.MIN_DEPTH} to {context_tree.MAX_DEPTH}")
+    corpus.use_small_batches(docs.sparkSession)
+    flag = F.coalesce(training, F.lit(False)).alias("training")
+    texts = docs.select(F.col("doc_id").cast("long"), flag, corpus.whole_text())
+    with work_scope() as keep:
+        return keep(_scored(texts, depth, head_words, head_grams))

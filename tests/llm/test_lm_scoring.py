@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from desklake.llm import context_tree
 from desklake.llm.lm_scoring import score_documents
+from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import lower_ascii, odd_rows, prose, table, words
-from tests.support import assert_rows
+from tests.support import assert_rows, rows, settings
 
 
 class SequentialTree:
@@ -60,6 +62,23 @@ def test_scores_equal_those_of_the_sequential_algorithm(spark, depth, head):
     assert_rows(scores.drop("n_bytes", "bits_per_byte"), expected)
 
 
+def test_a_crowded_context_is_split_without_changing_any_score(spark):
+    chance = random.Random(6)
+    endings = [b"", b"e ", b"he ", b"the ", b" the ", b"\xff\xfe"]
+    drawn = Counter(
+        int.from_bytes(bytes(chance.choices(b"abc \xff", k=5 - len(ending))) + ending + chance.randbytes(1), "big")
+        for ending in endings * 1500
+    )
+    given = [(gram, count - gram % 2, count) for gram, count in drawn.items()]
+    grams = table(spark, given, "gram long, trained long, seen long").select("gram", "trained", "seen")
+    whole = rows(context_tree.weigh_contexts(grams, depth=5))
+    with settings(spark, {BROADCAST_SETTING: "2"}):
+        assert_rows(context_tree.weigh_contexts(grams, depth=5, subtree_grams=256), whole)
+    hung, _, levels = context_tree.with_subtrees(grams, depth=5, max_grams=256)
+    sizes = [size for (size,) in rows(hung.groupBy("level", "context").count(), "count")]
+    assert levels == 5 and max(sizes) <= 256 and sum(sizes) == len(whole) == len(given)
+
+
 def test_held_out_prose_costs_fewer_bits_than_foreign_text_however_long(spark):
     chance = random.Random(5)
     given = [(k, prose(chance, 300)) for k in range(100)] + [
