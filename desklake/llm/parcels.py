@@ -1,17 +1,26 @@
-"""Shuffling very many tiny records as compressed parcels, one for each receiver, instead of a row for each."""
+"""Shuffling very many tiny records as compressed parcels instead of a row for each.
+
+A sender that addressed millions of receivers would have a record or two for each. So it packs a bounded number
+of parcels, each for a range of receivers, and relays repack what many senders have for one range.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from desklake.llm import batches
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+FAN_OUT_SETTING = "spark.desklake.parcelFanOut"
+DEFAULT_FAN_OUT = 4096
 
 
 def scatter(*keys: np.ndarray) -> np.ndarray:
@@ -57,6 +66,53 @@ def unpacked(column: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(record).ravel()
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way of fixed-width records to so many receivers. A record names its own in the field ``to``."""
+
+    record: np.dtype
+    receivers: int
+    fan_out: int
+
+    SCHEMA = "address long, parcel binary"
+
+    @classmethod
+    def to(cls, spark: SparkSession, receivers: int, fields: Sequence[tuple[str, str]]) -> Route:
+        """The route for records with these fields, on which no step packs more parcels than the session allows."""
+        fan_out = int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT)))
+        if fan_out < 2:
+            raise ValueError(f"{FAN_OUT_SETTING} must be at least 2")
+        return cls(np.dtype([*fields, ("to", "<u4")]), receivers, fan_out)
+
+    def widths(self) -> list[int]:
+        """How many receivers share an address on each leg of the way. On the last, each has its own."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.receivers:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
+    def post(self, records: np.ndarray, width: int | None = None) -> pa.RecordBatch:
+        """Pack records for the first leg, or for the one of a given width."""
+        order, addresses, offsets = by_receiver(records["to"] // (width or self.widths()[0]))
+        return pa.record_batch({"address": addresses, "parcel": packed(records.take(order), offsets)})
+
+    def deliver(self, posted: DataFrame) -> GroupedData:
+        """A group of parcels for each receiver. A range has as many relays as receivers, so their loads are alike."""
+        for width in self.widths()[:-1]:
+            lanes = posted.withColumn("lane", F.spark_partition_id() % width).repartition("address", "lane")
+            arrived = lanes.sortWithinPartitions("address").select("parcel")
+            posted = arrived.mapInArrow(partial(self._relay, width=width // self.fan_out), self.SCHEMA)
+        return posted.groupBy("address")
+
+    def opened(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """The records in some parcels."""
+        return unpacked(parcels["parcel"], self.record)
+
+    def _relay(self, arrived: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+        for batch in arrived:
+            yield self.post(self.opened(batch), width)
+
+
 def marked_runs(
     groups: GroupedData, mark: Callable[[pa.Table], np.ndarray], key: Sequence[str], collectors: int
 ) -> DataFrame:
@@ -65,17 +121,19 @@ def marked_runs(
     ``mark`` gives records with a document's ``key``, which begins with its id, and a place ``at``. The result
     has the key and the ``firsts`` and ``lasts`` of the runs. Documents are shared among so many collectors.
     """
-    record = np.dtype([*((name, "<i8") for name in key), ("at", "<i4")])
+    fields = [*key, "at"]
+    route = Route.to(groups.session, collectors, [*((name, "<i8") for name in key), ("at", "<i4")])
 
     def send(group: pa.Table) -> pa.Table:
-        marks = mark(group)[list(record.names)].astype(record)
-        marks = marks.take(np.argsort(marks[key[0]], kind="stable"))
-        order, receivers, offsets = by_receiver(one_of(scatter(marks[key[0]]), collectors))
-        return pa.table({"collector": receivers, "marks": packed(marks.take(order), offsets)})
+        found = mark(group)
+        marks = np.zeros(len(found), route.record)
+        marks[fields] = found.take(np.argsort(found[key[0]], kind="stable"))[fields]
+        marks["to"] = one_of(scatter(marks[key[0]]), collectors)
+        return pa.Table.from_batches([route.post(marks)])
 
     def chain(received: pa.Table) -> pa.Table:
-        marks = unpacked(received["marks"], record)
-        marks = marks.take(np.lexsort([marks[name] for name in reversed(record.names)]))
+        marks = route.opened(received)
+        marks = marks.take(np.lexsort([marks[name] for name in reversed(fields)]))
         documents = np.unique(np.concatenate([batches.run_offsets(marks[name]) for name in key]))
         runs = np.union1d(documents, np.flatnonzero(np.diff(marks["at"]) > 1) + 1)
         offsets = np.searchsorted(runs, documents)
@@ -84,4 +142,4 @@ def marked_runs(
         return pa.table(owners | {name: batches.lists(offsets, places) for name, places in ends.items()})
 
     schema = ", ".join([*(f"{name} long" for name in key), "firsts array<int>", "lasts array<int>"])
-    return groups.applyInArrow(send, "collector long, marks binary").groupBy("collector").applyInArrow(chain, schema)
+    return route.deliver(groups.applyInArrow(send, route.SCHEMA)).applyInArrow(chain, schema)

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from desklake.llm import batches, corpus, parcels
-from desklake.llm.parcels import one_of, scatter
+from desklake.llm.parcels import Route, one_of, scatter
 from desklake.llm.suffix_trees import Suffixes, repeated_suffixes
 from desklake.sources.lookup import broadcast_if_small
 from desklake.sources.scratch import materialize, work_scope
 
-_ENTRY = np.dtype([("check", "<u4"), ("at", "<i4"), ("doc_id", "<i8")])
+_ENTRY = (("check", "<u4"), ("at", "<i4"), ("doc_id", "<i8"))
 _PASSES = 0
 _CHUNK_BYTES = 1 << 22
 _SIEVE_BYTES = 8 << 20
@@ -32,7 +32,7 @@ _PASSAGE_SUFFIXES = 4096
 _TO_THE_END = 2**31 - 1
 
 
-def _deal_entries(rows: Iterator[pa.RecordBatch], window: int, sieves: int) -> Iterator[pa.RecordBatch]:
+def _deal_entries(rows: Iterator[pa.RecordBatch], window: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Send each distinct hash of a chunk to its sieve. Those that the chunk itself repeats pass any sieve."""
     for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
         suffixes = Suffixes.of(chunk["text"], window)
@@ -40,17 +40,17 @@ def _deal_entries(rows: Iterator[pa.RecordBatch], window: int, sieves: int) -> I
         number, distinct = pd.factorize(hashes[suffixes.starts])
         firsts = batches.run_offsets(np.maximum.accumulate(number))[:-1]
         sent = np.concatenate([firsts, np.flatnonzero(np.bincount(number)[number] > 1)])
-        entries = np.full(len(sent), _PASSES, _ENTRY)
+        entries = np.full(len(sent), _PASSES, route.record)
         entries["check"][: len(firsts)] = distinct.astype(np.uint32)
         entries["at"], entries["doc_id"] = suffixes.at[sent], chunk["doc_id"].to_numpy()[suffixes.row[sent]]
         passing = entries[len(firsts) :]
         addresses = np.concatenate([distinct, scatter(passing["doc_id"], passing["at"] >> 10)])
-        order, receivers, offsets = parcels.by_receiver(one_of(addresses, sieves))
-        yield pa.record_batch({"sieve": receivers, "entries": parcels.packed(entries.take(order), offsets)})
+        entries["to"] = one_of(addresses, route.receivers)
+        yield route.post(entries)
 
 
-def _sift(sieve: pa.Table) -> np.ndarray:
-    entries = parcels.unpacked(sieve["entries"], _ENTRY)
+def _sift(sieve: pa.Table, route: Route) -> np.ndarray:
+    entries = route.opened(sieve)
     return entries[pd.Series(entries["check"]).duplicated(keep=False).to_numpy() | (entries["check"] == _PASSES)]
 
 
@@ -96,16 +96,18 @@ def _repeat_runs(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame
     corpus.use_small_batches(docs.sparkSession)
     with work_scope() as keep:
         copies, size = _later_copies(texts)
-        texts = texts.join(broadcast_if_small(copies), copies.columns, "left_anti")
+        searched = texts.join(broadcast_if_small(copies), copies.columns, "left_anti").drop("text_key")
         sieves = max(-(-size // _SIEVE_BYTES), 4 * docs.sparkSession.sparkContext.defaultParallelism)
-        deal = partial(_deal_entries, window=window, sieves=sieves)
-        entries = texts.drop("text_key").mapInArrow(deal, "sieve long, entries binary")
-        candidates = materialize(parcels.marked_runs(entries.groupBy("sieve"), _sift, ["doc_id"], sieves))
+        route = Route.to(docs.sparkSession, sieves, _ENTRY)
+        entries = route.deliver(searched.mapInArrow(partial(_deal_entries, window=window, route=route), route.SCHEMA))
+        candidates = materialize(parcels.marked_runs(entries, partial(_sift, route=route), ["doc_id"], sieves))
         passages = _with_runs(texts, candidates, "inner").mapInArrow(
             partial(_passage_batches, window=window), "doc_id long, text_key long, at long, suffixes long, text string"
         )
         wholly = copies.withColumns({"firsts": F.lit([0]), "lasts": F.lit([_TO_THE_END])})
-        return keep(repeated_suffixes(materialize(passages), window, group_suffixes).unionByName(wholly))
+        # A copy has passages if it shares its id with another text. Leaving it out here moves no text.
+        runs = repeated_suffixes(materialize(passages), window, group_suffixes)
+        return keep(runs.join(copies, copies.columns, "left_anti").unionByName(wholly))
 
 
 def _cut_batches(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

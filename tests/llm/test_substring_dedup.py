@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from desklake.llm import suffix_trees
+from desklake.llm.parcels import FAN_OUT_SETTING
 from desklake.llm.substring_dedup import remove_repeats
 from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import odd_rows, prose, table, words
@@ -46,6 +47,14 @@ def test_a_tiny_alphabet_matches_brute_force_without_broadcasts(spark, window):
         assert_rows(remove_repeats(table(spark, given), window).drop("repeats"), plainly_removed(given, window))
 
 
+def test_relayed_parcels_and_a_copy_that_shares_its_id_match_brute_force(spark):
+    given = odd_rows(long_words=3000)
+    copied = max((row[1] for row in given[:60]), key=len)
+    given += [(300, copied), (300, f"{copied} and more"), (301, f"yet again {copied}")]
+    with settings(spark, {FAN_OUT_SETTING: "3"}):
+        assert_rows(remove_repeats(table(spark, given)).drop("repeats"), plainly_removed(given, 13))
+
+
 def test_spans_are_maximal_repeats(spark):
     given = [(1, "a b c d e f"), (2, "x b c d e y a b c"), (None, "d e y"), (3, "a b c d e f")]
     spans = remove_repeats(table(spark, given), window=3).selectExpr("doc_id", "inline(repeats)")
