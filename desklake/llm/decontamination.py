@@ -13,8 +13,6 @@ long enough to hold a whole window wherever it begins, so no copy of it can slip
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,12 +21,13 @@ from desklake.llm import corpus
 from desklake.llm.simhash import hamming_ball
 from desklake.llm.window_simhash import SHAPES, largest_shape, with_windows
 from desklake.sources.lookup import broadcast_if_small, broadcast_rows
-from desklake.sources.scratch import materialize
+from desklake.sources.scratch import materialize, work_scope
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS, _BLOCK_BITS = 4, 16
 # A multiple of every step between windows, so that they keep their pace from one segment to the next.
 _SEGMENT_WORDS = 96 * SHAPES[-1][0]
+_SEGMENT = ["doc_id", "text_key", "segment"]
 
 
 def _tokens() -> Column:
@@ -83,38 +82,55 @@ def _index(items: DataFrame, shapes: list[int], radius: int) -> DataFrame:
     )
 
 
-def _windows(docs: DataFrame, shapes: list[int], reach: int) -> DataFrame:
-    """The ``fingerprint`` of each window of the shapes, which starts ``at`` a place in ``words``.
-
-    ``words`` is a segment of the document with ``reach`` more words on both sides, and begins at ``origin``.
-    """
+def _segments(docs: DataFrame, reach: int) -> DataFrame:
+    """Each ``segment`` of a document as ``words``, which have ``reach`` more on both sides and begin at ``origin``."""
     starts = f"explode(sequence(0, greatest(size(tokens) - 1, 0), {_SEGMENT_WORDS})) AS segment"
     texts = docs.select("doc_id", corpus.text_key(), _tokens().alias("tokens")).selectExpr("*", starts)
-    segments = texts.selectExpr(
-        "doc_id",
-        "text_key",
+    return texts.selectExpr(
+        *_SEGMENT,
         f"greatest(segment - {reach}, 0) AS origin",
         f"least(segment, {reach}) AS skipped",
         f"slice(tokens, greatest(segment - {reach}, 0) + 1, {_SEGMENT_WORDS + 2 * reach}) AS words",
     )
+
+
+def _windows(segments: DataFrame, shapes: list[int], reach: int) -> DataFrame:
+    """The ``fingerprint`` of each window of the shapes, which starts ``at`` a place in a segment's ``words``."""
     windows = with_windows(segments, F.slice("words", F.col("skipped") + 1, _SEGMENT_WORDS + reach), shapes)
     return windows.where(F.col("at") < _SEGMENT_WORDS).withColumn("at", F.col("skipped") + F.col("at"))
 
 
+def _hits(prints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    close = F.expr(f"probe = key AND bit_count(fingerprint ^ item_print) <= {radius}")
+    return _with_block_keys(prints).join(index, close)
+
+
+def _shuffled_hits(segments: DataFrame, windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
+    """The hits of an index of any size. Only distinct fingerprints go to it, so copies cannot crowd one key."""
+    shaped, passage = ["shape", "fingerprint"], ["item", "lead", "extent"]
+    with work_scope() as keep:
+        windows = materialize(windows.select(*_SEGMENT, "at", *shaped))
+        hits = _hits(windows.select(*shaped).distinct(), index, radius)
+        near = materialize(hits.select(*shaped, *passage).distinct())
+        found = keep(windows.join(near, shaped).select(F.struct(*_SEGMENT).alias("owner"), "at", *passage).distinct())
+    return segments.withColumn("owner", F.struct(*_SEGMENT)).join(broadcast_if_small(found), "owner")
+
+
 def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     """For each window that is close to one of an ``item``, its passage, as ``words`` from ``first_word`` on.
 
-    Windows are never shuffled. The index comes to them, in as many parts as it takes to keep each within
-    the broadcast limit, at the cost of one pass over the corpus per part.
+    An index within the broadcast limit comes to the windows, in one pass over the corpus and with no shuffle.
+    A larger one is joined with their fingerprints, and a second pass fetches the words of the hits.
     """
-    shapes, reach = items.agg(F.collect_set("fitting"), F.max(F.size("words") + F.col("slack"))).first()
+    shapes, reach = items.agg(F.collect_set("fitting"), F.zeroifnull(F.max(F.size("words") + F.col("slack")))).first()
     index = materialize(_index(items, shapes or [0], radius))
-    parts = max(1, -(-index.count() // broadcast_rows(docs.sparkSession)))
-    probes = _with_block_keys(_windows(docs, shapes or [0], reach or 0))
-    close = F.expr(f"probe = key AND bit_count(fingerprint ^ item_print) <= {radius}")
-    part_of = F.pmod(F.xxhash64("key", "item", "lead"), parts)
-    hits = [probes.join(F.broadcast(index.where(part_of == part)), close) for part in range(parts)]
-    return reduce(DataFrame.unionByName, hits).selectExpr(
+    segments = _segments(docs, reach)
+    windows = _windows(segments, shapes or [0], reach)
+    if index.count() <= broadcast_rows(docs.sparkSession):
+        hits = _hits(windows, F.broadcast(index), radius)
+    else:
+        hits = _shuffled_hits(segments, windows, index, radius)
+    return hits.selectExpr(
         "doc_id",
         "text_key",
         "item",

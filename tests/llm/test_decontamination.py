@@ -35,7 +35,13 @@ def test_window_fingerprints_are_simhashes_of_their_words(spark):
         assert fingerprint % 2**64 == sum(1 << bit for bit in won)
 
 
-def test_copies_of_any_length_are_found_at_any_offset_by_an_index_in_parts(spark):
+@pytest.fixture(params=["2000000", "0"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with settings(spark, {BROADCAST_SETTING: request.param, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def test_copies_of_any_length_are_found_at_any_offset(spark, either_join):
     chance = random.Random(3)
     items = [
         (length, prose(chance, length, "bb")) for length in (3, 4, 5, 11, 12, 14, 15, 23, 24, 30, 48, 59, 60, 300)
@@ -45,10 +51,9 @@ def test_copies_of_any_length_are_found_at_any_offset_by_an_index_in_parts(spark
         (k, f"{prose(chance, before)} {item[1].title()}! {prose(chance, after)}")
         for k, (item, before, after) in enumerate(planted)
     ]
-    with settings(spark, {BROADCAST_SETTING: "15000"}):
-        leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA))
-        assert not uses_python(leaks)
-        found = set(rows(leaks, "doc_id", "item_id", "similarity"))
+    leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA))
+    assert not uses_python(leaks)
+    found = set(rows(leaks, "doc_id", "item_id", "similarity"))
     assert found == {(k, item[0], 1.0) for k, (item, _, _) in enumerate(planted)}
 
 
@@ -78,7 +83,7 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     assert len(leaks) >= 0.9 * len(expected) > 30
 
 
-def test_odd_rows_and_items(spark):
+def test_odd_rows_and_items(spark, either_join):
     given = odd_rows()
     inside = " ".join(given[20][1].split()[3:25])
     items = [(1, inside), (1, inside), (2, inside.upper()), (3, None), (4, "?!"), (None, given[30][1])]
