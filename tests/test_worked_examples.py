@@ -114,4 +114,6 @@ def test_resolution_cohorts(run):
 
 
 def test_plausibility(run):
-    assert_rows(run("plausibility_check").where("tickets > 0"), [("updated_before_created", 1, 1 / 3, 3)])
+    # Ticket 3 has no status, and its last update lies a day before its creation.
+    expected = [("no_status", 1, 1 / 3, 3), ("updated_before_created", 1, 1 / 3, 3)]
+    assert_rows(run("plausibility_check").where("tickets > 0"), expected)
