@@ -1,14 +1,13 @@
 """Finding benchmark items inside documents, in DataFrame operations only.
 
-1. Documents are cut into sliding windows that are sized after the items, and each window gets a 64-bit
-   SimHash of its words.
+1. A window begins at every word of a document, and each window gets a 64-bit SimHash of its words.
 2. A fingerprint has four blocks of 16 bits. Two fingerprints within the radius nearly agree in at least one
    block, so an index of the items' blocks and their close variants finds every such pair by equality.
-3. The passage around each hit is compared with the whole item by exact weighted shingles.
+3. If a hit has the item's words, every passage that holds it is compared with the item by exact weighted shingles.
 
-Items of similar length share a window size, so that the corpus is fingerprinted a few times and not once per
-length. A document's windows advance by several words at a time. An item is indexed at every word offset, and is
-long enough to hold a whole window wherever it begins, so no copy of it can slip between them.
+A window is as long as a shingle, since edits can spoil every longer one in a copy that is still similar enough.
+An item is indexed by so many of its heaviest shingles that the others together stay below the threshold. Every
+passage that reaches it therefore holds an indexed window unchanged, and none can slip through.
 """
 
 from __future__ import annotations
@@ -19,15 +18,16 @@ from pyspark.sql import functions as F
 from desklake.functions.search import long_array
 from desklake.llm import corpus
 from desklake.llm.simhash import hamming_ball
-from desklake.llm.window_simhash import SHAPES, largest_shape, with_windows
+from desklake.llm.window_simhash import with_windows
 from desklake.sources.lookup import broadcast_if_small, broadcast_rows
 from desklake.sources.scratch import materialize, work_scope
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _BLOCKS, _BLOCK_BITS = 4, 16
-# A multiple of every step between windows, so that they keep their pace from one segment to the next.
-_SEGMENT_WORDS = 96 * SHAPES[-1][0]
+_SEGMENT_WORDS = 9216
 _SEGMENT = ["doc_id", "text_key", "segment"]
+_PAIR = ["doc_id", "text_key", "item"]
+_DIGITS = 9
 
 
 def _tokens() -> Column:
@@ -48,38 +48,28 @@ def _shingles(length: Column) -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """The items with words: ``item`` hashes those, and ``fitting`` numbers the largest window shape in them."""
+    """The items with words: ``item`` hashes those, and a passage has ``extent`` words, for insertions."""
     worded = benchmark.select("item_id", _tokens().alias("words")).where("size(words) > 0")
     length = F.size("words")
     return worded.distinct().select(
         "item_id",
         "words",
         F.xxhash64("words").alias("item"),
-        largest_shape(length).alias("fitting"),
         F.least(length, F.lit(shingle_words)).alias("shingle_words"),
-        F.ceil(length * (1 - threshold)).cast("int").alias("slack"),
+        (length + 2 * F.ceil(length * (1 - threshold))).cast("int").alias("extent"),
     )
 
 
-def _index(items: DataFrame, shapes: list[int], radius: int) -> DataFrame:
-    """Every window of every item, under each key that a fingerprint within the radius must have one of.
-
-    ``lead`` and ``extent`` say where the passage to compare lies, counted from a matching window.
-    """
-    step, cells = (F.lit(list(sizes))[F.col("fitting")] for sizes in zip(*SHAPES))
-    phases = items.withColumn("phase", F.explode(F.sequence(F.lit(0), step - 1)))
-    windows = with_windows(phases, F.slice("words", F.col("phase") + 1, F.size("words")), shapes)
-    offset = F.col("phase") + F.col("at")
-    prints = windows.where((F.col("shape") == F.col("fitting")) & (offset + step * cells <= F.size("words")))
+def _index(weights: DataFrame, shapes: list[int], radius: int, threshold: float) -> DataFrame:
+    """The windows of which a leak must have one, under each key that a fingerprint within the radius may have."""
+    heaviest = Window.partitionBy("item").orderBy(F.desc("share"), F.desc(F.length("shingle")), "shingle")
+    weight = F.col("in_item") * F.col("share")
+    ranked = weights.withColumn("remaining", 1 - F.sum(weight).over(heaviest) + weight)
+    needed = ranked.where(F.col("remaining") >= threshold - 10**-_DIGITS)
+    prints = with_windows(needed, F.split("shingle", " "), shapes).where("shape = shingle_words")
     flips = long_array(hamming_ball(_BLOCK_BITS, radius // _BLOCKS))
     keyed = _with_block_keys(prints).withColumn("flip", F.explode(flips))
-    return keyed.selectExpr(
-        "probe ^ flip AS key",
-        "fingerprint AS item_print",
-        "item",
-        "phase + at + slack AS lead",
-        "size(words) + 2 * slack AS extent",
-    )
+    return keyed.selectExpr("probe ^ flip AS key", "fingerprint AS item_print", "item", "extent", "shingle")
 
 
 def _segments(docs: DataFrame, reach: int) -> DataFrame:
@@ -88,6 +78,7 @@ def _segments(docs: DataFrame, reach: int) -> DataFrame:
     texts = docs.select("doc_id", corpus.text_key(), _tokens().alias("tokens")).selectExpr("*", starts)
     return texts.selectExpr(
         *_SEGMENT,
+        "size(tokens) AS doc_words",
         f"greatest(segment - {reach}, 0) AS origin",
         f"least(segment, {reach}) AS skipped",
         f"slice(tokens, greatest(segment - {reach}, 0) + 1, {_SEGMENT_WORDS + 2 * reach}) AS words",
@@ -107,35 +98,38 @@ def _hits(prints: DataFrame, index: DataFrame, radius: int) -> DataFrame:
 
 def _shuffled_hits(segments: DataFrame, windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     """The hits of an index of any size. Only distinct fingerprints go to it, so copies cannot crowd one key."""
-    shaped, passage = ["shape", "fingerprint"], ["item", "lead", "extent"]
+    shaped, passage = ["shape", "fingerprint"], ["item", "item_print", "extent", "shingle"]
     with work_scope() as keep:
         windows = materialize(windows.select(*_SEGMENT, "at", *shaped))
         hits = _hits(windows.select(*shaped).distinct(), index, radius)
         near = materialize(hits.select(*shaped, *passage).distinct())
-        found = keep(windows.join(near, shaped).select(F.struct(*_SEGMENT).alias("owner"), "at", *passage).distinct())
+        owner = F.struct(*_SEGMENT).alias("owner")
+        found = keep(windows.join(near, shaped).select(owner, *shaped, "at", *passage).distinct())
     return segments.withColumn("owner", F.struct(*_SEGMENT)).join(broadcast_if_small(found), "owner")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """For each window that is close to one of an ``item``, its passage, as ``words`` from ``first_word`` on.
+def _candidates(docs: DataFrame, items: DataFrame, weights: DataFrame, radius: int, threshold: float) -> DataFrame:
+    """For each indexed window of an ``item`` in a text, the passages with it, as ``words`` from ``first_word`` on.
 
     An index within the broadcast limit comes to the windows, in one pass over the corpus and with no shuffle.
     A larger one is joined with their fingerprints, and a second pass fetches the words of the hits.
     """
-    shapes, reach = items.agg(F.collect_set("fitting"), F.zeroifnull(F.max(F.size("words") + F.col("slack")))).first()
-    index = materialize(_index(items, shapes or [0], radius))
+    shapes, reach = items.agg(F.collect_set("shingle_words"), F.zeroifnull(F.max("extent"))).first()
+    index = materialize(_index(weights, shapes or [1], radius, threshold))
     segments = _segments(docs, reach)
-    windows = _windows(segments, shapes or [0], reach)
+    windows = _windows(segments, shapes or [1], reach)
     if index.count() <= broadcast_rows(docs.sparkSession):
         hits = _hits(windows, F.broadcast(index), radius)
     else:
         hits = _shuffled_hits(segments, windows, index, radius)
-    return hits.selectExpr(
-        "doc_id",
-        "text_key",
-        "item",
-        "origin + greatest(at - lead, 0) AS first_word",
-        "slice(words, greatest(at - lead, 0) + 1, extent + least(at - lead, 0)) AS words",
+    # Common words make many windows close. A leak holds one unchanged, so only those are worth a comparison.
+    hits = hits.where("IF(fingerprint = item_print, concat_ws(' ', slice(words, at + 1, shape)), NULL) = shingle")
+    return hits.withColumn("lead", F.expr("least(at, extent - shape)")).selectExpr(
+        *_PAIR,
+        "doc_words",
+        "shape",
+        "origin + at - lead AS first_word",
+        "slice(words, at - lead + 1, lead + extent) AS words",
     )
 
 
@@ -145,11 +139,37 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
     Shingles weigh their inverse frequency among the items, so that a wording which many questions share
     says little.
     """
-    shingled = items.select("item", F.explode(_shingles(F.col("shingle_words"))).alias("shingle"))
-    counts = shingled.groupBy("item", "shingle").agg(F.count("*").alias("in_item"))
+    item = ["item", "shingle_words", "extent"]
+    shingled = items.select(*item, F.explode(_shingles(F.col("shingle_words"))).alias("shingle"))
+    counts = shingled.groupBy(*item, "shingle").agg(F.count("*").alias("in_item"))
     rarity = counts.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     whole = F.sum(F.col("in_item") * F.col("rarity")).over(Window.partitionBy("item"))
-    return counts.join(rarity, "shingle").select("item", "shingle", "in_item", (F.col("rarity") / whole).alias("share"))
+    return counts.join(rarity, "shingle").select(*item, "shingle", "in_item", (F.col("rarity") / whole).alias("share"))
+
+
+def _best_passages(matches: DataFrame, threshold: float) -> DataFrame:
+    """Per document and item, the ``best`` passage that reaches the threshold, from each ``place`` of a shared shingle.
+
+    An occurrence counts for the passages that hold it, unless they hold as many earlier ones as the item has.
+    Those passages start in one range, so a running sum over the ends of the ranges scores all passages.
+    """
+    same = [*_PAIR, "shingle"]
+    turn = F.row_number().over(Window.partitionBy(*same).orderBy("place")) % F.col("in_item")
+    earlier = F.lag("place").over(Window.partitionBy(*same, "turn").orderBy("place"))
+    ranges = matches.repartition(*_PAIR).withColumn("turn", turn).withColumn("earlier", earlier)
+    opens = "struct(greatest(place + shingle_words - extent, earlier + 1) AS start, share AS change)"
+    closes = "struct(place + 1 AS start, -share AS change)"
+    ends = ranges.selectExpr(*_PAIR, "doc_words", "extent", f"inline(array({opens}, {closes}))")
+    along = Window.partitionBy(*_PAIR).orderBy("start")
+    scored = ends.withColumns(
+        {"similarity": F.round(F.sum("change").over(along), _DIGITS), "until": F.lead("start").over(along)}
+    )
+    verified = scored.where((F.col("until") > F.col("start")) & (F.col("similarity") >= threshold))
+    # Of neighbouring passages that score alike, the middle one has the leak at its centre.
+    middle = F.expr("shiftright(start + until - 1, 1)")
+    first, end = F.greatest(middle, F.lit(0)), F.least(middle + F.col("extent"), F.col("doc_words"))
+    passage = F.struct("similarity", first.alias("first_word"), (end - first).alias("n_words"))
+    return verified.groupBy(*_PAIR).agg(F.max_by(passage, F.struct("similarity", -F.col("start"))).alias("best"))
 
 
 def find_leaks(
@@ -159,9 +179,9 @@ def find_leaks(
 
     Words are runs of letters and digits, in lower case. The passage is ``n_words`` of them from
     ``first_word`` on: the item's length, and some slack on both sides for insertions. ``similarity`` is the
-    weighted share of the item's shingles that the passage has, and is at least ``threshold``. A copy is
-    always found, whatever its case and punctuation. An edited copy is found if one of its windows is within
-    ``radius`` bits of the item's.
+    weighted share of the item's shingles that the passage has, and is at least ``threshold``. Every such
+    passage is found, whatever its case, punctuation and edits. ``radius`` is the number of bits within which
+    fingerprints are looked up, and does not change the result.
 
     A null or wordless text or item matches nothing. An item shorter than a shingle is one shingle. Long
     documents are searched whole, in overlapping segments. Repeated rows of either table count once, and
@@ -169,18 +189,14 @@ def find_leaks(
     """
     named = materialize(_items(benchmark, shingle_words, threshold))
     items = materialize(named.drop("item_id").dropDuplicates(["item"]))
-    lengths = broadcast_if_small(items.select("item", "shingle_words"))
-    passage = ["doc_id", "text_key", "item", "first_word", "n_words"]
-    shingled = _candidates(docs, items, radius).join(lengths, "item").withColumn("n_words", F.size("words"))
-    shingles = shingled.select(*passage, F.posexplode(_shingles(F.col("shingle_words"))).alias("place", "shingle"))
-    # Shingles that the item lacks go first, so a false candidate is never shuffled.
-    weights = broadcast_if_small(materialize(_shingle_weights(items)))
-    matches = shingles.join(weights, ["item", "shingle"]).distinct()
-    shared = matches.groupBy(*passage, "shingle", "in_item", "share").count()
-    similarity = F.round(F.sum(F.least("count", "in_item") * F.col("share")), 9).alias("similarity")
-    verified = shared.groupBy(*passage).agg(similarity).where(F.col("similarity") >= threshold)
-    best = F.max_by(F.struct("similarity", "first_word", "n_words"), F.struct("similarity", -F.col("first_word")))
-    leaks = verified.groupBy("doc_id", "text_key", "item").agg(best.alias("best"))
+    weights = materialize(_shingle_weights(items))
+    shingles = _candidates(docs, items, weights, radius, threshold).select(
+        *_PAIR, "doc_words", "first_word", F.posexplode(_shingles(F.col("shape"))).alias("at", "shingle")
+    )
+    placed = shingles.selectExpr(*_PAIR, "doc_words", "first_word + at AS place", "shingle")
+    # Shingles that the item lacks go first, so they are never shuffled.
+    matches = placed.join(broadcast_if_small(weights), ["item", "shingle"]).distinct()
+    leaks = _best_passages(matches, threshold)
     ids = broadcast_if_small(named.select("item", "item_id"))
     return leaks.join(ids, "item").select("doc_id", "item_id", "best.*", "text_key")
 

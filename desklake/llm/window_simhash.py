@@ -1,11 +1,8 @@
 """The SimHash of every sliding window of words, in SQL expressions only.
 
-A window is a few *cells* long and advances by one cell. Votes are counted once per cell, larger cells from
-smaller ones. All 64 counts of a cell are held in *planes*: bit ``b`` of plane ``p`` is binary digit ``p`` of the
-votes for bit ``b``. To add two cells, or to find all their majorities, then takes a few bitwise operations.
-
-A short word votes together with the word after it. By itself, "the" would outvote the rest of many windows and
-make them all alike. Only the windows that advance word by word are too small for that.
+Windows advance by one word, and depend on no word outside them, so equal runs of words have equal fingerprints
+wherever they stand. All 64 counts of a window are held in *planes*: bit ``b`` of plane ``p`` is binary digit ``p``
+of the votes for bit ``b``. To add a word, or to find all majorities, then takes a few bitwise operations.
 """
 
 from __future__ import annotations
@@ -16,38 +13,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Window shapes as (words per cell, cells), ascending.
-_CELLS = (3, 6, 12, 24, 48, 96)
-SHAPES = (*((1, cells) for cells in (1, 2, 3, 4)), *((cell, cells) for cell in _CELLS for cells in (3, 4)))
-_SHORT_WORD_BYTES = 3
-
-
-def largest_shape(length: Column) -> Column:
-    """The number of the largest shape of which a whole window, and all it depends on, lies in so many words."""
-    return sum((length >= (cell * (cells + 1) if cell > 1 else cells)).cast("int") for cell, cells in SHAPES) - 1
-
-
-def _planes(cell: str, words: int) -> list[str]:
-    return [f"{cell}.plane{p}" for p in range(words.bit_length())]
-
-
-def _cell(planes: Sequence[str], largest: int) -> str:
-    """Planes as a struct with room for the votes of the largest cell."""
-    padded = [*planes, *["0L"] * (largest.bit_length() - len(planes))]
-    return f"struct({', '.join(f'{plane} AS plane{p}' for p, plane in enumerate(padded))})"
-
 
 def _carry(lower: str, digits: tuple[str, str]) -> str:
     a, b = digits
     return f"({a} & {b} | {lower} & ({a} | {b}))"
 
 
-def _sum(left: Sequence[str], right: Sequence[str]) -> list[str]:
-    planes, carry = [f"({left[0]} ^ {right[0]})"], f"({left[0]} & {right[0]})"
-    for a, b in zip(left[1:], right[1:]):
-        planes.append(f"({a} ^ {b} ^ {carry})")
-        carry = _carry(carry, (a, b))
-    return [*planes, carry]
+def _plus(planes: Sequence[str], vote: str) -> list[str]:
+    added, carry = [], vote
+    for plane in planes:
+        added.append(f"({plane} ^ {carry})")
+        carry = f"({plane} & {carry})"
+    return [*added, carry]
 
 
 def _exceeding(planes: Sequence[str], limit: str) -> str:
@@ -56,53 +33,23 @@ def _exceeding(planes: Sequence[str], limit: str) -> str:
     return reduce(_carry, zip(planes, complement), "0L")
 
 
-def _every(values: str, step: int, first: int, nothing: str) -> str:
-    """One element from each run of so many in an array."""
-    places = f"sequence({first}, greatest(size({values}) - 1, 0) + {first}, {step})"
-    return f"transform({places}, i -> coalesce(get({values}, i), {nothing}))"
-
-
-def _with_cells(rows: DataFrame, largest: int) -> DataFrame:
-    """Add an array of cells for each size up to the largest. Spark drops those that nothing uses."""
-    thirds = ", ".join(_every("hashes", 3, first, "0L") for first in range(3))
-    a, b, c = (f"three.`{first}`" for first in range(3))
-    triple = _cell([f"{a} ^ {b} ^ {c}", _carry(c, (a, b))], largest)
-    rows = rows.selectExpr(
-        "*",
-        f"transform(voters, word -> {_cell(['xxhash64(word)'], largest)}) AS cells1",
-        f"transform(arrays_zip({thirds}), three -> {triple}) AS cells3",
-    )
-    for half in _CELLS[: _CELLS.index(largest)]:
-        evens, odds = (_every(f"cells{half}", 2, first, _cell([], largest)) for first in range(2))
-        doubled = _cell(_sum(_planes("a", half), _planes("b", half)), largest)
-        rows = rows.selectExpr("*", f"zip_with({evens}, {odds}, (a, b) -> {doubled}) AS cells{2 * half}")
-    return rows
-
-
 def with_windows(rows: DataFrame, words: Column, shapes: Sequence[int]) -> DataFrame:
     """Each row once per window of some words, with its ``shape``, the word ``at`` its start, and its ``fingerprint``.
 
-    The last window of a shape has the words that are left, so even fewer words than a window's give one.
+    A shape is a number of words. Even fewer words than that give one window.
     """
-    largest = max(_CELLS[0], *(SHAPES[shape][0] for shape in shapes))
-    vote = f"xxhash64(word, IF(octet_length(word) <= {_SHORT_WORD_BYTES}, get(voters, i + 1), NULL))"
-    hashed = rows.withColumn("voters", words).selectExpr("*", f"transform(voters, (word, i) -> {vote}) AS hashes")
-    layouts = ", ".join(
-        f"struct({shape} AS shape, {cell} AS cell, {cells} AS cells, cells{cell} AS votes)"
-        for shape, (cell, cells) in enumerate(SHAPES)
-        if shape in shapes
-    )
-    laid = _with_cells(hashed, largest).selectExpr(*rows.columns, "size(hashes) AS n", f"inline(array({layouts}))")
-    windows = laid.selectExpr("*", "explode(sequence(0, greatest(size(votes) - cells, 0))) AS first").selectExpr(
+    hashed = rows.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    laid = hashed.withColumn("shape", F.explode(F.lit(list(shapes))))
+    windows = laid.selectExpr("*", "explode(sequence(0, greatest(size(hashes) - shape, 0))) AS at").selectExpr(
         "*",
-        "first * cell AS at",
-        "bigint(shiftright(least(cell * cells, n - first * cell), 1)) AS half",
-        *[f"coalesce(get(votes, IF({k} < cells, first + {k}, -1)), {_cell([], largest)}) AS part{k}" for k in range(4)],
+        "bigint(shiftright(least(shape, size(hashes)), 1)) AS half",
+        *[f"coalesce(get(hashes, IF({k} < shape, at + {k}, -1)), 0L) AS vote{k}" for k in range(max(shapes))],
     )
-    sums = {f"part{k}": _planes(f"part{k}", largest) for k in range(4)}
-    for name, left, right in (("front", "part0", "part1"), ("back", "part2", "part3"), ("total", "front", "back")):
-        planes = {f"{name}{p}": F.expr(plane) for p, plane in enumerate(_sum(sums[left], sums[right]))}
-        windows, sums[name] = windows.withColumns(planes), list(planes)
+    total: list[str] = []
+    for k in range(max(shapes)):
+        added = _plus(total, f"vote{k}")[: (k + 1).bit_length()]
+        planes = {f"sum{k}_{p}": F.expr(plane) for p, plane in enumerate(added)}
+        windows, total = windows.withColumns(planes), list(planes)
     # If it could be null, a later join would have a filter compute it a second time to rule that out.
-    fingerprint = f"coalesce({_exceeding(sums['total'], 'half')}, 0L) AS fingerprint"
+    fingerprint = f"coalesce({_exceeding(total, 'half')}, 0L) AS fingerprint"
     return windows.selectExpr(*rows.columns, "shape", "at", fingerprint)

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from desklake.llm import decontamination
-from desklake.llm.window_simhash import SHAPES, with_windows
+from desklake.llm.window_simhash import with_windows
 from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import odd_rows, prose, table, uses_python
 from tests.support import rows, settings
@@ -23,14 +23,14 @@ def shingles(text: str) -> Counter:
 
 def test_window_fingerprints_are_simhashes_of_their_words(spark):
     tokens = prose(random.Random(2), 503).split()
-    shapes = list(range(len(SHAPES)))
+    shapes = [1, 2, 3, 4, 5, 9, 12, 18, 24]
     windows = with_windows(table(spark, [(1, " ".join(tokens))]).select("text"), F.split("text", " "), shapes)
     found = rows(windows, "shape", "at", "fingerprint")
     assert {shape for shape, _, _ in found} == set(shapes)
     alone = [xxhash.xxh64_intdigest(word, 42) for word in tokens]
-    paired = [xxhash.xxh64_intdigest(tokens[k + 1], alone[k]) if len(tokens[k]) <= 3 else alone[k] for k in range(502)]
+    assert {row[:2] for row in found} == {(shape, at) for shape in shapes for at in range(504 - shape)}
     for shape, at, fingerprint in found:
-        hashes = (paired + alone[-1:] if SHAPES[shape][0] > 1 else alone)[at : at + math.prod(SHAPES[shape])]
+        hashes = alone[at : at + shape]
         won = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)]
         assert fingerprint % 2**64 == sum(1 << bit for bit in won)
 
@@ -80,7 +80,44 @@ def test_edited_copies_get_their_exact_weighted_similarity(spark):
     expected = {pair: similarity for pair, similarity in pairs.items() if similarity >= 0.8}
     leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA)).collect()
     assert all(leak.similarity == pytest.approx(expected[leak.doc_id, leak.item_id]) for leak in leaks)
-    assert len(leaks) >= 0.9 * len(expected) > 30
+    assert len(leaks) == len(expected) > 33
+
+
+def edited_copies(chance: random.Random, item: list[str]) -> list[list[str]]:
+    # The edits are made up for the test.
+    at, extra = chance.randrange(len(item)), prose(chance, len(item) // 3).split()
+    front, back = item[:at], item[at:]
+    return [
+        [*front, "changed", *back[1:]],
+        [*front, "added", *back],
+        front + back[1:],
+        front + extra + back,
+        front + extra * 3 + back,
+        back + front,
+    ]
+
+
+def test_every_edited_copy_that_brute_force_finds_is_found(spark, either_join):
+    chance = random.Random(5)
+    items = list(enumerate([*(prose(chance, n, "bb") for n in range(15, 75, 2)), f"{prose(chance, 7, 'bb')} " * 5]))
+    in_items = Counter(shingle for _, text in items for shingle in shingles(text))
+
+    def weight(counts: Counter) -> float:
+        return sum(count * math.log1p(len(items) / in_items[shingle]) for shingle, count in counts.items())
+
+    given, expected = [], {}
+    for k, text in items:
+        item, wanted = text.split(), shingles(text)
+        extent = len(item) + 2 * math.ceil(len(item) / 5)
+        for copy in edited_copies(chance, item):
+            best = max(weight(wanted & shingles(" ".join(copy[at : at + extent]))) for at in range(len(copy)))
+            if round(best / weight(wanted), 9) >= 0.8:
+                expected[len(given), k] = best / weight(wanted)
+            before = prose(chance, 9190 if k == 12 else chance.randrange(30), "cc")
+            given.append((len(given), f"{before} {' '.join(copy)} {prose(chance, k % 9, 'cc')}"))
+    leaks = decontamination.find_leaks(table(spark, given), table(spark, items, ITEM_SCHEMA)).collect()
+    assert len(leaks) == len(expected) > 100
+    assert {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks} == pytest.approx(expected)
 
 
 def test_odd_rows_and_items(spark, either_join):
