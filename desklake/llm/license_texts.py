@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -120,6 +121,7 @@ _CREATIVE_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike
 _SUBJECTS = ("", "This work is", "This file is", "This software is", "This project is", "Text is")
 _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "a", "the", "the terms of the")
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def _names() -> dict[str, tuple[str, ...]]:
@@ -135,9 +137,20 @@ def _names() -> dict[str, tuple[str, ...]]:
     return names
 
 
+def long_texts() -> dict[str, str]:
+    """The whole texts of long licences. A GNU text alone grants no later version, so it has the ``-only`` id."""
+    found = files("desklake.llm").joinpath("legal").iterdir()
+    return dict(sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in found))
+
+
 def known_texts() -> Iterator[tuple[str, str]]:
     """Each licence's identifier with every text that states it: in full, under a title, and as a notice."""
     yield RESERVED, "All rights reserved."
+    for license_id, text in long_texts().items():
+        # Copies often leave out the advice on applying the licence, which follows its terms.
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys((text, terms + end, terms)):
+            yield license_id, form
     for license_id, names in _names().items():
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         if license_id in TEXTS:

@@ -1,8 +1,9 @@
 """Finding licences by the digest of a canonical form.
 
 Texts that differ only in case, spacing, punctuation, list markers, copyright lines or equivalent spellings have
-the same canonical form. Each document is looked up entire, and so is each of its paragraphs and lines, which
-finds a notice within other text. Only digests leave the scan, and a hash join matches them.
+the same canonical form. Each document is looked up entire, and so is each of its paragraphs and lines, and
+every run of lines that begins and ends like a known text, which finds a licence of any number of paragraphs
+within other text. Only digests leave the scan, and a hash join matches them.
 """
 
 from __future__ import annotations
@@ -10,17 +11,20 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from desklake.llm import batches, corpus, license_texts
-from desklake.sources.lookup import broadcast_if_small
+from desklake.sources.lookup import broadcast_if_small, broadcast_rows
 from desklake.sources.scratch import materialize
 
 # Spellings that the SPDX matching guidelines treat as equal, as they read without spaces and punctuation.
@@ -65,6 +69,50 @@ _ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_MARKS = re.compile(r"\W+")
 _RESERVED = "allrightsreserved"
 _CHUNK_BYTES = 1 << 21
+_EDGE = 16
+
+
+def _respelled(form: str) -> str:
+    return _VARIANT.sub(lambda variant: EQUIVALENTS[variant[0]], form)
+
+
+@dataclass(frozen=True)
+class _Outlines:
+    """The ``lengths`` of the known canonical forms, by their first and then their last ``width`` characters."""
+
+    width: int
+    lengths: dict[str, dict[str, set[int]]]
+    longest: int
+
+    @classmethod
+    def of(cls, forms: DataFrame) -> _Outlines:
+        """The outlines of a table of forms. If they are too many to broadcast, their lengths alone serve."""
+        count, shortest, longest = forms.agg(F.count("*"), F.min("length"), F.max("length")).first()
+        width = min(_EDGE, shortest) if 0 < count <= broadcast_rows(forms.sparkSession) else 0
+        edges = forms.selectExpr(f"left(opening, {width})", f"right(closing, {width})", "length")
+        lengths: dict[str, dict[str, set[int]]] = {}
+        for opening, closing, length in edges.distinct().collect():
+            lengths.setdefault(opening, {}).setdefault(closing, set()).add(length)
+        return cls(width, lengths, longest or 0)
+
+    def runs(self, lines: list[tuple[int, str]]) -> Iterator[tuple[str, tuple[int, int]]]:
+        """The runs of several squeezed lines that have a known outline, each with its first and last line."""
+        lines = [(number, line) for number, line in lines if line and line != _RESERVED]
+        text, ends = "".join(line for _, line in lines), list(accumulate(len(line) for _, line in lines))
+        closings: dict[int, str] = {}
+        for first, start in enumerate([0, *ends][:-2]):
+            known = self.lengths.get(_respelled(text[start : start + 2 * self.width + _EDGE])[: self.width])
+            if known is None:
+                continue
+            # No spelling is twice as long as its equivalent.
+            for last in range(first + 1, bisect_left(ends, start + 2 * self.longest)):
+                end = ends[last]
+                if end not in closings:
+                    tail = _respelled(text[max(end - 3 * _EDGE, 0) : end])
+                    closings[end] = tail[len(tail) - self.width :]
+                lengths = known.get(closings[end])
+                if lengths and end - start < 2 * max(lengths) and len(_respelled(text[start:end])) in lengths:
+                    yield text[start:end], (lines[first][0], lines[last][0])
 
 
 def _squeezed(line: str) -> str:
@@ -76,8 +124,8 @@ def _squeezed(line: str) -> str:
     return _RESERVED * letters.endswith(_RESERVED) if _COPYRIGHT_LINE.match(line) else letters
 
 
-def _parts(text: str, entire_only: bool) -> dict[str, tuple[int, int]]:
-    """The squeezed forms of the entire text, its paragraphs and its lines, each with its first and last line."""
+def _parts(text: str, outlines: _Outlines | None) -> dict[str, tuple[int, int]]:
+    """The squeezed forms of the entire text, its paragraphs, lines and runs, each with its first and last line."""
     folded = unicodedata.normalize("NFKC", text).casefold().replace("&", "and")
     lines = list(enumerate(map(_squeezed, folded.splitlines()), 1))
 
@@ -85,21 +133,37 @@ def _parts(text: str, entire_only: bool) -> dict[str, tuple[int, int]]:
         return "".join(line for _, line in run if line != _RESERVED) or _RESERVED * any(line for _, line in run)
 
     parts = {joined(lines): (1, len(lines))}
-    if not entire_only:
+    if outlines is not None:
         paragraphs = [list(run) for filled, run in groupby(lines, key=lambda line: bool(line[1])) if filled]
         for run in paragraphs:
             parts.setdefault(joined(run), (run[0][0], run[-1][0]))
             for number, line in run:
                 parts.setdefault(line, (number, number))
+        for form, span in outlines.runs(lines):
+            parts.setdefault(form, span)
     return parts
 
 
-def _digest_batches(rows: Iterator[pa.RecordBatch], entire_only: bool) -> Iterator[pa.RecordBatch]:
+def _known_batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
-        parts = [_parts(text, entire_only) for text in chunk["text"].to_pylist()]
+        forms = [_respelled(form) for text in chunk["text"].to_pylist() for form in _parts(text, None)]
+        yield pa.record_batch(
+            {
+                "license_id": chunk["license_id"],
+                "digest": [hashlib.sha256(form.encode()).digest() for form in forms],
+                "opening": [form[:_EDGE] for form in forms],
+                "closing": [form[-_EDGE:] for form in forms],
+                "length": [len(form) for form in forms],
+            }
+        )
+
+
+def _digest_batches(rows: Iterator[pa.RecordBatch], outlines: Broadcast) -> Iterator[pa.RecordBatch]:
+    for chunk in batches.text_chunks(rows, _CHUNK_BYTES):
+        parts = [_parts(text, outlines.value) for text in chunk["text"].to_pylist()]
         forms = [form for part in parts for form in part]
         for at in pc.indices_nonzero(pc.match_substring_regex(pa.array(forms), _VARIANT.pattern)).to_pylist():
-            forms[at] = _VARIANT.sub(lambda variant: EQUIVALENTS[variant[0]], forms[at])
+            forms[at] = _respelled(forms[at])
         digests = pa.array([hashlib.sha256(form.encode()).digest() for form in forms])
         first, last = zip(*(span for part in parts for span in part.values()))
         fields = [digests, pa.array(first, pa.int32()), pa.array(last, pa.int32())]
@@ -108,11 +172,11 @@ def _digest_batches(rows: Iterator[pa.RecordBatch], entire_only: bool) -> Iterat
         yield chunk.drop_columns("text").append_column("parts", batches.lists(offsets, found))
 
 
-def _with_digests(rows: DataFrame, entire_only: bool) -> DataFrame:
+def _with_digests(rows: DataFrame, outlines: Broadcast) -> DataFrame:
     """Replace the ``text``, which is the last column, by the digests of its ``parts``, the entire text's first."""
     fields = [f"{name} {kind}" for name, kind in rows.dtypes[:-1]]
     fields.append("parts array<struct<digest: binary, first_line: int, last_line: int>>")
-    return rows.mapInArrow(partial(_digest_batches, entire_only=entire_only), ", ".join(fields))
+    return rows.mapInArrow(partial(_digest_batches, outlines=outlines), ", ".join(fields))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -122,7 +186,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Per document, the licences of the table ``known`` that its entire text, a paragraph or a line states.
+    """Per document, the licences of the table ``known`` that its entire text or any run of its lines states.
 
     The result has ``doc_id``; the ``canonical_sha256`` of the entire text; ``has_license``; the sorted
     ``licenses``; ``is_license_text``, if the entire text is a licence, which then overrules what its parts
@@ -133,10 +197,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     give one result, and an empty corpus gives none.
     """
     catalogue = known.select(F.col("license_id").cast("string"), "text").dropna()
-    digests = _with_digests(catalogue, entire_only=True).selectExpr("license_id", "parts[0].digest AS digest")
-    digests = materialize(digests.where(F.col("digest") != F.lit(hashlib.sha256().digest())).distinct())
+    schema = "license_id string, digest binary, opening string, closing string, length long"
+    forms = materialize(catalogue.mapInArrow(_known_batches, schema).where("length > 0").distinct())
+    digests = forms.select("license_id", "digest")
+    outlines = docs.sparkSession.sparkContext.broadcast(_Outlines.of(forms))
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text_key(), corpus.whole_text())
-    parts = _with_digests(texts, entire_only=False).select("doc_id", "text_key", F.posexplode("parts"))
+    parts = _with_digests(texts, outlines).select("doc_id", "text_key", F.posexplode("parts"))
     parts = parts.select("doc_id", "text_key", (F.col("pos") == 0).alias("entire"), "col.*")
     hits = parts.join(broadcast_if_small(digests), "digest", "left").where("entire OR license_id IS NOT NULL")
     stated, entirely = F.col("license_id").isNotNull(), F.collect_set(F.when(F.col("entire"), F.col("license_id")))

@@ -1,10 +1,13 @@
 import hashlib
 import textwrap
 
-from desklake.llm import licenses
+import pytest
+
+from desklake.llm import license_texts, licenses
 from desklake.llm.license_texts import RESERVED, TEXTS
+from desklake.sources.lookup import BROADCAST_SETTING
 from tests.llm.samples import odd_rows, table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 KNOWN_SCHEMA = "license_id string, text string"
 
@@ -31,6 +34,29 @@ def test_licences_match_however_they_are_laid_out_but_not_when_their_terms_diffe
     assert_rows(found.select("doc_id", "licenses", "is_license_text"), [(k, *case[1:]) for k, case in enumerate(cases)])
 
 
+@pytest.mark.parametrize("broadcast", ["2000000", "0"])
+def test_licences_of_several_paragraphs_are_found_within_other_text(spark, broadcast):
+    names = ("MIT", "ISC", "BSD-3-Clause", "Apache-2.0")
+    texts = [(name, TEXTS[name].replace("License", "Licence")) for name in names]
+    gaps = ("\n", "\n\n")
+    cases = [(name, gap.join(["A program", *text.splitlines(), "end"])) for name, text in texts for gap in gaps]
+    docs = table(spark, [(k, text) for k, (_, text) in enumerate(cases)])
+    with settings(spark, {BROADCAST_SETTING: broadcast}):
+        found = licenses.scan_licenses(docs, licenses.known_licenses(spark))
+    expected = [(k, [name], False) for k, (name, _) in enumerate(cases)]
+    assert_rows(found.select("doc_id", "licenses", "is_license_text"), expected)
+
+
+def test_long_licences_are_found_whole_and_within_other_text(spark):
+    names, texts = zip(*license_texts.long_texts().items())
+    assert {"Apache-2.0", "GPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0"} <= set(names)
+    docs = table(spark, list(enumerate([*texts, *(f"Before\n{text}\nAfter" for text in texts)])))
+    found = sorted(licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect())
+    for name, whole, within in zip(names, found, found[len(names) :]):
+        assert whole.licenses == [name] and whole.is_license_text
+        assert name in within.licenses and not within.is_license_text
+
+
 def test_odd_rows_against_an_own_catalogue(spark):
     known = [("B", "Use it."), ("A", "use IT"), ("A", "use IT"), ("blank", "…"), ("null", None), (None, "x")]
     given = [*odd_rows(), (500, "x\n\nUse\nit!")]
