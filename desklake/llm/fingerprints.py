@@ -21,6 +21,8 @@ from desklake.llm import batches, corpus
 # Three primes below 2**31, each with a base. Their residues together make a hash of 93 bits.
 MODULI = (2147483647, 2147483629, 2147483587)
 BASES = (1103515245, 1664525011, 1234567891)
+# The fewest code points that count as shared away from the ends. Unrelated texts share shorter spans by chance.
+MIN_SPAN = 16
 
 _BLOCK = 1 << 15
 _CHUNK_BYTES = 1 << 21
@@ -89,6 +91,44 @@ class PrefixHashes:
             low, high = np.where(agree, tried, low), np.where(agree, high, tried - 1)
         return low
 
+    def shared_lengths(self, texts: np.ndarray, head: np.ndarray, tail: np.ndarray, span: int) -> np.ndarray:
+        """For two rows of text numbers, how much of each text lies in its ends or in a span that its partner has.
+
+        The spans at all places are matched, so a longer match is covered from end to end. One residue first sets
+        aside those that have no match, or could add nothing to the common ``head`` and ``tail``.
+        """
+        size = 1 << int(8 * self.lengths[texts].sum()).bit_length()
+        sides = []
+        for side in texts:
+            counts = np.maximum(self.lengths[side] - span + 1, 0)
+            pair, at = np.repeat(np.arange(len(side)), counts), batches.counting(counts)
+            between = (at + span > head[pair]) & (at < (self.lengths[side] - tail)[pair])
+            places = self.starts[side][pair] + at
+            slots = (self._residues[0].spans(places, span).view(np.int64) + pair * BASES[0]) & (size - 1)
+            seen = np.zeros(size, np.uint8)
+            seen[slots] = 1
+            seen[slots[between]] = 2
+            sides.append((pair, places, slots, between, seen))
+        candidates = []
+        for (pair, places, slots, between, _), (*_, seen) in zip(sides, sides[::-1]):
+            passing = seen[slots] + between > 1
+            candidates.append(np.stack([pair[passing], places[passing]]))
+        pair, places = np.hstack(candidates)
+        hashes = self.span_hashes(places, span).view(np.int64)
+        keys = np.stack([pair << 31 | hashes[:, 0], hashes[:, 1] << 31 | hashes[:, 2]])
+        order = np.lexsort(keys)
+        group = np.cumsum(np.diff(keys[:, order], prepend=-1).any(axis=0))
+        second = order >= candidates[0].shape[1]
+        shared = []
+        for side, own in zip(texts, (~second, second)):
+            matched = np.sort(order[own & (np.bincount(group[~own], minlength=len(group) + 1)[group] > 0)])
+            row, firsts = pair[matched], places[matched]
+            ends = np.minimum(firsts + span, (self.starts[side] + self.lengths[side] - tail)[row])
+            ends[:-1] = np.minimum(ends[:-1], firsts[1:])
+            added = np.maximum(ends - np.maximum(firsts, (self.starts[side] + head)[row]), 0)
+            shared.append(head + tail + np.bincount(row, added, len(side)).astype(np.int64))
+        return np.stack(shared)
+
     def fingerprints(self) -> list[str]:
         """Each text's length and residues, as 32 hexadecimal digits."""
         fields = np.column_stack([self.lengths.astype(np.uint64), self.span_hashes(self.starts, self.lengths)])
@@ -117,7 +157,9 @@ def _compare_batches(rows: Iterator[pa.RecordBatch], others: Sequence[str]) -> I
             tail = hashes.common_extension(starts[0] + lengths[0], starts[k] + lengths[k], shorter - head, True)
             columns[f"{name}_fingerprint"] = prints[k * count : (k + 1) * count]
             columns[f"{name}_prefix"], columns[f"{name}_suffix"] = head, tail
-            columns[f"near_{name}"] = np.where(longer > 0, (head + tail) / np.maximum(longer, 1), 1.0)
+            pairs = np.arange(count) + np.array([[0], [k * count]])
+            shared = hashes.shared_lengths(pairs, head, tail, MIN_SPAN).min(axis=0)
+            columns[f"near_{name}"] = np.where(longer > 0, shared / np.maximum(longer, 1), 1.0)
         yield pa.record_batch({**dict(zip(result.column_names, result.columns)), **columns})
 
 
@@ -126,7 +168,9 @@ def fingerprint_texts(docs: DataFrame, others: Sequence[str] = (), keep: Sequenc
 
     The result has the columns ``keep``, ``n_chars`` and ``fingerprint``, and for each other column ``x``:
     ``x_fingerprint``; ``x_prefix`` and ``x_suffix``, the code points that the two texts share at their starts
-    and, in what remains, at their ends; and ``near_x``, their sum as a share of the longer text.
+    and, in what remains, at their ends; and ``near_x``, the shared code points as a share of the longer text.
+    Shared are that prefix and suffix, and every span of at least ``MIN_SPAN`` that the other text has anywhere.
+    They are counted in both texts and the smaller count is taken, so that repeating a passage adds nothing.
 
     A null text is empty, and two empty texts are wholly alike. Texts of any length are hashed whole. Every
     row gets its result, with no shuffle, and an empty table gives none.

@@ -1,3 +1,4 @@
+import random
 from os.path import commonprefix
 
 import numpy as np
@@ -6,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from desklake.llm import fingerprints
-from tests.llm.samples import odd_rows, table
+from tests.llm.samples import odd_rows, prose, table
 from tests.support import assert_rows
 
 
@@ -20,6 +21,17 @@ def plain_fingerprint(text: str) -> str:
     return "".join(f"{field:08x}" for field in fields)
 
 
+def plain_likeness(text: str, other: str) -> float:
+    head = len(commonprefix([text, other]))
+    tail = len(commonprefix([text[head:][::-1], other[head:][::-1]]))
+    counts = []
+    for own, partner in ((text, other), (other, text)):
+        spans = {partner[at : at + 16] for at in range(len(partner) - 15)}
+        inside = {at + k for at in range(len(own)) if own[at : at + 16] in spans for k in range(16)}
+        counts.append(len(inside.union(range(head), range(len(own) - tail, len(own)))))
+    return min(counts) / max(len(text), len(other)) if text or other else 1.0
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.text("ab\0😀", max_size=12))
 def test_every_span_and_extension_agrees_with_the_text(text):
@@ -44,12 +56,22 @@ def test_odd_and_long_texts_are_fingerprinted_and_compared_whole(spark):
     for doc_id, text, other in ((doc_id, text or "", other or "") for doc_id, text, other in pairs):
         head = len(commonprefix([text, other]))
         tail = len(commonprefix([text[head:][::-1], other[head:][::-1]]))
-        near = (head + tail) / max(len(text), len(other)) if text or other else 1.0
+        near = plain_likeness(text, other)
         expected.append((doc_id, len(text), plain_fingerprint(text), plain_fingerprint(other), head, tail, near))
     docs = table(spark, pairs, "doc_id long, text string, other string")
     assert_rows(fingerprints.fingerprint_texts(docs, others=["other"]), expected)
 
 
+def test_text_shared_between_differences_counts(spark):
+    # The edits are made up for the test.
+    text = prose(random.Random(1), 300)
+    others = [f"#{text[1:-1]}#", text[700:] + text[:700], f"#{text[:400]} new {text[400:900]}{text[950:]}#", text * 2]
+    docs = table(spark, [(k, text, other) for k, other in enumerate(others)], "doc_id long, text string, other string")
+    found = [row.near_other for row in sorted(fingerprints.fingerprint_texts(docs, others=["other"]).collect())]
+    assert found == [plain_likeness(text, other) for other in others]
+    assert min(found[:3]) > 0.95 and found[3] == 0.5
+
+
 def test_extensions_from_given_places(spark):
     docs = table(spark, [(1, "abcabcx", "zabcabd"), (2, None, "a")])
     places = F.expr("array((0, 1), (3, 1), (7, 0), (9, 0), (int(null), 0))")
