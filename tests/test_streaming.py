@@ -106,6 +106,17 @@ def test_refresh_moves_tickets_between_rows_and_ignores_a_replay(job, warehouse)
     assert warehouse.current().number == 2
 
 
+def test_refresh_holds_no_decompressed_batch_on_the_executors(spark, job, warehouse):
+    def cached():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, added = cached(), []
+    cycle = job(refresh.start_refresh, reports=lambda _release: added.append(cached() - before))
+    cycle.deliver(*[ticket(n, n, "2020-01-01", description="long " * 1000) for n in range(20)])
+    assert added == [set()]
+    assert board(warehouse) == [(None, 20, 0, None)]
+
+
 def test_a_replay_is_safe_behind_a_stateful_operator(job, warehouse):
     cycle = job(lambda stream, **options: refresh.start_refresh(ingest.drop_recent_repeats(stream, "1 day"), **options))
     cycle.deliver(ticket(1, 1, "2020-01-01"))
