@@ -14,6 +14,8 @@ from desklake.plans.load import upsert_tickets
 from desklake.plans.logs import stored_cursor
 from desklake.plans.staging import stage_pages, staged_pages
 from desklake.schemas import LATE_TICKET_COLUMNS, Field
+from desklake.sources import folders
+from desklake.sources.warehouse import Warehouse
 from tests.builders import pages, ticket, ticket_feed, ticket_page, user_page
 from tests.support import assert_rows, rows
 
@@ -151,6 +153,31 @@ def test_a_long_export_is_spread_over_files(spark, warehouse):
     assert sorted(record["id"] for record in snapshots(warehouse, "tickets")[1]) == list(range(count))
 
 
+def test_each_snapshot_costs_one_file_and_a_repeated_write_adds_none(spark, tmp_path):
+    warehouse = Warehouse(spark, f"file://{tmp_path}/odd é name")
+    tickets = pages(spark, *[(n, 0, 200, ticket_page([NEW], last=True)) for n in (-1, 2)])
+    users = pages(spark, *[(n, 0, 200, user_page([USER], last=True)) for n in (-1, 2)])
+    extract.run_extract(warehouse, tickets, users)
+    for entity, record in (("tickets", NEW), ("users", USER)):
+        assert snapshots(warehouse, entity) == {-1: [record], 2: [record]}
+        exports = (tmp_path / "odd é name" / f"{entity}_snapshot").glob("*/export_id=*")
+        assert [len(list(folder.iterdir())) for folder in exports] == [1, 1]
+
+    texts = [(1, "[]"), (1, "[]"), (1, '["é"]'), (None, "[0]")]
+    for attempt in (texts, texts[::-1]):
+        documents = spark.createDataFrame(attempt, "part int, value string").coalesce(1)
+        folders.write_text_files(documents, str(tmp_path / "texts"), "part")
+        assert_rows(spark.read.text(str(tmp_path / "texts")).select("part", "value"), texts)
+
+
+def test_snapshots_reach_a_store_that_only_spark_can_open(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://lake/data/warehouse")
+    with warehouse.release() as release:
+        extract.extract_tickets(release, pages(spark, (1, 0, 200, ticket_page([NEW], last=True))))
+    assert snapshots(warehouse, "tickets") == {1: [NEW]}
+
+
 def test_staging_keeps_bodies_as_they_are_and_each_only_once(spark, warehouse):
     first = pages(spark, (1, 0, 500, None), (1, 0, 200, ""), (-1, 0, 200, " é\r\n\x00"))
     second = pages(spark, (40, 0, 200, "{}"), first_id=3)
