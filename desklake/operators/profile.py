@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from desklake.functions.json import json_leaves
+from desklake.functions.json import explode_leaves
 
 
 def schema_profile(records: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -16,12 +16,12 @@ def schema_profile(records: DataFrame, by: Sequence[str]) -> DataFrame:
     Arrays stay whole, empty objects give no path, and a null is a value. ``records`` and ``column_count``
     describe the whole group. Each task counts its paths before the shuffle.
     """
-    leaves = records.select(*by, "fetched_at", F.posexplode_outer(json_leaves("record")).alias("place", "leaf"))
-    profile = leaves.groupBy(*by, "leaf.path").agg(
+    leaves = explode_leaves(records.select(*by, "fetched_at", "record"), "record")
+    profile = leaves.groupBy(*by, "path").agg(
         F.count("*").alias("present"),
-        F.count_if("leaf.filled").alias("non_null"),
+        F.count_if("filled").alias("non_null"),
         F.min("fetched_at").alias("first_seen"),
-        F.count_if(F.zeroifnull("place") == 0).alias("counted_here"),
+        F.count_if("first").alias("counted_here"),
     )
     group = Window.partitionBy(*by)
     totals = {"records": F.sum("counted_here").over(group), "column_count": F.count("path").over(group)}

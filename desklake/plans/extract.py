@@ -9,15 +9,16 @@ For ``tickets`` and for ``users`` it keeps three tables, each replaced export by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from desklake.defaults import EXPORT_START
 from desklake.functions.casts import cast_scalar
-from desklake.functions.json import canonical_json, json_path_value, parse_document
+from desklake.functions.json import canonical_json, json_path_value, parse_structure
 from desklake.operators.pages import followed_pages, page_chains, page_rows, parse_pages, responses_of
 from desklake.operators.profile import schema_profile
 from desklake.operators.records import union_batches
@@ -43,18 +44,31 @@ class Extract(NamedTuple):
     records: DataFrame
 
 
+def _part() -> Column:
+    """Which of its export's files a page goes to."""
+    return F.floor(F.col("page_no") / PAGES_PER_FILE)
+
+
+def _balanced(pages: DataFrame) -> DataFrame:
+    """Deal the pages out in equal shares, the same number for every core. Splits hold very unequal amounts of JSON."""
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    shares = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / cores)
+    return pages.repartition(shares * cores, *_EXPORT, _part())
+
+
 def _decode(pages: DataFrame, entity: str, listed: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Parse every page once, into a table of its records and a table of the exports' page chains."""
     columns = {name: json_path_value("record", f"$.{name}") for name in listed}
     columns |= {"json": canonical_json("record")}
-    rows = materialize(page_rows(parse_pages(pages, entity)).withColumns(columns).drop("record"))
+    rows = materialize(page_rows(parse_pages(_balanced(pages), entity)).withColumns(columns).drop("record"))
     return rows, materialize(page_chains(responses_of(rows)))
 
 
 def _write_snapshots(release: Release, name: str, records: DataFrame, exports: DataFrame) -> None:
     """Replace the snapshots of some exports. Each gets its first file, if only with an empty array."""
     parts = union_batches(records.select(*_EXPORT, "page_no", "pos", "json"), exports.withColumn("page_no", F.lit(0)))
-    parts = parts.withColumn("part", F.floor(F.col("page_no") / PAGES_PER_FILE))
+    parts = parts.withColumn("part", _part())
     files = array_documents(parts, [*_EXPORT, "part"], order=["page_no", "pos"]).drop("part")
     release.upsert(name, files, _EXPORT, Keys(exports, distinct=True), json_arrays("export_id"))
 
@@ -65,7 +79,7 @@ def _write(
     """Write the snapshots of the chains that meet the ``saved`` condition, and report on all chains."""
     exports = chains.where(saved).select(*_EXPORT)
     _write_snapshots(release, f"{entity}_snapshot", records, exports)
-    profile = schema_profile(records.withColumn("record", parse_document("json")), by=_EXPORT)
+    profile = schema_profile(records.withColumn("record", parse_structure("json")), by=_EXPORT)
     release.upsert(f"{entity}_columns", profile, _EXPORT, Keys(exports, distinct=True), BY_EXPORT)
 
     folder = F.concat(F.lit(f"{release.new_folder(f'{entity}_snapshot')}/export_id="), "export_id")
